@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +11,10 @@ OPEN_END = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
 IS_OPEN = f"end_date = {OPEN_END}"
 
 
+def utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def time_sql(moment: datetime) -> str:
     """A SQL literal without a zone. ``lit`` would read the value in the machine's own zone."""
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"

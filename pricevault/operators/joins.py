@@ -12,15 +12,18 @@ from pricevault.sources.scratch import materialize_measured
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Prepare a filtered or aggregated table to be the lookup side of a join.
 
     One that is within Spark's broadcast limit by estimate is left alone, any other is ``measured``.
     """
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return table
-    return measured(table)
+    return table if fits_broadcast(table) else measured(table)
 
 
 def measured(table: DataFrame) -> DataFrame:

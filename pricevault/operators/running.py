@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricevault.sources.scratch import materialize
 
 HOT_GROUP_SETTING = "spark.pricevault.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 100_000
+_DEFAULT_HOT_GROUP_ROWS = 250_000
 
 # How a total over earlier slices and a total within a slice combine, for each aggregate.
 _COMBINE = {

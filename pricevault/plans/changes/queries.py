@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.operators.joins import lookup
 from pricevault.plans.catalog.normalize import NAMED_PRODUCT_COLUMNS
 from pricevault.plans.changes import batch
-from pricevault.schemas import CATEGORIES, CHANGE_REQUESTS, OPERATIONAL_TABLES, PRODUCTS, Table
+from pricevault.plans.warehouse.load import merge_extracts
+from pricevault.schemas import CATEGORIES, CHANGE_REQUESTS, OPERATIONAL_TABLES, PRODUCTS, STAGED_RATES, Table
 from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import TableStore
-from pricevault.sources.tables import read_latest, read_table
+from pricevault.sources.tables import extract_of, read_current, read_extracts, read_table
 
 _NAMED_PRODUCTS = Table("products", {name: CHANGE_REQUESTS.columns[name] for name in NAMED_PRODUCT_COLUMNS})
 
 
 def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the batch to all five tables and report whether each request was applied."""
-    tables = {table: read_latest(spark, data_dir, table) for table in OPERATIONAL_TABLES}
+    tables = read_current(spark, data_dir, *OPERATIONAL_TABLES)
     requests = read_table(spark, data_dir, CHANGE_REQUESTS)
     return batch.apply_changes(tables, requests, scratch_folder(spark, "operational")).read(batch.OUTCOMES)
 
@@ -25,8 +28,7 @@ def apply_change_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_batch_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the products after the batch, with the names of their categories."""
     requests = read_table(spark, data_dir, CHANGE_REQUESTS)
-    categories = CATEGORIES.conform(read_latest(spark, data_dir, CATEGORIES))
-    products = read_latest(spark, data_dir, PRODUCTS)
+    categories, products = read_current(spark, data_dir, CATEGORIES, PRODUCTS).values()
 
     requested_names = batch.of_kind(requests, "add_category", "category_name").drop("request_id")
     known = categories.select("category_name").union(requested_names).distinct()
@@ -42,7 +44,22 @@ def change_batch_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_products_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete the listed products with their reviews and locations in one commit; list what went."""
-    tables = {table: read_latest(spark, data_dir, table) for table in batch.PRODUCT_AND_CHILDREN}
+    tables = read_current(spark, data_dir, *batch.PRODUCT_AND_CHILDREN)
     listed = batch.deletions(read_table(spark, data_dir, CHANGE_REQUESTS))
     TableStore.in_scratch(spark, "operational").replace(batch.without_products(tables, listed))
     return batch.removed_rows(tables, listed)
+
+
+def change_batch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions that the batch would open and close in each history table, cascades included.
+
+    The latest extract is loaded into a trial warehouse, and the changed tables a moment after it.
+    """
+    requests = read_table(spark, data_dir, CHANGE_REQUESTS)
+    extracts = read_extracts(spark, data_dir, *OPERATIONAL_TABLES, STAGED_RATES)[-1:]
+    if extracts:
+        tables, moment_later = extracts[0].tables, extracts[0].load_time + timedelta.resolution
+        changed = batch.apply_changes(tables, requests, scratch_folder(spark, "operational"))
+        extracts.append(extract_of(changed, tables[STAGED_RATES], moment_later))
+    summary = merge_extracts(spark, extracts, scratch_folder(spark, "warehouse")).run_summary()
+    return summary.where("run_id = 2").drop("run_id", "load_time")

@@ -29,15 +29,37 @@ def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open product versions, with the id, name and state of the category version they point to."""
     return states.with_categories(_products(spark, data_dir).where(IS_OPEN), _categories(spark, data_dir)).select(
-        "products_sk", "product_id", "product_name", "category_id", "category_name", "category_open", "actual_price", "currency", "start_date"
+        "products_sk",
+        "product_id",
+        "product_name",
+        "category_id",
+        "category_name",
+        "category_open",
+        "actual_price",
+        "currency",
+        "start_date",
     )
 
 
 def catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog as the warehouse knew it at the February stocktaking."""
-    held = states.versions_at(_products(spark, data_dir).drop("rating", "rating_count", "about_product", "product_link"), "product_id", "products_sk", STOCKTAKING)
+    held = states.versions_at(
+        _products(spark, data_dir).drop("rating", "rating_count", "about_product", "product_link"),
+        "product_id",
+        "products_sk",
+        STOCKTAKING,
+    )
     return states.with_categories(held, _categories(spark, data_dir)).select(
-        "product_id", "products_sk", "product_name", "category_id", "category_name", "discounted_price", "actual_price", "discount_percentage", "currency", "start_date"
+        "product_id",
+        "products_sk",
+        "product_name",
+        "category_id",
+        "category_name",
+        "discounted_price",
+        "actual_price",
+        "discount_percentage",
+        "currency",
+        "start_date",
     )
 
 
@@ -70,7 +92,9 @@ def rollback_last_run(spark: SparkSession, data_dir: str) -> DataFrame:
     last = runs.last_run_id(given.values())
     restored = {table: runs.without_run(history, last) for table, history in given.items()}
     products = TableStore.in_scratch(spark, "history").replace(restored).read(PRODUCT_HISTORY)
-    return products.select("products_sk", "product_id", "actual_price", "start_date", end_date_or_null(), "insert_id", "update_id")
+    return products.select(
+        "products_sk", "product_id", "actual_price", "start_date", end_date_or_null(), "insert_id", "update_id"
+    )
 
 
 def repair_product_history(spark: SparkSession, data_dir: str) -> DataFrame:

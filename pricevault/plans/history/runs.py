@@ -43,7 +43,10 @@ def change_feed(products: DataFrame) -> DataFrame:
         events.where("run_id IS NOT NULL")
         .groupBy("run_id", "product_id")
         .agg(F.max_by("version", "closed_sk").alias("old"), F.max_by("version", "opened_sk").alias("new"))
-        .withColumn("change_type", F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"))
+        .withColumn(
+            "change_type",
+            F.expr("CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END"),
+        )
         .withColumn("changed_columns", F.when(F.expr("change_type = 'update'"), changed_columns("old", "new", tracked)))
         .selectExpr(
             "run_id",

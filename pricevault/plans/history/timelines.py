@@ -14,8 +14,11 @@ def price_changes(history: DataFrame) -> DataFrame:
     """The versions whose list price or currency differs from the one before, and how long that had stood."""
     versions = history.select("product_id", *_TIME_ORDER, "actual_price", "currency")
     products = OrderedGroups(versions, "product_id")
-    compared = products.before(versions, _TIME_ORDER, old=("max", "struct(start_date, products_sk, actual_price, currency)"))
+    compared = products.before(
+        versions, _TIME_ORDER, old=("max", "struct(start_date, products_sk, actual_price, currency)")
+    )
     first_or_changed = compared.where("NOT (old.actual_price <=> actual_price AND old.currency <=> currency)")
+    ratio = "try_divide(double(actual_price), double(old.actual_price))"
     return (
         products.before(first_or_changed, _TIME_ORDER, held_since=("max", "start_date"))
         .where("old IS NOT NULL")
@@ -27,7 +30,7 @@ def price_changes(history: DataFrame) -> DataFrame:
             "actual_price AS new_price",
             "old.currency AS old_currency",
             "currency AS new_currency",
-            "IF(old.currency <=> currency, try_divide(double(actual_price), double(old.actual_price)), NULL) AS price_ratio",
+            f"IF(old.currency <=> currency, {ratio}, NULL) AS price_ratio",
             "datediff(date(start_date), date(held_since)) AS days_held",
         )
     )
@@ -43,7 +46,12 @@ def repaired(history: DataFrame) -> DataFrame:
     followed = OrderedGroups(history, "product_id").after(versions, _TIME_ORDER, next_start=("min", "start_date"))
     return (
         followed.where("NOT next_start <=> start_date")
-        .withColumns({"end_date": F.least("end_date", "next_start"), "shortened": F.expr("coalesce(next_start < end_date, false)")})
+        .withColumns(
+            {
+                "end_date": F.least("end_date", "next_start"),
+                "shortened": F.expr("coalesce(next_start < end_date, false)"),
+            }
+        )
         .drop("next_start")
     )
 
@@ -51,7 +59,8 @@ def repaired(history: DataFrame) -> DataFrame:
 def monthly_weighted_prices(history: DataFrame) -> DataFrame:
     """Each product's list price per currency and month, weighted by time up to the last start date."""
     horizon = history.agg(F.max("start_date")).scalar()
-    covered = "least(until, CAST(add_months(month_start, 1) AS timestamp_ntz)) - greatest(start_date, CAST(month_start AS timestamp_ntz))"
+    covered = """least(until, CAST(add_months(month_start, 1) AS timestamp_ntz))
+                 - greatest(start_date, CAST(month_start AS timestamp_ntz))"""
     months = "(year(until) - year(start_date)) * 12 + month(until) - month(start_date)"
     return (
         history.withColumn("until", F.least("end_date", horizon))
@@ -98,8 +107,18 @@ def lowest_prior_prices(history: DataFrame, days: int = 30) -> DataFrame:
     events = spans.union(versions.selectExpr(*identity, block("start_date"), "start_date", str(asks)))
 
     blocks, order = OrderedGroups(events, "product_id", "currency", "block"), ["moment", "role", "products_sk"]
-    events = blocks.before(events, order, begun=("sum", f"int(role = {begins})"), least_begun=("min", f"IF(role = {begins}, selling_price, NULL)"))
-    events = blocks.after(events, order, ending=("sum", f"int(role = {ends})"), least_ending=("min", f"IF(role = {ends}, selling_price, NULL)"))
+    events = blocks.before(
+        events,
+        order,
+        begun=("sum", f"int(role = {begins})"),
+        least_begun=("min", f"IF(role = {begins}, selling_price, NULL)"),
+    )
+    events = blocks.after(
+        events,
+        order,
+        ending=("sum", f"int(role = {ends})"),
+        least_ending=("min", f"IF(role = {ends}, selling_price, NULL)"),
+    )
     return events.where(f"role = {asks}").selectExpr(
         "products_sk",
         "product_id",

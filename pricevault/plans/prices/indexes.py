@@ -23,7 +23,12 @@ def chained_category_index(facts: DataFrame) -> DataFrame:
     by_category = "OVER (PARTITION BY category_id ORDER BY full_date)"
     steps = (
         log_prices(facts.where("category_id IS NOT NULL"), "category_id")
-        .selectExpr("category_id", "full_date", f"lag(full_date) {by_product} AS since", f"log_price - lag(log_price) {by_product} AS step")
+        .selectExpr(
+            "category_id",
+            "full_date",
+            f"lag(full_date) {by_product} AS since",
+            f"log_price - lag(log_price) {by_product} AS step",
+        )
         .groupBy("category_id", "full_date", "since")
         .agg(F.count("step").alias("products"), F.avg("step").alias("step"))
     )
@@ -50,10 +55,18 @@ def date_effect_index(facts: DataFrame) -> DataFrame:
     """
     spark = facts.sparkSession
     centred = log_prices(facts).selectExpr(
-        "product_id", "unix_date(full_date) AS day", "log_price - avg(log_price) OVER (PARTITION BY product_id) AS excess"
+        "product_id",
+        "unix_date(full_date) AS day",
+        "log_price - avg(log_price) OVER (PARTITION BY product_id) AS excess",
+    )
+    products = materialize(
+        centred.groupBy("product_id").agg(
+            F.expr("sort_array(collect_list(struct(day, excess))) AS seen")
+        ).select("seen")
+    )
+    per_day = products.selectExpr("inline(seen)").groupBy("day").agg(
+        F.count("*").alias("products"), F.sum("excess").alias("excess")
     )
-    products = materialize(centred.groupBy("product_id").agg(F.expr("sort_array(collect_list(struct(day, excess))) AS seen")).select("seen"))
-    per_day = products.selectExpr("inline(seen)").groupBy("day").agg(F.count("*").alias("products"), F.sum("excess").alias("excess"))
     per_day = per_day.toArrow().sort_by("day")
     days, counts, excess = (per_day[name].to_numpy() for name in ("day", "products", "excess"))
 
@@ -80,7 +93,9 @@ def _shared_weights(products: DataFrame, days: np.ndarray) -> np.ndarray:
         for batch in batches:
             lengths = batch["days"].value_lengths().to_numpy()
             present = np.zeros((batch.num_rows, len(days)))
-            present[np.repeat(np.arange(batch.num_rows), lengths), np.searchsorted(days, batch["days"].flatten().to_numpy())] = 1
+            present[
+                np.repeat(np.arange(batch.num_rows), lengths), np.searchsorted(days, batch["days"].flatten().to_numpy())
+            ] = 1
             gram += (present.T * (batch["count"].to_numpy() / lengths)) @ present
         cells = np.flatnonzero(gram)
         yield pa.record_batch({"cell": cells, "weight": gram.flat[cells]})

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.operators.joins import measured
+from pricevault.operators.rows import spread
 from pricevault.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)
@@ -24,9 +25,9 @@ def predict_categories(products: DataFrame) -> DataFrame:
     product without a telling word gets the commonest label. The held-out accuracy is logged.
     """
     text = F.lower(F.concat_ws(" ", "product_name", "about_product"))
-    words = products.select(
-        "product_id", "category_id", F.explode(F.array_distinct(F.split(text, _BETWEEN_WORDS))).alias("word")
-    ).where("word <> ''")
+    texts = spread(products.select("product_id", "category_id", text.alias("text")), "product_id")
+    word = F.explode(F.array_distinct(F.split("text", _BETWEEN_WORDS)))
+    words = texts.select("product_id", "category_id", word.alias("word")).where("word <> ''")
     model = (
         words.where("category_id IS NOT NULL")
         .groupBy("word", "category_id")
@@ -64,6 +65,27 @@ def predict_categories(products: DataFrame) -> DataFrame:
     return predictions
 
 
+def accuracy_per_category(predictions: DataFrame) -> DataFrame:
+    """How well each label is recovered among the labelled products, each of which was held out."""
+    roles = "stack(2, category_id, 1, 0, predicted_category_id, 0, 1) AS (label, given, predicted)"
+    return (
+        predictions.where("category_id IS NOT NULL")
+        .selectExpr(roles, "int(category_id <=> predicted_category_id) AS hit")
+        .where("label IS NOT NULL")
+        .groupBy(F.col("label").alias("category_id"))
+        .agg(
+            F.sum("given").alias("labelled_count"),
+            F.sum("predicted").alias("predicted_count"),
+            F.expr("sum(given * hit) AS correct_count"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(correct_count, predicted_count) AS precision",
+            "try_divide(correct_count, labelled_count) AS recall",
+        )
+    )
+
+
 def _commonest_other_label(products: DataFrame) -> Column:
     sizes = products.where("category_id IS NOT NULL").groupBy("category_id").count()
     leaders = sizes.orderBy(F.desc("count"), F.desc("category_id")).take(2)

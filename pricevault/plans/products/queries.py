@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.plans.products import activity, segments
-from pricevault.plans.products.categorize import predict_categories
+from pricevault.plans.products.categorize import accuracy_per_category, predict_categories
 from pricevault.plans.products.discounts import expected_discounts
 from pricevault.plans.products.relistings import relisting_groups
 from pricevault.plans.rates.quotes import usable_quotes, with_usd_price
 from pricevault.schemas import LOCATIONS, PRODUCT_EXTRACTS, PRODUCTS, REVIEW_EXTRACTS, REVIEWS, STAGED_RATES
-from pricevault.sources.tables import read_latest, read_table
+from pricevault.sources.tables import read_current, read_latest, read_table
 
 
 def _priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def _priced_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per current product with its review and location figures."""
-    products, reviews, locations = (read_latest(spark, data_dir, table) for table in (PRODUCTS, REVIEWS, LOCATIONS))
+    products, reviews, locations = read_current(spark, data_dir, PRODUCTS, REVIEWS, LOCATIONS).values()
     return activity.product_activity(products.select("product_id", "rating"), reviews, locations)
 
 
@@ -40,6 +40,11 @@ def predict_missing_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_categories(read_latest(spark, data_dir, PRODUCTS))
 
 
+def category_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out precision and recall of those predictions per category, to see which can be trusted."""
+    return accuracy_per_category(predict_missing_category(spark, data_dir))
+
+
 def fit_discount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The discount that each current product's category usually gives at its price and rating."""
     return expected_discounts(_priced_products(spark, data_dir))

@@ -29,13 +29,17 @@ def price_segments(priced: DataFrame, segments: int = 5) -> DataFrame:
     all the products settle them.
     """
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
-    points = materialize(priced.where("usd_price > 0 AND rating IS NOT NULL").selectExpr("product_id", "usd_price", *features))
+    points = materialize(
+        priced.where("usd_price > 0 AND rating IS NOT NULL").selectExpr("product_id", "usd_price", *features)
+    )
     moments = [f"sum(CAST({term} AS decimal(38,0)))" for name in _FEATURES for term in (name, f"{name} * {name}")]
     count, *sums = (int(value or 0) for value in points.selectExpr("count(*)", *moments).first())
     if not count:
         return points.selectExpr("product_id", "usd_price", "1 AS segment_no")
     mean = np.array([total / count for total in sums[::2]])
-    spread = np.array([(count * squares - total**2) ** 0.5 / count or 1 for total, squares in zip(sums[::2], sums[1::2])])
+    spread = np.array(
+        [(count * squares - total**2) ** 0.5 / count or 1 for total, squares in zip(sums[::2], sums[1::2])]
+    )
     axes = [f"({name} - {m}D) / {s}D" for name, m, s in zip(_FEATURES, mean, spread)]
 
     def group_means(*keys: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,7 +48,10 @@ def price_segments(priced: DataFrame, segments: int = 5) -> DataFrame:
         sizes = table[:, len(keys)]
         return table[:, 0].astype(int), sizes, (table[:, len(keys) + 1 :] / sizes[:, None] - mean) / spread
 
-    cells = [F.expr(f"least(greatest(floor({axis} * {_CELLS_PER_DEVIATION}), -{_GRID_REACH}), {_GRID_REACH})") for axis in axes]
+    cells = [
+        F.expr(f"least(greatest(floor({axis} * {_CELLS_PER_DEVIATION}), -{_GRID_REACH}), {_GRID_REACH})")
+        for axis in axes
+    ]
     _, sizes, means = group_means(*cells)
     means = _starting_centres(means, sizes, segments)
     for _ in range(_MAX_PASSES):
@@ -53,7 +60,9 @@ def price_segments(priced: DataFrame, segments: int = 5) -> DataFrame:
         if np.abs(means - centres[used]).max() < _SETTLED:
             break
     by_price = F.lit(used[np.argsort(means[:, 0], kind="stable")].tolist())
-    return points.select("product_id", "usd_price", F.array_position(by_price, _nearest(axes, centres)).cast("int").alias("segment_no"))
+    return points.select(
+        "product_id", "usd_price", F.array_position(by_price, _nearest(axes, centres)).cast("int").alias("segment_no")
+    )
 
 
 def _nearest(axes: list[str], centres: np.ndarray) -> Column:

@@ -64,7 +64,9 @@ def differences(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     return both.where("NOT old <=> new").select(
         F.expr(f"string({key}) AS natural_key"),
         F.expr("CASE WHEN old IS NULL THEN 'new' WHEN new IS NULL THEN 'gone' ELSE 'changed' END AS change_type"),
-        F.when(F.expr("old IS NOT NULL AND new IS NOT NULL"), changed_columns("old", "new", values)).alias("changed_columns"),
+        F.when(
+            F.expr("old IS NOT NULL AND new IS NOT NULL"), changed_columns("old", "new", values)
+        ).alias("changed_columns"),
     )
 
 

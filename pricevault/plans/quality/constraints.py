@@ -1,4 +1,4 @@
-"""Unique keys, foreign keys and single open versions. Each check counts before it shuffles."""
+"""Unique keys, foreign keys, required values and single open versions. Each check counts before it shuffles."""
 
 from __future__ import annotations
 
@@ -27,6 +27,12 @@ def orphans(children: DataFrame, column: str, parents: DataFrame, key: str, with
     return counted.selectExpr(f"string({column}) AS missing_value", "row_count")
 
 
+def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """The required columns that hold nulls, with their ``row_count``, from one pass."""
+    nulls = rows.selectExpr(*[f"count(*) - count({name}) AS {name}" for name in required])
+    return nulls.unpivot([], None, "column_name", "row_count").where("row_count > 0")
+
+
 def several_open_versions(history: DataFrame, key: str, surrogate_key: str) -> DataFrame:
     """The natural keys that have more than one open version."""
     return (

@@ -106,3 +106,34 @@ WHERE h.products_sk IS NULL OR f.actual_price IS DISTINCT FROM h.actual_price
    OR f.discounted_price IS DISTINCT FROM h.discounted_price OR f.currency IS DISTINCT FROM h.currency
    OR f.discount_percentage IS DISTINCT FROM h.discount_percentage
 """
+
+FACTS_LOADED_PER_DATE = """
+SELECT category_id, full_date, count(*) AS fact_count,
+       lag(fact_count) OVER (PARTITION BY category_id ORDER BY full_date) AS previous_count,
+       coalesce(5 * fact_count < 4 * previous_count, false) AS suspect
+FROM pricing_facts GROUP BY category_id, full_date
+"""
+
+FACT_RATES_AT_ODDS_WITH_STAGING = """
+WITH traced AS (
+    SELECT *, (SELECT min(fetched_at) FROM staged_rates
+               WHERE base_currency = 'USD' AND rtrim(target_currency, ' ') = rtrim(currency, ' ')
+                 AND rate = rate_to_base) AS first_quoted
+    FROM pricing_facts WHERE rate_to_base IS NOT NULL)
+SELECT full_date, rtrim(currency, ' ') AS currency, rate_to_base, count(*) AS fact_count, first_quoted
+FROM traced WHERE coalesce(first_quoted >= full_date + 1, true) GROUP BY ALL
+"""
+
+LABELS_CHANGED_SINCE_FIRST_EXTRACT = " UNION ALL ".join(
+    f"""
+    SELECT '{label}' AS label_name, {noun}_id::varchar AS natural_key,
+           first({label} ORDER BY extracted_at) AS shown_label, last({label} ORDER BY extracted_at) AS latest_label,
+           (SELECT count(*) FROM pricing_facts f WHERE f.{noun}_id = e.{noun}_id) AS fact_count
+    FROM {noun}_extracts e GROUP BY {noun}_id HAVING shown_label IS DISTINCT FROM latest_label"""
+    for noun, label in (
+        ("category", "category_name"),
+        ("product", "product_name"),
+        ("location", "country"),
+        ("location", "city"),
+    )
+)

@@ -1,11 +1,12 @@
-"""Quality checks over the tables of a data folder. Each returns the violations that it finds."""
+"""Quality checks over the tables of a data folder. Each returns what it finds, and changes nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.operators.rows import union_all
-from pricevault.plans.quality import audits, constraints
+from pricevault.plans.quality import audits, constraints, star_health
+from pricevault.plans.reports.source import LABELS
 from pricevault.schemas import (
     CATEGORY_EXTRACTS,
     CATEGORY_HISTORY,
@@ -19,7 +20,7 @@ from pricevault.schemas import (
     STAGED_RATES,
     USER_EXTRACTS,
 )
-from pricevault.sources.tables import earliest_rows, latest_rows, read_latest, read_table
+from pricevault.sources.tables import ExtractArchive, read_latest, read_table
 
 # Each check's table and key: a time, then one or two further columns.
 UNIQUE_KEYS = {
@@ -91,12 +92,12 @@ def check_discount_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, gone and changed keys between the first and the latest extract of each table."""
-    extracts = {table: read_table(spark, data_dir, copies) for table, copies in EXTRACTS_OF.items()}
+    archive = ExtractArchive(spark, data_dir, EXTRACTS_OF)
     return union_all(
-        audits.differences(earliest_rows(rows), latest_rows(rows), table).selectExpr(
-            f"'{EXTRACTS_OF[table].name}' AS table_name", "*"
+        audits.differences(archive.earliest(table), archive.latest(table), table).selectExpr(
+            f"'{extracts.name}' AS table_name", "*"
         )
-        for table, rows in extracts.items()
+        for table, extracts in EXTRACTS_OF.items()
     )
 
 
@@ -104,3 +105,23 @@ def audit_facts_against_history(spark: SparkSession, data_dir: str) -> DataFrame
     """Facts whose prices disagree with the product version that held at the end of their day."""
     facts, history = (read_table(spark, data_dir, table) for table in (PRICING_FACTS, PRODUCT_HISTORY))
     return audits.facts_against_history(facts, history)
+
+
+def check_fact_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts per category and date, flagging sharp drops that point to a partly loaded day."""
+    return star_health.load_volumes(read_table(spark, data_dir, PRICING_FACTS))
+
+
+def audit_fact_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rates in the fact table that can't be traced to a quote staged by the fact's day."""
+    facts, staged = (read_table(spark, data_dir, table) for table in (PRICING_FACTS, STAGED_RATES))
+    return star_health.unquoted_rates(facts, staged)
+
+
+def stale_dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names and places that the dashboard still shows although the source has changed them."""
+    facts = read_table(spark, data_dir, PRICING_FACTS)
+    return union_all(
+        star_health.outdated_labels(read_table(spark, data_dir, table), table.key, LABELS[table.key], facts)
+        for table in (CATEGORY_EXTRACTS, PRODUCT_EXTRACTS, LOCATION_EXTRACTS)
+    )

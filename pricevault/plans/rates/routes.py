@@ -32,7 +32,9 @@ def routes_from_usd(staged: DataFrame) -> DataFrame:
             "rate_to_base * double(rate) AS rate_to_base",
         )
         best = first_per_key(onward, ["currency_code"], ["route"])
-        frontier, measured = materialize_measured(best.join(reached, "currency_code", "left_anti"), row_count="count(*)")
+        frontier, measured = materialize_measured(
+            best.join(reached, "currency_code", "left_anti"), row_count="count(*)"
+        )
         if not measured["row_count"]:
             return reached
         reached = reached.unionByName(frontier)

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.functions.money import in_usd, mean_text
+from pricevault.functions.times import utc_now
 from pricevault.operators.keys import number_rows
 from pricevault.operators.rows import union_all
-from pricevault.plans.reports.measures import AVERAGED, TOTAL_COLUMNS, add_up, mean, sum_up
+from pricevault.plans.reports.measures import AVERAGED, TOTAL_COLUMNS, add_up, mean
 from pricevault.plans.reports.source import ROW_COLUMNS, ReportSource, Selection
 from pricevault.sources.scratch import materialize
 
@@ -24,13 +24,13 @@ def underlying_rows(source: ReportSource, selection: Selection) -> DataFrame:
 
 def kpi_cards(source: ReportSource, selections: Mapping[str, Selection]) -> DataFrame:
     """The KPIs of several named selections as numbers and display text, from one pass over the facts."""
-    labels = ["country", *(label for selection in selections.values() for label in selection.lists)]
-    in_range = [selection.date_condition().alias(f"in_range_{n}") for n, selection in enumerate(selections.values())]
-    shown = [
-        (F.col(f"in_range_{n}") & selection.label_condition()).alias(f"shown_{n}")
+    labels = list({"country": None} | {label: None for selection in selections.values() for label in selection.lists})
+    in_range = {f"in_range_{n}": selection.date_condition() for n, selection in enumerate(selections.values())}
+    shown = {
+        f"shown_{n}": F.col(f"in_range_{n}") & selection.label_condition()
         for n, selection in enumerate(selections.values())
-    ]
-    cells = source.narrowed(labels).totals(*in_range).groupBy("country", *shown).agg(*add_up())
+    }
+    cells = source.narrowed(labels).with_fact_columns(**in_range).totals(*labels, *in_range).withColumns(shown)
     cards = [
         F.struct(
             F.lit(name).alias("selection"),
@@ -41,7 +41,7 @@ def kpi_cards(source: ReportSource, selections: Mapping[str, Selection]) -> Data
         for n, name in enumerate(selections)
     ]
 
-    def text(name: str, places: int):
+    def text(name: str, places: int) -> Column:
         return mean_text(f"{name}_total", f"{name}_count", places)
 
     return (
@@ -62,8 +62,8 @@ def kpi_cards(source: ReportSource, selections: Mapping[str, Selection]) -> Data
 
 def mean_price_by(source: ReportSource, label: str, selection: Selection = Selection()) -> DataFrame:
     """A bar chart: the mean list price per non-null label, ranked from the highest."""
-    groups = source.narrowed([label], selection).totals().where(f"{label} IS NOT NULL").groupBy(label)
-    bars = groups.agg(*add_up()).select(label, "row_count", mean("actual_price"))
+    groups = source.narrowed([label], selection).totals(label).where(f"{label} IS NOT NULL")
+    bars = groups.select(label, "row_count", mean("actual_price"))
     return number_rows(bars, "price_rank", F.desc_nulls_last("avg_actual_price"), label)
 
 
@@ -71,8 +71,8 @@ def price_trend(source: ReportSource, selection: Selection) -> DataFrame:
     """The line chart: the mean list price per date, with one column per selected product name."""
     if not selection.products:
         raise ValueError("select at least one product to see its price trend")
-    rows = source.narrowed(["product_name"], selection).rows().where("actual_price IS NOT NULL")
-    means = rows.groupBy("full_date", "product_name").agg(*sum_up()).select("full_date", "product_name", mean("actual_price"))
+    points = source.narrowed(["product_name"], selection).totals("full_date", "product_name")
+    means = points.where("actual_price_count > 0").select("full_date", "product_name", mean("actual_price"))
     return means.groupBy("full_date").pivot("product_name", list(selection.products)).max("avg_actual_price")
 
 
@@ -81,11 +81,11 @@ def filter_options(source: ReportSource) -> DataFrame:
 
     There are as many product names as products, so the numbers come from a distributed sort.
     """
-    bounds = [F.min("full_date").alias("min_date"), F.max("full_date").alias("max_date")]
+    labels = list(_FILTER_LABELS.values())
     pairs = ", ".join(f"'{name}', {label}" for name, label in _FILTER_LABELS.items())
     options = (
-        source.narrowed(list(_FILTER_LABELS.values()))
-        .totals(also=bounds)
+        source.narrowed(labels)
+        .totals(*labels, min_date=("min", F.col("full_date")), max_date=("max", F.col("full_date")))
         .selectExpr(f"stack({len(_FILTER_LABELS)}, {pairs}) AS (filter_name, option_text)", "min_date", "max_date")
         .where("option_text IS NOT NULL")
         .groupBy("filter_name", "option_text")
@@ -96,7 +96,7 @@ def filter_options(source: ReportSource) -> DataFrame:
     values = options.join(F.broadcast(starts), "filter_name").selectExpr(
         "filter_name", "position - start + 1 AS option_no", "option_text"
     )
-    today = f"DATE '{datetime.now(UTC).date()}'"
+    today = f"DATE '{utc_now().date()}'"
     dates = options.selectExpr(
         f"string(coalesce(min(min_date), {today})) AS first", f"string(coalesce(max(max_date), {today})) AS last"
     )
@@ -108,42 +108,40 @@ def dashboard(source: ReportSource, selection: Selection = Selection()) -> DataF
 
     All selected panels come from one aggregate. The trend is given only if products are selected.
     """
-    selected = source.narrowed(["category_name", "product_name", "country"], selection)
+    axes = ["category_name", "country"]
     charts = ["'by_category', category_name, CAST(NULL AS date)", "'by_country', country, NULL"]
     if selection.products:
+        axes += ["product_name", "full_date"]
         charts.append("'trend', product_name, full_date")
-        cells = selected.rows().groupBy("category_name", "country", "product_name", "full_date").agg(*sum_up())
-    else:
-        cells = selected.totals()
     points = materialize(
-        cells.selectExpr(f"stack({len(charts)}, {', '.join(charts)}) AS (panel, label, full_date)", *TOTAL_COLUMNS)
+        source.narrowed(axes, selection)
+        .totals(*axes)
+        .selectExpr(f"stack({len(charts)}, {', '.join(charts)}) AS (panel, label, full_date)", *TOTAL_COLUMNS)
         .groupBy("panel", "label", "full_date")
         .agg(*add_up())
     )
+    bars = points.where("label IS NOT NULL").select("panel", "label", "full_date", mean("actual_price").alias("figure"))
 
     # Every selected row lies in exactly one bar of the country chart, if the null country is counted.
-    overall = points.where("panel = 'by_country'").agg(*add_up(), F.count("label").alias("country_count"))
-    cards = overall.select(
-        F.expr("double(coalesce(row_count, 0)) AS shown_rows"), *map(mean, AVERAGED), F.col("country_count").cast("double")
-    ).unpivot([], None, "panel", "figure")
-    total = source.narrowed([]).totals().selectExpr("'total_rows' AS panel", "double(coalesce(sum(row_count), 0)) AS figure")
-    bars = points.where("label IS NOT NULL").select("panel", "label", "full_date", mean("actual_price").alias("figure"))
-    return union_all([bars, cards, total])
+    overall = points.where("panel = 'by_country'").agg(*add_up(), F.expr("double(count(label)) AS country_count"))
+    cards = overall.select(F.expr("coalesce(row_count, 0D) AS shown_rows"), *map(mean, AVERAGED), "country_count")
+    total = source.narrowed([]).totals().selectExpr("'total_rows' AS panel", "coalesce(row_count, 0D) AS figure")
+    return union_all([bars, cards.unpivot([], None, "panel", "figure"), total])
 
 
 def usd_cube(source: ReportSource) -> DataFrame:
     """USD prices and discounts by every subset of month, category and country.
 
-    ``group_level`` adds 4, 2 and 1 for the month, the category and the country left out.
+    ``group_level`` adds 4, 2 and 1 for the month, the category and the country left out. The cube
+    copies its input eight times, so that input is totals per product and not the facts.
     """
-    usd = in_usd("actual_price")
-    totals = source.narrowed(["category_name", "country"]).totals(
-        F.trunc("full_date", "month").alias("month_start"),
-        also=[F.sum(usd).alias("usd_total"), F.count(usd).alias("usd_count")],
-    )
     axes = ["month_start", "category_name", "country"]
+    usd = in_usd("actual_price")
     return (
-        totals.cube(*axes)
+        source.narrowed(axes)
+        .with_fact_columns(month_start=F.trunc("full_date", "month"))
+        .totals(*axes, "product_id", usd_total=("sum", usd), usd_count=("sum", usd.isNotNull().cast("int")))
+        .cube(*axes)
         .agg(
             F.grouping_id().cast("int").alias("group_level"),
             *add_up(),

@@ -70,5 +70,13 @@ def usd_price_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 200 facts per category."""
     return sample_per_category(read_table(spark, data_dir, PRICING_FACTS)).select(
-        "category_id", "sample_no", "group_rows", "pricing_sk", "full_date", "product_id", "location_id", "actual_price", "currency"
+        "category_id",
+        "sample_no",
+        "group_rows",
+        "pricing_sk",
+        "full_date",
+        "product_id",
+        "location_id",
+        "actual_price",
+        "currency",
     )

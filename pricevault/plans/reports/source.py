@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.operators.joins import sized
+from pricevault.operators.joins import fits_broadcast, sized
 from pricevault.operators.rows import first_per_key
-from pricevault.plans.reports.measures import sum_up
+from pricevault.plans.reports.measures import add_up, sum_up
 from pricevault.schemas import (
     CATEGORY_EXTRACTS,
     DIM_CATEGORY,
@@ -48,11 +48,18 @@ class Selection:
     @property
     def lists(self) -> dict[str, Sequence[str]]:
         """The chosen values of each label that is filtered."""
-        lists = {"category_name": self.categories, "product_name": self.products, "country": self.countries, "city": self.cities}
+        lists = {
+            "category_name": self.categories,
+            "product_name": self.products,
+            "country": self.countries,
+            "city": self.cities,
+        }
         return {label: values for label, values in lists.items() if values}
 
     def date_condition(self) -> Column:
-        bounds = [f"full_date {op} DATE '{day}'" for op, day in ((">=", self.first_date), ("<=", self.last_date)) if day]
+        bounds = [
+            f"full_date {op} DATE '{day}'" for op, day in ((">=", self.first_date), ("<=", self.last_date)) if day
+        ]
         return F.expr(" AND ".join(bounds) or "true")
 
     def label_condition(self, labels: Sequence[str] | None = None) -> Column:
@@ -79,7 +86,11 @@ class ReportSource:
     def from_tables(cls, spark: SparkSession, data_dir: str) -> ReportSource:
         """The ``pricing_facts`` of a data folder. As in the star, an id keeps its earliest labels."""
         dimensions = [
-            first_per_key(read_table(spark, data_dir, table).select(table.key, *LABELS[table.key], "extracted_at"), [table.key], ["extracted_at"]).drop("extracted_at")
+            first_per_key(
+                read_table(spark, data_dir, table).select(table.key, *LABELS[table.key], "extracted_at"),
+                [table.key],
+                ["extracted_at"],
+            ).drop("extracted_at")
             for table in (PRODUCT_EXTRACTS, CATEGORY_EXTRACTS, LOCATION_EXTRACTS)
         ]
         return cls(read_table(spark, data_dir, PRICING_FACTS), dimensions)
@@ -107,12 +118,22 @@ class ReportSource:
         """The report rows, one per fact."""
         return self._labelled(self.facts)
 
-    def totals(self, *by: Column | str, also: Sequence[Column] = ()) -> DataFrame:
-        """The totals of the report rows per product, category and location, and ``by`` further values.
+    def totals(self, *by: str, **more: tuple[str, Column]) -> DataFrame:
+        """The totals of the report rows ``by`` labels and fact columns, with ``more`` sums, minima or maxima.
 
-        Facts repeat these ids day after day, so the joins see a small part of the fact table.
+        If a dimension is too large to broadcast, facts are first summed up by their ids. These
+        repeat day after day, so the shuffling joins then see a small part of the fact table.
         """
-        return self._labelled(self.facts.groupBy(*LABELS, *by).agg(*sum_up(), *also))
+        facts = self.facts.withColumns({name: value for name, (_, value) in more.items()})
+        further = [F.expr(f"{aggregate}({name}) AS {name}") for name, (aggregate, _) in more.items()]
+        if "full_date" in by or all(map(fits_broadcast, self.dimensions)):
+            return self._labelled(facts).groupBy(*by).agg(*sum_up(), *further)
+        keys = dict.fromkeys([*LABELS, *(name for name in by if name in facts.columns)])
+        per_id = facts.groupBy(*keys).agg(*sum_up(), *further)
+        return self._labelled(per_id).groupBy(*by).agg(*add_up(), *further)
+
+    def with_fact_columns(self, **columns: Column) -> ReportSource:
+        return ReportSource(self.facts.withColumns(columns), self.dimensions)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
         for dimension, key in zip(self.dimensions, LABELS):

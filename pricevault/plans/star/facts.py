@@ -34,20 +34,25 @@ _PRODUCT_MEASURES = [name for name in MEASURE_COLUMNS if name != "rate_to_base"]
 
 def _open_rates(warehouse: Warehouse) -> DataFrame:
     return warehouse.current(RATE).selectExpr(
-        "product_sk AS products_sk", "date(start_date) AS full_date", "rate_to_base"
+        "product_sk AS products_sk", "date(start_date) AS full_date", "rate_to_base", "insert_id AS rate_run"
     )
 
 
-def fact_dates(warehouse: Warehouse) -> list[date]:
-    """The dates that facts can have now. Only these need to be looked for among the stored facts."""
+def fact_dates(warehouse: Warehouse, known_dates: DataFrame) -> dict[date, int | None]:
+    """The dates that facts can have now, with their keys if they are known to the date dimension.
+
+    Only these need to be looked for among the stored facts. The calendar bounds their number.
+    """
     in_use = _open_rates(warehouse).join(warehouse.current(PRODUCT), "products_sk", "left_semi")
-    return [row.full_date for row in in_use.select("full_date").distinct().collect()]
+    dates = in_use.select("full_date").distinct().join(known_dates, "full_date", "left")
+    return dict(dates.select("full_date", "date_sk").collect())
 
 
-def fact_candidates(warehouse: Warehouse, dimensions: Mapping[Table, DataFrame]) -> DataFrame:
+def fact_candidates(warehouse: Warehouse, dimensions: Mapping[Table, DataFrame], loaded_run: int | None) -> DataFrame:
     """The facts of the warehouse's present state, with natural ids and the dimensions' keys.
 
-    Keys are looked up per product, rate and location first. The join that multiplies rates by
+    Those whose rate and location were both open at ``loaded_run`` were dealt with then and are left
+    out. Keys are looked up per product, rate and location first. The join that multiplies rates by
     locations comes last, so its output is never shuffled for a lookup.
     """
 
@@ -65,11 +70,12 @@ def fact_candidates(warehouse: Warehouse, dimensions: Mapping[Table, DataFrame])
     rates = _open_rates(warehouse).join(keys(DIM_DATE), "full_date")
     places = (
         warehouse.current(LOCATION)
-        .selectExpr("product_sk AS products_sk", "location_id")
+        .selectExpr("product_sk AS products_sk", "location_id", "insert_id AS location_run")
         .join(offers, "products_sk")
         .join(keys(DIM_LOCATION), "location_id")
     )
-    return places.join(rates, "products_sk")
+    candidates = places.join(rates, "products_sk")
+    return candidates if loaded_run is None else candidates.where(f"greatest(rate_run, location_run) > {loaded_run}")
 
 
 def without_stored(candidates: DataFrame, stored: DataFrame, grain: Sequence[str], days: Sequence) -> DataFrame:

@@ -33,18 +33,20 @@ def grow_star(warehouse: Warehouse, star_dir: str, earlier_facts: DataFrame | No
     """Add the new members, and the facts whose date, product and location aren't loaded yet.
 
     ``earlier_facts`` is a fact table by natural ids that predates this star. It stays where it is:
-    the star starts with its dates, continues its keys and never repeats one of its facts.
+    the star starts with its dates, continues its keys and never repeats one of its facts. Pass it
+    on every call, from the first.
     """
     star = TableStore(warehouse.store.spark, star_dir).snapshot()
-    if star.state.get("run_id") == warehouse.last_run_id:
+    loaded_run = star.state.get("run_id")
+    if loaded_run == warehouse.last_run_id:
         return star
     tables = {table: GrowingTable.of(star, table) for table in STAR_TABLES}
-    if earlier_facts is not None and not star.version:
+    if earlier_facts is not None and loaded_run is None:
         tables[DIM_DATE], last_key = side_by_side(
             star.store.spark, [partial(add_dates, tables[DIM_DATE], earlier_facts), partial(_last_key, earlier_facts)]
         )
         tables[FACT_PRICING] = replace(tables[FACT_PRICING], last_key=last_key)
-    return _load(star, tables, warehouse, earlier_facts)
+    return _load(star, tables, warehouse, earlier_facts, loaded_run)
 
 
 def grow_dimensions(warehouse: Warehouse, star_dir: str, dimensions: Iterable[Table]) -> Snapshot:
@@ -72,29 +74,33 @@ def complete_day(extract: Extract, loaded_facts: DataFrame, additions_dir: str)
 
 
 def _load(
-    star: Snapshot, tables: Mapping[Table, GrowingTable], warehouse: Warehouse, earlier_facts: DataFrame | None = None
+    star: Snapshot,
+    tables: Mapping[Table, GrowingTable],
+    warehouse: Warehouse,
+    earlier_facts: DataFrame | None = None,
+    loaded_run: int | None = None,
 ) -> Snapshot:
     if warehouse.pending:
         raise ValueError(f"warehouse run {warehouse.last_run_id} has not finished")
-    fact_table = tables[FACT_PRICING]
-    has_facts = bool(fact_table.folders) or earlier_facts is not None
+    stored = tables[FACT_PRICING]
+    has_facts = bool(stored.folders) or earlier_facts is not None
     *grown, dates = side_by_side(
         star.store.spark,
         [
             *(partial(grow_dimension, tables[table], warehouse) for table in DIMENSIONS),
-            lambda: facts.fact_dates(warehouse) if has_facts else [],
+            lambda: facts.fact_dates(warehouse, tables[DIM_DATE].read()) if has_facts else {},
         ],
     )
-    dimensions = {dimension.table: dimension.read() for dimension in grown}
-
-    new = facts.fact_candidates(warehouse, dimensions)
-    if earlier_facts is not None:
-        new = facts.without_stored(new, earlier_facts, facts.NATURAL_GRAIN, dates)
-    if fact_table.folders:
-        days = dimensions[DIM_DATE].where(F.col("full_date").isin(dates)).select("date_sk").collect()
-        new = facts.without_stored(new, fact_table.read(), facts.KEYED_GRAIN, [day.date_sk for day in days])
-    new = new.withColumns({"pricing_sk": unique_key(fact_table.last_key), "run_id": F.lit(warehouse.last_run_id)})
-    return _commit(star, [*grown, fact_table.append(new)], run_id=warehouse.last_run_id)
+    # Every stored fact's date is in the dimension, so a new date needs no look at the stored facts.
+    known = {day: key for day, key in dates.items() if key is not None}
+
+    new = facts.fact_candidates(warehouse, {dimension.table: dimension.read() for dimension in grown}, loaded_run)
+    if known and earlier_facts is not None:
+        new = facts.without_stored(new, earlier_facts, facts.NATURAL_GRAIN, list(known))
+    if known and stored.folders:
+        new = facts.without_stored(new, stored.read(), facts.KEYED_GRAIN, list(known.values()))
+    new = new.withColumns({"pricing_sk": unique_key(stored.last_key), "run_id": F.lit(warehouse.last_run_id)})
+    return _commit(star, [*grown, stored.append(new)], run_id=warehouse.last_run_id)
 
 
 def _last_key(fact_rows: DataFrame) -> int:

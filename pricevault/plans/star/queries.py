@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricevault.functions.times import utc_now
 from pricevault.operators.rows import union_all
 from pricevault.plans.catalog.queries import landed_catalog
 from pricevault.plans.reports.measures import add_up, mean, sum_up
@@ -33,7 +33,7 @@ from pricevault.schemas import (
 )
 from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import Snapshot, TableStore
-from pricevault.sources.tables import read_extracts, read_first_extract, read_latest, read_table
+from pricevault.sources.tables import read_current, read_extracts, read_first_extract, read_table
 
 
 def _resolved(rows: DataFrame, star: Snapshot, *dimensions: Table) -> DataFrame:
@@ -66,7 +66,9 @@ def star_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = merged_warehouse(spark, data_dir, CATEGORY, PRODUCT, LOCATION, RATE)
     star = load.rebuild_star(spark, warehouse.store.root.path, scratch_folder(spark, "star"))
     labels = ["product_id", "product_name", "category_id", "category_name", "location_id", "country", "city"]
-    return _resolved(star.read(FACT_PRICING), star, *DIMENSIONS).select("pricing_sk", "full_date", *labels, *MEASURE_COLUMNS)
+    return _resolved(star.read(FACT_PRICING), star, *DIMENSIONS).select(
+        "pricing_sk", "full_date", *labels, *MEASURE_COLUMNS
+    )
 
 
 def star_full_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +139,7 @@ def nightly_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_file_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-time setup from the catalog file to the star, then prices by category from that star."""
     staged = read_table(spark, data_dir, STAGED_RATES)
-    load_time = staged.agg(F.max("fetched_at")).first()[0] or datetime.now(UTC).replace(tzinfo=None)
+    load_time = staged.agg(F.max("fetched_at")).first()[0] or utc_now()
     star = set_up(landed_catalog(spark, data_dir), staged, Home(scratch_folder(spark, "home")), load_time)
 
     per_location = star.read(FACT_PRICING).groupBy("category_sk", "product_sk", "location_sk").agg(*sum_up())
@@ -170,5 +172,5 @@ def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current products that would get no facts for want of a category, a rate or a location."""
-    latest = [read_latest(spark, data_dir, table) for table in (PRODUCTS, CATEGORIES, LOCATIONS)]
+    latest = read_current(spark, data_dir, PRODUCTS, CATEGORIES, LOCATIONS).values()
     return facts.coverage_gaps(*latest, read_table(spark, data_dir, STAGED_RATES))

@@ -13,9 +13,8 @@ from pricevault.plans.star.load import grow_star, rebuild_star
 from pricevault.plans.warehouse.entities import Entity
 from pricevault.plans.warehouse.load import full_load, merge_run_by_run
 from pricevault.plans.warehouse.state import Warehouse
-from pricevault.schemas import OPERATIONAL_TABLES, STAGED_RATES
 from pricevault.sources.store import Snapshot, TableStore
-from pricevault.sources.tables import Extract
+from pricevault.sources.tables import Extract, extract_of
 
 
 @dataclass(frozen=True)
@@ -41,12 +40,6 @@ class Home:
         return f"{self.root}/star"
 
 
-def extract_of(operational: Snapshot, staged: DataFrame, load_time: datetime) -> Extract:
-    """The stored operational tables and the staged rates as the source of one run."""
-    tables = {table: operational.read(table) for table in OPERATIONAL_TABLES}
-    return Extract(load_time, {**tables, STAGED_RATES: staged})
-
-
 def set_up(lines: DataFrame, staged: DataFrame, home: Home, load_time: datetime) -> Snapshot:
     """Load a catalog file, then the warehouse and the star in full. Returns the star."""
     spark = lines.sparkSession

@@ -52,7 +52,9 @@ def _ending_with(versions: DataFrame, run: Run) -> DataFrame:
     return versions.withColumns({"end_date": F.expr(time_sql(run.load_time)), "update_id": F.lit(run.run_id)})
 
 
-def _spliced(history: DataFrame, late_versions: DataFrame, tracking: Tracking, late: Run, following: Run | None) -> DataFrame:
+def _spliced(
+    history: DataFrame, late_versions: DataFrame, tracking: Tracking, late: Run, following: Run | None
+) -> DataFrame:
     """Cut the late run's stretch of time out of the history and fill it with the late versions.
 
     That leaves a key at most three pieces to join up. Versions that don't touch the stretch aren't shuffled.

@@ -20,6 +20,7 @@ class Entity:
 
     It is stored as three tables. ``current`` has the versions that the next run compares with and
     is replaced by every run. ``past`` and ``skipped`` only grow, so a run never rewrites history.
+    After a full load, rates have further open versions in a ``Backlog``.
     """
 
     name: str

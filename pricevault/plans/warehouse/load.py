@@ -9,16 +9,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.operators.versions import Run
-from pricevault.plans.warehouse.entities import ENTITIES, Entity
+from pricevault.plans.warehouse.backlog import Backlog
+from pricevault.plans.warehouse.entities import ENTITIES, RATE, Entity
 from pricevault.plans.warehouse.state import Warehouse, ledger
-from pricevault.plans.warehouse.table_load import LoadedTable, adopt_table, load_table, source_rows
+from pricevault.plans.warehouse.table_load import LoadedTable, adopt_table, backlog_rows, load_table, source_rows
+from pricevault.schemas import Table
 from pricevault.session import job_pool, side_by_side
 from pricevault.sources.tables import Extract
 
@@ -35,21 +37,35 @@ class _Step:
     pending: list[str]
 
 
-def full_load(spark: SparkSession, extract: Extract, warehouse_dir: str, *, after_run_id: int = 0, gap_free_keys: bool = False) -> Warehouse:
+def full_load(
+    spark: SparkSession,
+    extract: Extract,
+    warehouse_dir: str,
+    *,
+    every_quote: bool = True,
+    after_run_id: int = 0,
+    gap_free_keys: bool = False,
+) -> Warehouse:
     """Replace all history with first versions of the extract's rows, in one commit.
 
-    Each product gets a rate version for every staged USD quote of its currency. The run id follows
-    both the stored warehouse's and ``after_run_id``, and keys continue after the stored ones.
+    Each product gets a rate version for every staged USD quote of its currency, or without
+    ``every_quote`` for the latest only. The run id follows both the stored warehouse's and
+    ``after_run_id``, and keys continue after the stored ones.
     """
     before = Warehouse.at(spark, warehouse_dir)
     run = Run(max(before.last_run_id, after_run_id) + 1, extract.load_time)
     emptied = {entity: LoadedTable(before.last_key(entity)) for entity in ENTITIES}
+    emptied[RATE] = replace(emptied[RATE], backlog=Backlog())
     jobs: dict[Entity, Future] = {}
 
     def load(entity: Entity) -> LoadedTable:
-        source = source_rows(entity, extract, every_quote=True)
         parents = {parent: jobs[parent].result() for parent in entity.parents}
-        return load_table(before.store, entity, source, run, emptied[entity], parents, gap_free_keys)
+        write = partial(load_table, before.store, entity, run=run, parents=parents, gap_free_keys=gap_free_keys)
+        loaded = write(source_rows(entity, extract), before=emptied[entity])
+        if entity is RATE and every_quote:
+            older = write(backlog_rows(extract), before=LoadedTable(loaded.last_key))
+            loaded = replace(loaded, last_key=older.last_key, backlog=Backlog(older.current))
+        return loaded
 
     with job_pool(spark) as submit:
         for entity in _entities_of(extract):
@@ -105,7 +121,8 @@ def merge_run_by_run(
         def state_of(entity: Entity) -> LoadedTable:
             if entity in earlier:
                 return earlier[entity].result()
-            return LoadedTable(start.last_key(entity), start.snapshot.folders(entity.current))
+            backlog = Backlog.of(start.snapshot) if entity is RATE else None
+            return LoadedTable(start.last_key(entity), start.snapshot.folders(entity.current), backlog=backlog)
 
         source = source_rows(step.entity, step.extract)
         parents = {parent: state_of(parent) for parent in step.entity.parents}
@@ -155,13 +172,17 @@ def _steps_left(warehouse: Warehouse, extracts: Iterable[Extract]) -> list[_Step
     return steps
 
 
+def _open_tables(entity: Entity, loaded: LoadedTable) -> dict[Table, list[str]]:
+    return {entity.current: loaded.current, **(loaded.backlog.tables if loaded.backlog else {})}
+
+
 def _commit_step(warehouse: Warehouse, step: _Step, loaded: LoadedTable) -> Warehouse:
     entity = step.entity
     if loaded.skipped:
         log.info("run %d skipped %s for want of a parent: see %s", step.run.run_id, entity.name, entity.skipped.name)
     return Warehouse(
         warehouse.snapshot.commit(
-            replace={entity.current: loaded.current},
+            replace=_open_tables(entity, loaded),
             append={entity.past: loaded.closed, entity.skipped: loaded.skipped},
             runs=ledger([*warehouse.runs, step.run]),
             last_run_id=step.run.run_id,
@@ -174,6 +195,6 @@ def _commit_step(warehouse: Warehouse, step: _Step, loaded: LoadedTable) -> Ware
 def _replace_all(before: Warehouse, loaded: Mapping[Entity, LoadedTable], **state: Any) -> Warehouse:
     tables = {}
     for entity, table in loaded.items():
-        tables |= {entity.current: table.current, entity.past: table.closed, entity.skipped: table.skipped}
+        tables |= {**_open_tables(entity, table), entity.past: table.closed, entity.skipped: table.skipped}
         state[entity.history.key] = table.last_key
     return Warehouse(before.snapshot.commit(replace=tables, pending=[], **state))

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from pricevault.functions.times import end_date_or_null, time_sql
 from pricevault.operators.rows import union_all
 from pricevault.plans.history.runs import last_run_id
+from pricevault.plans.rates.quotes import usd_quotes
 from pricevault.plans.warehouse.backfill import backfill
 from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, LOCATION, PRODUCT, RATE, REVIEW, USER, Entity
 from pricevault.plans.warehouse.load import adopt_history, full_load, merge_extracts
 from pricevault.plans.warehouse.state import Warehouse
-from pricevault.plans.warehouse.table_load import source_rows
+from pricevault.plans.warehouse.table_load import with_each_quote
 from pricevault.schemas import CATEGORIES, PRODUCTS
 from pricevault.sources.scratch import scratch_folder
-from pricevault.sources.tables import Extract, read_extracts, read_first_extract, read_table
+from pricevault.sources.tables import NEVER, Extract, read_extracts, read_first_extract, read_table
 
 
 def merged_warehouse(spark: SparkSession, data_dir: str, *entities: Entity, gap_free_keys: bool = False) -> Warehouse:
@@ -56,7 +57,11 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
         union_all(loaded + skipped)
         .groupBy("table_name")
         .agg(F.expr("sum(loaded) AS loaded_rows"), F.expr("coalesce(sum(skipped), 0) AS skipped_rows"))
-        .selectExpr("*", f"{warehouse.last_run_id}L AS run_id", f"{time_sql(extract.load_time)} AS start_date")
+        .selectExpr(
+            "*",
+            f"{warehouse.last_run_id}L AS run_id",
+            f"nullif({time_sql(extract.load_time)}, {time_sql(NEVER)}) AS start_date",
+        )
     )
 
 
@@ -70,7 +75,16 @@ def warehouse_full_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame
         warehouse.current(REVIEW)
         .join(products, "product_sk")
         .join(users, "user_sk")
-        .select("reviews_sk", "review_id", *products.columns, *users.columns, "review_title", "review_content", "start_date", "source_id")
+        .select(
+            "reviews_sk",
+            "review_id",
+            *products.columns,
+            *users.columns,
+            "review_title",
+            "review_content",
+            "start_date",
+            "source_id",
+        )
     )
 
 
@@ -78,8 +92,7 @@ def warehouse_full_load_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate versions of a full load: one per product and staged USD quote of its currency."""
     extract = _first_extract(spark, data_dir, CATEGORY, PRODUCT, RATE)
     loadable = extract.tables[PRODUCTS].join(extract.tables[CATEGORIES], "category_id", "left_semi")
-    rates = source_rows(RATE, Extract(extract.load_time, {**extract.tables, PRODUCTS: loadable}), every_quote=True)
-    return rates.selectExpr(
+    return with_each_quote(loadable, usd_quotes(extract.tables[RATE.source], extract.load_time)).selectExpr(
         "product_id",
         "fetched_at",
         "rate_to_base",

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pricevault.functions.times import time_sql
 from pricevault.operators.rows import union_all
 from pricevault.operators.versions import Run
-from pricevault.plans.warehouse.entities import ENTITIES, LOCATION, PRODUCT, REVIEW, Entity
+from pricevault.plans.warehouse.backlog import Backlog
+from pricevault.plans.warehouse.entities import ENTITIES, LOCATION, PRODUCT, RATE, REVIEW, Entity
 from pricevault.schemas import COUNT, ID, TEXT, TIME, Table
 from pricevault.sources.store import Snapshot, TableStore
 
@@ -67,12 +68,15 @@ class Warehouse:
 
     def current(self, entity: Entity) -> DataFrame:
         """The open versions, read without touching the closed ones."""
-        return self.snapshot.read(entity.current)
+        return self._versions(entity, self.snapshot.folders(entity.current))
 
     def history(self, entity: Entity) -> DataFrame:
         """All versions, open and closed."""
-        folders = self.snapshot.folders(entity.current) + self.snapshot.folders(entity.past)
-        return self.store.read(entity.history, folders)
+        return self._versions(entity, self.snapshot.folders(entity.current) + self.snapshot.folders(entity.past))
+
+    def _versions(self, entity: Entity, folders: list[str]) -> DataFrame:
+        versions, backlog = self.store.read(entity.history, folders), Backlog.of(self.snapshot)
+        return versions.union(backlog.read(self.store)) if entity is RATE and backlog.written else versions
 
     def history_with_parents(self, entity: Entity) -> DataFrame:
         """All versions, with ``<parent>_id`` and ``<parent>_start_date`` of the versions they point to."""

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.functions.times import IS_OPEN
 from pricevault.operators.keys import number_stored_rows, unique_key
+from pricevault.operators.rows import spread
 from pricevault.operators.versions import CLOSED, KEPT, OPENED, SKIPPED, Run, first_versions, merge_versions
 from pricevault.plans.rates.quotes import latest_quotes, usd_quotes, with_quotes
+from pricevault.plans.warehouse.backlog import Backlog
 from pricevault.plans.warehouse.entities import RATE, Entity
 from pricevault.schemas import PRODUCTS
 from pricevault.sources.store import TableStore
@@ -26,16 +28,27 @@ class LoadedTable:
     current: list[str] = field(default_factory=list)
     closed: list[str] = field(default_factory=list)
     skipped: list[str] = field(default_factory=list)
+    backlog: Backlog | None = None
 
 
-def source_rows(entity: Entity, extract: Extract, every_quote: bool = False) -> DataFrame:
-    """What a run offers one table. For rates, that is each product with its latest or every quote."""
+def source_rows(entity: Entity, extract: Extract) -> DataFrame:
+    """What a run offers one table. For rates, that is each quoted product with its latest quote."""
     rows = extract.tables[entity.source]
     if entity is not RATE:
         return entity.source.conform(rows)
-    quotes = usd_quotes(rows, extract.load_time)
     products = extract.tables[PRODUCTS].select("product_id", "currency")
-    return with_quotes(products, quotes if every_quote else latest_quotes(quotes))
+    return with_quotes(products, latest_quotes(usd_quotes(rows, extract.load_time)))
+
+
+def with_each_quote(products: DataFrame, quotes: DataFrame) -> DataFrame:
+    """One row per product and quote of its currency."""
+    return with_quotes(spread(products.select("product_id", "currency"), "product_id"), quotes)
+
+
+def backlog_rows(extract: Extract) -> DataFrame:
+    """Each product with every quote known at the load time but the latest, repeated rows included."""
+    quotes = usd_quotes(extract.tables[RATE.source], extract.load_time)
+    return with_each_quote(extract.tables[PRODUCTS], quotes.exceptAll(latest_quotes(quotes)))
 
 
 def with_parent_keys(source: DataFrame, parents: Mapping[Entity, DataFrame]) -> DataFrame:
@@ -64,7 +77,6 @@ def load_table(
     New surrogate keys lie above all earlier ones. By default they are dealt during the one write
     and have gaps; ``gap_free_keys`` costs a second pass over the versions that the run opens.
     """
-    key = entity.history.key
     source = with_parent_keys(
         source, {parent: store.read(parent.current, loaded.current) for parent, loaded in parents.items()}
     )
@@ -72,24 +84,38 @@ def load_table(
         merged = merge_versions(store.read(entity.current, before.current), source, entity.tracking, run)
     else:
         merged = first_versions(source, entity.tracking, run)
+    loaded = (_write_gap_free if gap_free_keys else _write)(store, entity, merged, before.last_key)
 
-    if gap_free_keys:
-        split = store.write(entity.merged, merged, split_by="outcome")
-        current, last_key = split.part(KEPT), None
-        if split.part(OPENED):
-            opened = store.read(entity.history, split.part(OPENED)).drop(key)
-            keyed = store.write(entity.current, number_stored_rows(opened, key, before.last_key), top=f"max({key})")
-            current, last_key = current + keyed.folders, keyed.measured["top"]
-    else:
-        new_key = F.when(F.expr(f"outcome = '{OPENED}'"), unique_key(before.last_key))
-        split = store.write(
-            entity.merged,
-            merged.withColumn(key, F.coalesce(key, new_key)),
-            split_by=f"IF(outcome IN ('{KEPT}', '{OPENED}'), 'current', outcome)",
-            top=f"max({key})",
-        )
-        current, last_key = split.part("current"), split.measured["top"]
-    return LoadedTable(max(before.last_key, last_key or before.last_key), current, split.part(CLOSED), split.part(SKIPPED))
+    backlog = before.backlog
+    if backlog and backlog.written and loaded.closed:
+        closed, current = (store.read(entity.history, folders) for folders in (loaded.closed, loaded.current))
+        promoted = backlog.promote(store, closed, current)
+        backlog = replace(backlog, promoted=backlog.promoted + promoted)
+        loaded = replace(loaded, current=loaded.current + promoted)
+    return replace(loaded, backlog=backlog)
+
+
+def _write(store: TableStore, entity: Entity, merged: DataFrame, last_key: int) -> LoadedTable:
+    key = entity.history.key
+    new_key = F.when(F.expr(f"outcome = '{OPENED}'"), unique_key(last_key))
+    split = store.write(
+        entity.merged,
+        merged.withColumn(key, F.coalesce(key, new_key)),
+        split_by=f"IF(outcome IN ('{KEPT}', '{OPENED}'), 'current', outcome)",
+        last_key=f"greatest(max({key}), {last_key})",
+    )
+    return LoadedTable(split.measured["last_key"], split.part("current"), split.part(CLOSED), split.part(SKIPPED))
+
+
+def _write_gap_free(store: TableStore, entity: Entity, merged: DataFrame, last_key: int) -> LoadedTable:
+    key = entity.history.key
+    split = store.write(entity.merged, merged, split_by="outcome")
+    current = split.part(KEPT)
+    if split.part(OPENED):
+        opened = store.read(entity.history, split.part(OPENED)).drop(key)
+        keyed = store.write(entity.current, number_stored_rows(opened, key, last_key), last_key=f"max({key})")
+        current, last_key = current + keyed.folders, keyed.measured["last_key"]
+    return LoadedTable(last_key, current, split.part(CLOSED), split.part(SKIPPED))
 
 
 def adopt_table(store: TableStore, entity: Entity, history: DataFrame) -> tuple[LoadedTable, int | None]:

@@ -36,11 +36,11 @@ def read_catalog_csv(spark: SparkSession, path: str, layout: Table = CATALOG_LIN
     return lines.selectExpr("line_no", *_text_fields(layout))
 
 
-def read_vendor_csv(spark: SparkSession, path: str, layout: Table = CATALOG_LINES) -> DataFrame:
-    """Read files that another system exported, without a ``line_no`` column.
+def read_exported_csv(spark: SparkSession, path: str, layout: Table = CATALOG_LINES) -> DataFrame:
+    """Read files that may come from another system.
 
-    Columns are found by name, further ones are ignored, and any line ending will do. Lines are
-    numbered through the files in the order of their paths.
+    Columns are found by name, further ones are ignored, and any line ending will do. Without a
+    ``line_no`` column, lines are numbered through the files in the order of their paths.
     """
     header = spark.read.options(**_READING).csv(str(path)).columns
     missing = [name for name in layout.names[1:] if name not in header]
@@ -48,6 +48,8 @@ def read_vendor_csv(spark: SparkSession, path: str, layout: Table = CATALOG_LINE
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     declared = ", ".join(f"`{name}` {TEXT}" for name in header)
     lines = spark.read.schema(declared).options(**_READING).csv(str(path))
+    if "line_no" in header:
+        return lines.selectExpr("bigint(line_no) AS line_no", *_text_fields(layout))
     located = lines.selectExpr(*_text_fields(layout), "_metadata.file_path AS file_path")
     located = located.withColumn("position", F.monotonically_increasing_id())
     return layout.conform(number_rows(located, "line_no", "file_path", "position"))

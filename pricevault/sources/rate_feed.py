@@ -10,13 +10,15 @@ from pricevault.schemas import RATE
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANSWER = f"result: string, base_code: variant, conversion_rates: map<string, {RATE}>"
 # Read as decimals, rates are exact but may have been quoted text. Read as doubles, text is refused.
+# That second reading is needed only if some text value starts with anything but a letter.
 _NUMBERS_ONLY = "conversion_rates: map<string, double>"
+_MAYBE_QUOTED_NUMBER = r':\s*"[^A-Za-z]'
 
 _REJECTION = """
     CASE WHEN answer IS NULL THEN 'not_json'
          WHEN NOT answer.result <=> 'success' THEN 'not_success'
          WHEN NOT schema_of_variant(answer.base_code) <=> 'STRING' THEN 'no_base'
-         WHEN answer.conversion_rates IS NULL OR numbers.conversion_rates IS NULL
+         WHEN answer.conversion_rates IS NULL OR has_text
               OR exists(map_values(answer.conversion_rates), rate -> rate IS NULL) THEN 'bad_rates'
          WHEN length(string(answer.base_code)) > 3
               OR exists(map_keys(answer.conversion_rates), code -> length(code) > 3) THEN 'long_code'
@@ -44,11 +46,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     object conversion_rates, no code exceeds three characters, and every rate is a number that fits
     the staging table.
     """
+    not_numbers = _whole_object("response_json", _NUMBERS_ONLY)["conversion_rates"].isNull()
     parsed = responses.select(
         "response_id",
         "fetched_at",
         _whole_object("response_json", _ANSWER).alias("answer"),
-        _whole_object("response_json", _NUMBERS_ONLY).alias("numbers"),
+        F.when(F.col("response_json").rlike(_MAYBE_QUOTED_NUMBER), not_numbers).alias("has_text"),
     )
     # A generator keeps later filters from being pushed below it, where they would parse once more.
     verdict = f"""named_struct(

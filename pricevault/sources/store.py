@@ -100,6 +100,18 @@ class Snapshot:
         """A table's rows. One that was never written is empty."""
         return self.store.read(table, self.folders(table))
 
+    def superseded_folders(self) -> list[str]:
+        """The paths that this snapshot doesn't use: replaced tables and the leftovers of failed jobs.
+
+        Nothing here removes them. They can go once no job is running and no reader holds an older snapshot.
+        """
+        root = self.store.root
+        used = {folder for folders in self.tables.values() for folder in folders}
+        split = {folder.rpartition("/")[0] for folder in used if part_label(folder)}
+        writes = {f"{table}/{name}" for table in root.list() if table[0] not in "_." for name in root.list(table)}
+        parts = {f"{write}/{name}" for write in split for name in root.list(write) if name.startswith(f"{_PART}=")}
+        return sorted(root / folder for folder in (writes - split | parts) - used)
+
     def commit(
         self,
         replace: Mapping[Table, Sequence[str]] | None = None,

@@ -5,13 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricevault.functions.times import time_sql
-from pricevault.schemas import EXTRACTS_OF, STAGED_RATES, Table
+from pricevault.operators.rows import union_all
+from pricevault.schemas import EXTRACTS_OF, OPERATIONAL_TABLES, STAGED_RATES, Table
+from pricevault.sources.store import Snapshot
+
+NEVER = datetime.min
 
 
 @dataclass(frozen=True)
@@ -22,48 +24,61 @@ class Extract:
     tables: Mapping[Table, DataFrame]
 
 
+def extract_of(operational: Snapshot, staged: DataFrame, load_time: datetime) -> Extract:
+    """Stored operational tables and the staged rates as the source of one run."""
+    tables = {table: operational.read(table) for table in OPERATIONAL_TABLES}
+    return Extract(load_time, {**tables, STAGED_RATES: staged})
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
 
 
-def latest_rows(extracts: DataFrame) -> DataFrame:
-    return extracts.where(F.col("extracted_at") == extracts.agg(F.max("extracted_at")).scalar())
+def rows_at(extracts: DataFrame, time: datetime | None) -> DataFrame:
+    """One extract. The time is a literal, so a folder partitioned by it is pruned."""
+    return extracts.where(f"extracted_at = {time_sql(time)}" if time else "false")
 
 
-def earliest_rows(extracts: DataFrame) -> DataFrame:
-    return extracts.where(F.col("extracted_at") == extracts.agg(F.min("extracted_at")).scalar())
+class ExtractArchive:
+    """The stored extracts of some operational tables. Their times are found once, in one job."""
 
+    def __init__(self, spark: SparkSession, data_dir: str, tables: Iterable[Table]):
+        self.rows = {table: read_table(spark, data_dir, EXTRACTS_OF[table]) for table in tables}
+        stamps = union_all(
+            rows.selectExpr(f"'{table.name}' AS name", "extracted_at") for table, rows in self.rows.items()
+        )
+        found = stamps.distinct().collect()
+        self.times = {table: {time for name, time in found if name == table.name} for table in self.rows}
 
-def rows_at(extracts: DataFrame, time: datetime) -> DataFrame:
-    return extracts.where(f"extracted_at = {time_sql(time)}")
+    def earliest(self, table: Table) -> DataFrame:
+        return rows_at(self.rows[table], min(self.times[table], default=None))
 
+    def latest(self, table: Table) -> DataFrame:
+        return rows_at(self.rows[table], max(self.times[table], default=None))
 
-def read_latest(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """An operational table as its latest extract shows it."""
-    return latest_rows(read_table(spark, data_dir, EXTRACTS_OF[table]))
+
+def read_current(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    """Operational tables, each as its own latest extract shows it."""
+    archive = ExtractArchive(spark, data_dir, tables)
+    return {table: archive.latest(table) for table in tables}
 
 
-def extract_times(extract_tables: Iterable[DataFrame]) -> list[datetime]:
-    """The times at which any of the tables was extracted, in order: one value per run."""
-    times = reduce(DataFrame.union, [rows.select("extracted_at") for rows in extract_tables])
-    return sorted(row.extracted_at for row in times.distinct().collect())
+def read_latest(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    return read_current(spark, data_dir, table)[table]
 
 
 def read_extracts(spark: SparkSession, data_dir: str, *tables: Table) -> list[Extract]:
-    """All extracts of some operational tables in time order, with the staged rates if listed."""
-    copied = {
-        table: read_table(spark, data_dir, EXTRACTS_OF[table]) for table in tables if table in EXTRACTS_OF
-    }
+    """One extract per time at which any of the tables was copied, with the staged rates if listed."""
+    archive = ExtractArchive(spark, data_dir, [table for table in tables if table is not STAGED_RATES])
     staged = {STAGED_RATES: read_table(spark, data_dir, STAGED_RATES)} if STAGED_RATES in tables else {}
     return [
-        Extract(time, {table: rows_at(rows, time) for table, rows in copied.items()} | staged)
-        for time in extract_times(copied.values())
+        Extract(time, {table: rows_at(rows, time) for table, rows in archive.rows.items()} | staged)
+        for time in sorted(set().union(*archive.times.values()))
     ]
 
 
 def read_first_extract(spark: SparkSession, data_dir: str, *tables: Table) -> Extract:
+    """The earliest extract. If the tables are empty, it is an empty one with the time ``NEVER``."""
     extracts = read_extracts(spark, data_dir, *tables)
-    if not extracts:
-        raise ValueError(f"{data_dir} holds no extract")
-    return extracts[0]
+    return extracts[0] if extracts else Extract(NEVER, {table: table.empty(spark) for table in tables})

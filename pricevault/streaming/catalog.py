@@ -20,7 +20,15 @@ ADDED_USERS = Table("added_users", {**USERS.columns, "line_no": ID})
 LAST_PRICES = Table("last_prices", {"product_id": TEXT, "extracted_at": TIME, "new_price": PRICE, "new_currency": TEXT})
 PRICE_ALERTS = Table(
     "price_alerts",
-    {"product_id": TEXT, "extracted_at": TIME, "reason": TEXT, "old_price": PRICE, "new_price": PRICE, "old_currency": TEXT, "new_currency": TEXT},
+    {
+        "product_id": TEXT,
+        "extracted_at": TIME,
+        "reason": TEXT,
+        "old_price": PRICE,
+        "new_price": PRICE,
+        "old_currency": TEXT,
+        "new_currency": TEXT,
+    },
 )
 
 

@@ -21,7 +21,7 @@ def read_landing(spark: SparkSession, landing_dir: str, table: Table) -> DataFra
 def in_arrival_order(rows: DataFrame, position: str, deliveries: int = 3) -> Column:
     """Deal rows into deliveries that cover equal ranges of a numeric column."""
     first, last = (rows.agg(bound(position).cast("double")).scalar() for bound in (F.min, F.max))
-    return F.coalesce(F.least(F.width_bucket(F.col(position), first, last, deliveries), F.lit(deliveries)))
+    return F.least(F.width_bucket(F.col(position), first, last, deliveries), F.lit(deliveries))
 
 
 def replay(rows: DataFrame, table: Table, delivery: Column, job: Callable[[DataFrame], DataStreamWriter]) -> None:

@@ -19,7 +19,15 @@ _QUOTE = f"struct<fetched_at: {TIME}, response_id: {ID}, rate: {RATE}>"
 LATEST_RATES = Table("latest_rates", {**_PAIR, "response_id": ID, "fetched_at": TIME, "rate": RATE})
 HOURLY_BARS = Table(
     "hourly_bars",
-    {**_PAIR, "hour_start": TIME, "quote_count": COUNT, "opening": _QUOTE, "high_rate": RATE, "low_rate": RATE, "closing": _QUOTE},
+    {
+        **_PAIR,
+        "hour_start": TIME,
+        "quote_count": COUNT,
+        "opening": _QUOTE,
+        "high_rate": RATE,
+        "low_rate": RATE,
+        "closing": _QUOTE,
+    },
 )
 
 
@@ -60,7 +68,12 @@ def keep_hourly_bars(responses: DataFrame, store_dir: str) -> DataStreamWriter:
         ]
         quote = "struct(fetched_at, response_id, rate)"
         single = quotes.withColumn("hour_start", hour_start("fetched_at")).selectExpr(
-            *keys, "1L AS quote_count", f"{quote} AS opening", "rate AS high_rate", "rate AS low_rate", f"{quote} AS closing"
+            *keys,
+            "1L AS quote_count",
+            f"{quote} AS opening",
+            "rate AS high_rate",
+            "rate AS low_rate",
+            f"{quote} AS closing",
         )
         partial = single.groupBy(*keys).agg(*merge)
         return {HOURLY_BARS: merge_summary(before, HOURLY_BARS, partial, keys, "hour_start", merge)}
@@ -71,5 +84,11 @@ def keep_hourly_bars(responses: DataFrame, store_dir: str) -> DataStreamWriter:
 
 def read_hourly_bars(stored: Snapshot) -> DataFrame:
     return stored.read(HOURLY_BARS).selectExpr(
-        *_PAIR, "hour_start", "quote_count", "opening.rate AS open_rate", "high_rate", "low_rate", "closing.rate AS close_rate"
+        *_PAIR,
+        "hour_start",
+        "quote_count",
+        "opening.rate AS open_rate",
+        "high_rate",
+        "low_rate",
+        "closing.rate AS close_rate",
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricevault.plans.reports.measures import AVERAGED, TOTAL_COLUMNS, add_up, mean, sum_up
+from pricevault.plans.reports.measures import AVERAGED, TOTAL_COLUMNS, add_up, mean
 from pricevault.plans.reports.source import LABELS, ReportSource
 from pricevault.schemas import TEXT, Table
 from pricevault.sources.store import Snapshot
@@ -26,7 +26,7 @@ def keep_report_totals(facts: DataFrame, dimensions: Sequence[DataFrame], store_
     """
 
     def add(before: Snapshot, batch: DataFrame):
-        partial = ReportSource(batch, dimensions).rows().groupBy(*_KEYS).agg(*sum_up())
+        partial = ReportSource(batch, dimensions).totals(*_KEYS)
         return {REPORT_TOTALS: merge_summary(before, REPORT_TOTALS, partial, list(_KEYS), "full_date", add_up())}
 
     return folding(facts.select("full_date", *LABELS, *AVERAGED), store_dir, add)

@@ -112,3 +112,14 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     columns, expected = run_sql(data_dir, sql)
     assert result.columns == columns
     assert_same_rows(result, expected)
+
+
+def name_of(query) -> str:
+    return query.__name__
+
+
+def read_latest_rows(data_dir: str, table: Table) -> list[dict]:
+    """An operational table as its latest extract shows it."""
+    rows = read_data(data_dir, schemas.EXTRACTS_OF[table])
+    latest = max(row["extracted_at"] for row in rows)
+    return [row for row in rows if row["extracted_at"] == latest]
