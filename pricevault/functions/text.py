@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pricevault.schemas import TEXT_LIMITS
+from pricevault.schemas import FREE_TEXT, TEXT_LIMITS
 
 # The code points with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -27,9 +27,13 @@ def trim_white_space(text: Column | str) -> Column:
 
 
 def stored_text(name: str) -> Column:
-    """A file's field as the operational tables keep it: null if empty, cut to the column's limit."""
-    text = f"left({name}, {TEXT_LIMITS[name]})" if name in TEXT_LIMITS else name
-    return F.expr(f"IF({name} = '', NULL, {text})")
+    """A file's field as the operational tables keep it: null if empty, cut to the column's limit.
+
+    Bytes are counted first, since that costs nothing and spares nearly every value the cut.
+    """
+    limit = TEXT_LIMITS.get(name)
+    cut = f"WHEN octet_length({name}) > {limit} THEN left({name}, {limit})" if limit else ""
+    return F.expr(f"CASE {cut} WHEN {name} <> '' THEN {name} END")
 
 
 def top_category(path: Column | str) -> Column:
@@ -44,6 +48,20 @@ def category_levels(path: Column | str) -> Column:
     return F.slice(levels, 1, F.array_position(levels, "").cast("int") - 1)
 
 
+def comparable(names: Iterable[str]) -> str:
+    """A SQL struct of columns that are shuffled only to be compared.
+
+    Long free text is replaced by its SHA-256 digest, behind a byte that no UTF-8 text starts with.
+    """
+
+    def field(name: str) -> str:
+        if name not in FREE_TEXT:
+            return name
+        return f"IF(octet_length({name}) > 128, X'FF' || unhex(sha2({name}, 256)), binary({name})) AS {name}"
+
+    return f"struct({', '.join(map(field, names))})"
+
+
 def changed_columns(old: str, new: str, names: Iterable[str]) -> Column:
     """The comma-separated names of the fields in which two struct columns differ."""
     flags = ", ".join(f"IF({old}.{name} <=> {new}.{name}, NULL, '{name}')" for name in names)

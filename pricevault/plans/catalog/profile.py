@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.text import category_levels, null_if_empty
+from pricevault.functions.text import category_levels, comparable, null_if_empty
 from pricevault.schemas import CATALOG_LINES, TEXT_LIMITS
 from pricevault.sources.scratch import materialize_measured
 
@@ -35,18 +35,18 @@ def required_value_counts(lines: DataFrame) -> DataFrame:
 
 def key_conflicts(lines: DataFrame) -> DataFrame:
     """Keys whose lines disagree, so that a first-line-wins load would drop some of their values."""
-
-    def check(key: str) -> str:
-        fields = ", ".join(f"coalesce({name}, '')" for name in _DEPENDENT_FIELDS[key])
-        return f"'{key}', left({key}, {TEXT_LIMITS[key]}), array({fields})"
-
-    checks = ", ".join(map(check, _DEPENDENT_FIELDS))
-    keyed = lines.selectExpr(
-        "line_no", f"stack({len(_DEPENDENT_FIELDS)}, {checks}) AS (key_name, key_value, fields)"
+    checks = ", ".join(
+        f"'{key}', left({key}, {TEXT_LIMITS[key]}), "
+        + ", ".join(comparable(fields) if checked == key else "NULL" for checked in _DEPENDENT_FIELDS)
+        for key, fields in _DEPENDENT_FIELDS.items()
+    )
+    variants = [f"{key}_variant" for key in _DEPENDENT_FIELDS]
+    keyed = lines.withColumns({name: null_if_empty(name) for name in CATALOG_LINES.names[1:]}).selectExpr(
+        "line_no", f"stack({len(variants)}, {checks}) AS (key_name, key_value, {', '.join(variants)})"
     )
     return (
-        keyed.where("key_value <> ''")
-        .groupBy("key_name", "key_value", "fields")
+        keyed.where("key_value IS NOT NULL")
+        .groupBy("key_name", "key_value", *variants)
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
         .groupBy("key_name", "key_value")
         .agg(

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.text import changed_columns
+from pricevault.functions.text import changed_columns, comparable
 from pricevault.functions.times import OPEN_END
 from pricevault.operators.rows import union_all
 from pricevault.plans.warehouse.entities import PRODUCT
@@ -36,7 +36,7 @@ def change_feed(products: DataFrame) -> DataFrame:
     tracked = PRODUCT.tracking.values
     events = products.selectExpr(
         "product_id",
-        f"struct(products_sk, {', '.join(tracked)}) AS version",
+        f"{comparable(['products_sk', *tracked])} AS version",
         "stack(2, insert_id, products_sk, NULL, update_id, NULL, products_sk) AS (run_id, opened_sk, closed_sk)",
     )
     return (

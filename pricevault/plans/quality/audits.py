@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.text import changed_columns
+from pricevault.functions.text import changed_columns, comparable
 from pricevault.functions.times import IS_OPEN
 from pricevault.operators.joins import measured
 from pricevault.operators.rows import last_per_key
@@ -59,7 +59,7 @@ def interval_problems(history: DataFrame, key: str, surrogate_key: str) -> DataF
 def differences(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
     """The keys that are new, gone or changed between two copies of a table, with the changed columns."""
     key, *values = table.names
-    packed = f"struct({', '.join(values)})"
+    packed = comparable(values)
     both = old.selectExpr(key, f"{packed} AS old").join(new.selectExpr(key, f"{packed} AS new"), key, "full")
     return both.where("NOT old <=> new").select(
         F.expr(f"string({key}) AS natural_key"),

@@ -22,19 +22,20 @@ def routes_from_usd(staged: DataFrame) -> DataFrame:
         "rate",
     )
     steps = materialize(last_per_key(pairs, ["currency_code", "target"], ["fetched_at", "rate"]))
-    reached = frontier = staged.sparkSession.sql(
-        f"SELECT '{BASE_CURRENCY}' AS currency_code, array('{BASE_CURRENCY}') AS route, 1D AS rate_to_base"
+    reached = staged.sparkSession.sql(
+        f"VALUES ('{BASE_CURRENCY}', array('{BASE_CURRENCY}'), 1D) AS origin(currency_code, route, rate_to_base)"
+    )
+    ahead = steps.where(f"currency_code = '{BASE_CURRENCY}' AND target <> currency_code").selectExpr(
+        "target AS currency_code", f"array('{BASE_CURRENCY}', target) AS route", "double(rate) AS rate_to_base"
     )
     while True:
-        onward = steps.join(frontier, "currency_code").selectExpr(
+        reached = reached.unionByName(ahead)
+        onward = steps.join(ahead, "currency_code").selectExpr(
             "target AS currency_code",
             "array_append(route, target) AS route",
             "rate_to_base * double(rate) AS rate_to_base",
         )
         best = first_per_key(onward, ["currency_code"], ["route"])
-        frontier, measured = materialize_measured(
-            best.join(reached, "currency_code", "left_anti"), row_count="count(*)"
-        )
-        if not measured["row_count"]:
+        ahead, found = materialize_measured(best.join(reached, "currency_code", "left_anti"), currencies="count(*)")
+        if not found["currencies"]:
             return reached
-        reached = reached.unionByName(frontier)

@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricevault.operators.joins import lookup
+
 
 def sample_per_category(facts: DataFrame, size: int = 200, seed: int = 0) -> DataFrame:
     """Draw up to ``size`` facts of each category, the same ones whatever the order of the rows.
 
-    The facts with the least hashes of their keys are drawn. Spark applies the limit in each task
-    before the shuffle, so a large category sends on no more rows than a small one.
+    Each fact gets a lot between 0 and 1 from the hash of its key, and the least lots are drawn.
+    Only lots low enough to stand a chance are shuffled and sorted. The cut-off lets through twice
+    the sample and 400 more on average, so the odds of falling short are below 1e-80.
     """
     grouped = facts.selectExpr("*", "struct(category_id) AS category")
-    draw = f"row_number() OVER (PARTITION BY category_id ORDER BY xxhash64(pricing_sk, {seed}L), pricing_sk)"
-    drawn = grouped.selectExpr("*", f"{draw} AS draw").where(f"draw <= {size}")
     sizes = facts.groupBy("category_id").count().selectExpr("struct(category_id) AS category", "count AS group_rows")
     return (
-        drawn.withColumn("sample_no", F.expr("row_number() OVER (PARTITION BY category_id ORDER BY pricing_sk)"))
-        .join(sizes, "category")
-        .drop("category", "draw")
+        lookup(grouped, sizes, "category")
+        .withColumn("lot", F.expr(f"shiftrightunsigned(xxhash64(pricing_sk, {seed}L), 11) / pow(2, 53)"))
+        .where(f"lot * group_rows < {2 * size + 400}")
+        .withColumn("draw", F.expr("row_number() OVER (PARTITION BY category_id ORDER BY lot, pricing_sk)"))
+        .where(f"draw <= {size}")
+        .withColumn("sample_no", F.expr("row_number() OVER (PARTITION BY category_id ORDER BY pricing_sk)"))
+        .drop("category", "lot", "draw")
     )

@@ -12,11 +12,13 @@ from pricevault.plans.rates.quotes import usd_quotes
 from pricevault.plans.warehouse.backfill import backfill
 from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, LOCATION, PRODUCT, RATE, REVIEW, USER, Entity
 from pricevault.plans.warehouse.load import adopt_history, full_load, merge_extracts
+from pricevault.plans.warehouse.skips import SKIPPED_ROWS, skipped_rows
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.plans.warehouse.table_load import with_each_quote
-from pricevault.schemas import CATEGORIES, PRODUCTS
+from pricevault.schemas import CATEGORIES, OPERATIONAL_TABLES, PRODUCTS
 from pricevault.sources.scratch import scratch_folder
-from pricevault.sources.tables import NEVER, Extract, read_extracts, read_first_extract, read_table
+from pricevault.sources.store import TableStore
+from pricevault.sources.tables import NEVER, Extract, ExtractArchive, read_extracts, read_first_extract, read_table
 
 
 def merged_warehouse(spark: SparkSession, data_dir: str, *entities: Entity, gap_free_keys: bool = False) -> Warehouse:
@@ -45,23 +47,16 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = _first_extract(spark, data_dir, *ENTITIES)
     after = last_run_id(_given_histories(spark, data_dir).values()) or 0
     warehouse = full_load(spark, extract, scratch_folder(spark, "warehouse"), after_run_id=after)
-
-    def counted(entity: Entity, rows: DataFrame, column: str) -> DataFrame:
-        return rows.selectExpr(f"'{entity.name}' AS table_name", f"count(*) AS {column}")
-
-    loaded = [counted(entity, warehouse.history(entity), "loaded") for entity in ENTITIES]
-    skipped = [
-        counted(entity, warehouse.snapshot.read(entity.skipped), "skipped") for entity in (PRODUCT, REVIEW, LOCATION)
+    loaded = [
+        warehouse.history(entity).selectExpr(f"'{entity.name}' AS table_name", "count(*) AS loaded", "0 AS skipped")
+        for entity in ENTITIES
     ]
+    start_date = f"nullif({time_sql(extract.load_time)}, {time_sql(NEVER)})"
     return (
-        union_all(loaded + skipped)
+        union_all([*loaded, warehouse.skipped_rows().selectExpr("table_name", "1 AS skipped")])
         .groupBy("table_name")
-        .agg(F.expr("sum(loaded) AS loaded_rows"), F.expr("coalesce(sum(skipped), 0) AS skipped_rows"))
-        .selectExpr(
-            "*",
-            f"{warehouse.last_run_id}L AS run_id",
-            f"nullif({time_sql(extract.load_time)}, {time_sql(NEVER)}) AS start_date",
-        )
+        .agg(F.sum("loaded").alias("loaded_rows"), F.sum("skipped").alias("skipped_rows"))
+        .selectExpr("*", f"{warehouse.last_run_id}L AS run_id", f"{start_date} AS start_date")
     )
 
 
@@ -144,8 +139,9 @@ def history_merge_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_skipped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source rows that each run skips because a parent has no open version."""
-    return merged_warehouse(spark, data_dir, CATEGORY, USER, PRODUCT, REVIEW, LOCATION).skipped_rows()
+    """Store and return the source rows that each run skips because a parent has no open version."""
+    skipped = skipped_rows(ExtractArchive(spark, data_dir, OPERATIONAL_TABLES))
+    return TableStore.in_scratch(spark, "skipped").replace({SKIPPED_ROWS: skipped}).read(SKIPPED_ROWS)
 
 
 def rate_history_after_full_load(spark: SparkSession, data_dir: str) -> DataFrame:

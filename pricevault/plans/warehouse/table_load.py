@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -52,15 +52,20 @@ def backlog_rows(extract: Extract) -> DataFrame:
 
 
 def with_parent_keys(source: DataFrame, parents: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Look up each parent's current version, and name the first parent that has none."""
-    missing_parent = parent_id = "CAST(NULL AS string)"
+    """Look up the surrogate key of each parent's current version."""
     for parent, current in parents.items():
         keys = current.selectExpr(f"{parent.noun}_id", f"{parent.history.key} AS {parent.noun}_sk")
         source = source.join(keys, f"{parent.noun}_id", "left")
-    for parent in reversed(list(parents)):
+    return with_missing_parent(source, list(parents))
+
+
+def with_missing_parent(rows: DataFrame, parents: Sequence[Entity]) -> DataFrame:
+    """Name the first parent whose key is null as ``missing_parent``, and the id that was sought."""
+    missing_parent = parent_id = "CAST(NULL AS string)"
+    for parent in reversed(parents):
         missing_parent = f"IF({parent.noun}_sk IS NULL, '{parent.noun}', {missing_parent})"
         parent_id = f"IF({parent.noun}_sk IS NULL, string({parent.noun}_id), {parent_id})"
-    return source.selectExpr("*", f"{missing_parent} AS missing_parent", f"{parent_id} AS parent_id")
+    return rows.selectExpr("*", f"{missing_parent} AS missing_parent", f"{parent_id} AS parent_id")
 
 
 def load_table(

@@ -29,6 +29,7 @@ TEXT_LIMITS = {
     "city": 100,
     "currency": 10,
 }
+FREE_TEXT = ("about_product", "product_link", "review_content")
 
 
 @dataclass(frozen=True, eq=False)

@@ -51,6 +51,11 @@ class ExtractArchive:
         found = stamps.distinct().collect()
         self.times = {table: {time for name, time in found if name == table.name} for table in self.rows}
 
+    @property
+    def run_times(self) -> list[datetime]:
+        """The times at which any of the tables was copied, in order."""
+        return sorted(set().union(*self.times.values()))
+
     def earliest(self, table: Table) -> DataFrame:
         return rows_at(self.rows[table], min(self.times[table], default=None))
 
@@ -74,7 +79,7 @@ def read_extracts(spark: SparkSession, data_dir: str, *tables: Table) -> list[Ex
     staged = {STAGED_RATES: read_table(spark, data_dir, STAGED_RATES)} if STAGED_RATES in tables else {}
     return [
         Extract(time, {table: rows_at(rows, time) for table, rows in archive.rows.items()} | staged)
-        for time in sorted(set().union(*archive.times.values()))
+        for time in archive.run_times
     ]
 
 

@@ -14,9 +14,10 @@ from pricevault.schemas import CATEGORIES, ID, PRICE, PRODUCTS, TEXT, TIME, USER
 from pricevault.sources.scratch import materialize_measured
 from pricevault.sources.store import Snapshot
 from pricevault.sources.tables import Extract, rows_at
-from pricevault.streaming.sinks import folding, saving_progress
+from pricevault.streaming.sinks import Folders, folding, saving_progress
 
 ADDED_USERS = Table("added_users", {**USERS.columns, "line_no": ID})
+_WINNING_LINES = Table(ADDED_USERS.name, {**ADDED_USERS.columns, "beaten_line_no": ID})
 LAST_PRICES = Table("last_prices", {"product_id": TEXT, "extracted_at": TIME, "new_price": PRICE, "new_currency": TEXT})
 PRICE_ALERTS = Table(
     "price_alerts",
@@ -35,14 +36,24 @@ PRICE_ALERTS = Table(
 def grow_users(lines: DataFrame, store_dir: str) -> DataStreamWriter:
     """Add the users that the store's ``users`` table lacks; of a new user's lines the lowest wins.
 
-    The users that the store began with are never written again. Those that the stream adds are kept
-    beside them with their line numbers, since an earlier line may still arrive.
+    The users that the store began with are never written again. Those that the stream adds are
+    appended beside them with their line numbers, and rewritten only if an earlier line turns up.
     """
 
-    def merge(before: Snapshot, named: DataFrame):
-        absent = first_per_key(named, ["user_id"], ["line_no"]).join(before.read(USERS), "user_id", "left_anti")
-        added = first_per_key(before.read(ADDED_USERS).unionByName(absent), ["user_id"], ["line_no"])
-        return {ADDED_USERS: before.store.write(ADDED_USERS, added).folders}
+    def merge(before: Snapshot, named: DataFrame) -> Folders:
+        store, added = before.store, before.read(ADDED_USERS)
+        winners = (
+            first_per_key(named, ["user_id"], ["line_no"])
+            .join(before.read(USERS), "user_id", "left_anti")
+            .join(added.selectExpr("user_id", "line_no AS beaten_line_no"), "user_id", "left")
+            .where("beaten_line_no IS NULL OR line_no < beaten_line_no")
+        )
+        new = store.write(_WINNING_LINES, winners, corrections="count(beaten_line_no)")
+        kept = before.folders(ADDED_USERS)
+        if new.measured["corrections"]:
+            unbeaten = added.join(store.read(ADDED_USERS, new.folders), "user_id", "left_anti")
+            kept = store.write(ADDED_USERS, unbeaten).folders
+        return {ADDED_USERS: kept + new.folders}
 
     return folding(normalize.user_lines(normalize.parse_lines(lines)), store_dir, merge)
 
@@ -84,7 +95,7 @@ def alert_on_prices(products: DataFrame, store_dir: str, threshold: Decimal = De
              WHEN new_price > old_price THEN 'rise'
              WHEN new_price < old_price THEN 'drop' END"""
 
-    def compare(before: Snapshot, prices: DataFrame):
+    def compare(before: Snapshot, prices: DataFrame) -> Folders:
         rows = (
             before.read(LAST_PRICES)
             .unionByName(prices)

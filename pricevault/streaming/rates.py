@@ -11,7 +11,7 @@ from pricevault.operators.rows import last_per_key
 from pricevault.schemas import COUNT, ID, RATE, STAGED_RATES, TEXT, TIME, Table
 from pricevault.sources.rate_feed import accepted_quotes, parse_responses
 from pricevault.sources.store import Snapshot
-from pricevault.streaming.sinks import folding, merge_summary
+from pricevault.streaming.sinks import Folders, folding, merge_summary
 
 _PAIR = {"base_currency": TEXT, "target_currency": TEXT}
 _QUOTE = f"struct<fetched_at: {TIME}, response_id: {ID}, rate: {RATE}>"
@@ -34,7 +34,7 @@ HOURLY_BARS = Table(
 def stage_rates(responses: DataFrame, staging_dir: str) -> DataStreamWriter:
     """Append the rates of every accepted answer to the staging table, redelivered ones too."""
 
-    def append(before: Snapshot, quotes: DataFrame):
+    def append(before: Snapshot, quotes: DataFrame) -> Folders:
         return {STAGED_RATES: before.folders(STAGED_RATES) + before.store.write(STAGED_RATES, quotes).folders}
 
     return folding(accepted_quotes(parse_responses(responses)), staging_dir, append)
@@ -43,7 +43,7 @@ def stage_rates(responses: DataFrame, staging_dir: str) -> DataStreamWriter:
 def keep_latest_rates(responses: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep the newest quote of each currency pair. A late, older answer never replaces a newer one."""
 
-    def update(before: Snapshot, quotes: DataFrame):
+    def update(before: Snapshot, quotes: DataFrame) -> Folders:
         known = before.read(LATEST_RATES).unionByName(quotes)
         newest = last_per_key(known, list(_PAIR), ["fetched_at", "response_id"])
         return {LATEST_RATES: before.store.write(LATEST_RATES, newest).folders}
@@ -58,7 +58,7 @@ def keep_hourly_bars(responses: DataFrame, store_dir: str) -> DataStreamWriter:
     """
     keys = [*_PAIR, "hour_start"]
 
-    def update(before: Snapshot, quotes: DataFrame):
+    def update(before: Snapshot, quotes: DataFrame) -> Folders:
         merge = [
             F.sum("quote_count").alias("quote_count"),
             F.min("opening").alias("opening"),

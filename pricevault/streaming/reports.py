@@ -11,7 +11,7 @@ from pricevault.plans.reports.measures import AVERAGED, TOTAL_COLUMNS, add_up, m
 from pricevault.plans.reports.source import LABELS, ReportSource
 from pricevault.schemas import TEXT, Table
 from pricevault.sources.store import Snapshot
-from pricevault.streaming.sinks import folding, merge_summary
+from pricevault.streaming.sinks import Folders, folding, merge_summary
 
 _KEYS = {"full_date": "date", "category_name": TEXT, "country": TEXT}
 
@@ -25,7 +25,7 @@ def keep_report_totals(facts: DataFrame, dimensions: Sequence[DataFrame], store_
     ahead of a stateful aggregate, which would turn off the splitting of hot products.
     """
 
-    def add(before: Snapshot, batch: DataFrame):
+    def add(before: Snapshot, batch: DataFrame) -> Folders:
         partial = ReportSource(batch, dimensions).totals(*_KEYS)
         return {REPORT_TOTALS: merge_summary(before, REPORT_TOTALS, partial, list(_KEYS), "full_date", add_up())}
 

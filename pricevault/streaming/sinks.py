@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pricevault.schemas import Table
 from pricevault.sources.store import Snapshot, TableStore, part_label
 
-Fold = Callable[[Snapshot, DataFrame], Mapping[Table, Sequence[str]]]
+Folders = Mapping[Table, Sequence[str]]
+Fold = Callable[[Snapshot, DataFrame], Folders]
 
 
 def saving_progress(stream: DataFrame, store_dir: str) -> DataStreamWriter:

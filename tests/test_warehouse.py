@@ -7,7 +7,7 @@ import pytest
 
 from pricevault.plans.warehouse import expected_sql, queries
 from pricevault.plans.warehouse.backfill import backfill
-from pricevault.plans.warehouse.entities import CATEGORY, PRODUCT, RATE, USER
+from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, PRODUCT, RATE, USER
 from pricevault.plans.warehouse.load import adopt_history, full_load, merge_extracts, merge_run_by_run
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.schemas import (
@@ -62,6 +62,12 @@ def test_the_nightly_load_counts_what_each_run_did(spark, sample_dir):
     )
 
 
+def test_the_warehouse_keeps_the_rows_that_it_skipped(spark, awkward_dir):
+    warehouse = queries.merged_warehouse(spark, awkward_dir, *ENTITIES)
+    assert_matches_sql(warehouse.skipped_rows(), awkward_dir, expected_sql.ROWS_WITHOUT_OPEN_PARENT)
+    assert_matches_sql(warehouse.run_summary(), awkward_dir, expected_sql.VERSION_COUNTS_PER_RUN)
+
+
 def test_user_keys_run_on_without_gaps(spark, sample_dir, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     history = queries.history_merge_users(spark, sample_dir)
