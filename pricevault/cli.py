@@ -154,10 +154,13 @@ def _superseded(spark: SparkSession, args: Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job over the Parquet files in a landing folder that it hasn't seen yet."""
+    """Run a streaming job over the files in a landing folder that it hasn't seen yet."""
     table, job = STREAMS[args.job]
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
-    job(read_landing(spark, args.landing, table), args.store).trigger(**trigger).start().awaitTermination()
+    if args.json and table is not schemas.RATE_RESPONSES:
+        raise SystemExit("only the rate jobs read JSON answers")
+    stream = read_response_files(spark, args.landing, True) if args.json else read_landing(spark, args.landing, table)
+    job(stream, args.store).trigger(**trigger).start().awaitTermination()
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -204,6 +207,7 @@ def _parser() -> ArgumentParser:
     add("job", choices=STREAMS)
     add("landing")
     add("store")
+    add("--json", action="store_true", help="the files are answers of the rate service, not Parquet")
     add("--every", help="keep running with this interval, such as '1 minute'")
     add = command(_query, at_home=False)
     add("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")

@@ -13,9 +13,11 @@ _MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of a table's size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark would broadcast a table: its estimated size is within the limit, and no hint objects."""
+    plans = table._jdf.queryExecution()
+    estimate = int(str(plans.optimizedPlan().stats().sizeInBytes()))
+    hinted = plans.analyzed().nodeName() == "ResolvedHint"
+    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold() and not hinted
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -40,3 +42,15 @@ def measured(table: DataFrame) -> DataFrame:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a computed table that has one row per key. See ``sized``."""
     return rows.join(sized(table), on if isinstance(on, str) else list(on), how)
+
+
+def keys_for(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The keys of a large table, for testing which of ``rows`` it holds.
+
+    Spark can't broadcast the left side of a semi, anti or left join. So if the rows are few, they
+    first filter the table while it is scanned, and the table is never shuffled.
+    """
+    wanted, keys = rows.select(key), table.select(key)
+    if fits_broadcast(keys) or not fits_broadcast(wanted):
+        return keys
+    return keys.join(wanted, key, "left_semi")

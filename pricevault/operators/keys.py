@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from pricevault.sources.scratch import materialize
 
 
+def greatest(rows: DataFrame, key: str) -> int:
+    """The greatest value of a numeric key, 0 if there is none."""
+    return rows.agg(F.max(key)).first()[0] or 0
+
+
 def unique_key(after: int) -> Column:
     """Unique keys above ``after``, with gaps between tasks, at no extra pass over the data.
 

@@ -40,4 +40,4 @@ def load_catalog(lines: DataFrame, operational_dir: str) -> Snapshot:
     with job_pool(store.spark) as submit:
         for table in builders:
             written[table] = submit(lambda table: store.write(table, builders[table]()), table)
-        return before.commit(replace={table: job.result().folders for table, job in written.items()})
+        return before.commit(replace={table: job.result().folders for table, job in written.items()}, last_ids={})

@@ -11,9 +11,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.operators.joins import lookup, sized
-from pricevault.operators.keys import number_rows
-from pricevault.operators.rows import first_per_key, last_per_key, union_all
+from pricevault.operators.joins import keys_for, lookup, sized
+from pricevault.operators.keys import greatest, number_rows
+from pricevault.operators.mutations import first_absent, updated
+from pricevault.operators.rows import union_all
+from pricevault.plans.catalog.normalize import NAMED_PRODUCT_COLUMNS
 from pricevault.schemas import CATEGORIES, COUNT, ID, LOCATIONS, PRODUCTS, REVIEWS, TEXT, USERS, Table
 from pricevault.session import side_by_side
 from pricevault.sources.scratch import materialize
@@ -47,26 +49,17 @@ def of_kind(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     return requests.where(_well_formed(kind)).select("request_id", *columns)
 
 
-def _first_absent(adds: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    return first_per_key(adds, [key], ["request_id"]).join(existing, key, "left_anti")
-
-
-def _with_new_ids(adds: DataFrame, existing: DataFrame, key: str) -> DataFrame:
-    return number_rows(adds, key, "request_id", after=existing.agg(F.max(key)).first()[0] or 0)
+def _new_rows(requests: DataFrame, kind: str, table: DataFrame, *columns: str) -> DataFrame:
+    return first_absent(of_kind(requests, kind, *columns), table, columns[0], "request_id")
 
 
 def new_products(requests: DataFrame, products: DataFrame) -> DataFrame:
     """The first request for each product that doesn't exist, naming its category."""
-    columns = [name for name in PRODUCTS.names if name != "category_id"]
-    return _first_absent(of_kind(requests, "add_product", "category_name", *columns), products, "product_id")
+    return _new_rows(requests, "add_product", products, *NAMED_PRODUCT_COLUMNS)
 
 
 def with_new_currencies(products: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give products the currency of their last ``set_currency`` request, even a null one."""
-    updates = last_per_key(of_kind(requests, "set_currency", "product_id", "currency"), ["product_id"], ["request_id"])
-    updates = updates.selectExpr("product_id", "struct(currency) AS updated")
-    currency = F.expr("IF(updated IS NULL, currency, updated.currency)")
-    return products.join(updates, "product_id", "left").withColumn("currency", currency).drop("updated")
+    return updated(products, of_kind(requests, "set_currency", "product_id", "currency"), "product_id", "request_id")
 
 
 def deletions(requests: DataFrame) -> DataFrame:
@@ -89,52 +82,61 @@ def without_products(tables: Tables, listed: DataFrame) -> dict[Table, DataFrame
     return {table: tables[table].join(listed, "product_id", "left_anti") for table in PRODUCT_AND_CHILDREN}
 
 
+def _for_existing_product(requests: DataFrame, kind: str, products: DataFrame, *columns: str) -> DataFrame:
+    asked = of_kind(requests, kind, "product_id", *columns)
+    return asked.join(keys_for(asked, products, "product_id"), "product_id", "left_semi")
+
+
 def _judged_reviews(requests: DataFrame, reviews: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
     """The requests for absent reviews, up to each review's first one with ``parents_exist``.
 
     That one adds the review and the ones before it are rejected. Later ones meet an existing key.
     """
-    adds = of_kind(requests, "add_review", *REVIEWS.names).join(reviews, "review_id", "left_anti")
-    checked = (
-        adds.join(products.selectExpr("product_id", "product_id AS found_product"), "product_id", "left")
-        .join(users.selectExpr("user_id", "user_id AS found_user"), "user_id", "left")
-        .selectExpr(*adds.columns, "product_id <=> found_product AND user_id <=> found_user AS parents_exist")
-    )
-    checked = materialize(checked)
+    adds = of_kind(requests, "add_review", *REVIEWS.names)
+    checked = adds.join(keys_for(adds, reviews, "review_id"), "review_id", "left_anti")
+    for key, parents in (("product_id", products), ("user_id", users)):
+        checked = checked.join(keys_for(adds, parents, key).selectExpr(key, f"{key} AS found_{key}"), key, "left")
+    parents_exist = "product_id <=> found_product_id AND user_id <=> found_user_id"
+    checked = materialize(checked.selectExpr(*adds.columns, f"{parents_exist} AS parents_exist"))
     winners = checked.where("parents_exist").groupBy("review_id").agg(F.min("request_id").alias("winner"))
     return lookup(checked, winners, "review_id", "left").where("request_id <= coalesce(winner, request_id)")
 
 
 def apply_changes(tables: Tables, requests: DataFrame, operational_dir: str) -> Snapshot:
-    """Commit the five changed tables together with the outcome of every request."""
-    spark = requests.sparkSession
-    names = _first_absent(of_kind(requests, "add_category", "category_name"), tables[CATEGORIES], "category_name")
-    added = {}
-    added[CATEGORIES], added[PRODUCTS], added[USERS] = side_by_side(
-        spark,
-        [
-            lambda: _with_new_ids(names, tables[CATEGORIES], "category_id"),
-            lambda: materialize(new_products(requests, tables[PRODUCTS])),
-            lambda: materialize(_first_absent(of_kind(requests, "add_user", *USERS.names), tables[USERS], "user_id")),
-        ],
-    )
+    """Commit the five changed tables together with the outcome of every request.
+
+    The store remembers the greatest ids that it has seen, so that of a deleted row is not given out again.
+    """
+    store = TableStore(requests.sparkSession, operational_dir)
+    last_ids = dict(store.snapshot().state.get("last_ids", {}))
+    added: dict[Table, DataFrame] = {}
+
+    def with_new_ids(table: Table, rows: DataFrame) -> DataFrame:
+        last_id = max(last_ids.get(table.key, 0), greatest(tables[table], table.key))
+        numbered = number_rows(rows, table.key, "request_id", after=last_id)
+        last_ids[table.key] = last_id + numbered.count()
+        return numbered
 
     def grown(table: Table) -> DataFrame:
         return table.conform(tables[table]).union(table.conform(added[table]))
 
+    added[CATEGORIES], named_products, added[USERS] = side_by_side(
+        store.spark,
+        [
+            lambda: with_new_ids(CATEGORIES, _new_rows(requests, "add_category", tables[CATEGORIES], "category_name")),
+            lambda: materialize(new_products(requests, tables[PRODUCTS])),
+            lambda: materialize(_new_rows(requests, "add_user", tables[USERS], *USERS.names)),
+        ],
+    )
     category_ids = grown(CATEGORIES).groupBy("category_name").agg(F.min("category_id").alias("category_id"))
-    added[PRODUCTS] = lookup(added[PRODUCTS], category_ids, "category_name", "left")
-    products = grown(PRODUCTS)
-
-    def for_existing_product(kind: str, *columns: str) -> DataFrame:
-        return of_kind(requests, kind, "product_id", *columns).join(products, "product_id", "left_semi")
+    added[PRODUCTS] = lookup(named_products, category_ids, "category_name", "left")
 
-    places = for_existing_product("add_location", "country", "city")
+    places = _for_existing_product(requests, "add_location", grown(PRODUCTS), "country", "city")
     added[LOCATIONS], judged = side_by_side(
-        spark,
+        store.spark,
         [
-            lambda: _with_new_ids(places, tables[LOCATIONS], "location_id"),
-            lambda: _judged_reviews(requests, tables[REVIEWS], products, grown(USERS)),
+            lambda: with_new_ids(LOCATIONS, places),
+            lambda: _judged_reviews(requests, tables[REVIEWS], grown(PRODUCTS), grown(USERS)),
         ],
     )
     added[REVIEWS] = judged.where("parents_exist")
@@ -145,13 +147,13 @@ def apply_changes(tables: Tables, requests: DataFrame, operational_dir: str) ->
     changed[PRODUCTS] = with_new_currencies(changed[PRODUCTS], requests)
 
     removed = removed_rows(after_adds, listed).groupBy("product_id").count().join(listed, "product_id")
-    single_rows = [*added.values(), for_existing_product("set_currency")]
+    single_rows = [*added.values(), _for_existing_product(requests, "set_currency", after_adds[PRODUCTS])]
     effects = [
         *(rows.selectExpr("request_id", "1L AS rows_affected") for rows in single_rows),
         removed.selectExpr("request_id", "count AS rows_affected"),
         judged.where("NOT parents_exist").selectExpr("request_id", "true AS orphan"),
     ]
-    return TableStore(spark, operational_dir).replace({**changed, OUTCOMES: _outcomes(requests, union_all(effects))})
+    return store.replace({**changed, OUTCOMES: _outcomes(requests, union_all(effects))}, last_ids=last_ids)
 
 
 def _outcomes(requests: DataFrame, effects: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pricevault.functions.money import BASE_CURRENCY, currency_code, in_usd
 from pricevault.functions.times import time_sql
 from pricevault.operators.asof import as_of_join
 from pricevault.operators.joins import sized
-from pricevault.operators.rows import last_per_key
+from pricevault.operators.rows import last_per_key, spread
 
 # The later quote wins, and of two at one time the greater.
 _PRECEDENCE = ["fetched_at", "rate_to_base"]
@@ -41,6 +41,11 @@ def with_quotes(priced: DataFrame, quotes: DataFrame, how: str = "inner") -> Dat
     return priced.withColumn("currency_code", currency_code("currency")).join(quotes, "currency_code", how)
 
 
+def with_each_quote(products: DataFrame, quotes: DataFrame) -> DataFrame:
+    """One row per product and quote of its currency, where a currency has many."""
+    return with_quotes(spread(products, "product_id"), quotes)
+
+
 def with_usd_price(products: DataFrame, quotes: DataFrame) -> DataFrame:
     """Products whose currency is quoted, with the latest quote and their list price in USD."""
     return with_quotes(products, latest_quotes(quotes)).withColumn("usd_price", in_usd("actual_price"))

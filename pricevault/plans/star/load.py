@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.operators.keys import number_rows, unique_key
+from pricevault.operators.keys import greatest, number_rows, unique_key
 from pricevault.plans.star import facts
 from pricevault.plans.star.dimensions import DIMENSIONS, GrowingTable, add_dates, grow_dimension
 from pricevault.plans.warehouse.state import Warehouse
@@ -43,7 +43,10 @@ def grow_star(warehouse: Warehouse, star_dir: str, earlier_facts: DataFrame | No
     tables = {table: GrowingTable.of(star, table) for table in STAR_TABLES}
     if earlier_facts is not None and loaded_run is None:
         tables[DIM_DATE], last_key = side_by_side(
-            star.store.spark, [partial(add_dates, tables[DIM_DATE], earlier_facts), partial(_last_key, earlier_facts)]
+            star.store.spark, [
+                partial(add_dates, tables[DIM_DATE], earlier_facts),
+                partial(greatest, earlier_facts, "pricing_sk"),
+            ]
         )
         tables[FACT_PRICING] = replace(tables[FACT_PRICING], last_key=last_key)
     return _load(star, tables, warehouse, earlier_facts, loaded_run)
@@ -69,7 +72,7 @@ def complete_day(extract: Extract, loaded_facts: DataFrame, additions_dir: str)
     """
     additions = TableStore(loaded_facts.sparkSession, additions_dir).snapshot()
     stored = PRICING_FACTS.conform(loaded_facts).union(additions.read(PRICING_FACTS))
-    absent = number_rows(facts.absent_facts(extract, stored), "pricing_sk", after=_last_key(stored))
+    absent = number_rows(facts.absent_facts(extract, stored), "pricing_sk", after=greatest(stored, "pricing_sk"))
     return _commit(additions, [GrowingTable.of(additions, PRICING_FACTS).append(absent)])
 
 
@@ -103,10 +106,6 @@ def _load(
     return _commit(star, [*grown, stored.append(new)], run_id=warehouse.last_run_id)
 
 
-def _last_key(fact_rows: DataFrame) -> int:
-    return fact_rows.agg(F.max("pricing_sk")).first()[0] or 0
-
-
 def _commit(star: Snapshot, grown: list[GrowingTable], **state: Any) -> Snapshot:
     last_keys = {table.table.key: table.last_key for table in grown}
     return star.commit(replace={table.table: table.folders for table in grown}, **last_keys, **state)

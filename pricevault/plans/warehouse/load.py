@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.operators.versions import Run
 from pricevault.plans.warehouse.backlog import Backlog
-from pricevault.plans.warehouse.entities import ENTITIES, RATE, Entity
+from pricevault.plans.warehouse.entities import ENTITIES, PRODUCT, RATE, Entity
 from pricevault.plans.warehouse.state import Warehouse, ledger
-from pricevault.plans.warehouse.table_load import LoadedTable, adopt_table, backlog_rows, load_table, source_rows
+from pricevault.plans.warehouse.table_load import LoadedTable, add_backlog, adopt_table, load_table, source_rows
 from pricevault.schemas import Table
 from pricevault.session import job_pool, side_by_side
 from pricevault.sources.tables import Extract
@@ -60,11 +60,10 @@ def full_load(
 
     def load(entity: Entity) -> LoadedTable:
         parents = {parent: jobs[parent].result() for parent in entity.parents}
-        write = partial(load_table, before.store, entity, run=run, parents=parents, gap_free_keys=gap_free_keys)
-        loaded = write(source_rows(entity, extract), before=emptied[entity])
+        source = source_rows(entity, extract)
+        loaded = load_table(before.store, entity, source, run, emptied[entity], parents, gap_free_keys)
         if entity is RATE and every_quote:
-            older = write(backlog_rows(extract), before=LoadedTable(loaded.last_key))
-            loaded = replace(loaded, last_key=older.last_key, backlog=Backlog(older.current))
+            return add_backlog(before.store, loaded, parents[PRODUCT], extract.tables[RATE.source], run, gap_free_keys)
         return loaded
 
     with job_pool(spark) as submit:
@@ -108,8 +107,8 @@ def merge_run_by_run(
     stopped resumes under its own run id with the tables it had not committed, and one that has
     finished is passed over. ``stop_after`` ends the last run early, once that table is committed.
 
-    A table's merge starts as soon as its own previous run and its parents are written, so a
-    backlog of extracts overlaps while the commits stay in order.
+    A table's merge starts as soon as its own previous run and its parents are written, so the
+    runs of several extracts overlap while the commits stay in order.
     """
     warehouse = start = Warehouse.at(spark, warehouse_dir)
     steps = _steps_left(start, extracts)

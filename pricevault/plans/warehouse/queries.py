@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from pricevault.functions.times import end_date_or_null, time_sql
 from pricevault.operators.rows import union_all
 from pricevault.plans.history.runs import last_run_id
-from pricevault.plans.rates.quotes import usd_quotes
+from pricevault.plans.rates.quotes import usd_quotes, with_each_quote
 from pricevault.plans.warehouse.backfill import backfill
 from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, LOCATION, PRODUCT, RATE, REVIEW, USER, Entity
 from pricevault.plans.warehouse.load import adopt_history, full_load, merge_extracts
 from pricevault.plans.warehouse.skips import SKIPPED_ROWS, skipped_rows
 from pricevault.plans.warehouse.state import Warehouse
-from pricevault.plans.warehouse.table_load import with_each_quote
 from pricevault.schemas import CATEGORIES, OPERATIONAL_TABLES, PRODUCTS
 from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import TableStore

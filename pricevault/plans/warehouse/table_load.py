@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.functions.times import IS_OPEN
-from pricevault.operators.keys import number_stored_rows, unique_key
-from pricevault.operators.rows import spread
+from pricevault.operators.keys import number_rows, number_stored_rows, unique_key
 from pricevault.operators.versions import CLOSED, KEPT, OPENED, SKIPPED, Run, first_versions, merge_versions
-from pricevault.plans.rates.quotes import latest_quotes, usd_quotes, with_quotes
-from pricevault.plans.warehouse.backlog import Backlog
-from pricevault.plans.warehouse.entities import RATE, Entity
+from pricevault.plans.rates.quotes import latest_quotes, usd_quotes, with_each_quote, with_quotes
+from pricevault.plans.warehouse.backlog import BACKLOG, Backlog
+from pricevault.plans.warehouse.entities import PRODUCT, RATE, Entity
 from pricevault.schemas import PRODUCTS
 from pricevault.sources.store import TableStore
 from pricevault.sources.tables import Extract
@@ -40,17 +39,6 @@ def source_rows(entity: Entity, extract: Extract) -> DataFrame:
     return with_quotes(products, latest_quotes(usd_quotes(rows, extract.load_time)))
 
 
-def with_each_quote(products: DataFrame, quotes: DataFrame) -> DataFrame:
-    """One row per product and quote of its currency."""
-    return with_quotes(spread(products.select("product_id", "currency"), "product_id"), quotes)
-
-
-def backlog_rows(extract: Extract) -> DataFrame:
-    """Each product with every quote known at the load time but the latest, repeated rows included."""
-    quotes = usd_quotes(extract.tables[RATE.source], extract.load_time)
-    return with_each_quote(extract.tables[PRODUCTS], quotes.exceptAll(latest_quotes(quotes)))
-
-
 def with_parent_keys(source: DataFrame, parents: Mapping[Entity, DataFrame]) -> DataFrame:
     """Look up the surrogate key of each parent's current version."""
     for parent, current in parents.items():
@@ -123,6 +111,26 @@ def _write_gap_free(store: TableStore, entity: Entity, merged: DataFrame, last_k
     return LoadedTable(last_key, current, split.part(CLOSED), split.part(SKIPPED))
 
 
+def add_backlog(
+    store: TableStore, rates: LoadedTable, products: LoadedTable, staged: DataFrame, run: Run, gap_free_keys: bool
+) -> LoadedTable:
+    """Open a rate version for each product of a full load and each quote but the latest, repeats included."""
+    key, quotes = BACKLOG.key, usd_quotes(staged, run.load_time)
+    loaded = store.read(PRODUCT.current, products.current)
+    older = with_each_quote(
+        loaded.selectExpr(
+            "product_id", "products_sk AS product_sk", "currency"
+        ), quotes.exceptAll(latest_quotes(quotes))
+    )
+    versions = first_versions(with_missing_parent(older, ()), RATE.tracking, run).drop(key)
+    if gap_free_keys:
+        versions = number_rows(versions, key, after=rates.last_key)
+    else:
+        versions = versions.withColumn(key, unique_key(rates.last_key))
+    written = store.write(BACKLOG, versions, last_key=f"greatest(max({key}), {rates.last_key})")
+    return replace(rates, last_key=written.measured["last_key"], backlog=Backlog(written.folders))
+
+
 def adopt_table(store: TableStore, entity: Entity, history: DataFrame) -> tuple[LoadedTable, int | None]:
     """Copy a history that was kept elsewhere, and find the greatest run id in it.
 

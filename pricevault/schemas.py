@@ -38,6 +38,7 @@ class Table:
 
     name: str
     columns: Mapping[str, str]
+    partitioned_by: tuple[str, ...] = ()
 
     @property
     def names(self) -> list[str]:
@@ -217,6 +218,7 @@ FACT_PRICING = Table(
         **_MEASURES,
         "run_id": ID,
     },
+    partitioned_by=("date_sk",),
 )
 PRICING_FACTS = Table(
     "pricing_facts",

@@ -68,10 +68,11 @@ def accepted_quotes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def read_response_files(spark: SparkSession, path: str) -> DataFrame:
+def read_response_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read answers that were saved one per file. A file's time in UTC is its ``fetched_at``."""
     micros = "unix_micros(_metadata.file_modification_time)"
-    return spark.read.text(str(path), wholetext=True).selectExpr(
+    reader = spark.readStream if streaming else spark.read
+    return reader.text(str(path), wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS response_id",
         f"TIMESTAMP_NTZ '1970-01-01' + {micros} * INTERVAL '0.000001' SECOND AS fetched_at",
         "value AS response_json",

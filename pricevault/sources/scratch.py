@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -14,6 +13,8 @@ from pricevault.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names. Only a single-machine session may go without one."""
@@ -25,14 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-@cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    return Folder(spark, shared).make_temporary()
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder. What is written there lasts until the application ends."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    shared = shared_folder(spark)
+    owner = spark.sparkContext.applicationId, shared
+    if owner not in _application_folders:
+        _application_folders[owner] = Folder(spark, shared).make_temporary()
+    return f"{_application_folders[owner]}/{purpose}-{uuid4().hex}"
 
 
 def write_measured(rows: DataFrame, path: str, *partition_by: str, **measures: str) -> dict[str, Any]:

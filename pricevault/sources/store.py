@@ -63,9 +63,10 @@ class TableStore:
 
     def write(self, table: Table, rows: DataFrame, split_by: str | None = None, **measures: str) -> Written:
         """Write rows to a new folder, or to one folder per value of the expression ``split_by``."""
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = f"{table.name}/write={uuid4()}"
         if split_by is None:
-            return Written([folder], write_measured(table.conform(rows), self.root / folder, **measures))
+            measured = write_measured(table.conform(rows), self.root / folder, *table.partitioned_by, **measures)
+            return Written([folder], measured)
         rows = table.conform(rows, f"{split_by} AS {_PART}")
         measured = write_measured(rows, self.root / folder, _PART, **measures)
         parts = [f"{folder}/{name}" for name in self.root.list(folder) if name.startswith(f"{_PART}=")]
@@ -74,14 +75,18 @@ class TableStore:
     def read(self, table: Table, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        reader = self.spark.read.schema(table.ddl)
-        return reader.parquet(*[self.root / folder for folder in folders], recursiveFileLookup=True)
-
-    def replace(self, tables: Mapping[Table, DataFrame]) -> Snapshot:
+        paths = [self.root / folder for folder in folders]
+        if not table.partitioned_by:
+            return self.spark.read.schema(table.ddl).parquet(*paths, recursiveFileLookup=True)
+        # Seen from the table's own folder, each write is one more level of partitions, and Spark prunes the next.
+        reader = self.spark.read.schema(f"{table.ddl}, write string").option("basePath", self.root / table.name)
+        return reader.parquet(*paths).select(*table.names)
+
+    def replace(self, tables: Mapping[Table, DataFrame], **state: Any) -> Snapshot:
         """Replace the content of several tables in one commit, creating those that are missing."""
         before = self.snapshot()
         written = side_by_side(self.spark, [partial(self.write, *entry) for entry in tables.items()])
-        return before.commit(replace={table: new.folders for table, new in zip(tables, written)})
+        return before.commit(replace={table: new.folders for table, new in zip(tables, written)}, **state)
 
 
 @dataclass(frozen=True)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricevault.functions.times import time_sql
 from pricevault.operators.rows import union_all
@@ -35,32 +37,41 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
 
 
-def rows_at(extracts: DataFrame, time: datetime | None) -> DataFrame:
-    """One extract. The time is a literal, so a folder partitioned by it is pruned."""
-    return extracts.where(f"extracted_at = {time_sql(time)}" if time else "false")
+def rows_at(extracts: DataFrame, time: datetime) -> DataFrame:
+    return extracts.where(f"extracted_at = {time_sql(time)}")
 
 
 class ExtractArchive:
-    """The stored extracts of some operational tables. Their times are found once, in one job."""
+    """The stored extracts of some operational tables.
+
+    One job finds their times and the files that hold each. Parquet scans can't skip by a time
+    without a zone, so every run would otherwise read the extracts of all the others too.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, tables: Iterable[Table]):
         self.rows = {table: read_table(spark, data_dir, EXTRACTS_OF[table]) for table in tables}
+        self._files = {table.name: defaultdict(list) for table in self.rows}
         stamps = union_all(
-            rows.selectExpr(f"'{table.name}' AS name", "extracted_at") for table, rows in self.rows.items()
+            rows.selectExpr(f"'{table.name}' AS name", "extracted_at", "_metadata.file_name")
+            for table, rows in self.rows.items()
         )
-        found = stamps.distinct().collect()
-        self.times = {table: {time for name, time in found if name == table.name} for table in self.rows}
+        for name, time, file_name in stamps.distinct().collect():
+            self._files[name][time].append(file_name)
 
     @property
     def run_times(self) -> list[datetime]:
         """The times at which any of the tables was copied, in order."""
-        return sorted(set().union(*self.times.values()))
+        return sorted(set().union(*self._files.values()))
+
+    def at(self, table: Table, time: datetime) -> DataFrame:
+        files = self._files[table.name].get(time, [])
+        return rows_at(self.rows[table], time).where(F.col("_metadata.file_name").isin(files))
 
     def earliest(self, table: Table) -> DataFrame:
-        return rows_at(self.rows[table], min(self.times[table], default=None))
+        return self.at(table, min(self._files[table.name], default=NEVER))
 
     def latest(self, table: Table) -> DataFrame:
-        return rows_at(self.rows[table], max(self.times[table], default=None))
+        return self.at(table, max(self._files[table.name], default=NEVER))
 
 
 def read_current(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
@@ -78,7 +89,7 @@ def read_extracts(spark: SparkSession, data_dir: str, *tables: Table) -> list[Ex
     archive = ExtractArchive(spark, data_dir, [table for table in tables if table is not STAGED_RATES])
     staged = {STAGED_RATES: read_table(spark, data_dir, STAGED_RATES)} if STAGED_RATES in tables else {}
     return [
-        Extract(time, {table: rows_at(rows, time) for table, rows in archive.rows.items()} | staged)
+        Extract(time, {table: archive.at(table, time) for table in archive.rows} | staged)
         for time in archive.run_times
     ]
 

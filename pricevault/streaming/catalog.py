@@ -7,11 +7,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from pricevault.operators.rows import first_per_key
+from pricevault.operators.mutations import first_absent
 from pricevault.plans.catalog import normalize
 from pricevault.plans.warehouse.load import merge_extracts
 from pricevault.schemas import CATEGORIES, ID, PRICE, PRODUCTS, TEXT, TIME, USERS, Table
-from pricevault.sources.scratch import materialize_measured
 from pricevault.sources.store import Snapshot
 from pricevault.sources.tables import Extract, rows_at
 from pricevault.streaming.sinks import Folders, folding, saving_progress
@@ -43,8 +42,7 @@ def grow_users(lines: DataFrame, store_dir: str) -> DataStreamWriter:
     def merge(before: Snapshot, named: DataFrame) -> Folders:
         store, added = before.store, before.read(ADDED_USERS)
         winners = (
-            first_per_key(named, ["user_id"], ["line_no"])
-            .join(before.read(USERS), "user_id", "left_anti")
+            first_absent(named, before.read(USERS), "user_id", "line_no")
             .join(added.selectExpr("user_id", "line_no AS beaten_line_no"), "user_id", "left")
             .where("beaten_line_no IS NULL OR line_no < beaten_line_no")
         )
@@ -71,10 +69,9 @@ def merge_product_extracts(products: DataFrame, category_extracts: DataFrame, wa
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        rows, found = materialize_measured(batch, times="collect_set(extracted_at)")
         extracts = [
-            Extract(time, {CATEGORIES: rows_at(category_extracts, time), PRODUCTS: rows_at(rows, time)})
-            for time in found["times"]
+            Extract(time, {CATEGORIES: rows_at(category_extracts, time), PRODUCTS: rows_at(batch, time)})
+            for (time,) in batch.select("extracted_at").distinct().collect()
         ]
         merge_extracts(category_extracts.sparkSession, extracts, warehouse_dir)
 

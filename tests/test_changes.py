@@ -20,6 +20,7 @@ from tests.awkward import RUN_TIMES
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    frame,
     name_of,
     read_data,
     read_latest_rows,
@@ -107,6 +108,15 @@ def test_the_batch_equals_its_requests_one_at_a_time(spark, awkward_dir, tmp_pat
         assert_same_rows(changed.read(table), [tuple(row[name] for name in table.names) for row in rows])
 
 
+def test_the_id_of_a_deleted_location_is_not_given_out_again(spark, tmp_path):
+    rows = {PRODUCTS: [("p", "Lamp"), ("q", "Cord")], LOCATIONS: [(1, "p"), (2, "q")]}
+    tables = {table: frame(spark, table, rows.get(table, [])) for table in OPERATIONAL_TABLES}
+    for request in [(1, "delete_product", "q"), (2, "add_location", "p")]:
+        changed = batch.apply_changes(tables, frame(spark, CHANGE_REQUESTS, [request]), tmp_path)
+        tables = {table: changed.read(table) for table in OPERATIONAL_TABLES}
+    assert_same_rows(tables[LOCATIONS].select("location_id"), [(1,), (3,)])
+
+
 def test_the_impact_is_that_of_merging_the_changed_tables(spark, awkward_dir, tmp_path):
     next_run = {"extracted_at": RUN_TIMES[-1] + timedelta.resolution}
     two_runs = {

@@ -10,7 +10,7 @@ import pytest
 from pricevault.cli import main, named_queries
 from pricevault.plans.star.runner import Home
 from pricevault.plans.warehouse.state import Warehouse
-from pricevault.schemas import CHANGE_REQUESTS, RATE_RESPONSES, RAW_CATALOG_LINES, STAGED_RATES
+from pricevault.schemas import CHANGE_REQUESTS, RAW_CATALOG_LINES, STAGED_RATES
 from pricevault.sources.store import TableStore
 from tests.support import arrow_table, assert_same_rows, rows_of
 
@@ -74,11 +74,10 @@ def test_from_a_raw_file_through_a_change_batch_to_the_dashboard(spark, tmp_path
 
 def test_a_scheduled_stream_takes_each_file_once(spark, tmp_path):
     (tmp_path / "landing").mkdir()
-    responses = arrow_table(RATE_RESPONSES, [(1, datetime(2025, 4, 2), ANSWER)])
-    pyarrow.parquet.write_table(responses, tmp_path / "landing" / "first.parquet")
-    for _ in range(2):
-        run("stream", "stage-rates", tmp_path / "landing", tmp_path / "staging")
-    assert TableStore(spark, tmp_path / "staging").snapshot().read(STAGED_RATES).count() == 2
+    for name in ("monday.json", "tuesday.json"):
+        (tmp_path / "landing" / name).write_text(ANSWER)
+        run("stream", "stage-rates", tmp_path / "landing", tmp_path / "staging", "--json")
+    assert TableStore(spark, tmp_path / "staging").snapshot().read(STAGED_RATES).count() == 4
 
 
 def test_a_mistyped_home_is_not_taken_for_an_empty_catalog(spark, tmp_path):

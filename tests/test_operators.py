@@ -1,3 +1,4 @@
+import re
 from collections import defaultdict
 from random import Random
 from statistics import median_high, median_low
@@ -10,10 +11,11 @@ from pricevault.operators.components import connected_components
 from pricevault.operators.joins import lookup
 from pricevault.operators.keys import number_rows
 from pricevault.operators.median import middle_values
+from pricevault.operators.mutations import first_absent, updated
 from pricevault.operators.rows import first_per_key, last_per_key
 from pricevault.operators.running import HOT_GROUP_SETTING, OrderedGroups
 from pricevault.schemas import ID, TEXT, Table
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 READINGS = Table("readings", {"key": TEXT, "time": ID, "value": ID})
 MANY_SMALL_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -71,6 +73,20 @@ def test_a_picked_row_is_whole_even_where_it_is_null(spark):
     assert_same_rows(last_per_key(rows, ["key"], ["time"]), [("a", 3, None), (None, 1, 7)])
 
 
+def test_the_last_update_of_a_key_wins_even_if_it_is_null(spark):
+    table = frame(spark, READINGS, [("a", 0, 1), ("b", 0, 2)]).drop("time")
+    updates = frame(spark, READINGS, [("a", 2, None), ("a", 1, 9), ("unknown", 1, 9)])
+    assert_same_rows(updated(table, updates, "key", "time"), [("a", None), ("b", 2)])
+
+
+def test_a_few_inserts_do_not_shuffle_a_large_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    table = spark.range(100_000).selectExpr("string(id) AS key")
+    absent = first_absent(frame(spark, READINGS, [("7", 1, 1), ("new", 3, 2), ("new", 2, 3)]), table, "key", "time")
+    assert rows_of(absent) == [("new", 2, 3)]
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(absent))
+
+
 @pytest.mark.parametrize("count", [0, 1, 1000])
 def test_numbers_follow_the_order_across_tasks_and_files(spark, configure, count):
     configure({**MANY_SMALL_TASKS, "spark.sql.files.maxRecordsPerFile": "50"})
@@ -105,4 +121,4 @@ def test_a_hot_key_is_split_when_the_lookup_side_is_too_large_to_broadcast(spark
     rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 > 0, 0, id) AS key", "xxhash64(id) AS payload")
     joined = lookup(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 60_000
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan_of(joined)

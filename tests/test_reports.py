@@ -7,7 +7,7 @@ from pricevault.plans.reports.preview import sample_per_category
 from pricevault.plans.reports.source import ReportSource, Selection
 from pricevault.schemas import PRICING_FACTS
 from pricevault.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, name_of, read_data, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, name_of, plan_of, read_data, rows_of
 
 EXPECTED = {
     queries.price_dashboard: expected_sql.DASHBOARD_FIGURES,
@@ -49,7 +49,7 @@ def test_without_a_selection_everything_is_shown_but_no_trend(spark, awkward_dir
 
 def test_the_date_range_reaches_the_fact_scan(spark, sample_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = queries.report_rows(spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(queries.report_rows(spark, sample_dir))
     assert "GreaterThanOrEqual(full_date,2025-01-01)" in plan and "LessThanOrEqual(full_date,2025-03-01)" in plan
 
 

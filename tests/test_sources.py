@@ -133,11 +133,18 @@ class TestScratch:
             shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_a_run_reads_only_its_own_part_of_partitioned_extracts(spark, tmp_path):
-    users = frame(spark, USER_EXTRACTS, [("u", f"name {n}", time) for n, time in enumerate(RUN_TIMES)])
-    users.write.parquet(str(tmp_path / "user_extracts.parquet"), partitionBy="extracted_at")
-    extracts = read_extracts(spark, str(tmp_path), USERS)
-    assert [extract.load_time for extract in extracts] == RUN_TIMES
-    first = extracts[0].tables[USERS]
-    assert rows_of(first) == [("u", "name 0", RUN_TIMES[0])]
-    assert "PartitionFilters: [isnotnull(extracted_at" in first._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("partition_by", [None, "extracted_at"])
+def test_a_run_reads_only_the_files_of_its_own_extract(spark, tmp_path, partition_by):
+    folder = tmp_path / "user_extracts.parquet"
+
+    def land(time):
+        frame(spark, USER_EXTRACTS, [("u", "Sam", time)]).write.parquet(str(folder), "append", partition_by)
+
+    land(RUN_TIMES[1])
+    other_files = list(folder.rglob("*.parquet"))
+    land(RUN_TIMES[0])
+    first, _ = read_extracts(spark, str(tmp_path), USERS)
+    for path in other_files:
+        # Deliberately ruined for the test: reading this file would fail.
+        path.write_bytes(bytes(path.stat().st_size))
+    assert rows_of(first.tables[USERS]) == [("u", "Sam", RUN_TIMES[0])]

@@ -1,9 +1,11 @@
 from collections import defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from pricevault.plans.reports import panels
+from pricevault.plans.reports.source import ReportSource, Selection
 from pricevault.plans.star import expected_sql, load, queries
 from pricevault.plans.star.runner import Home, run_nightly
 from pricevault.plans.warehouse.entities import LOCATION, PRODUCT
@@ -11,7 +13,7 @@ from pricevault.plans.warehouse.load import merge_extracts
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.schemas import CATEGORIES, DIM_PRODUCT, FACT_PRICING, LOCATIONS, PRICING_FACTS, PRODUCTS, STAGED_RATES
 from pricevault.sources.tables import Extract, read_first_extract, read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, name_of, read_data, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, name_of, plan_of, read_data, rows_of
 
 EXPECTED = {
     queries.star_date_dimension: expected_sql.DATE_DIMENSION,
@@ -96,6 +98,9 @@ def test_the_runner_recovers_from_a_stop_before_and_after_the_warehouse_has_fini
     assert rows_of(star.read(DIM_PRODUCT), "product_name") == [("Lamp",)]
     assert run_nightly(spark, nights, home).version == star.version
 
+    last_night = panels.underlying_rows(ReportSource.from_star(star), Selection(first_date=date(2025, 3, 4)))
+    assert len(rows_of(last_night)) == 1 and "dynamicpruning" in plan_of(last_night)
+
     rebuilt = load.rebuild_star(spark, home.warehouse, home.star)
     assert rows_of(rebuilt.read(FACT_PRICING), "actual_price") == [(Decimal(6),)]
     assert rows_of(rebuilt.read(DIM_PRODUCT), "product_name") == [("Desk lamp",)]
