@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pricevault.operators.joins import lookup
-from pricevault.operators.running import OrderedGroups
+from pricevault.operators.running import OrderedGroups, before
 from pricevault.sources.scratch import materialize
 
 
@@ -21,6 +21,6 @@ def as_of_join(rows: DataFrame, events: DataFrame, key: str, time: str, values:
     happened = events.selectExpr(key, f"{values[0]} AS {time}", f"struct({', '.join(values)}) AS event")
     moments = happened.union(rows.selectExpr(key, time, "NULL")).groupBy(key, time).agg({"event": "max"})
     moments = materialize(moments.toDF(key, time, "event"))
-    carried = OrderedGroups(moments, key).before(moments, [time], earlier=("max", "event"))
+    carried = OrderedGroups(moments, key).running(moments, [time], earlier=before("max", "event"))
     latest = carried.selectExpr(key, time, "coalesce(event, earlier) AS event").select(key, time, "event.*")
     return lookup(rows, latest, [key, time], "left")

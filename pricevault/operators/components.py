@@ -9,19 +9,21 @@ from pyspark.sql import functions as F
 
 from pricevault.sources.scratch import materialize, materialize_measured
 
+_PASSES_BY_NAME = 2
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with its ``component``, the name of some member.
 
     In each pass every node joins the least of itself and its neighbours, and nodes that join the
-    same one merge. Passes alternate between the order of the names, which collapses a star at once,
-    and a fresh hashed order, which shrinks any graph by a constant share in expectation. So a chain
-    takes logarithmically many passes, each over fewer edges and each written to shared storage.
+    same one merge. The first passes go by the names, which collapses stars around a least name at
+    once. Later ones each take a fresh hashed order, which shrinks any graph by a constant share in
+    expectation. So a chain takes logarithmically many passes, each written to shared storage.
     """
     merges = []
     edges = materialize(edges.where("a <> b"))
     for number in count():
-        priority = f"struct(xxhash64(neighbour, {number}), neighbour)" if number % 2 else "neighbour"
+        priority = "neighbour" if number < _PASSES_BY_NAME else f"struct(xxhash64(neighbour, {number}), neighbour)"
         neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
         merged = materialize(neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, {priority}) AS component")))
         merges.append(merged)

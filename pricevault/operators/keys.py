@@ -41,7 +41,7 @@ def number_stored_rows(stored: DataFrame, column: str, after: int = 0) -> DataFr
     offsets = list(accumulate((sizes[name] for name in files), initial=0))[:-1]
     starts = pa.table({"_file": pa.array(files, pa.string()), "_offset": pa.array(offsets, pa.int64())})
     placed = located.join(F.broadcast(stored.sparkSession.createDataFrame(starts)), "_file")
-    return placed.selectExpr(*stored.columns, f"_offset + _position AS {column}")
+    return placed.withColumn(column, F.expr("_offset + _position")).drop("_file", "_offset", "_position")
 
 
 def number_rows(rows: DataFrame, column: str, *order: Column | str, after: int = 0) -> DataFrame:

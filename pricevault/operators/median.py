@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.operators.running import OrderedGroups
+from pricevault.operators.running import OrderedGroups, after, before
 
 
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -16,10 +16,9 @@ def middle_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     The built-in exact median holds all values of a group in one buffer. This counts each distinct
     value and finds those with at most half of the group below them and at most half above.
     """
-    groups = OrderedGroups(rows, *keys)
     counted = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
-    counted = groups.before(counted, [value], below=("sum", "count"))
-    counted = groups.after(counted, [value], above=("sum", "count"))
+    sides = {"below": before("sum", "count"), "above": after("sum", "count")}
+    counted = OrderedGroups(rows, *keys).running(counted, [value], **sides)
     return (
         counted.where("abs(coalesce(below, 0) - coalesce(above, 0)) <= count")
         .groupBy(*keys)

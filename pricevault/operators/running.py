@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.sources.scratch import materialize
@@ -12,14 +13,31 @@ from pricevault.sources.scratch import materialize
 HOT_GROUP_SETTING = "spark.pricevault.hotGroupRows"
 _DEFAULT_HOT_GROUP_ROWS = 250_000
 
-# How a total over earlier slices and a total within a slice combine, for each aggregate.
+# How a total over other slices and a total within a slice combine, for each aggregate.
 _COMBINE = {
     "min": "least({0}, {1})",
     "max": "greatest({0}, {1})",
     "sum": "coalesce({0} + {1}, {0}, {1})",
 }
 
-Total = tuple[str, str]
+
+@dataclass(frozen=True)
+class Total:
+    """The ``min``, ``max`` or ``sum`` of a SQL expression over the rows to one side of a row."""
+
+    aggregate: str
+    value: str
+    direction: str
+
+
+def before(aggregate: str, value: str) -> Total:
+    """A total over the rows before each row, null for a group's first."""
+    return Total(aggregate, value, "ASC")
+
+
+def after(aggregate: str, value: str) -> Total:
+    """A total over the rows after each row, null for a group's last."""
+    return Total(aggregate, value, "DESC")
 
 
 class OrderedGroups:
@@ -37,19 +55,8 @@ class OrderedGroups:
         hot = rows.groupBy(*keys).count().where(f"count > {limit}").select(self._group.alias("_group"))
         self._hot = None if hot.isEmpty() else materialize(hot)
 
-    def before(self, rows: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:
-        """Add totals over the rows before each row in its group, null for the first row.
-
-        A total is ``min``, ``max`` or ``sum`` with a SQL expression, such as ``("max", "end_date")``.
-        ``rows`` are the measured rows or derive from them; ``order`` must tell a group's rows apart.
-        """
-        return self._running(rows, [F.asc(name) for name in order], totals)
-
-    def after(self, rows: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:
-        """Like ``before``, over the rows after each row."""
-        return self._running(rows, [F.desc(name) for name in order], totals)
-
-    def _running(self, rows: DataFrame, order: list[Column], totals: Mapping[str, Total]) -> DataFrame:
+    def running(self, rows: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:
+        """Add the named totals. ``rows`` derive from the measured ones, and ``order`` tells them apart."""
         if self._hot is None:
             return _windowed(rows, self._keys, order, totals)
         rows = rows.withColumn("_group", self._group)
@@ -58,26 +65,24 @@ class OrderedGroups:
         return ordinary.unionByName(hot).drop("_group")
 
 
-def _windowed(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Total]
-) -> DataFrame:
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return rows.withColumns(
-        {name: F.expr(f"{aggregate}({value})").over(earlier) for name, (aggregate, value) in totals.items()}
-    )
+def _windowed(rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
+    """Totals over later rows reverse the order, since Spark recomputes a frame that ends unbounded for every row."""
+    columns = {}
+    for name, total in totals.items():
+        ordering = ", ".join(f"{column} {total.direction}" for column in order)
+        window = f"PARTITION BY {', '.join(keys)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        columns[name] = F.expr(f"{total.aggregate}({total.value}) OVER ({window})")
+    return rows.withColumns(columns)
 
 
-def _sliced(rows: DataFrame, order: list[Column], totals: Mapping[str, Total]) -> DataFrame:
+def _sliced(rows: DataFrame, order: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
     # Range boundaries differ from one evaluation to the next, so the slices are written down.
-    ranged = rows.repartitionByRange("_group", *order)
-    slices = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+    slices = materialize(rows.repartitionByRange("_group", *order).withColumn("_slice", F.spark_partition_id()))
     per_slice = slices.groupBy("_group", "_slice").agg(
-        *[F.expr(f"{aggregate}({value}) AS _{name}") for name, (aggregate, value) in totals.items()]
+        *[F.expr(f"{total.aggregate}({total.value}) AS _{name}") for name, total in totals.items()]
     )
-    carry = {f"_{name}": (aggregate, f"_{name}") for name, (aggregate, _) in totals.items()}
+    carry = {f"_{name}": replace(total, value=f"_{name}") for name, total in totals.items()}
     carried = _windowed(per_slice, ["_group"], ["_slice"], carry)
     within = _windowed(slices, ["_group", "_slice"], order, totals)
-    combined = [
-        f"{_COMBINE[aggregate].format(f'_{name}', name)} AS {name}" for name, (aggregate, _) in totals.items()
-    ]
+    combined = [f"{_COMBINE[total.aggregate].format(f'_{name}', name)} AS {name}" for name, total in totals.items()]
     return within.join(carried, ["_group", "_slice"]).selectExpr(*rows.columns, *combined)

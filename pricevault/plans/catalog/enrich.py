@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.functions.money import BASE_CURRENCY
+from pricevault.schemas import Table
 from pricevault.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 
 # The markets that lines are spread over, with three cities each.
@@ -42,5 +43,6 @@ def enrich_lines(lines: DataFrame, seed: int = 0) -> DataFrame:
 
 def write_enriched(lines: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
     """Write the enriched lines to a new CSV folder and return what it holds."""
-    write_catalog_csv(enrich_lines(lines, seed), output_dir)
-    return read_catalog_csv(lines.sparkSession, output_dir)
+    enriched = enrich_lines(lines, seed)
+    write_catalog_csv(enriched, output_dir)
+    return read_catalog_csv(lines.sparkSession, output_dir, Table("enriched_lines", dict(enriched.dtypes)))

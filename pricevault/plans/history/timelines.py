@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.operators.running import OrderedGroups
+from pricevault.operators.running import OrderedGroups, after, before
 
 _TIME_ORDER = ["start_date", "products_sk"]
 
@@ -14,13 +14,12 @@ def price_changes(history: DataFrame) -> DataFrame:
     """The versions whose list price or currency differs from the one before, and how long that had stood."""
     versions = history.select("product_id", *_TIME_ORDER, "actual_price", "currency")
     products = OrderedGroups(versions, "product_id")
-    compared = products.before(
-        versions, _TIME_ORDER, old=("max", "struct(start_date, products_sk, actual_price, currency)")
-    )
+    previous = before("max", "struct(start_date, products_sk, actual_price, currency)")
+    compared = products.running(versions, _TIME_ORDER, old=previous)
     first_or_changed = compared.where("NOT (old.actual_price <=> actual_price AND old.currency <=> currency)")
     ratio = "try_divide(double(actual_price), double(old.actual_price))"
     return (
-        products.before(first_or_changed, _TIME_ORDER, held_since=("max", "start_date"))
+        products.running(first_or_changed, _TIME_ORDER, held_since=before("max", "start_date"))
         .where("old IS NOT NULL")
         .selectExpr(
             "products_sk",
@@ -43,15 +42,12 @@ def repaired(history: DataFrame) -> DataFrame:
     later than the next one starts.
     """
     versions = history.where("end_date > start_date")
-    followed = OrderedGroups(history, "product_id").after(versions, _TIME_ORDER, next_start=("min", "start_date"))
+    next_start = after("min", "start_date")
+    followed = OrderedGroups(history, "product_id").running(versions, _TIME_ORDER, next_start=next_start)
     return (
         followed.where("NOT next_start <=> start_date")
-        .withColumns(
-            {
-                "end_date": F.least("end_date", "next_start"),
-                "shortened": F.expr("coalesce(next_start < end_date, false)"),
-            }
-        )
+        .withColumn("shortened", F.expr("coalesce(next_start < end_date, false)"))
+        .withColumn("end_date", F.least("end_date", "next_start"))
         .drop("next_start")
     )
 
@@ -106,18 +102,13 @@ def lowest_prior_prices(history: DataFrame, days: int = 30) -> DataFrame:
     )
     events = spans.union(versions.selectExpr(*identity, block("start_date"), "start_date", str(asks)))
 
-    blocks, order = OrderedGroups(events, "product_id", "currency", "block"), ["moment", "role", "products_sk"]
-    events = blocks.before(
-        events,
-        order,
-        begun=("sum", f"int(role = {begins})"),
-        least_begun=("min", f"IF(role = {begins}, selling_price, NULL)"),
-    )
-    events = blocks.after(
+    events = OrderedGroups(events, "product_id", "currency", "block").running(
         events,
-        order,
-        ending=("sum", f"int(role = {ends})"),
-        least_ending=("min", f"IF(role = {ends}, selling_price, NULL)"),
+        ["moment", "role", "products_sk"],
+        begun=before("sum", f"int(role = {begins})"),
+        least_begun=before("min", f"IF(role = {begins}, selling_price, NULL)"),
+        ending=after("sum", f"int(role = {ends})"),
+        least_ending=after("min", f"IF(role = {ends}, selling_price, NULL)"),
     )
     return events.where(f"role = {asks}").selectExpr(
         "products_sk",

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.sources.scratch import materialize
@@ -19,6 +22,7 @@ _CELLS_PER_DEVIATION = 4
 _GRID_REACH = 12
 _STARTS = 8
 _MAX_PASSES = 50
+# Centres have settled once none moves by this many standard deviations.
 _SETTLED = 0.005
 
 
@@ -28,47 +32,62 @@ def price_segments(priced: DataFrame, segments: int = 5) -> DataFrame:
     Starting centres are fitted to a coarse grid of counts. From there, a few k-means passes over
     all the products settle them.
     """
+    usable = priced.where("usd_price > 0 AND rating IS NOT NULL")
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
-    points = materialize(
-        priced.where("usd_price > 0 AND rating IS NOT NULL").selectExpr("product_id", "usd_price", *features)
-    )
-    moments = [f"sum(CAST({term} AS decimal(38,0)))" for name in _FEATURES for term in (name, f"{name} * {name}")]
-    count, *sums = (int(value or 0) for value in points.selectExpr("count(*)", *moments).first())
-    if not count:
-        return points.selectExpr("product_id", "usd_price", "1 AS segment_no")
-    mean = np.array([total / count for total in sums[::2]])
-    spread = np.array(
-        [(count * squares - total**2) ** 0.5 / count or 1 for total, squares in zip(sums[::2], sums[1::2])]
-    )
-    axes = [f"({name} - {m}D) / {s}D" for name, m, s in zip(_FEATURES, mean, spread)]
-
-    def group_means(*keys: Column) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        groups = points.groupBy(*keys).agg(F.count("*"), *map(F.sum, _FEATURES))
-        table = np.array(sorted(map(tuple, groups.collect())), dtype=float)
-        sizes = table[:, len(keys)]
-        return table[:, 0].astype(int), sizes, (table[:, len(keys) + 1 :] / sizes[:, None] - mean) / spread
-
-    cells = [
-        F.expr(f"least(greatest(floor({axis} * {_CELLS_PER_DEVIATION}), -{_GRID_REACH}), {_GRID_REACH})")
-        for axis in axes
-    ]
-    _, sizes, means = group_means(*cells)
-    means = _starting_centres(means, sizes, segments)
+    products = materialize(usable.selectExpr("product_id", "usd_price", *features))
+    if products.isEmpty():
+        return products.selectExpr("product_id", "usd_price", "1 AS segment_no")
+
+    points = _Points(products)
+    grid = points.summarised(*points.grid_cell())
+    means = _starting_centres(grid.means, grid.sizes, segments)
     for _ in range(_MAX_PASSES):
         centres = means
-        used, _, means = group_means(_nearest(axes, centres))
+        clusters = points.summarised(points.nearest(centres))
+        used, means = clusters.keys[:, 0], clusters.means
         if np.abs(means - centres[used]).max() < _SETTLED:
             break
-    by_price = F.lit(used[np.argsort(means[:, 0], kind="stable")].tolist())
-    return points.select(
-        "product_id", "usd_price", F.array_position(by_price, _nearest(axes, centres)).cast("int").alias("segment_no")
-    )
-
 
-def _nearest(axes: list[str], centres: np.ndarray) -> Column:
-    distances = [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(axes, centre)) for centre in centres]
-    options = ", ".join(f"struct({distance} AS distance, {n} AS centre)" for n, distance in enumerate(distances))
-    return F.expr(f"array_min(array({options})).centre")
+    cheapest_first = ", ".join(map(str, used[np.argsort(means[:, 0], kind="stable")]))
+    segment_no = f"int(array_position(array({cheapest_first}), {points.nearest(centres)}))"
+    return products.selectExpr("product_id", "usd_price", f"{segment_no} AS segment_no")
+
+
+class _Groups(NamedTuple):
+    keys: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+
+
+class _Points:
+    """The products as points whose coordinates have mean 0 and standard deviation 1, or are constant."""
+
+    def __init__(self, products: DataFrame):
+        exact = [f"sum(CAST({term} AS decimal(38,0)))" for name in _FEATURES for term in (name, f"{name} * {name}")]
+        count, *sums = map(int, products.selectExpr("count(*)", *exact).first())
+        moments = list(zip(sums[::2], sums[1::2]))
+        self._products = products
+        self._mean = [total / count for total, _ in moments]
+        self._deviation = [math.sqrt(count * squares - total**2) / count or 1 for total, squares in moments]
+        self._axes = [f"({name} - {m}D) / {d}D" for name, m, d in zip(_FEATURES, self._mean, self._deviation)]
+
+    def grid_cell(self) -> list[str]:
+        return [
+            f"least(greatest(floor({axis} * {_CELLS_PER_DEVIATION}), -{_GRID_REACH}), {_GRID_REACH})"
+            for axis in self._axes
+        ]
+
+    def nearest(self, centres: np.ndarray) -> str:
+        """The index of a point's nearest centre, in SQL."""
+        distances = [" + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(self._axes, c)) for c in centres]
+        options = ", ".join(f"struct({distance} AS distance, {n} AS centre)" for n, distance in enumerate(distances))
+        return f"array_min(array({options})).centre"
+
+    def summarised(self, *keys: str) -> _Groups:
+        """The size and mean point of each group, in the order of their keys."""
+        groups = self._products.groupBy(*map(F.expr, keys)).agg(F.count("*"), *map(F.sum, _FEATURES))
+        found, sizes, sums = np.hsplit(np.array(sorted(groups.collect())), [len(keys), len(keys) + 1])
+        return _Groups(found, sizes[:, 0], (sums / sizes - self._mean) / self._deviation)
 
 
 def _starting_centres(cells: np.ndarray, weights: np.ndarray, segments: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from pricevault.functions.text import changed_columns, comparable
 from pricevault.functions.times import IS_OPEN
 from pricevault.operators.joins import measured
 from pricevault.operators.rows import last_per_key
-from pricevault.operators.running import OrderedGroups
+from pricevault.operators.running import OrderedGroups, before
 from pricevault.schemas import Table
 
 _PRICE_PROBLEMS = {
@@ -50,9 +50,8 @@ def interval_problems(history: DataFrame, key: str, surrogate_key: str) -> DataF
     Each version's start is compared with the latest end among the key's earlier, non-empty versions.
     """
     versions = history.select(surrogate_key, key, "start_date", "end_date", "insert_id", "update_id")
-    versions = OrderedGroups(versions, key).before(
-        versions, ["start_date", surrogate_key], covered_until=("max", "IF(end_date > start_date, end_date, NULL)")
-    )
+    reach = before("max", "IF(end_date > start_date, end_date, NULL)")
+    versions = OrderedGroups(versions, key).running(versions, ["start_date", surrogate_key], covered_until=reach)
     return versions.select(surrogate_key, _each_problem(_INTERVAL_PROBLEMS), key).where("problem IS NOT NULL")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 
 from pricevault.functions.money import BASE_CURRENCY, currency_code
@@ -22,20 +24,20 @@ def routes_from_usd(staged: DataFrame) -> DataFrame:
         "rate",
     )
     steps = materialize(last_per_key(pairs, ["currency_code", "target"], ["fetched_at", "rate"]))
-    reached = staged.sparkSession.sql(
+    origin = staged.sparkSession.sql(
         f"VALUES ('{BASE_CURRENCY}', array('{BASE_CURRENCY}'), 1D) AS origin(currency_code, route, rate_to_base)"
     )
-    ahead = steps.where(f"currency_code = '{BASE_CURRENCY}' AND target <> currency_code").selectExpr(
-        "target AS currency_code", f"array('{BASE_CURRENCY}', target) AS route", "double(rate) AS rate_to_base"
+    direct = steps.where(f"currency_code = '{BASE_CURRENCY}'").selectExpr(
+        "target", "array(currency_code, target)", "double(rate)"
     )
-    while True:
-        reached = reached.unionByName(ahead)
-        onward = steps.join(ahead, "currency_code").selectExpr(
-            "target AS currency_code",
-            "array_append(route, target) AS route",
-            "rate_to_base * double(rate) AS rate_to_base",
+    routes = origin.union(direct)
+    for length in count(2):
+        onward = (
+            routes.where(f"size(route) = {length}")
+            .join(steps, "currency_code")
+            .selectExpr("target", "array_append(route, target)", "rate_to_base * double(rate)")
         )
-        best = first_per_key(onward, ["currency_code"], ["route"])
-        ahead, found = materialize_measured(best.join(reached, "currency_code", "left_anti"), currencies="count(*)")
-        if not found["currencies"]:
-            return reached
+        best = first_per_key(routes.union(onward), ["currency_code"], ["size(route)", "route"])
+        routes, found = materialize_measured(best, longest="max(size(route))")
+        if found["longest"] <= length:
+            return routes

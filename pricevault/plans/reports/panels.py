@@ -24,7 +24,7 @@ def underlying_rows(source: ReportSource, selection: Selection) -> DataFrame:
 
 def kpi_cards(source: ReportSource, selections: Mapping[str, Selection]) -> DataFrame:
     """The KPIs of several named selections as numbers and display text, from one pass over the facts."""
-    labels = list({"country": None} | {label: None for selection in selections.values() for label in selection.lists})
+    labels = sorted({"country"}.union(*(selection.lists for selection in selections.values())))
     in_range = {f"in_range_{n}": selection.date_condition() for n, selection in enumerate(selections.values())}
     shown = {
         f"shown_{n}": F.col(f"in_range_{n}") & selection.label_condition()
@@ -92,6 +92,7 @@ def filter_options(source: ReportSource) -> DataFrame:
         .agg(F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date"))
     )
     options = number_rows(options, "position", "filter_name", "option_text")
+    # One row per filter.
     starts = options.groupBy("filter_name").agg(F.min("position").alias("start"))
     values = options.join(F.broadcast(starts), "filter_name").selectExpr(
         "filter_name", "position - start + 1 AS option_no", "option_text"

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pricevault.session import side_by_side
 from pricevault.sources.store import Snapshot
 from pricevault.sources.tables import read_table
 
-# Each dimension's id with its labels, in the order in which they are joined.
+# Each dimension's id with its labels.
 LABELS = {"product_id": ["product_name"], "category_id": ["category_name"], "location_id": ["country", "city"]}
 ROW_COLUMNS = ["pricing_sk", "full_date", "category_name", "product_name", "country", "city", *MEASURE_COLUMNS]
 
@@ -57,10 +58,8 @@ class Selection:
         return {label: values for label, values in lists.items() if values}
 
     def date_condition(self) -> Column:
-        bounds = [
-            f"full_date {op} DATE '{day}'" for op, day in ((">=", self.first_date), ("<=", self.last_date)) if day
-        ]
-        return F.expr(" AND ".join(bounds) or "true")
+        bounds = {">=": self.first_date, "<=": self.last_date}
+        return F.expr(" AND ".join(f"full_date {op} DATE '{day}'" for op, day in bounds.items() if day) or "true")
 
     def label_condition(self, labels: Sequence[str] | None = None) -> Column:
         """The condition on some labels, or on all. A null label matches no list."""
@@ -73,7 +72,7 @@ class Selection:
 
 @dataclass(frozen=True)
 class ReportSource:
-    """Facts, and one table per entry of ``LABELS`` with one row per id.
+    """Facts, and one table per entry of ``LABELS`` with one row per id, the id first.
 
     A report row is a fact whose three ids are all known. The files behind a source are fixed when
     it is made, so everything computed from it describes the same state.
@@ -85,14 +84,10 @@ class ReportSource:
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> ReportSource:
         """The ``pricing_facts`` of a data folder. As in the star, an id keeps its earliest labels."""
-        dimensions = [
-            first_per_key(
-                read_table(spark, data_dir, table).select(table.key, *LABELS[table.key], "extracted_at"),
-                [table.key],
-                ["extracted_at"],
-            ).drop("extracted_at")
-            for table in (PRODUCT_EXTRACTS, CATEGORY_EXTRACTS, LOCATION_EXTRACTS)
-        ]
+        dimensions = []
+        for table in (PRODUCT_EXTRACTS, CATEGORY_EXTRACTS, LOCATION_EXTRACTS):
+            labels = read_table(spark, data_dir, table).select(table.key, *LABELS[table.key], "extracted_at")
+            dimensions.append(first_per_key(labels, [table.key], ["extracted_at"]).drop("extracted_at"))
         return cls(read_table(spark, data_dir, PRICING_FACTS), dimensions)
 
     @classmethod
@@ -106,12 +101,19 @@ class ReportSource:
         )
 
     def narrowed(self, labels: Sequence[str], selection: Selection = Selection()) -> ReportSource:
-        """Filter and prune the dimensions before any join, so that a narrow selection is broadcast."""
-        kept = [
-            dimension.where(selection.label_condition(names)).select(key, *(name for name in names if name in labels))
-            for dimension, (key, names) in zip(self.dimensions, LABELS.items())
-        ]
-        dimensions = side_by_side(self.facts.sparkSession, [partial(sized, dimension) for dimension in kept])
+        """Apply a selection and keep only some labels, before any join.
+
+        Filtered dimensions are joined first, those that can be broadcast ahead of the others, so that
+        facts which the selection drops are not shuffled.
+        """
+
+        def narrow(dimension: DataFrame) -> tuple[tuple[bool, bool], DataFrame]:
+            key, *own = dimension.columns
+            kept = sized(dimension.where(selection.label_condition(own)).select(key, *sorted({*own} & {*labels})))
+            return (selection.lists.keys().isdisjoint(own), not fits_broadcast(kept)), kept
+
+        ranked = side_by_side(self.facts.sparkSession, [partial(narrow, dimension) for dimension in self.dimensions])
+        dimensions = [dimension for _, dimension in sorted(ranked, key=itemgetter(0))]
         return ReportSource(self.facts.where(selection.date_condition()), dimensions)
 
     def rows(self) -> DataFrame:
@@ -136,6 +138,6 @@ class ReportSource:
         return ReportSource(self.facts.withColumns(columns), self.dimensions)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
-        for dimension, key in zip(self.dimensions, LABELS):
-            rows = rows.join(dimension, key)
+        for dimension in self.dimensions:
+            rows = rows.join(dimension, dimension.columns[0])
         return rows

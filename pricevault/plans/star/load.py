@@ -42,13 +42,8 @@ def grow_star(warehouse: Warehouse, star_dir: str, earlier_facts: DataFrame | No
         return star
     tables = {table: GrowingTable.of(star, table) for table in STAR_TABLES}
     if earlier_facts is not None and loaded_run is None:
-        tables[DIM_DATE], last_key = side_by_side(
-            star.store.spark, [
-                partial(add_dates, tables[DIM_DATE], earlier_facts),
-                partial(greatest, earlier_facts, "pricing_sk"),
-            ]
-        )
-        tables[FACT_PRICING] = replace(tables[FACT_PRICING], last_key=last_key)
+        tables[DIM_DATE] = add_dates(tables[DIM_DATE], earlier_facts)
+        tables[FACT_PRICING] = replace(tables[FACT_PRICING], last_key=greatest(earlier_facts, "pricing_sk"))
     return _load(star, tables, warehouse, earlier_facts, loaded_run)
 
 

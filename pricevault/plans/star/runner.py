@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,27 +16,15 @@ from pricevault.sources.store import Snapshot, TableStore
 from pricevault.sources.tables import Extract, extract_of
 
 
-@dataclass(frozen=True)
 class Home:
     """The folders of one installation."""
 
-    root: str
-
-    @property
-    def operational(self) -> str:
-        return f"{self.root}/operational"
-
-    @property
-    def staging(self) -> str:
-        return f"{self.root}/staging"
-
-    @property
-    def warehouse(self) -> str:
-        return f"{self.root}/warehouse"
-
-    @property
-    def star(self) -> str:
-        return f"{self.root}/star"
+    def __init__(self, root: str):
+        root = str(root).rstrip("/")
+        self.operational = f"{root}/operational"
+        self.staging = f"{root}/staging"
+        self.warehouse = f"{root}/warehouse"
+        self.star = f"{root}/star"
 
 
 def set_up(lines: DataFrame, staged: DataFrame, home: Home, load_time: datetime) -> Snapshot:

@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.operators.joins import measured
+from pricevault.operators.joins import sized
 from pricevault.operators.rows import last_per_key
 from pricevault.schemas import RATE_HISTORY, Table
 from pricevault.sources.store import Snapshot, TableStore
@@ -54,7 +54,7 @@ class Backlog:
         )
         waiting = (
             store.read(BACKLOG, self.written)
-            .join(measured(uncovered), "product_sk", "left_semi")
+            .join(sized(uncovered), "product_sk", "left_semi")
             .join(store.read(PROMOTED, self.promoted), BACKLOG.key, "left_anti")
         )
         return store.write(PROMOTED, last_per_key(waiting, ["product_sk"], [*_QUOTE, BACKLOG.key])).folders

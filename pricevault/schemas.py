@@ -50,7 +50,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Project rows onto this table's columns and types, followed by ``extra`` expressions."""

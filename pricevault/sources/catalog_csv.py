@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricevault.operators.keys import number_rows
 from pricevault.schemas import CATALOG_LINES, TEXT, Table
@@ -13,11 +12,13 @@ _DIALECT = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
 _READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 # Naming the line separator stops the parser from rewriting carriage returns inside fields.
 _LINE_END = "\n"
+# Each file is read by a single task, so none may grow large.
+_LINES_PER_FILE = 200_000
 
 
 def write_catalog_csv(lines: DataFrame, path: str) -> None:
     """Write lines to a new folder of CSV files, keeping every field exactly as it is."""
-    lines.write.options(**_DIALECT).csv(
+    lines.write.options(**_DIALECT, maxRecordsPerFile=_LINES_PER_FILE).csv(
         path,
         lineSep=_LINE_END,
         quoteAll=True,
@@ -39,7 +40,7 @@ def read_catalog_csv(spark: SparkSession, path: str, layout: Table = CATALOG_LIN
 def read_exported_csv(spark: SparkSession, path: str, layout: Table = CATALOG_LINES) -> DataFrame:
     """Read files that may come from another system.
 
-    Columns are found by name, further ones are ignored, and any line ending will do. Without a
+    Columns are found by name, further ones are passed on, and any line ending will do. Without a
     ``line_no`` column, lines are numbered through the files in the order of their paths.
     """
     header = spark.read.options(**_READING).csv(str(path)).columns
@@ -48,12 +49,12 @@ def read_exported_csv(spark: SparkSession, path: str, layout: Table = CATALOG_LI
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     declared = ", ".join(f"`{name}` {TEXT}" for name in header)
     lines = spark.read.schema(declared).options(**_READING).csv(str(path))
-    if "line_no" in header:
-        return lines.selectExpr("bigint(line_no) AS line_no", *_text_fields(layout))
-    located = lines.selectExpr(*_text_fields(layout), "_metadata.file_path AS file_path")
-    located = located.withColumn("position", F.monotonically_increasing_id())
-    return layout.conform(number_rows(located, "line_no", "file_path", "position"))
+    if "line_no" not in header:
+        located = lines.selectExpr("*", "_metadata.file_path AS _path", "monotonically_increasing_id() AS _row")
+        lines = number_rows(located, "line_no", "_path", "_row")
+    further = [f"`{name}`" for name in header if name not in CATALOG_LINES.columns and name not in layout.columns]
+    return lines.selectExpr("bigint(line_no) AS line_no", *_text_fields(layout), *further)
 
 
 def _text_fields(layout: Table) -> list[str]:
-    return [f"IF({name} = '', NULL, {name}) AS {name}" for name in layout.names[1:]]
+    return [f"IF(`{name}` = '', NULL, `{name}`) AS `{name}`" for name in layout.names[1:]]

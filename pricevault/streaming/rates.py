@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricevault.functions.times import hour_start
+from pricevault.operators.mutations import first_absent
 from pricevault.operators.rows import last_per_key
 from pricevault.schemas import COUNT, ID, RATE, STAGED_RATES, TEXT, TIME, Table
 from pricevault.sources.rate_feed import accepted_quotes, parse_responses
@@ -17,6 +18,7 @@ _PAIR = {"base_currency": TEXT, "target_currency": TEXT}
 _QUOTE = f"struct<fetched_at: {TIME}, response_id: {ID}, rate: {RATE}>"
 
 LATEST_RATES = Table("latest_rates", {**_PAIR, "response_id": ID, "fetched_at": TIME, "rate": RATE})
+COUNTED_RESPONSES = Table("counted_responses", {"response_id": ID})
 HOURLY_BARS = Table(
     "hourly_bars",
     {
@@ -41,45 +43,58 @@ def stage_rates(responses: DataFrame, staging_dir: str) -> DataStreamWriter:
 
 
 def keep_latest_rates(responses: DataFrame, store_dir: str) -> DataStreamWriter:
-    """Keep the newest quote of each currency pair. A late, older answer never replaces a newer one."""
+    """Keep the newest quote of each currency pair. A late, older answer never replaces a newer one.
 
-    def update(before: Snapshot, quotes: DataFrame) -> Folders:
-        known = before.read(LATEST_RATES).unionByName(quotes)
-        newest = last_per_key(known, list(_PAIR), ["fetched_at", "response_id"])
+    This is a streaming aggregate whose state is one quote per pair.
+    """
+
+    def replace(before: Snapshot, newest: DataFrame) -> Folders:
         return {LATEST_RATES: before.store.write(LATEST_RATES, newest).folders}
 
-    return folding(accepted_quotes(parse_responses(responses)), store_dir, update)
+    newest = last_per_key(accepted_quotes(parse_responses(responses)), list(_PAIR), ["fetched_at", "response_id"])
+    return folding(newest, store_dir, replace).outputMode("complete")
 
 
 def keep_hourly_bars(responses: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep a bar per currency pair and hour of fetching. Late answers correct the bars already written.
 
-    Spark's state holds the ids of the responses seen, so each counts once however late it comes again.
+    The ids of the responses counted are stored with the bars, so each counts once however late it
+    comes again. Streaming deduplication would hold them in memory for ever, and would send all
+    copies of a response to one task.
     """
     keys = [*_PAIR, "hour_start"]
-
-    def update(before: Snapshot, quotes: DataFrame) -> Folders:
-        merge = [
-            F.sum("quote_count").alias("quote_count"),
-            F.min("opening").alias("opening"),
-            F.max("high_rate").alias("high_rate"),
-            F.min("low_rate").alias("low_rate"),
-            F.max("closing").alias("closing"),
-        ]
-        quote = "struct(fetched_at, response_id, rate)"
-        single = quotes.withColumn("hour_start", hour_start("fetched_at")).selectExpr(
-            *keys,
-            "1L AS quote_count",
-            f"{quote} AS opening",
-            "rate AS high_rate",
-            "rate AS low_rate",
-            f"{quote} AS closing",
-        )
-        partial = single.groupBy(*keys).agg(*merge)
-        return {HOURLY_BARS: merge_summary(before, HOURLY_BARS, partial, keys, "hour_start", merge)}
-
-    first_deliveries = responses.dropDuplicates(["response_id"])
-    return folding(accepted_quotes(parse_responses(first_deliveries)), store_dir, update)
+    merge = [
+        F.sum("quote_count").alias("quote_count"),
+        F.min("opening").alias("opening"),
+        F.max("high_rate").alias("high_rate"),
+        F.min("low_rate").alias("low_rate"),
+        F.max("closing").alias("closing"),
+    ]
+
+    def update(before: Snapshot, batch: DataFrame) -> Folders:
+        fresh = first_absent(batch, before.read(COUNTED_RESPONSES), "response_id", "fetched_at")
+        counted = before.store.write(COUNTED_RESPONSES, fresh)
+        partial = _bar_per_quote(accepted_quotes(parse_responses(fresh))).groupBy(*keys).agg(*merge)
+        return {
+            COUNTED_RESPONSES: before.folders(COUNTED_RESPONSES) + counted.folders,
+            HOURLY_BARS: merge_summary(before, HOURLY_BARS, partial, keys, "hour_start", merge),
+        }
+
+    return folding(responses, store_dir, update)
+
+
+def _bar_per_quote(quotes: DataFrame) -> DataFrame:
+    quote = F.struct("fetched_at", "response_id", "rate")
+    return quotes.withColumns(
+        {
+            "hour_start": hour_start("fetched_at"),
+            "quote_count": F.lit(1),
+            "opening": quote,
+            "high_rate": F.col("rate"),
+            "low_rate": F.col("rate"),
+            "closing": quote,
+        }
+    )
 
 
 def read_hourly_bars(stored: Snapshot) -> DataFrame:

@@ -13,7 +13,7 @@ from pricevault.operators.keys import number_rows
 from pricevault.operators.median import middle_values
 from pricevault.operators.mutations import first_absent, updated
 from pricevault.operators.rows import first_per_key, last_per_key
-from pricevault.operators.running import HOT_GROUP_SETTING, OrderedGroups
+from pricevault.operators.running import HOT_GROUP_SETTING, OrderedGroups, after, before
 from pricevault.schemas import ID, TEXT, Table
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -33,14 +33,14 @@ def readings(request, configure):
 
 def test_running_totals_equal_a_scan_of_each_group(spark, readings):
     rows = frame(spark, READINGS, readings)
-    groups = OrderedGroups(rows, "key")
-    rows = groups.before(rows, ["time"], total=("sum", "value"), greatest=("max", "value"))
-    rows = groups.after(rows, ["time"], least=("min", "value"))
+    totals = {"total": before("sum", "value"), "greatest": before("max", "value"), "least": after("min", "value")}
+    rows = OrderedGroups(rows, "key").running(rows, ["time"], **totals)
 
     def expected(key, time, value):
-        before = [v for k, t, v in readings if k == key and t < time and v is not None]
-        after = [v for k, t, v in readings if k == key and t > time and v is not None]
-        return key, time, value, sum(before) if before else None, max(before, default=None), min(after, default=None)
+        earlier = [v for k, t, v in readings if k == key and t < time and v is not None]
+        later = [v for k, t, v in readings if k == key and t > time and v is not None]
+        total = sum(earlier) if earlier else None
+        return key, time, value, total, max(earlier, default=None), min(later, default=None)
 
     assert_same_rows(rows, [expected(*reading) for reading in readings])
 

@@ -40,7 +40,11 @@ class TestCatalogCsv:
         (tmp_path / "1.csv").write_bytes(header + b'r1,x,"two\nlines"\r\n,x,"say ""hi"""\r\n')
         assert_same_rows(
             read_exported_csv(spark, tmp_path, LAYOUT),
-            [(1, "two\nlines", "r1"), (2, 'say "hi"', None), (3, "a longer file comes first in a scan", "r3")],
+            [
+                (1, "two\nlines", "r1", "x"),
+                (2, 'say "hi"', None, "x"),
+                (3, "a longer file comes first in a scan", "r3", "x"),
+            ],
         )
 
     def test_an_export_without_a_needed_column_is_refused(self, spark, tmp_path):

@@ -44,12 +44,22 @@ def test_alerts_do_not_depend_on_where_batches_cut_the_extracts(spark, awkward_d
     assert_matches_sql(alerts, awkward_dir, expected_sql.PRICE_ALERTS)
 
 
-def test_a_crash_after_the_commit_and_later_redeliveries_double_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+@pytest.mark.parametrize(
+    "keep, read, sql",
+    [
+        (rates.keep_hourly_bars, rates.read_hourly_bars, expected_sql.HOURLY_RATE_BARS),
+        (rates.keep_latest_rates, lambda stored: stored.read(rates.LATEST_RATES), expected_sql.NEWEST_RATE_PER_PAIR),
+    ],
+    ids=["bars", "latest"],
+)
+def test_a_crash_after_the_commit_and_later_redeliveries_double_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, keep, read, sql
+):
     responses, landing = read_table(spark, awkward_dir, RATE_RESPONSES), str(tmp_path / "landing")
     commit_batch = sinks.commit_batch
 
     def run():
-        job = rates.keep_hourly_bars(read_landing(spark, landing, RATE_RESPONSES), str(tmp_path / "store"))
+        job = keep(read_landing(spark, landing, RATE_RESPONSES), str(tmp_path / "store"))
         job.trigger(availableNow=True).start().awaitTermination()
 
     def commit_and_crash(*arguments):
@@ -60,10 +70,9 @@ def test_a_crash_after_the_commit_and_later_redeliveries_double_nothing(spark, a
     with monkeypatch.context() as patch, pytest.raises(Exception, match="power cut"):
         patch.setattr(sinks, "commit_batch", commit_and_crash)
         run()
-    responses.write.parquet(f"{landing}/second")
+    responses.where("response_id < 120").write.parquet(f"{landing}/second")
     run()
-    bars = rates.read_hourly_bars(TableStore(spark, tmp_path / "store").snapshot())
-    assert_matches_sql(bars, awkward_dir, expected_sql.HOURLY_RATE_BARS)
+    assert_matches_sql(read(TableStore(spark, tmp_path / "store").snapshot()), awkward_dir, sql)
 
 
 def test_a_summary_rewrites_only_the_months_that_a_batch_touches(spark, tmp_path):
