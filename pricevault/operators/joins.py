@@ -6,20 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from pricevault.operators.sizing import fits_broadcast
 from pricevault.sources.scratch import materialize_measured
 
 # Parquet can pack very many rows into a file that is under the broadcast limit.
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark would broadcast a table: its estimated size is within the limit, and no hint objects."""
-    plans = table._jdf.queryExecution()
-    estimate = int(str(plans.optimizedPlan().stats().sizeInBytes()))
-    hinted = plans.analyzed().nodeName() == "ResolvedHint"
-    return estimate <= table.sparkSession._jconf.autoBroadcastJoinThreshold() and not hinted
-
-
 def sized(table: DataFrame) -> DataFrame:
     """Prepare a filtered or aggregated table to be the lookup side of a join.
 

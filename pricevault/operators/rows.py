@@ -1,4 +1,4 @@
-"""Stacking and spreading rows, and picking one per key."""
+"""Stacking DataFrames, and picking one row per key."""
 
 from __future__ import annotations
 
@@ -14,14 +14,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal rows over all shuffle partitions by a unique key, ahead of a step that multiplies them.
-
-    Spark sizes tasks by what they read, so it would leave a compact input to very few of them.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row with the least ``order`` columns for each key."""
     return _pick("min_by", rows, keys, order)

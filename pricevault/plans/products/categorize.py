@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.operators.joins import measured
-from pricevault.operators.rows import spread
+from pricevault.operators.sizing import spread
 from pricevault.sources.scratch import materialize_measured
 
 log = logging.getLogger(__name__)

@@ -11,7 +11,8 @@ from pricevault.functions.money import BASE_CURRENCY, currency_code, in_usd
 from pricevault.functions.times import time_sql
 from pricevault.operators.asof import as_of_join
 from pricevault.operators.joins import sized
-from pricevault.operators.rows import last_per_key, spread
+from pricevault.operators.rows import last_per_key
+from pricevault.operators.sizing import spread
 
 # The later quote wins, and of two at one time the greater.
 _PRECEDENCE = ["fetched_at", "rate_to_base"]

@@ -11,8 +11,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.operators.joins import fits_broadcast, sized
+from pricevault.operators.joins import sized
 from pricevault.operators.rows import first_per_key
+from pricevault.operators.sizing import fits_broadcast
 from pricevault.plans.reports.measures import add_up, sum_up
 from pricevault.schemas import (
     CATEGORY_EXTRACTS,

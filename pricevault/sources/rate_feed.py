@@ -39,6 +39,13 @@ def _whole_object(text: str, fields: str) -> Column:
     )[0]
 
 
+def _last_per_code(rates: str) -> str:
+    """JSON may repeat a name, and ``from_json`` then keeps both entries."""
+    comes_again = f"array_contains(slice(map_keys({rates}), n + 2, size({rates})), entry.key)"
+    last_entries = f"map_from_entries(filter(map_entries({rates}), (entry, n) -> NOT {comes_again}))"
+    return f"IF(size(array_distinct(map_keys({rates}))) < size({rates}), {last_entries}, {rates})"
+
+
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per response with its ``base_currency`` and ``rates``, or the ``rejection`` reason.
 
@@ -57,7 +64,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     verdict = f"""named_struct(
         'rejection', {_REJECTION},
         'base_currency', string(answer.base_code),
-        'rates', answer.conversion_rates)"""
+        'rates', {_last_per_code("answer.conversion_rates")})"""
     return parsed.selectExpr("response_id", "fetched_at", f"inline(array({verdict}))")
 
 

@@ -8,9 +8,11 @@ table. Until then readers see the earlier tables, and a failed job leaves them a
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
@@ -42,6 +44,10 @@ def part_label(folder: str) -> str:
     return folder.partition(f"/{_PART}=")[2]
 
 
+def _commit_file(version: int) -> str:
+    return f"{_COMMITS}/{version:012d}.json"
+
+
 class TableStore:
     """A folder of tables with one writer at a time and any number of readers."""
 
@@ -55,11 +61,14 @@ class TableStore:
         return cls(spark, scratch_folder(spark, purpose))
 
     def snapshot(self) -> Snapshot:
-        """The tables as of the latest commit."""
-        commits = self.root.list(_COMMITS)
-        if not commits:
-            return Snapshot(self)
-        return Snapshot(self, **json.loads(self.root.read_text(f"{_COMMITS}/{commits[-1]}")))
+        """The tables as of the latest commit, found by bisection since a stream leaves very many."""
+
+        def is_free(version: int) -> bool:
+            return not self.root.exists(_commit_file(version))
+
+        beyond = next(2**power for power in count() if is_free(2**power))
+        latest = bisect_left(range(1, beyond), True, key=is_free)
+        return Snapshot(self, **json.loads(self.root.read_text(_commit_file(latest)))) if latest else Snapshot(self)
 
     def write(self, table: Table, rows: DataFrame, split_by: str | None = None, **measures: str) -> Written:
         """Write rows to a new folder, or to one folder per value of the expression ``split_by``."""
@@ -134,5 +143,5 @@ class Snapshot:
             tables[table.name] = [*tables.get(table.name, []), *folders]
         entry = {"version": self.version + 1, "tables": tables, "state": {**self.state, **state}}
         self.store.root.make(_COMMITS)
-        self.store.root.publish_text(f"{_COMMITS}/{entry['version']:012d}.json", json.dumps(entry))
+        self.store.root.publish_text(_commit_file(self.version + 1), json.dumps(entry))
         return Snapshot(self.store, **entry)

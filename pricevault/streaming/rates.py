@@ -45,14 +45,16 @@ def stage_rates(responses: DataFrame, staging_dir: str) -> DataStreamWriter:
 def keep_latest_rates(responses: DataFrame, store_dir: str) -> DataStreamWriter:
     """Keep the newest quote of each currency pair. A late, older answer never replaces a newer one.
 
-    This is a streaming aggregate whose state is one quote per pair.
+    The stored table is the only state. A streaming aggregate would checkpoint a state store per
+    shuffle partition on every batch, for a few hundred pairs.
     """
 
-    def replace(before: Snapshot, newest: DataFrame) -> Folders:
+    def update(before: Snapshot, quotes: DataFrame) -> Folders:
+        known = before.read(LATEST_RATES).unionByName(quotes)
+        newest = last_per_key(known, list(_PAIR), ["fetched_at", "response_id"])
         return {LATEST_RATES: before.store.write(LATEST_RATES, newest).folders}
 
-    newest = last_per_key(accepted_quotes(parse_responses(responses)), list(_PAIR), ["fetched_at", "response_id"])
-    return folding(newest, store_dir, replace).outputMode("complete")
+    return folding(accepted_quotes(parse_responses(responses)), store_dir, update)
 
 
 def keep_hourly_bars(responses: DataFrame, store_dir: str) -> DataStreamWriter:

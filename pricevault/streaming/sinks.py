@@ -27,9 +27,6 @@ def commit_batch(batch: DataFrame, batch_id: int, store_dir: str, fold: Fold) ->
     before = TableStore(batch.sparkSession, store_dir).snapshot()
     if batch_id > before.state.get("batch_id", -1):
         before.commit(replace=fold(before, batch), batch_id=batch_id)
-    else:
-        # Stateful operators upstream save their state only when the batch is run to its end.
-        batch.write.format("noop").mode("append").save()
 
 
 def folding(stream: DataFrame, store_dir: str, fold: Fold) -> DataStreamWriter:

@@ -51,7 +51,7 @@ def test_from_a_raw_file_through_a_change_batch_to_the_dashboard(spark, tmp_path
     run("nightly", "--load-time", "2025-03-04T01:00", "--home", home)
     run("dashboard", "--view", "rows", "--output", tmp_path / "rows", "--home", home)
 
-    second_run = Warehouse.at(spark, Home(str(home)).warehouse).run_summary().where("run_id = 2")
+    second_run = Warehouse.at(spark, Home(home).warehouse).run_summary().where("run_id = 2")
     assert {name: counts for name, *counts in rows_of(second_run, "table_name", "opened_count", "closed_count")} == {
         "categories": [1, 0],
         "users": [0, 0],

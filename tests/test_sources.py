@@ -87,6 +87,10 @@ class TestRateFeed:
         expected = {"A": "0.00000002", "b": "9999999999.99999999", "": "-2", "C ": "0.12345678", "D": "1"}
         assert dict(rows_of(quotes, "target_currency", "rate")) == {k: Decimal(v) for k, v in expected.items()}
 
+    def test_of_a_code_given_twice_the_last_rate_counts(self, spark):
+        quotes = accepted_quotes(self.parsed(spark, [answer('{"EUR": 1, "GBP": 2, "EUR": 3}')]))
+        assert sorted(rows_of(quotes, "target_currency", "rate")) == [("EUR", 3), ("GBP", 2)]
+
     def test_a_saved_answer_is_dated_by_its_file_in_utc(self, spark, tmp_path):
         fetched_at = datetime(2025, 7, 1, 12, 0, 5)
         (tmp_path / "answer.json").write_text(answer().replace(",", ",\n"))
@@ -121,6 +125,10 @@ class TestTableStore:
         assert rows_of(snapshot.read(USERS)) == [("u", "a")]
         assert snapshot.superseded_folders() == [store.root / folder for folder in written.part("b")]
 
+    def test_the_latest_commit_is_found_however_many_there_are(self, spark, tmp_path):
+        store = TableStore(spark, tmp_path)
+        assert [store.snapshot().commit().version for _ in range(18)] == list(range(1, 19))
+
     def test_a_missing_table_is_empty_with_its_declared_schema(self, spark, tmp_path):
         users = TableStore(spark, tmp_path / "new").snapshot().read(USERS)
         assert users.dtypes == list(USERS.columns.items()) and users.isEmpty()

@@ -8,10 +8,20 @@ from pricevault.plans.reports import panels
 from pricevault.plans.reports.source import ReportSource, Selection
 from pricevault.plans.star import expected_sql, load, queries
 from pricevault.plans.star.runner import Home, run_nightly
-from pricevault.plans.warehouse.entities import LOCATION, PRODUCT
-from pricevault.plans.warehouse.load import merge_extracts
+from pricevault.plans.warehouse.entities import LOCATION, PRODUCT, RATE
+from pricevault.plans.warehouse.load import full_load, merge_extracts
 from pricevault.plans.warehouse.state import Warehouse
-from pricevault.schemas import CATEGORIES, DIM_PRODUCT, FACT_PRICING, LOCATIONS, PRICING_FACTS, PRODUCTS, STAGED_RATES
+from pricevault.schemas import (
+    CATEGORIES,
+    DIM_DATE,
+    DIM_LOCATION,
+    DIM_PRODUCT,
+    FACT_PRICING,
+    LOCATIONS,
+    PRICING_FACTS,
+    PRODUCTS,
+    STAGED_RATES,
+)
 from pricevault.sources.tables import Extract, read_first_extract, read_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, name_of, plan_of, read_data, rows_of
 
@@ -72,20 +82,33 @@ def test_completing_a_day_twice_adds_nothing(spark, sample_dir, tmp_path):
     assert once.folders(PRICING_FACTS) and once.tables == twice.tables
 
 
+def night(spark, day, name="Lamp", price=5, locations=(1,)):
+    """The extract of a day in March: one product, and a quote from each day so far at the day's number."""
+    product = {"product_id": "p", "product_name": name, "category_id": 1, "actual_price": price, "currency": "EUR"}
+    tables = {
+        CATEGORIES: [(1, "Home")],
+        PRODUCTS: [product],
+        LOCATIONS: [(location_id, "p", "UK", "London") for location_id in locations],
+        STAGED_RATES: [(datetime(2025, 3, quoted), "USD", "EUR", quoted) for quoted in range(1, day + 1)],
+    }
+    return Extract(datetime(2025, 3, day, 1), {table: frame(spark, table, rows) for table, rows in tables.items()})
+
+
+def test_a_location_added_after_a_full_load_meets_the_quotes_that_are_still_open(spark, tmp_path):
+    home = Home(tmp_path)
+    loaded = full_load(spark, night(spark, 3), home.warehouse, gap_free_keys=True)
+    assert_same_rows(loaded.current(RATE).select("exchange_rates_sk"), [(1,), (2,), (3,)])
+
+    star = run_nightly(spark, [night(spark, 4, locations=(1, 2))], home)
+    facts = star.read(FACT_PRICING).join(star.read(DIM_DATE), "date_sk").join(star.read(DIM_LOCATION), "location_sk")
+    assert_same_rows(
+        facts.selectExpr("day", "location_id", "int(rate_to_base)"),
+        [(3, 1, 1), (3, 1, 2), (3, 1, 3), (3, 2, 1), (3, 2, 2), (4, 1, 4), (4, 2, 4)],
+    )
+
+
 def test_the_runner_recovers_from_a_stop_before_and_after_the_warehouse_has_finished(spark, tmp_path):
-    def night(day, name, price):
-        time = datetime(2025, 3, day, 1)
-        tables = {
-            CATEGORIES: [(1, "Home")],
-            PRODUCTS: [
-                {"product_id": "p", "product_name": name, "category_id": 1, "actual_price": price, "currency": "USD"}
-            ],
-            LOCATIONS: [(1, "p", "UK", "London")],
-            STAGED_RATES: [(time, "USD", "USD", 1)],
-        }
-        return Extract(time, {table: frame(spark, table, rows) for table, rows in tables.items()})
-
-    home, nights = Home(str(tmp_path)), [night(3, "Lamp", 5), night(4, "Desk lamp", 6)]
+    home, nights = Home(tmp_path), [night(spark, 3), night(spark, 4, "Desk lamp", 6)]
     assert not run_nightly(spark, nights[:1], home, stop_after=PRODUCT).version
     stopped = Warehouse.at(spark, home.warehouse)
     assert stopped.current(PRODUCT).count() == 1 and stopped.current(LOCATION).isEmpty()
