@@ -22,11 +22,12 @@ from pricevault.plans.quality.integrity import violations
 from pricevault.plans.rates.staging import REJECTED_RESPONSES, stage_responses
 from pricevault.plans.reports import panels
 from pricevault.plans.reports.source import ReportSource, Selection
-from pricevault.plans.star.load import STAR_TABLES, rebuild_star
+from pricevault.plans.star.load import rebuild_star
 from pricevault.plans.star.runner import Home, run_nightly
 from pricevault.plans.warehouse.entities import ENTITIES
 from pricevault.plans.warehouse.load import full_load
 from pricevault.plans.warehouse.state import Warehouse
+from pricevault.plans.warehouse.table_load import LoadOptions
 from pricevault.session import build_session
 from pricevault.sources.catalog_csv import read_exported_csv
 from pricevault.sources.rate_feed import read_response_files
@@ -100,7 +101,8 @@ def _apply_changes(spark: SparkSession, args: Namespace) -> None:
 def _full_load(spark: SparkSession, args: Namespace) -> None:
     """Replace all history with first versions of the operational tables."""
     extract = _present_extract(spark, args.home, args.load_time)
-    _show(full_load(spark, extract, args.home.warehouse, every_quote=not args.latest_quote_only).run_summary())
+    options = LoadOptions(every_quote=not args.latest_quote_only)
+    _show(full_load(spark, extract, args.home.warehouse, options).run_summary())
 
 
 def _rebuild_star(spark: SparkSession, args: Namespace) -> None:
@@ -118,7 +120,7 @@ def _nightly(spark: SparkSession, args: Namespace) -> None:
         warehouse = Warehouse.at(spark, args.home.warehouse)
         load_time = warehouse.runs[-1].load_time if warehouse.pending else args.load_time
         extracts = [_present_extract(spark, args.home, load_time)]
-    run_nightly(spark, extracts, args.home)
+    run_nightly(spark, extracts, args.home, LoadOptions(close_superseded_rates=args.close_superseded_rates))
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -133,15 +135,16 @@ def _dashboard(spark: SparkSession, args: Namespace) -> None:
     _show(views[args.view](), args.output)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a Spark SQL statement, with every stored table as a view of its name."""
+    for table, rows in args.home.tables(spark).items():
+        rows.createOrReplaceTempView(table.name)
+    _show(spark.sql(args.statement), args.output)
+
+
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Check the keys and required values of all stored tables. Exits with 1 if any is broken."""
-    operational, star = (TableStore(spark, folder).snapshot() for folder in (args.home.operational, args.home.star))
-    warehouse = Warehouse.at(spark, args.home.warehouse)
-    broken = violations(
-        {table: operational.read(table) for table in schemas.OPERATIONAL_TABLES}
-        | {entity.history: warehouse.history(entity) for entity in ENTITIES}
-        | {table: star.read(table) for table in STAR_TABLES}
-    ).collect()
+    broken = violations(args.home.tables(spark)).collect()
     print("\n".join(f"{table}: {rule}: {count} rows" for table, rule, count in sorted(broken)) or "all rules hold")
     return int(bool(broken))
 
@@ -193,6 +196,7 @@ def _parser() -> ArgumentParser:
     command(_rebuild_star)
     add = command(_nightly)
     add("--load-time", type=datetime.fromisoformat, help="in UTC; now by default")
+    add("--close-superseded-rates", action="store_true", help="close the rates of replaced product versions")
     add("--extracts", help="merge the extracts of this data folder instead of the operational tables")
     add = command(_dashboard)
     add("--view", choices=("figures", "rows", "options"), default="figures")
@@ -201,6 +205,9 @@ def _parser() -> ArgumentParser:
     for label in ("category", "product", "country", "city"):
         add(f"--{label}", action="append", default=[], help="may be given several times")
     add("--output", help="write all rows to this new Parquet folder")
+    add = command(_sql)
+    add("statement")
+    add("--output", help="write all rows to this new Parquet folder")
     command(_check)
     command(_superseded)
     add = command(_stream, at_home=False)

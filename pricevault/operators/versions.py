@@ -66,12 +66,14 @@ def first_versions(source: DataFrame, tracking: Tracking, run: Run) -> DataFrame
     )
 
 
-def merge_versions(open_versions: DataFrame, source: DataFrame, tracking: Tracking, run: Run) -> DataFrame:
+def merge_versions(
+    open_versions: DataFrame, source: DataFrame, tracking: Tracking, run: Run, close_other_scopes: bool = False
+) -> DataFrame:
     """Merge a full copy of the source, one row per key, into the open versions.
 
     Each open version comes back with the ``outcome`` kept or closed. A source row comes back as
     opened or skipped, or not at all if it changes nothing; a skipped row leaves its key's version
-    open. Nulls equal nulls.
+    open. Nulls equal nulls. ``close_other_scopes`` closes the lines that no source row continues.
 
     Both sides go through one shuffle on the key and are sorted so that a source row stands just
     before the version that it is compared with. Each row then only looks at its neighbour.
@@ -86,6 +88,7 @@ def merge_versions(open_versions: DataFrame, source: DataFrame, tracking: Tracki
     order, in_source = f"side = '{KEPT}'", "false"
     if tracking.scope:
         order += f", tracked DESC, {tracking.surrogate_key} DESC"
+    if tracking.scope and not close_other_scopes:
         in_source = f"max(side <> '{KEPT}') OVER (PARTITION BY {tracking.key})"
     line = f"OVER (PARTITION BY {', '.join(tracking.line)} ORDER BY {order})"
     outcome = f"""

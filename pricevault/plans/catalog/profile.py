@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.text import category_levels, comparable, null_if_empty
+from pricevault.functions.text import category_levels, comparable, null_if_empty, stored_text
+from pricevault.operators.rows import union_all
 from pricevault.schemas import CATALOG_LINES, TEXT_LIMITS
 from pricevault.sources.scratch import materialize_measured
 
@@ -35,20 +38,16 @@ def required_value_counts(lines: DataFrame) -> DataFrame:
 
 def key_conflicts(lines: DataFrame) -> DataFrame:
     """Keys whose lines disagree, so that a first-line-wins load would drop some of their values."""
-    checks = ", ".join(
-        f"'{key}', left({key}, {TEXT_LIMITS[key]}), "
-        + ", ".join(comparable(fields) if checked == key else "NULL" for checked in _DEPENDENT_FIELDS)
-        for key, fields in _DEPENDENT_FIELDS.items()
-    )
-    variants = [f"{key}_variant" for key in _DEPENDENT_FIELDS]
-    keyed = lines.withColumns({name: null_if_empty(name) for name in CATALOG_LINES.names[1:]}).selectExpr(
-        "line_no", f"stack({len(variants)}, {checks}) AS (key_name, key_value, {', '.join(variants)})"
-    )
+    return union_all(_conflicts(lines, key, fields) for key, fields in _DEPENDENT_FIELDS.items())
+
+
+def _conflicts(lines: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
     return (
-        keyed.where("key_value IS NOT NULL")
-        .groupBy("key_name", "key_value", *variants)
+        lines.where(f"{key} <> ''")
+        .withColumns({name: null_if_empty(name) for name in fields})
+        .groupBy(stored_text(key).alias("key_value"), F.expr(comparable(fields)))
         .agg(F.count("*").alias("lines"), F.min("line_no").alias("line_no"))
-        .groupBy("key_name", "key_value")
+        .groupBy(F.lit(key).alias("key_name"), "key_value")
         .agg(
             F.count("*").alias("variant_count"),
             F.sum("lines").alias("line_count"),

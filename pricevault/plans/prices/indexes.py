@@ -53,21 +53,21 @@ def date_effect_index(facts: DataFrame) -> DataFrame:
     Spark sums those equations; only they are collected, and their size depends on the calendar
     alone. The index is null for dates that no chain of shared products connects to the first.
     """
-    spark = facts.sparkSession
+    # A product has one row per date by now, so the calendar bounds its window and its list.
     centred = log_prices(facts).selectExpr(
         "product_id",
         "unix_date(full_date) AS day",
         "log_price - avg(log_price) OVER (PARTITION BY product_id) AS excess",
     )
-    products = materialize(
-        centred.groupBy("product_id").agg(
-            F.expr("sort_array(collect_list(struct(day, excess))) AS seen")
-        ).select("seen")
+    seen = F.expr("sort_array(collect_list(struct(day, excess))) AS seen")
+    products = materialize(centred.groupBy("product_id").agg(seen).select("seen"))
+    per_day = (
+        products.selectExpr("inline(seen)")
+        .groupBy("day")
+        .agg(F.count("*").alias("products"), F.sum("excess").alias("excess"))
+        .toArrow()
+        .sort_by("day")
     )
-    per_day = products.selectExpr("inline(seen)").groupBy("day").agg(
-        F.count("*").alias("products"), F.sum("excess").alias("excess")
-    )
-    per_day = per_day.toArrow().sort_by("day")
     days, counts, excess = (per_day[name].to_numpy() for name in ("day", "products", "excess"))
 
     effects = _solve(np.diag(counts) - _shared_weights(products, days), excess)
@@ -78,7 +78,7 @@ def date_effect_index(facts: DataFrame) -> DataFrame:
             "price_index": pa.array(100 * np.exp(effects), pa.float64(), mask=np.isnan(effects)),
         }
     )
-    return spark.createDataFrame(index)
+    return facts.sparkSession.createDataFrame(index)
 
 
 def _shared_weights(products: DataFrame, days: np.ndarray) -> np.ndarray:
@@ -92,10 +92,9 @@ def _shared_weights(products: DataFrame, days: np.ndarray) -> np.ndarray:
         gram = np.zeros((len(days), len(days)))
         for batch in batches:
             lengths = batch["days"].value_lengths().to_numpy()
+            columns = np.searchsorted(days, batch["days"].flatten().to_numpy())
             present = np.zeros((batch.num_rows, len(days)))
-            present[
-                np.repeat(np.arange(batch.num_rows), lengths), np.searchsorted(days, batch["days"].flatten().to_numpy())
-            ] = 1
+            present[np.repeat(np.arange(batch.num_rows), lengths), columns] = 1
             gram += (present.T * (batch["count"].to_numpy() / lengths)) @ present
         cells = np.flatnonzero(gram)
         yield pa.record_batch({"cell": cells, "weight": gram.flat[cells]})

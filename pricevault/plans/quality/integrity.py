@@ -49,6 +49,7 @@ def violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     counted = [
         offending.selectExpr(f"'{table.name}' AS table_name", f"{rule} AS rule", "row_count")
         for table in tables
+        if table in RULES
         for rule, offending in _checks(table, tables)
     ]
     return union_all(counted).groupBy("table_name", "rule").sum().toDF("table_name", "rule", "row_count")

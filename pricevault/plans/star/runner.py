@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.plans.catalog.load import load_catalog
-from pricevault.plans.star.load import grow_star, rebuild_star
-from pricevault.plans.warehouse.entities import Entity
+from pricevault.plans.star.load import STAR_TABLES, grow_star, rebuild_star
+from pricevault.plans.warehouse.entities import ENTITIES, Entity
 from pricevault.plans.warehouse.load import full_load, merge_run_by_run
 from pricevault.plans.warehouse.state import Warehouse
+from pricevault.plans.warehouse.table_load import LoadOptions
+from pricevault.schemas import OPERATIONAL_TABLES, STAGED_RATES, Table
 from pricevault.sources.store import Snapshot, TableStore
 from pricevault.sources.tables import Extract, extract_of
 
@@ -26,11 +28,23 @@ class Home:
         self.warehouse = f"{root}/warehouse"
         self.star = f"{root}/star"
 
+    def tables(self, spark: SparkSession) -> dict[Table, DataFrame]:
+        """The operational, staging, history and star tables as last committed."""
+        warehouse = Warehouse.at(spark, self.warehouse)
+        tables = {entity.history: warehouse.history(entity) for entity in ENTITIES}
+        stores = {self.operational: OPERATIONAL_TABLES, self.staging: [STAGED_RATES], self.star: STAR_TABLES}
+        for folder, stored in stores.items():
+            snapshot = TableStore(spark, folder).snapshot()
+            tables |= {table: snapshot.read(table) for table in stored}
+        return tables
 
-def set_up(lines: DataFrame, staged: DataFrame, home: Home, load_time: datetime) -> Snapshot:
+
+def set_up(
+    lines: DataFrame, staged: DataFrame, home: Home, load_time: datetime, options: LoadOptions = LoadOptions()
+) -> Snapshot:
     """Load a catalog file, then the warehouse and the star in full. Returns the star."""
     spark = lines.sparkSession
-    full_load(spark, extract_of(load_catalog(lines, home.operational), staged, load_time), home.warehouse)
+    full_load(spark, extract_of(load_catalog(lines, home.operational), staged, load_time), home.warehouse, options)
     return rebuild_star(spark, home.warehouse, home.star)
 
 
@@ -38,6 +52,7 @@ def run_nightly(
     spark: SparkSession,
     extracts: Iterable[Extract],
     home: Home,
+    options: LoadOptions = LoadOptions(),
     *,
     earlier_facts: DataFrame | None = None,
     stop_after: Entity | None = None,
@@ -50,6 +65,6 @@ def run_nightly(
     warehouse = Warehouse.at(spark, home.warehouse)
     if warehouse.runs and not warehouse.pending:
         grow_star(warehouse, home.star, earlier_facts)
-    for warehouse in merge_run_by_run(spark, extracts, home.warehouse, stop_after=stop_after):
+    for warehouse in merge_run_by_run(spark, extracts, home.warehouse, options, stop_after):
         grow_star(warehouse, home.star, earlier_facts)
     return TableStore(spark, home.star).snapshot()

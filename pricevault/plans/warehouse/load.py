@@ -19,7 +19,14 @@ from pricevault.operators.versions import Run
 from pricevault.plans.warehouse.backlog import Backlog
 from pricevault.plans.warehouse.entities import ENTITIES, PRODUCT, RATE, Entity
 from pricevault.plans.warehouse.state import Warehouse, ledger
-from pricevault.plans.warehouse.table_load import LoadedTable, add_backlog, adopt_table, load_table, source_rows
+from pricevault.plans.warehouse.table_load import (
+    LoadedTable,
+    LoadOptions,
+    add_backlog,
+    adopt_table,
+    load_table,
+    source_rows,
+)
 from pricevault.schemas import Table
 from pricevault.session import job_pool, side_by_side
 from pricevault.sources.tables import Extract
@@ -41,16 +48,13 @@ def full_load(
     spark: SparkSession,
     extract: Extract,
     warehouse_dir: str,
-    *,
-    every_quote: bool = True,
+    options: LoadOptions = LoadOptions(),
     after_run_id: int = 0,
-    gap_free_keys: bool = False,
 ) -> Warehouse:
     """Replace all history with first versions of the extract's rows, in one commit.
 
-    Each product gets a rate version for every staged USD quote of its currency, or without
-    ``every_quote`` for the latest only. The run id follows both the stored warehouse's and
-    ``after_run_id``, and keys continue after the stored ones.
+    The run id follows both the stored warehouse's and ``after_run_id``, and keys continue after
+    the stored ones.
     """
     before = Warehouse.at(spark, warehouse_dir)
     run = Run(max(before.last_run_id, after_run_id) + 1, extract.load_time)
@@ -61,9 +65,9 @@ def full_load(
     def load(entity: Entity) -> LoadedTable:
         parents = {parent: jobs[parent].result() for parent in entity.parents}
         source = source_rows(entity, extract)
-        loaded = load_table(before.store, entity, source, run, emptied[entity], parents, gap_free_keys)
-        if entity is RATE and every_quote:
-            return add_backlog(before.store, loaded, parents[PRODUCT], extract.tables[RATE.source], run, gap_free_keys)
+        loaded = load_table(before.store, entity, source, run, emptied[entity], parents, options)
+        if entity is RATE and options.every_quote:
+            return add_backlog(before.store, loaded, parents[PRODUCT], extract.tables[RATE.source], run, options)
         return loaded
 
     with job_pool(spark) as submit:
@@ -85,10 +89,10 @@ def adopt_history(spark: SparkSession, histories: Mapping[Entity, DataFrame], wa
 
 
 def merge_extracts(
-    spark: SparkSession, extracts: Iterable[Extract], warehouse_dir: str, *, gap_free_keys: bool = False
+    spark: SparkSession, extracts: Iterable[Extract], warehouse_dir: str, options: LoadOptions = LoadOptions()
 ) -> Warehouse:
     """Merge one or more extracts into the stored warehouse and return its final state."""
-    for warehouse in merge_run_by_run(spark, extracts, warehouse_dir, gap_free_keys=gap_free_keys):
+    for warehouse in merge_run_by_run(spark, extracts, warehouse_dir, options):
         log.info("finished warehouse run %d", warehouse.last_run_id)
     return Warehouse.at(spark, warehouse_dir)
 
@@ -97,8 +101,7 @@ def merge_run_by_run(
     spark: SparkSession,
     extracts: Iterable[Extract],
     warehouse_dir: str,
-    *,
-    gap_free_keys: bool = False,
+    options: LoadOptions = LoadOptions(),
     stop_after: Entity | None = None,
 ) -> Iterator[Warehouse]:
     """Merge extracts in time order, yielding the warehouse whenever a run has finished.
@@ -125,7 +128,7 @@ def merge_run_by_run(
 
         source = source_rows(step.entity, step.extract)
         parents = {parent: state_of(parent) for parent in step.entity.parents}
-        return load_table(start.store, step.entity, source, step.run, state_of(step.entity), parents, gap_free_keys)
+        return load_table(start.store, step.entity, source, step.run, state_of(step.entity), parents, options)
 
     with job_pool(spark) as submit:
         latest: dict[Entity, Future] = {}
@@ -158,6 +161,7 @@ def _steps_left(warehouse: Warehouse, extracts: Iterable[Extract]) -> list[_Step
                 raise ValueError(f"the run of {extract.load_time} still needs {', '.join(pending)}")
             pending = []
         elif any(extract.load_time == run.load_time for run in runs):
+            log.info("the extract of %s was merged before and is passed over", extract.load_time)
             continue
         elif pending:
             raise ValueError(f"the run of {runs[-1].load_time} must finish before another one starts")

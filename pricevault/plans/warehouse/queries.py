@@ -14,16 +14,21 @@ from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, LOCATION, PR
 from pricevault.plans.warehouse.load import adopt_history, full_load, merge_extracts
 from pricevault.plans.warehouse.skips import SKIPPED_ROWS, skipped_rows
 from pricevault.plans.warehouse.state import Warehouse
+from pricevault.plans.warehouse.table_load import LoadOptions
 from pricevault.schemas import CATEGORIES, OPERATIONAL_TABLES, PRODUCTS
 from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import TableStore
 from pricevault.sources.tables import NEVER, Extract, ExtractArchive, read_extracts, read_first_extract, read_table
 
+_GAP_FREE = LoadOptions(gap_free_keys=True)
 
-def merged_warehouse(spark: SparkSession, data_dir: str, *entities: Entity, gap_free_keys: bool = False) -> Warehouse:
+
+def merged_warehouse(
+    spark: SparkSession, data_dir: str, *entities: Entity, options: LoadOptions = LoadOptions()
+) -> Warehouse:
     """A new warehouse with every extract of some entities merged into it, one run each."""
     extracts = read_extracts(spark, data_dir, *(entity.source for entity in entities))
-    return merge_extracts(spark, extracts, scratch_folder(spark, "warehouse"), gap_free_keys=gap_free_keys)
+    return merge_extracts(spark, extracts, scratch_folder(spark, "warehouse"), options)
 
 
 def shown_versions(warehouse: Warehouse, entity: Entity, *columns: str) -> DataFrame:
@@ -62,7 +67,7 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_full_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first versions of all reviews, with gap-free keys and the parent versions they point to."""
     extract = _first_extract(spark, data_dir, CATEGORY, USER, PRODUCT, REVIEW)
-    warehouse = full_load(spark, extract, scratch_folder(spark, "warehouse"), gap_free_keys=True)
+    warehouse = full_load(spark, extract, scratch_folder(spark, "warehouse"), _GAP_FREE)
     products = warehouse.current(PRODUCT).selectExpr("products_sk AS product_sk", "product_id", "product_name")
     users = warehouse.current(USER).selectExpr("users_sk AS user_sk", "user_id", "user_name")
     return (
@@ -107,7 +112,7 @@ def history_merge_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_merge_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of users across the extracts, with keys that run on without gaps."""
-    warehouse = merged_warehouse(spark, data_dir, USER, gap_free_keys=True)
+    warehouse = merged_warehouse(spark, data_dir, USER, options=_GAP_FREE)
     return shown_versions(warehouse, USER, "users_sk", "user_id", "user_name")
 
 
@@ -168,7 +173,7 @@ def merge_into_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "warehouse")
     run_id = adopt_history(spark, _given_histories(spark, data_dir), folder).last_run_id + 1
     first = read_extracts(spark, data_dir, CATEGORIES, PRODUCTS)[:1]
-    warehouse = merge_extracts(spark, first, folder, gap_free_keys=True)
+    warehouse = merge_extracts(spark, first, folder, _GAP_FREE)
     return (
         warehouse.history(PRODUCT)
         .where(f"insert_id = {run_id} OR update_id = {run_id}")

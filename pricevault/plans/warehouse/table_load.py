@@ -19,6 +19,25 @@ from pricevault.sources.store import TableStore
 from pricevault.sources.tables import Extract
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """Choices of how history is kept.
+
+    ``gap_free_keys``: surrogate keys always lie above all earlier ones. By default they are dealt
+    during the one write and have gaps; closing those costs a second pass over the new versions.
+
+    ``every_quote``: a full load gives each product a rate version for every staged USD quote of
+    its currency, not only for the latest.
+
+    ``close_superseded_rates``: a merge closes the rate of a product version that has been replaced.
+    Left open, such rates pile up among the versions that every run reads.
+    """
+
+    gap_free_keys: bool = False
+    every_quote: bool = True
+    close_superseded_rates: bool = False
+
+
 @dataclass(frozen=True)
 class LoadedTable:
     """The folders that a run has written for one table, ready to be committed."""
@@ -63,21 +82,18 @@ def load_table(
     run: Run,
     before: LoadedTable,
     parents: Mapping[Entity, LoadedTable],
-    gap_free_keys: bool,
+    options: LoadOptions,
 ) -> LoadedTable:
-    """Merge the source into a table's current versions and write the result, split by outcome.
-
-    New surrogate keys lie above all earlier ones. By default they are dealt during the one write
-    and have gaps; ``gap_free_keys`` costs a second pass over the versions that the run opens.
-    """
+    """Merge the source into a table's current versions and write the result, split by outcome."""
     source = with_parent_keys(
         source, {parent: store.read(parent.current, loaded.current) for parent, loaded in parents.items()}
     )
     if before.current:
-        merged = merge_versions(store.read(entity.current, before.current), source, entity.tracking, run)
+        open_versions = store.read(entity.current, before.current)
+        merged = merge_versions(open_versions, source, entity.tracking, run, options.close_superseded_rates)
     else:
         merged = first_versions(source, entity.tracking, run)
-    loaded = (_write_gap_free if gap_free_keys else _write)(store, entity, merged, before.last_key)
+    loaded = (_write_gap_free if options.gap_free_keys else _write)(store, entity, merged, before.last_key)
 
     backlog = before.backlog
     if backlog and backlog.written and loaded.closed:
@@ -112,18 +128,14 @@ def _write_gap_free(store: TableStore, entity: Entity, merged: DataFrame, last_k
 
 
 def add_backlog(
-    store: TableStore, rates: LoadedTable, products: LoadedTable, staged: DataFrame, run: Run, gap_free_keys: bool
+    store: TableStore, rates: LoadedTable, products: LoadedTable, staged: DataFrame, run: Run, options: LoadOptions
 ) -> LoadedTable:
     """Open a rate version for each product of a full load and each quote but the latest, repeats included."""
     key, quotes = BACKLOG.key, usd_quotes(staged, run.load_time)
-    loaded = store.read(PRODUCT.current, products.current)
-    older = with_each_quote(
-        loaded.selectExpr(
-            "product_id", "products_sk AS product_sk", "currency"
-        ), quotes.exceptAll(latest_quotes(quotes))
-    )
+    loaded = store.read(PRODUCT.current, products.current).withColumnRenamed("products_sk", "product_sk")
+    older = with_each_quote(loaded, quotes.exceptAll(latest_quotes(quotes)))
     versions = first_versions(with_missing_parent(older, ()), RATE.tracking, run).drop(key)
-    if gap_free_keys:
+    if options.gap_free_keys:
         versions = number_rows(versions, key, after=rates.last_key)
     else:
         versions = versions.withColumn(key, unique_key(rates.last_key))

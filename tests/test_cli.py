@@ -68,6 +68,9 @@ def test_from_a_raw_file_through_a_change_batch_to_the_dashboard(spark, tmp_path
             (4, "Kite", Decimal(1)),
         ],
     )
+    gone = "SELECT 'gone: ' || product_name FROM dim_product ANTI JOIN products USING (product_id)"
+    run("sql", gone, "--home", home)
+    assert "gone: Plug" in capsys.readouterr().out
     assert run("check", "--home", home) == 0
     assert "all rules hold" in capsys.readouterr().out
 

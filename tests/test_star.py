@@ -11,6 +11,7 @@ from pricevault.plans.star.runner import Home, run_nightly
 from pricevault.plans.warehouse.entities import LOCATION, PRODUCT, RATE
 from pricevault.plans.warehouse.load import full_load, merge_extracts
 from pricevault.plans.warehouse.state import Warehouse
+from pricevault.plans.warehouse.table_load import LoadOptions
 from pricevault.schemas import (
     CATEGORIES,
     DIM_DATE,
@@ -96,7 +97,7 @@ def night(spark, day, name="Lamp", price=5, locations=(1,)):
 
 def test_a_location_added_after_a_full_load_meets_the_quotes_that_are_still_open(spark, tmp_path):
     home = Home(tmp_path)
-    loaded = full_load(spark, night(spark, 3), home.warehouse, gap_free_keys=True)
+    loaded = full_load(spark, night(spark, 3), home.warehouse, LoadOptions(gap_free_keys=True))
     assert_same_rows(loaded.current(RATE).select("exchange_rates_sk"), [(1,), (2,), (3,)])
 
     star = run_nightly(spark, [night(spark, 4, locations=(1, 2))], home)
@@ -107,6 +108,14 @@ def test_a_location_added_after_a_full_load_meets_the_quotes_that_are_still_open
     )
 
 
+def test_closing_superseded_rates_leaves_one_open_and_the_facts_as_they_are(spark, tmp_path):
+    home = Home(tmp_path)
+    run_nightly(spark, [night(spark, 3), night(spark, 4, price=6)], home, LoadOptions(close_superseded_rates=True))
+    tables = home.tables(spark)
+    assert_same_rows(tables[RATE.history].selectExpr("int(rate_to_base)", "update_id"), [(3, 2), (4, None)])
+    assert_same_rows(tables[FACT_PRICING].selectExpr("int(rate_to_base)", "int(actual_price)"), [(3, 5), (4, 6)])
+
+
 def test_the_runner_recovers_from_a_stop_before_and_after_the_warehouse_has_finished(spark, tmp_path):
     home, nights = Home(tmp_path), [night(spark, 3), night(spark, 4, "Desk lamp", 6)]
     assert not run_nightly(spark, nights[:1], home, stop_after=PRODUCT).version

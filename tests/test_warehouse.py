@@ -10,6 +10,7 @@ from pricevault.plans.warehouse.backfill import backfill
 from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, PRODUCT, RATE, USER
 from pricevault.plans.warehouse.load import adopt_history, full_load, merge_extracts, merge_run_by_run
 from pricevault.plans.warehouse.state import Warehouse
+from pricevault.plans.warehouse.table_load import LoadOptions
 from pricevault.schemas import (
     CATEGORIES,
     CATEGORY_HISTORY,
@@ -154,7 +155,7 @@ def test_an_unchanged_source_changes_nothing_and_a_full_load_starts_over(spark,
         },
     )
     merged = merge_extracts(spark, [source, replace(source, load_time=TUESDAY)], tmp_path)
-    reloaded = full_load(spark, replace(source, load_time=WEDNESDAY), tmp_path, every_quote=False)
+    reloaded = full_load(spark, replace(source, load_time=WEDNESDAY), tmp_path, LoadOptions(every_quote=False))
     for entity, source_id in ((CATEGORY, 1), (PRODUCT, 1), (RATE, 2)):
         (old,), (new,) = rows_of(merged.history(entity)), rows_of(reloaded.history(entity))
         assert old[-5:] == (MONDAY, OPEN, source_id, 1, None)
@@ -188,7 +189,9 @@ def test_a_table_cannot_be_loaded_without_its_parents(spark, tmp_path):
 def test_of_several_adopted_open_versions_only_the_greatest_is_closed(spark, tmp_path):
     given = [(4, 1, "Home", MONDAY, OPEN, 1, 7, None), (9, 1, "House", MONDAY, OPEN, 1, None, None)]
     adopt_history(spark, {CATEGORY: frame(spark, CATEGORY_HISTORY, given)}, tmp_path)
-    merged = merge_extracts(spark, [extract(spark, TUESDAY, {CATEGORIES: [(1, "Home")]})], tmp_path, gap_free_keys=True)
+    merged = merge_extracts(
+        spark, [extract(spark, TUESDAY, {CATEGORIES: [(1, "Home")]})], tmp_path, LoadOptions(gap_free_keys=True)
+    )
     assert_same_rows(
         merged.history(CATEGORY),
         [given[0], (9, 1, "House", MONDAY, TUESDAY, 1, None, 8), (10, 1, "Home", TUESDAY, OPEN, 1, 8, None)],
