@@ -70,12 +70,12 @@ def live_products_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_run_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next run id and the next free surrogate keys, from the greatest ones in the tables."""
-    run = "greatest(insert_id, update_id) AS run_id"
+    run = "max(greatest(insert_id, update_id)) AS run_id"
     used = union_all(
         [
-            _categories(spark, data_dir).selectExpr(run, "categories_sk"),
-            _products(spark, data_dir).selectExpr(run, "products_sk"),
-            read_table(spark, data_dir, PRICING_FACTS).select("pricing_sk"),
+            _categories(spark, data_dir).selectExpr(run, "max(categories_sk) AS categories_sk"),
+            _products(spark, data_dir).selectExpr(run, "max(products_sk) AS products_sk"),
+            read_table(spark, data_dir, PRICING_FACTS).selectExpr("max(pricing_sk) AS pricing_sk"),
         ]
     )
     return used.selectExpr(*[f"coalesce(max({name}), 0) + 1 AS next_{name}" for name in used.columns])

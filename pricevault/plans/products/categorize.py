@@ -25,9 +25,8 @@ def predict_categories(products: DataFrame) -> DataFrame:
     product without a telling word gets the commonest label. The held-out accuracy is logged.
     """
     text = F.lower(F.concat_ws(" ", "product_name", "about_product"))
-    texts = spread(products.select("product_id", "category_id", text.alias("text")), "product_id")
-    word = F.explode(F.array_distinct(F.split("text", _BETWEEN_WORDS)))
-    words = texts.select("product_id", "category_id", word.alias("word")).where("word <> ''")
+    word = F.explode(F.array_distinct(F.split(text, _BETWEEN_WORDS))).alias("word")
+    words = spread(products, "product_id").select("product_id", "category_id", word).where("word <> ''")
     model = (
         words.where("category_id IS NOT NULL")
         .groupBy("word", "category_id")

@@ -21,9 +21,8 @@ def relisting_groups(products: DataFrame) -> DataFrame:
     Products that share a value are each tied to one of them, not to one another, so a value shared
     by n products makes n ties.
     """
-    values = products.selectExpr(
-        "product_id", f"posexplode(array({_NAME}, {_LINK})) AS (kind, value)"
-    ).where("value <> ''")
+    name_and_link = f"posexplode(array({_NAME}, {_LINK})) AS (kind, value)"
+    values = products.selectExpr("product_id", name_and_link).where("value <> ''")
     shared = values.groupBy("kind", "value").agg(F.min("product_id").alias("hub"), F.count("*").alias("holders"))
     ties = lookup(values, shared.where("holders > 1"), ["kind", "value"]).selectExpr("product_id AS a", "hub AS b")
 

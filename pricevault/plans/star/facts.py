@@ -79,8 +79,12 @@ def fact_candidates(warehouse: Warehouse, dimensions: Mapping[Table, DataFrame],
 
 
 def without_stored(candidates: DataFrame, stored: DataFrame, grain: Sequence[str], days: Sequence) -> DataFrame:
-    """The candidates whose ``grain`` isn't stored yet. Stored facts of other ``days`` aren't read."""
-    return candidates.join(stored.where(F.col(grain[0]).isin(list(days))), list(grain), "left_anti")
+    """The candidates whose ``grain`` isn't stored yet. Stored facts of other ``days`` aren't read.
+
+    Repeated facts are collapsed before the shuffle, as Spark can't split the right side of an anti join.
+    """
+    loaded = stored.where(F.col(grain[0]).isin(list(days))).select(*grain).distinct()
+    return candidates.join(loaded, list(grain), "left_anti")
 
 
 def absent_facts(extract: Extract, stored: DataFrame) -> DataFrame:

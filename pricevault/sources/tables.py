@@ -52,10 +52,10 @@ class ExtractArchive:
         self.rows = {table: read_table(spark, data_dir, EXTRACTS_OF[table]) for table in tables}
         self._files = {table.name: defaultdict(list) for table in self.rows}
         stamps = union_all(
-            rows.selectExpr(f"'{table.name}' AS name", "extracted_at", "_metadata.file_name")
+            rows.select("extracted_at", "_metadata.file_name").distinct().withColumn("name", F.lit(table.name))
             for table, rows in self.rows.items()
         )
-        for name, time, file_name in stamps.distinct().collect():
+        for time, file_name, name in stamps.collect():
             self._files[name][time].append(file_name)
 
     @property
