@@ -83,7 +83,8 @@ def without_stored(candidates: DataFrame, stored: DataFrame, grain: Sequence[str
 
     Repeated facts are collapsed before the shuffle, as Spark can't split the right side of an anti join.
     """
-    loaded = stored.where(F.col(grain[0]).isin(list(days))).select(*grain).distinct()
+    listed = [F.lit(str(day)).cast(stored.schema[grain[0]].dataType) for day in days]
+    loaded = stored.where(F.col(grain[0]).isin(listed)).select(*grain).distinct()
     return candidates.join(loaded, list(grain), "left_anti")
 
 

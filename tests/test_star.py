@@ -7,6 +7,7 @@ import pytest
 from pricevault.plans.reports import panels
 from pricevault.plans.reports.source import ReportSource, Selection
 from pricevault.plans.star import expected_sql, load, queries
+from pricevault.plans.star.facts import absent_facts
 from pricevault.plans.star.runner import Home, run_nightly
 from pricevault.plans.warehouse.entities import LOCATION, PRODUCT, RATE
 from pricevault.plans.warehouse.load import full_load, merge_extracts
@@ -77,6 +78,17 @@ def test_absent_facts_continue_the_keys_without_gaps(spark, data_dir):
     assert keys and keys == list(range(first, first + len(keys)))
 
 
+def test_without_an_extract_no_facts_are_added(spark, empty_dir):
+    assert queries.append_new_facts(spark, empty_dir).isEmpty()
+
+
+def test_only_the_day_being_loaded_is_read_from_the_stored_facts(spark, sample_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    extract = read_first_extract(spark, sample_dir, CATEGORIES, PRODUCTS, LOCATIONS, STAGED_RATES)
+    absent = absent_facts(extract, read_table(spark, sample_dir, PRICING_FACTS))
+    assert f"EqualTo(full_date,{extract.load_time.date()})" in plan_of(absent)
+
+
 def test_completing_a_day_twice_adds_nothing(spark, sample_dir, tmp_path):
     extract = read_first_extract(spark, sample_dir, CATEGORIES, PRODUCTS, LOCATIONS, STAGED_RATES)
     once, twice = (load.complete_day(extract, read_table(spark, sample_dir, PRICING_FACTS), tmp_path) for _ in range(2))
