@@ -18,6 +18,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The full address, for readers that don't share Spark's default file system."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
