@@ -36,12 +36,9 @@ class Texts:
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         return Spans(self, edges[::2], edges[1::2])
 
-    def visible(self) -> np.ndarray:
-        """Which bytes are not ASCII white space."""
-        return (self.data != ord(" ")) & (self.data - np.uint8(ord("\t")) > 4)
-
     def words(self) -> Spans:
-        return self.runs(self.visible())
+        """The runs between ASCII white space: the space, and tab to carriage return."""
+        return self.runs((self.data != ord(" ")) & (self.data - np.uint8(ord("\t")) > 4))
 
     def lines(self) -> Spans:
         ends = np.flatnonzero(self.data == NEWLINE)
