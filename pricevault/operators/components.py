@@ -7,6 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricevault.operators.skew import materialize_counts
 from pricevault.sources.scratch import materialize, materialize_measured
 
 _PASSES_BY_NAME = 2
@@ -19,27 +20,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     same one merge. The first passes go by the names, which collapses stars around a least name at
     once. Later ones each take a fresh hashed order, which shrinks any graph by a constant share in
     expectation. So a chain takes logarithmically many passes, each written to shared storage.
+    Each pass also counts neighbours, and its joins spread the edges of a hub over many tasks.
     """
     merges = []
     edges = materialize(edges.where("a <> b"))
     for number in count():
         priority = "neighbour" if number < _PASSES_BY_NAME else f"struct(xxhash64(neighbour, {number}), neighbour)"
         neighbours = edges.selectExpr("stack(4, a, b, b, a, a, a, b, b) AS (node, neighbour)")
-        merged = materialize(neighbours.groupBy("node").agg(F.expr(f"min_by(neighbour, {priority}) AS component")))
-        merges.append(merged)
-        contracted = (
-            edges.join(merged.toDF("a", "new_a"), "a")
-            .join(merged.toDF("b", "new_b"), "b")
-            .where("new_a <> new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+        chosen = neighbours.groupBy("node").agg(
+            F.expr(f"min_by(neighbour, {priority}) AS component"), F.expr("count_if(neighbour <> node) AS degree")
         )
+        merged, hubs = materialize_counts(chosen, "node", "degree")
+        merged = merged.drop("degree")
+        merges.append((merged, hubs))
+        moved = hubs.join(hubs.join(edges, merged.toDF("a", "new_a"), "a", "b"), merged.toDF("b", "new_b"), "b", "a")
+        contracted = moved.where("new_a <> new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
         edges, left = materialize_measured(contracted.distinct(), edges="count(*)")
         if not left["edges"]:
             break
 
-    labels = merges.pop()
-    for merged in reversed(merges):
-        labels = merged.join(labels.toDF("component", "later"), "component", "left").selectExpr(
-            "node", "coalesce(later, component) AS component"
-        )
+    labels, _ = merges.pop()
+    for merged, hubs in reversed(merges):
+        relabelled = hubs.join(merged, labels.toDF("component", "later"), "component", "node", "left")
+        labels = relabelled.selectExpr("node", "coalesce(later, component) AS component")
     return labels

@@ -8,11 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricevault.operators.skew import hot_group_rows
 from pricevault.sources.scratch import materialize
 
-HOT_GROUP_SETTING = "spark.pricevault.hotGroupRows"
-_DEFAULT_HOT_GROUP_ROWS = 250_000
-
 # How a total over other slices and a total within a slice combine, for each aggregate.
 _COMBINE = {
     "min": "least({0}, {1})",
@@ -51,8 +49,7 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, *keys: str):
         self._keys = keys
         self._group = F.struct(*keys)
-        limit = int(rows.sparkSession.conf.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-        hot = rows.groupBy(*keys).count().where(f"count > {limit}").select(self._group.alias("_group"))
+        hot = rows.groupBy(*keys).count().where(f"count > {hot_group_rows(rows)}").select(self._group.alias("_group"))
         self._hot = None if hot.isEmpty() else materialize(hot)
 
     def running(self, rows: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:

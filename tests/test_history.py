@@ -1,6 +1,6 @@
 import pytest
 
-from pricevault.operators.running import HOT_GROUP_SETTING
+from pricevault.operators.skew import HOT_GROUP_SETTING
 from pricevault.plans.history import expected_sql, queries, timelines
 from pricevault.schemas import PRODUCT_HISTORY
 from pricevault.sources.tables import read_table

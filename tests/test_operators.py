@@ -13,7 +13,8 @@ from pricevault.operators.keys import number_rows
 from pricevault.operators.median import middle_values
 from pricevault.operators.mutations import first_absent, updated
 from pricevault.operators.rows import first_per_key, last_per_key
-from pricevault.operators.running import HOT_GROUP_SETTING, OrderedGroups, after, before
+from pricevault.operators.running import OrderedGroups, after, before
+from pricevault.operators.skew import HOT_GROUP_SETTING
 from pricevault.schemas import ID, TEXT, Table
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 

@@ -2,7 +2,7 @@ from datetime import datetime
 
 import pytest
 
-from pricevault.operators.running import HOT_GROUP_SETTING
+from pricevault.operators.skew import HOT_GROUP_SETTING
 from pricevault.plans.quality import expected_sql, queries
 from pricevault.plans.quality.integrity import violations
 from pricevault.schemas import CATEGORIES, CATEGORY_HISTORY, PRODUCTS
