@@ -10,17 +10,19 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.llm.arrays import bounds_of, list_column, merge_spans, struct_column
 from pricevault.llm.corpus import text_bytes, texts_of, written
-from pricevault.llm.spans import merged_spans
+from pricevault.llm.spans import merged_spans, total_length
 from pricevault.llm.tasks import Columns, text_function
 from pricevault.llm.words import Spans, Texts
 
@@ -57,10 +59,10 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     A null text has no words. An empty benchmark hits nothing, and an empty table gives no rows.
     """
     found = _scan(texts_of(docs), benchmark).select("row.doc_id", "found.*")
-    return found.selectExpr(
+    return found.withColumn("n_hit", total_length(F.col("word_spans"))).selectExpr(
         "doc_id",
         "n_words",
-        "aggregate(word_spans, 0L, (total, span) -> total + span.end - span.start) AS n_hit",
+        "n_hit",
         "bigint(size(item_ids)) AS n_items",
         "item_ids",
         "size(word_spans) > 0 AS contaminated",
@@ -96,12 +98,8 @@ def _scanners(benchmark: Benchmark) -> Iterator[Column]:
     parts = text_bytes(items) // benchmark.automaton_bytes + 1
     for part in range(parts):
         own = items.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").toArrow()
-        yield _scanner(items, _Matcher(own, benchmark.window_words))
-
-
-def _scanner(items: DataFrame, matcher: _Matcher) -> Column:
-    shared = items.sparkSession.sparkContext.broadcast(matcher)
-    return text_function(lambda texts: shared.value.find(texts), _FINDINGS)(F.col("row.text").cast("string"))
+        windows = items.sparkSession.sparkContext.broadcast(_windows(own, benchmark.window_words))
+        yield text_function(partial(_find, windows), _FINDINGS)(F.col("row.text").cast("string"))
 
 
 def _normalise(column: pa.Array | pa.ChunkedArray) -> tuple[Spans, str, np.ndarray]:
@@ -118,45 +116,48 @@ def _normalise(column: pa.Array | pa.ChunkedArray) -> tuple[Spans, str, np.ndarr
     return words, " " + spaced[inside].tobytes().decode("latin-1"), bounds_of(words.ends - words.starts + 1)
 
 
-class _Matcher:
-    """The automaton of some items. A window is held with the spaces around it, so only whole words match."""
-
-    def __init__(self, items: pa.Table, window_words: int):
-        words, normal, spaces = _normalise(items["text"])
-        holders = defaultdict(set)
-        for item_id, (first, end) in zip(items["item_id"].to_pylist(), pairwise(words.bounds.tolist())):
-            size = min(window_words, end - first)
-            for word in range(first, end - size + 1) if size else ():
-                holders[normal[spaces[word] : spaces[word + size] + 1]].add(item_id)
-        self._items = [tuple(ids - {None}) for ids in holders.values()]
-        self._sizes = np.array([window.count(" ") - 1 for window in holders], np.int64)
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(holders):
-            self._automaton.add_word(window, number)
-        self._automaton.make_automaton()
-
-    def find(self, column: pa.Array) -> Columns:
-        words, normal, spaces = _normalise(column)
-        bounds, texts = words.bounds, words.texts
-        matches, item_ids = [], []
-        for text, (start, end) in enumerate(pairwise(spaces[bounds].tolist())):
-            own = list(self._automaton.iter(normal[start : end + 1])) if self._items else []
-            matches += [(text, start + last, window) for last, window in own]
-            item_ids.append(sorted({item for window in {window for _, window in own} for item in self._items[window]}))
-
-        owner, last, windows = np.array(matches, np.int64).reshape(-1, 3).T
-        ends = np.searchsorted(spaces, last)
-        starts = ends - self._sizes[windows]
-        first_bytes, end_bytes = merge_spans(words.starts[starts], words.ends[ends - 1])
-        # A gap after each text keeps its last hit word from touching the first one of the next.
-        first_words, end_words = merge_spans(starts + owner, ends + owner)
-        origins = bounds + np.arange(len(bounds))
-        members = np.searchsorted(first_words, origins)
-        shift = np.repeat(origins[:-1], np.diff(members))
-        in_original = struct_column(start=texts.code_points(first_bytes), end=texts.code_points(end_bytes))
-        return {
-            "n_words": np.diff(bounds),
-            "item_ids": item_ids,
-            "word_spans": list_column(struct_column(start=first_words - shift, end=end_words - shift), members),
-            "spans": list_column(in_original, np.searchsorted(first_bytes, texts.bounds)),
-        }
+def _windows(items: pa.Table, window_words: int) -> tuple[ahocorasick.Automaton, list[tuple], np.ndarray]:
+    """The automaton of some items, which gives a window's number, and each window's items and number of words.
+
+    A window is held with the spaces around it, so only whole words match.
+    """
+    words, normal, spaces = _normalise(items["text"])
+    holders = defaultdict(set)
+    for item_id, (first, end) in zip(items["item_id"].to_pylist(), pairwise(words.bounds.tolist())):
+        size = min(window_words, end - first)
+        for word in range(first, end - size + 1) if size else ():
+            holders[normal[spaces[word] : spaces[word + size] + 1]].add(item_id)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+    for number, window in enumerate(holders):
+        automaton.add_word(window, number)
+    automaton.make_automaton()
+    sizes = np.array([window.count(" ") - 1 for window in holders], np.int64)
+    return automaton, [tuple(ids - {None}) for ids in holders.values()], sizes
+
+
+def _find(windows: Broadcast, column: pa.Array) -> Columns:
+    automaton, holders, sizes = windows.value
+    words, normal, spaces = _normalise(column)
+    bounds, texts = words.bounds, words.texts
+    matches, item_ids = [], []
+    for text, (start, end) in enumerate(pairwise(spaces[bounds].tolist())):
+        own = list(automaton.iter(normal[start : end + 1])) if holders else []
+        matches += [(text, start + last, window) for last, window in own]
+        item_ids.append(sorted({item for window in {window for _, window in own} for item in holders[window]}))
+
+    owner, last, found = np.array(matches, np.int64).reshape(-1, 3).T
+    ends = np.searchsorted(spaces, last)
+    starts = ends - sizes[found]
+    first_bytes, end_bytes = merge_spans(words.starts[starts], words.ends[ends - 1])
+    # A gap after each text keeps its last hit word from touching the first one of the next.
+    first_words, end_words = merge_spans(starts + owner, ends + owner)
+    origins = bounds + np.arange(len(bounds))
+    members = np.searchsorted(first_words, origins)
+    shift = np.repeat(origins[:-1], np.diff(members))
+    in_original = struct_column(start=texts.code_points(first_bytes), end=texts.code_points(end_bytes))
+    return {
+        "n_words": np.diff(bounds),
+        "item_ids": item_ids,
+        "word_spans": list_column(struct_column(start=first_words - shift, end=end_words - shift), members),
+        "spans": list_column(in_original, np.searchsorted(first_bytes, texts.bounds)),
+    }

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.llm.corpus import attach, one_per_id, texts_of
-from pricevault.llm.spans import merged_spans, running_sums
+from pricevault.llm.spans import merged_spans, running_sums, without_spans
 from pricevault.llm.trigram_queries import ANY_TEXT, AllOf, Query, trigram_query, trigrams_in
 
 
@@ -85,10 +85,7 @@ def redact_secrets(
     """The documents with all their columns, and ``mask`` in place of each run of secrets. Null text stays null."""
     found = _with_secrets(one_per_id(docs), rules, index)
     cut = found.select("row", merged_spans(F.col("secrets")).alias("cuts"))
-    text = F.col("row.text")
-    starts, ends = F.array_prepend(F.col("cuts.end"), 0), F.array_append(F.col("cuts.start"), F.length(text))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    redacted = F.when(F.size("cuts") > 0, F.array_join(kept, mask)).otherwise(text)
+    redacted = without_spans(F.col("row.text"), F.col("cuts"), mask)
     return cut.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 

@@ -28,6 +28,21 @@ def merged_spans(spans: Column) -> Column:
     return _let(F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), union)
 
 
+def without_spans(value: Column, spans: Column, filler: str = "") -> Column:
+    """A string with ``filler`` in place of some sorted, disjoint spans. Those of a binary value count bytes."""
+
+    def rest(whole: Column) -> Column:
+        starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(whole))
+        kept = F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start).cast("string"))
+        return F.array_join(kept, filler)
+
+    return F.when(F.size(spans) > 0, _let(value, rest)).otherwise(value.cast("string"))
+
+
+def total_length(spans: Column) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+
+
 def running_sums(values: Column) -> Column:
     """For each integer of a non-empty array, the sum up to and including it.
 
