@@ -43,10 +43,6 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def written(rows: DataFrame) -> DataFrame:
     """Compute rows into shared storage, and at once free the shuffle files that led to them."""
     settings = rows.sparkSession.conf

@@ -7,26 +7,25 @@ its own, so no task holds more than a shard and the result doesn't depend on the
 
 from __future__ import annotations
 
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.llm.arrays import binary_column, list_column, ranges, run_bounds, struct_column
-from pricevault.llm.corpus import shuffle_partitions, text_bytes, texts_of
+from pricevault.llm.corpus import text_bytes, texts_of
 from pricevault.llm.tasks import Columns, batch_maker, blocks
 from pricevault.llm.tokens import Encoder, Vocabulary
+from pricevault.operators.skew import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 SHARD_BYTES = 12 * 2**20
 
-_PIECE = "doc_id long, start long, length long, doc_tokens long, offset long, ids_crc32 long"
+_PIECE = "doc_id long, start long, length long, doc_tokens long, offset long"
 _SEQUENCES = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{_PIECE}>>"
 _SEQUENCES_PER_SHARD = 2**32
 
@@ -91,7 +90,7 @@ def pack_documents(
     - ``sequence_id``: unique, with gaps; ``n_tokens``: the tokens before the padding.
     - ``ids``: all ``capacity`` ids as little-endian unsigned 32-bit integers.
     - ``pieces``: by ``offset`` in the sequence, the ``doc_id``, ``start`` and ``length`` of each
-      piece, its document's ``doc_tokens``, and the ``ids_crc32`` of its bytes in ``ids``.
+      piece, and its document's ``doc_tokens``.
 
     Every row is packed, also a repeated one and one without an id. A null text is empty: it gives
     only the vocabulary's end id, or no piece if there is none. An empty table gives no sequence.
@@ -117,9 +116,10 @@ def pack_documents(
 
 
 def packed_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of the sequences that ``pack_documents`` made."""
-    pieces = sequences.selectExpr("sequence_id", "inline(pieces)")
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+    """One row per piece of the sequences that ``pack_documents`` made, with its own part of the ``ids``."""
+    pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)")
+    own_ids = "substring(ids, int(4 * offset + 1), int(4 * length)) AS ids"
+    return pieces.selectExpr("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", own_ids)
 
 
 def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,20 +138,13 @@ def _sequences(
     windows, offsets = best_fit_decreasing(lengths, capacity)
 
     grid = np.full((windows.max(initial=-1) + 1) * capacity, pad_id, "<u4")
-    slots = [grid[at : at + length] for at, length in zip((windows * capacity + offsets).tolist(), lengths.tolist())]
-    for slot, source in zip(slots, (bounds[docs] + starts).tolist()):
-        slot[:] = ids[source : source + len(slot)]
-    checksums = np.array([zlib.crc32(slot) for slot in slots], np.int64)
+    for target, source, length in np.stack([windows * capacity + offsets, bounds[docs] + starts, lengths], 1).tolist():
+        grid[target : target + length] = ids[source : source + length]
 
     order = np.lexsort((offsets, windows))
     members = run_bounds(windows[order])
     pieces = struct_column(
-        doc_id=doc_ids.take(docs),
-        start=starts,
-        length=lengths,
-        doc_tokens=sizes[docs],
-        offset=offsets,
-        ids_crc32=checksums,
+        doc_id=doc_ids.take(docs), start=starts, length=lengths, doc_tokens=sizes[docs], offset=offsets
     )
     return {
         "sequence_id": first_id + np.arange(len(members) - 1),

@@ -65,7 +65,7 @@ def test_odd_rows_and_a_hot_id_are_packed_alike_however_they_are_partitioned(spa
     for sequence in sequences:
         ids = np.frombuffer(sequence.ids, "<u4")
         assert ids[sequence.n_tokens :].tolist() == [9] * (100 - sum(piece.length for piece in sequence.pieces))
-        for doc_id, start, length, doc_tokens, offset, _ in sequence.pieces:
+        for doc_id, start, length, doc_tokens, offset in sequence.pieces:
             found.append((doc_id, start, length, zlib.crc32(ids[offset : offset + length]), doc_tokens))
     assert_same_rows(found, pieces_of(vocabulary, docs, 100))
 
