@@ -55,6 +55,15 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[gaps[:-1]], ends[gaps[1:]]
 
 
+def sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The ``np.minimum`` or ``np.maximum`` of every ``width`` consecutive values, by doubling."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the SplitMix64 finaliser."""
     mixed = values.view(np.uint64) + ODD
@@ -84,6 +93,19 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def hash_windows(data: np.ndarray, size: int) -> np.ndarray:
+    """A quick hash of every ``size`` consecutive bytes. It is good for sorting them into buckets, not for equality."""
+    count = max(len(data) - size + 1, 0)
+    chunks = eight_bytes(data) & LOW_BYTES[min(size, 8)]
+    chunks *= ODD
+    chunks ^= chunks >> 32
+    hashes = chunks[:count] * ODD
+    for offset in range(8, size, 8):
+        hashes += chunks[min(offset, size - 8) :][:count]
+        hashes *= ODD
+    return hashes
+
+
 def bytes_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string or binary column, and the bounds of its values. Null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
@@ -104,5 +126,10 @@ def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def lists_of(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The elements of a list column, and the bounds of its lists. Null is empty."""
+    return column.flatten(), bounds_of(column.value_lengths().fill_null(0).to_numpy())
+
+
 def struct_column(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
