@@ -8,12 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricevault.llm.chat import format_conversations, read_back
 from pricevault.llm.corpus import read_corpus_table
 from pricevault.llm.decontamination import Benchmark, find_contamination
+from pricevault.llm.jaccard import similar_components
 from pricevault.llm.lengths import length_histogram
 from pricevault.llm.packing import pack_documents, packed_pieces
+from pricevault.llm.paragraphs import remove_similar_paragraphs
 from pricevault.llm.quality import assess_quality, fit_weights, trusted_ids
+from pricevault.llm.repeats import remove_repeats
+from pricevault.llm.reply_trees import as_reply_chains
 from pricevault.llm.secret_scan import BASE_RULES, find_secrets
+from pricevault.llm.spans import total_length
 from pricevault.llm.token_files import write_tokens
 from pricevault.llm.tokens import Vocabulary
 from pricevault.sources.scratch import scratch_folder
@@ -26,11 +32,32 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
+def _removal_sizes() -> list[Column]:
+    return [total_length(F.col("removed")).alias("n_removed"), F.size("removed").cast("long").alias("n_spans")]
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Format a table of turns, and digest the turns and the trained text that the output gives back."""
+    return read_back(format_conversations(as_reply_chains(conversations))).selectExpr(
+        "tree_id AS conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "bigint(length(trained_text)) AS loss_chars",
+        "sha2(trained_text, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents per encoded length, with the totals, the quantile and the tokens left at that context limit."""
     return length_histogram(_documents(spark, data_dir), Vocabulary.named(BYTE_TOKENIZER))
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and the least document that similarities of 0.75 lead to."""
+    return similar_components(_documents(spark, data_dir))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in ten-word passages of benchmark items, and a digest of those items."""
     found = find_contamination(_documents(spark, data_dir), Benchmark(read_corpus_table(spark, data_dir, "benchmark")))
@@ -68,6 +95,21 @@ def token_file_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_tokens(_documents(spark, data_dir), vocabulary, scratch_folder(spark, "tokens")).checksums()
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in 100-byte strings that also start earlier, and a digest of the rest."""
+    cleaned = remove_repeats(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_bytes", *_removal_sizes(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def sequence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with id 1 after each document."""
-    return packed_pieces(pack_documents(_documents(spark, data_dir), Vocabulary.named(WORD_TOKENIZER, end_id=1)))
+    pieces = packed_pieces(pack_documents(_documents(spark, data_dir), Vocabulary.named(WORD_TOKENIZER, end_id=1)))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much lies in paragraphs and passages that nearly repeat earlier ones, and a digest of the rest."""
+    cleaned = remove_similar_paragraphs(_documents(spark, data_dir))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_bytes", *_removal_sizes(), "n_paragraphs_removed", digest)
