@@ -9,12 +9,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from pricevault.llm.arrays import binary_column, bounds_of, bytes_of, list_column
 
-_PIECES_PER_CALL = 2048
+_PIECES_PER_CALL = 512
+_REMEMBERED_BYTES = 2**24
 _PROBE = "It's 12 345.6,  or so.\n\nÉtat, état.\n   naïve　 'll 漢字 (end), of the end... Yes,\tno. \n"
 
 
@@ -39,21 +41,25 @@ class Vocabulary:
 class Encoder:
     """Encodes texts inside tasks. The tokenizer's file is broadcast, so executors need no copy of it.
 
-    Most tokenizers never merge across words. Each distinct word of a block is then encoded once,
-    which is several times faster and gives the same ids. A tokenizer that encodes a probe text
-    differently word by word gets whole texts.
+    Most tokenizers never merge across words. A worker then encodes each distinct word once and
+    remembers its ids, which is many times faster and gives the same result. A tokenizer that encodes
+    a probe text differently word by word gets whole texts.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
-        self._definition = spark.sparkContext.broadcast(Path(vocabulary.path).read_text("utf-8"))
-        tokenizer, probe = self._load(), pa.array([_PROBE])
-        self._by_word = np.array_equal(_encode(tokenizer, probe, True)[0], _encode(tokenizer, probe, False)[0])
-
-    def _load(self) -> Tokenizer:
+        definition = Path(vocabulary.path).read_text("utf-8")
+        # A worker keeps a broadcast value from task to task, so what it remembers is kept in there too.
+        self._worker = spark.sparkContext.broadcast({"definition": definition})
+        tokenizer, (data, bounds) = self._load(definition), bytes_of(pa.array([_PROBE]))
+        whole = _encode(tokenizer, binary_column(data, bounds))
+        by_word = _encode(tokenizer, binary_column(data, _word_starts(data, bounds)))
+        self._by_word = whole.flatten().equals(by_word.flatten())
+
+    def _load(self, definition: str) -> Tokenizer:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition.value)
+        tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = self._vocabulary.special_as_text
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -61,11 +67,27 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the bounds of each text's ids."""
-        ids, bounds = _encode(self._load(), texts, self._by_word)
+        data, bounds = bytes_of(texts)
+        cuts = _word_starts(data, bounds) if self._by_word else np.unique(bounds)
+        pieces = binary_column(data, cuts).dictionary_encode()
+        lists = self._ids_of(pieces.dictionary).take(pieces.indices)
+        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
         if self._vocabulary.end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
 
+    def _ids_of(self, pieces: pa.Array) -> pa.Array:
+        worker = self._worker.value
+        if "tokenizer" not in worker:
+            worker |= {"tokenizer": self._load(worker["definition"]), "pieces": pieces[:0], "ids": _no_ids()}
+        places = pc.index_in(pieces, worker["pieces"]).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(worker["pieces"]) + np.arange(len(new))
+        ids = pa.concat_arrays([worker["ids"], _encode(worker["tokenizer"], pieces.take(new))])
+        if self._by_word and worker["pieces"].nbytes < _REMEMBERED_BYTES:
+            worker |= {"pieces": pa.concat_arrays([worker["pieces"], pieces.take(new)]), "ids": ids}
+        return ids.take(places)
+
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cuts before the space or line feed that leads a word, and before a stop or comma after a letter."""
@@ -79,14 +101,14 @@ def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = bytes_of(texts)
-    cuts = _word_starts(data, bounds) if by_word else np.unique(bounds)
-    pieces = binary_column(data, cuts).dictionary_encode()
-    encoded = [pa.array([], pa.list_(pa.uint32()))]
-    for some in batched(pieces.dictionary.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+def _no_ids() -> pa.Array:
+    return pa.array([], pa.list_(pa.uint32()))
+
+
+def _encode(tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+    encoded = [_no_ids()]
+    for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
         strings = [piece.decode(errors="replace") for piece in some]
         lists = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
         encoded.append(list_column(np.fromiter(chain(*lists), np.uint32), bounds_of(list(map(len, lists)))))
-    ids = pa.concat_arrays(encoded).take(pieces.indices)
-    return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+    return pa.concat_arrays(encoded)
