@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pricevault.llm.reply_trees import best_paths
 from pricevault.llm.spans import running_sums
 from pricevault.llm.tasks import Columns, map_batches
+from pricevault.schemas import Table
 
 BEGIN = "<s>"
 TRAINED_ROLE = "assistant"
@@ -41,8 +42,9 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
     """
     role, text = F.col("role"), _escaped(F.col("text"))
     opening, closing = F.concat(F.lit(OTHER_MARKS[0]), _escaped(role), F.lit(OTHER_MARKS[1])), F.lit(OTHER_MARKS[2])
-    for name, marks in MARKS.items():
-        opening, closing = (F.when(role == name, mark).otherwise(other) for mark, other in zip(marks, (opening, closing)))
+    for name, (first, last) in MARKS.items():
+        opening = F.when(role == name, first).otherwise(opening)
+        closing = F.when(role == name, last).otherwise(closing)
     turn = F.struct(
         "position",
         F.concat(opening, text, closing).alias("marked"),
@@ -73,7 +75,7 @@ def read_back(conversations: DataFrame) -> DataFrame:
         given = dict(zip(batch.column_names, batch.columns))
         return {**given, "turns": list(map(parse_turns, texts)), "trained_text": trained}
 
-    return map_batches(conversations, read, ", ".join([*(f"`{n}` {kind}" for n, kind in conversations.dtypes), _READ_BACK]))
+    return map_batches(conversations, read, f"{Table('given', dict(conversations.dtypes)).ddl}, {_READ_BACK}")
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:

@@ -70,7 +70,9 @@ class JaccardJoin:
         profiles = overlap_profiles(texts, words, total["shingles"]).join(sizes.hint("merge"), "doc_id")
         self._profiles = written(profiles.where(f"100L * rests[0] >= {similarity.percent} * size"))
         early = f"filter(arrays_zip(circles, rests), one -> 100L * one.rests >= {similarity.percent} * size)"
-        self._prefixes = self._profiles.selectExpr("doc_id AS b", "size AS size_b", f"inline({early}) AS (circle, rest_b)")
+        self._prefixes = self._profiles.selectExpr(
+            "doc_id AS b", "size AS size_b", f"inline({early}) AS (circle, rest_b)"
+        )
         self._possible, self._linked = similarity.reached_by("least(rest_a, rest_b)"), similarity.reached_by("overlap")
 
     def membership(self) -> DataFrame:
@@ -103,14 +105,15 @@ class JaccardJoin:
         least, large = materialize_counts(least, "component", "members")
         named = large.join(labels, least, "component", "node").selectExpr("node AS representative", "least")
         sets = self._sets.join(named, "representative", "left")
-        return self._per_document(sets.withColumn("component_id", F.coalesce("least", "representative")), "component_id")
+        sets = sets.withColumn("component_id", F.coalesce("least", "representative"))
+        return self._per_document(sets, "component_id")
 
     def _per_document(self, sets: DataFrame, column: str) -> DataFrame:
         documents = self._much_copied.join(self._documents, sets.select("digest", column), "digest", "doc_id")
         return documents.selectExpr("doc_id", "n_shingles", f"IF(n_shingles = 0, doc_id, {column}) AS {column}")
 
     def _leader_pairs(self) -> DataFrame:
-        """A circle's leader has the largest share of its set left there, so it is nearest to what all have in common."""
+        """A circle's leader has the largest share of its set left there, so it is nearest to what all share."""
         leader = "max(struct(rest_b / size_b, b AS a, size_b AS size_a, rest_b AS rest_a)) AS leader"
         circles = self._prefixes.groupBy("circle").agg(F.expr(leader), F.count("*").alias("members"))
         leaders, large = materialize_counts(circles.where("members > 1"), "circle", "members")
@@ -148,4 +151,5 @@ def similar_components(docs: DataFrame, similarity: Similarity = Similarity()) -
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The least document of each component, with all its columns."""
     docs = one_per_id(docs)
-    return attach(docs, similar_components(docs, similarity).where("doc_id = component_id").select("doc_id"), "left_semi")
+    least = similar_components(docs, similarity).where("doc_id = component_id")
+    return attach(docs, least.select("doc_id"), "left_semi")

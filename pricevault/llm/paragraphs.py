@@ -155,11 +155,13 @@ def _links(texts: DataFrame, distinct: DataFrame, similarity: Similarity, bandin
     collisions = written(repeated_keys(signatures, band_keys, {"node": np.int64}, records).select("key", "node"))
     full = collisions.groupBy("key").count().where(f"count > {_MAX_PAIRED_BUCKET}")
     full, hot = materialize_counts(full, "key", "count")
-    members = written(hot.join(collisions, full, "key", "node", "left").selectExpr("key", "node", "count > 0 AS crowded"))
+    members = hot.join(collisions, full, "key", "node", "left")
+    members = written(members.selectExpr("key", "node", "count > 0 AS crowded"))
 
     colliding = members.groupBy("node").agg(F.max("crowded").alias("crowded")).join(distinct, "node")
     wanted = colliding.groupBy("doc_id").agg(F.expr("collect_list((node, crowded, start, end)) AS wanted"))
-    places = attach(texts.selectExpr("doc_id", "binary(text) AS bytes"), wanted, "inner").selectExpr("*", "inline(wanted)")
+    places = attach(texts.selectExpr("doc_id", "binary(text) AS bytes"), wanted, "inner")
+    places = places.selectExpr("bytes", "inline(wanted)")
     contents = written(places.selectExpr("node", "crowded", "string(substring(bytes, start + 1, end - start)) AS text"))
 
     few = members.where("crowded IS NULL").select("key", "node")

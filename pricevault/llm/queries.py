@@ -109,7 +109,7 @@ def sequence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in paragraphs and passages that nearly repeat earlier ones, and a digest of the rest."""
+    """Per document, how much lies in nearly repeated paragraphs and pasted passages, and a digest of the rest."""
     cleaned = remove_similar_paragraphs(_documents(spark, data_dir))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_bytes", *_removal_sizes(), "n_paragraphs_removed", digest)

@@ -107,8 +107,9 @@ class RepeatIndex:
         shapes, frequent = materialize_counts(shapes, "name", "n_occurrences")
         windows = F.expr(f"collect_list(struct(first_start AS start, first_start + length - {min_bytes - 1} AS end))")
         alike = frequent.join(occurrences, shapes, "name", "doc_id")
-        chains = alike.groupBy("first_doc_id", "shape", "n_occurrences", "doc_id", "shift").agg(windows.alias("windows"))
-        return chains.select("*", F.inline(merged_spans(F.col("windows")))).selectExpr(
+        chains = alike.groupBy("first_doc_id", "shape", "n_occurrences", "doc_id", "shift")
+        joined = chains.agg(windows.alias("windows")).select("*", F.inline(merged_spans(F.col("windows"))))
+        return joined.selectExpr(
             "first_doc_id",
             "start AS first_start",
             f"end - start + {min_bytes - 1} AS length",

@@ -28,7 +28,12 @@ def as_reply_chains(conversations: DataFrame) -> DataFrame:
     )
     numbered = OrderedGroups(turns, "conv_id").running(turns, turns.columns[1:], earlier=before("sum", "1"))
     return numbered.selectExpr(
-        "conv_id AS tree_id", "coalesce(earlier, 0) AS message_id", "earlier - 1 AS parent_id", "role", "text", "0D AS score"
+        "conv_id AS tree_id",
+        "coalesce(earlier, 0) AS message_id",
+        "earlier - 1 AS parent_id",
+        "role",
+        "text",
+        "0D AS score",
     )
 
 

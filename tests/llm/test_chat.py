@@ -43,10 +43,17 @@ def test_the_sample_survives_the_round_trip(spark, sample_dir):
 def test_control_strings_odd_rows_and_a_hot_conversation_survive_the_round_trip(spark, configure):
     configure({"spark.pricevault.hotGroupRows": "50"})
     chance = random.Random(1)
-    parts = [*"<[\\/😀\n$ ", "s>", "INST]", "</s>", "<s>", "[INST]", "[/INST]", "[\\/ROLE]", "[/ROLE]", "[/TURN]", "[ASST]"]
+    parts = [
+        *"<[\\/😀\n$ ", "s>", "INST]", "</s>", "<s>", "[INST]", "[/INST]", "[\\/ROLE]", "[/ROLE]", "[/TURN]", "[ASST]"
+    ]
     roles = ["user", "assistant", "assistant", "system", "tool", None, "[/ROLE]", "[", "Assistant"]
     rows = [
-        (chance.choice([0, number % 40]), number // 3, chance.choice(roles), "".join(chance.choices(parts, k=number % 9)))
+        (
+            chance.choice([0, number % 40]),
+            number // 3,
+            chance.choice(roles),
+            "".join(chance.choices(parts, k=number % 9)),
+        )
         for number in range(400)
     ]
     rows += [(50, None, "user", None), (50, 1, "assistant", "é" * 200_000), *[(50, 0, "assistant", "twice")] * 2]
@@ -72,7 +79,9 @@ def test_paths_of_random_trees_equal_a_walk_from_each_leaf(spark, configure):
     configure({"spark.pricevault.hotGroupRows": "10"})
     chance, messages, paths = random.Random(2), [], []
     for tree in range(6):
-        parents = [None, *(chance.choice([0, number - 1, number - 1, chance.randrange(number)]) for number in range(1, 70))]
+        parents = [
+            None, *(chance.choice([0, number - 1, number - 1, chance.randrange(number)]) for number in range(1, 70))
+        ]
         scores = [float(chance.randrange(3)) for _ in parents]
         messages += [(tree, number, parents[number], "user", str(number), scores[number]) for number in range(70)]
         for leaf in set(range(70)) - set(parents):

@@ -46,7 +46,9 @@ def test_overlap_of_the_sample(spark, sample_dir):
 @pytest.mark.parametrize("automaton_bytes", [2**19, 500])
 def test_odd_rows_and_items_with_one_automaton_or_several(spark, automaton_bytes):
     # Made-up test items.
-    items = [(10, prose(14, 2)), (9, prose(12, 2)), (9, "one"), (9, "one"), (None, "漢字"), (3, None), (4, "?!"), (5, "la la")]
+    items = [
+        (10, prose(14, 2)), (9, prose(12, 2)), (9, "one"), (9, "one"), (None, "漢字"), (3, None), (4, "?!"), (5, "la la")
+    ]
     docs = [*odd_docs(), (20, "someone, ones"), (21, prose(9, 2)), (22, "la"), (23, "la"), (24, "one one")]
     rows, expected = frame(spark, docs, 1), overlaps(docs, items)
     benchmark = Benchmark(spark.createDataFrame(items, "item_id long, text string"), automaton_bytes=automaton_bytes)
@@ -58,7 +60,9 @@ def test_odd_rows_and_items_with_one_automaton_or_several(spark, automaton_bytes
 
 def test_spans_point_into_the_original_text(spark):
     # A made-up question and answer.
-    items = spark.createDataFrame([("q1", "What is café au lait?", "Milk, mostly.")], "item_id string, q string, a string")
+    items = spark.createDataFrame(
+        [("q1", "What is café au lait?", "Milk, mostly.")], "item_id string, q string, a string"
+    )
     text = "😀 Él: WHAT   is -- café\nau lait?? Über (milk; mostly)"
     found = find_contamination(frame(spark, [(0, "ééé"), (1, text)], 1), Benchmark(items, ["q", "a"], window_words=3))
     [(spans,)] = rows_of(found.where("contaminated"), "spans")

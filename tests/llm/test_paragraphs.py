@@ -8,7 +8,18 @@ import pyarrow as pa
 from pricevault.llm import queries
 from pricevault.llm.paragraphs import Banding, remove_similar_paragraphs
 from pricevault.llm.words import ShingleSets
-from tests.llm.corpora import by_id, edited, frame, least_members, lowered, odd_docs, prose, read_docs, shingles_of, words_of
+from tests.llm.corpora import (
+    by_id,
+    edited,
+    frame,
+    least_members,
+    lowered,
+    odd_docs,
+    prose,
+    read_docs,
+    shingles_of,
+    words_of,
+)
 from tests.llm.test_jaccard import links_of
 from tests.support import assert_same_rows, rows_of
 
@@ -17,7 +28,9 @@ def without_later_paragraphs(docs) -> list[tuple]:
     lines = {doc_id: re.findall(r"[^\n]*\n?", text) for doc_id, text in by_id(docs).items()}
     places = [(doc_id, at) for doc_id, own in lines.items() for at, line in enumerate(own) if len(words_of(line)) >= 30]
     sets = {(doc_id, at): shingles_of(lines[doc_id][at]) for doc_id, at in places}
-    later = {place for place, least in least_members(sets, [link[:2] for link in links_of(sets)]).items() if place != least}
+    later = {
+        place for place, least in least_members(sets, [link[:2] for link in links_of(sets)]).items() if place != least
+    }
     kept = {doc_id: [line for at, line in enumerate(own) if (doc_id, at) not in later] for doc_id, own in lines.items()}
     return [(doc_id, len(lines[doc_id]) - len(own), "".join(own)) for doc_id, own in kept.items()]
 
@@ -54,7 +67,8 @@ def test_a_pasted_passage_goes_from_all_but_its_first_place(spark):
 
 
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample_dir):
-    docs, found = read_docs(sample_dir), {row.doc_id: row for row in queries.repeated_paragraphs(spark, sample_dir).collect()}
+    docs = read_docs(sample_dir)
+    found = {row.doc_id: row for row in queries.repeated_paragraphs(spark, sample_dir).collect()}
     expected = without_later_paragraphs(docs)
     assert all(found[doc_id].n_paragraphs_removed <= count for doc_id, count, _ in expected)
     assert sum(row.n_paragraphs_removed for row in found.values()) >= 0.99 * sum(row[1] for row in expected)

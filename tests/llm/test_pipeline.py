@@ -39,7 +39,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         gone.append({row.doc_id for row in docs.select("doc_id").subtract(kept.select("doc_id")).collect()})
         docs = kept
     assert gone == [{1, 2, 3, 4, 5, 8, 200}, {None, 9, 201, 2**63 - 1}, {202}, set()]
-    assert rows_of(docs.where("doc_id = 203"), "text", "n_chars") == [(text := f"{prose(100, 63)} [REDACTED]", len(text))]
+    masked = f"{prose(100, 63)} [REDACTED]"
+    assert rows_of(docs.where("doc_id = 203"), "text", "n_chars") == [(masked, len(masked))]
 
     texts, packed = dict(rows_of(docs, "doc_id", "text")), {}
     for piece in corpus_pipeline.run(spark, folder).orderBy("start").collect():

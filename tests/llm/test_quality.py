@@ -55,7 +55,9 @@ def test_the_score_is_the_mean_log_ratio_of_the_smoothed_counts(spark):
         logs = [math.log((target[g] + 2) / (raw[g] * target.total() / raw.total() + 2)) for g in trigrams(text)]
         return sum(logs) / max(len(logs), 1)
 
-    labels = spark.createDataFrame([(1, 1, None), (1, 1, 0), (2, 1, 1), (3, None, 0)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame(
+        [(1, 1, None), (1, 1, 0), (2, 1, 1), (3, None, 0)], "doc_id long, quality int, toxic int"
+    )
     rows = frame(spark, docs)
     verdicts = assess_quality(rows, fit_weights(rows, trusted_ids(labels)), QualityRules(0, 100, 0.0))
     found = {doc_id: rest for doc_id, *rest in rows_of(verdicts, "doc_id", "log_ratio", "kept")}

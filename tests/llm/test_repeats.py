@@ -62,7 +62,7 @@ def test_odd_periodic_and_borderline_texts(spark, size, bucket_stretches):
     texts = [
         *(edited(prose(150, 30), seed % 5, seed) for seed in range(40)),
         *(f"{seed}{line[:length]}{seed}" for seed, length in enumerate([99, 99, 100, 101, 100])),
-        *((f"{period}{line}"[:period] * 200)[: size + period + more] for period in range(1, 70) for more in [period % 3 - 1]),
+        *((f"{period}{line}"[:period] * 200)[: size + period + period % 3 - 1] for period in range(1, 70)),
         *("".join(chance.choices("aé", [9, 1], k=chance.randint(0, 400))) for _ in range(40)),
         "z" * 70_000,
     ]
