@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricevault.operators.sizing import fits_broadcast
 from pricevault.sources.scratch import materialize_measured
 
 HOT_GROUP_SETTING = "spark.pricevault.hotGroupRows"
@@ -14,6 +16,7 @@ _DEFAULT_HOT_GROUP_ROWS = 250_000
 
 # Any further key holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+_MADE_ROWS_PER_TASK = 10_000_000
 
 
 def hot_group_rows(rows: DataFrame) -> int:
@@ -36,6 +39,11 @@ class HotKeys:
         """Count the rows per key, which reads only that column."""
         return cls.among(rows.groupBy(key).count(), key, "count")
 
+    @classmethod
+    def before_join(cls, rows: DataFrame, table: DataFrame, key: str) -> HotKeys:
+        """Like ``of``, but a table that Spark will broadcast makes no key hot, and needs no count."""
+        return cls() if fits_broadcast(table) else cls.of(rows, key)
+
     @classmethod
     def among(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
         """Take them from a table that already has each key's ``count``."""
@@ -52,11 +60,42 @@ class HotKeys:
         last = F.when(F.col(key).isin(*self.values), shuffle_partitions(table) - 1).otherwise(0)
         return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
-    def join(self, rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-        """An inner or left join of ``rows``, where these keys are hot, to a table with few rows per key."""
+    def join(
+        self, rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows``, where these values of the first key are hot, to a table with few rows for each.
+
+        ``how`` may be any kind that keeps no unmatched row of the table.
+        """
+        keys = [on] if isinstance(on, str) else list(on)
         if not self.values:
-            return rows.join(table, key, how)
-        return self.salted(rows, key, spread_by).join(self.copied(table, key), [key, "_salt"], how).drop("_salt")
+            return rows.join(table, keys, how)
+        salted = self.salted(rows, keys[0], spread_by)
+        return salted.join(self.copied(table, keys[0]), [*keys, "_salt"], how).drop("_salt")
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``HotKeys.join`` with the keys that are hot among these rows."""
+    return HotKeys.before_join(rows, table, key).join(rows, table, key, spread_by, how)
+
+
+@dataclass(frozen=True)
+class FanOut:
+    """A join in which both sides have many rows per key, laid out by the rows that it makes.
+
+    Spark sizes and splits tasks by the bytes that they read, which says little about such a join.
+    """
+
+    rows: int
+    hot: HotKeys
+
+    def join(self, many: DataFrame, fewer: DataFrame, key: str, spread_by: str) -> DataFrame:
+        if self.rows <= hot_group_rows(many):
+            return many.join(fewer, key)
+        tasks = max(shuffle_partitions(many), self.rows // _MADE_ROWS_PER_TASK)
+        sides = self.hot.salted(many, key, spread_by), self.hot.copied(fewer, key)
+        many, fewer = (side.repartition(tasks, key, "_salt") for side in sides)
+        return many.join(fewer, [key, "_salt"]).drop("_salt")
 
 
 def materialize_counts(counts: DataFrame, key: str, count: str) -> tuple[DataFrame, HotKeys]:

@@ -14,7 +14,7 @@ from pricevault.operators.median import middle_values
 from pricevault.operators.mutations import first_absent, updated
 from pricevault.operators.rows import first_per_key, last_per_key
 from pricevault.operators.running import OrderedGroups, after, before
-from pricevault.operators.skew import HOT_GROUP_SETTING
+from pricevault.operators.skew import HOT_GROUP_SETTING, spread_join
 from pricevault.schemas import ID, TEXT, Table
 from tests.support import assert_same_rows, frame, plan_of, rows_of
 
@@ -96,7 +96,8 @@ def test_numbers_follow_the_order_across_tasks_and_files(spark, configure, count
     assert rows_of(numbered.where("id = 0")) == [(0, 10 + count)][:count]
 
 
-def test_components_of_a_long_ordered_chain_a_star_and_random_edges(spark):
+def test_components_of_a_long_ordered_chain_a_star_and_random_edges(spark, configure):
+    configure({HOT_GROUP_SETTING: "50"})
     random = Random(2)
     edges = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(900, 1100)]
     edges += [(random.randrange(2000, 2300), random.randrange(2000, 2300)) for _ in range(160)]
@@ -123,3 +124,16 @@ def test_a_hot_key_is_split_when_the_lookup_side_is_too_large_to_broadcast(spark
     joined = lookup(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_gives_the_same_rows_from_many_tasks(spark, configure, how):
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", HOT_GROUP_SETTING: "99"}
+    )
+    rows = spark.range(900).selectExpr("IF(id % 3 = 0, 0, nullif(id % 50, 7)) AS key", "id")
+    table = spark.range(60).selectExpr("id % 30 AS key", "id AS value")
+    joined = spread_join(rows, table, "key", "id", how)
+    assert_same_rows(joined, rows.join(table, "key", how))
+    tasks = {task for key, task in rows_of(joined.selectExpr("key", "spark_partition_id()")) if key == 0}
+    assert len(tasks) >= 4 or how == "left_anti"
