@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.operators.components import connected_components
-from pricevault.operators.joins import lookup
+from pricevault.operators.skew import materialize_counts
 from pricevault.sources.scratch import materialize
 
 _NAME = f"translate(trim(product_name), '{ascii_uppercase}', '{ascii_lowercase}')"
@@ -19,15 +19,17 @@ def relisting_groups(products: DataFrame) -> DataFrame:
     """Each product's group under chains of shared names or links, named by its least product id.
 
     Products that share a value are each tied to one of them, not to one another, so a value shared
-    by n products makes n ties.
+    by n products makes n ties. The holders of a very common value are spread over many tasks.
     """
-    name_and_link = f"posexplode(array({_NAME}, {_LINK})) AS (kind, value)"
-    values = products.selectExpr("product_id", name_and_link).where("value <> ''")
-    shared = values.groupBy("kind", "value").agg(F.min("product_id").alias("hub"), F.count("*").alias("holders"))
-    ties = lookup(values, shared.where("holders > 1"), ["kind", "value"]).selectExpr("product_id AS a", "hub AS b")
+    name_and_link = f"explode(array('n' || {_NAME}, 'l' || {_LINK})) AS value"
+    values = products.selectExpr("product_id", name_and_link).where("length(value) > 1")
+    shared = values.groupBy("value").agg(F.min("product_id").alias("hub"), F.count("*").alias("holders"))
+    shared, common = materialize_counts(shared.where("holders > 1"), "value", "holders")
+    ties = common.join(values, shared, "value", "product_id").selectExpr("product_id AS a", "hub AS b")
 
     members = materialize(connected_components(ties).withColumnRenamed("node", "product_id"))
     groups = members.groupBy("component").agg(F.min("product_id").alias("group_id"), F.count("*").alias("group_size"))
-    return products.join(lookup(members, groups, "component"), "product_id", "left").selectExpr(
+    groups, large = materialize_counts(groups, "component", "group_size")
+    return products.join(large.join(members, groups, "component", "product_id"), "product_id", "left").selectExpr(
         "product_id", "coalesce(group_id, product_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

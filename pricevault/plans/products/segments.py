@@ -21,7 +21,6 @@ _FEATURES = {
 _CELLS_PER_DEVIATION = 4
 _GRID_REACH = 12
 _STARTS = 8
-_MAX_PASSES = 50
 # Centres have settled once none moves by this many standard deviations.
 _SETTLED = 0.005
 
@@ -29,8 +28,8 @@ _SETTLED = 0.005
 def price_segments(priced: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster products that have a positive ``usd_price`` and a rating; segment 1 is the cheapest.
 
-    Starting centres are fitted to a coarse grid of counts. From there, a few k-means passes over
-    all the products settle them.
+    Starting centres are fitted to a coarse grid of counts. From there, k-means passes over all
+    the products run until they have settled. Each pass that doesn't settle lowers the error, so this ends.
     """
     usable = priced.where("usd_price > 0 AND rating IS NOT NULL")
     features = [f"{sql} AS {name}" for name, sql in _FEATURES.items()]
@@ -41,7 +40,7 @@ def price_segments(priced: DataFrame, segments: int = 5) -> DataFrame:
     points = _Points(products)
     grid = points.summarised(*points.grid_cell())
     means = _starting_centres(grid.means, grid.sizes, segments)
-    for _ in range(_MAX_PASSES):
+    while True:
         centres = means
         clusters = points.summarised(points.nearest(centres))
         used, means = clusters.keys[:, 0], clusters.means
@@ -102,12 +101,11 @@ def _starting_centres(cells: np.ndarray, weights: np.ndarray, segments: int) ->
         while len(centres) < segments and odds.any():
             centres = np.vstack([centres, random.choice(cells, p=odds / odds.sum())])
             odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        while True:
             nearest = distances(centres).argmin(axis=1)
             moved = np.array([np.average(cells[nearest == n], 0, weights[nearest == n]) for n in np.unique(nearest)])
-            if np.array_equal(moved, centres):
-                break
+            if moved.shape == centres.shape and np.allclose(moved, centres):
+                return centres
             centres = moved
-        return centres
 
     return min((fit() for _ in range(_STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from pricevault.operators.skew import HOT_GROUP_SETTING
 from pricevault.plans.products import expected_sql, queries
 from pricevault.plans.products.categorize import predict_categories
 from pricevault.plans.products.segments import price_segments
@@ -45,7 +46,8 @@ def test_distinct_users_are_estimated_within_five_percent(spark, data_dir):
     assert not groups
 
 
-def test_relisting_groups_equal_merging_sets_one_product_at_a_time(spark, data_dir):
+def test_relisting_groups_equal_merging_sets_one_product_at_a_time(spark, data_dir, configure):
+    configure({HOT_GROUP_SETTING: "2"})
     groups = []
     for product in read_latest_rows(data_dir, PRODUCTS):
         name, link = product["product_name"].strip(" ").encode().lower(), (product["product_link"] or "").split("?")[0]
