@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricevault.operators.components import connected_components
 from pricevault.plans.prices.summaries import log_prices
 from pricevault.sources.scratch import materialize
 
+_TOLERANCE = 1e-12
+
 
 def chained_category_index(facts: DataFrame) -> DataFrame:
     """A chained index per category: each link is the geometric mean of matched products' price ratios.
@@ -50,8 +53,9 @@ def date_effect_index(facts: DataFrame) -> DataFrame:
     """The least-squares index of log price = product effect + date effect, 100 on the first date.
 
     Subtracting each product's mean removes the product effects and leaves one equation per date.
-    Spark sums those equations; only they are collected, and their size depends on the calendar
-    alone. The index is null for dates that no chain of shared products connects to the first.
+    Conjugate gradients solve these without ever forming their matrix: each pass sends out one number
+    per date and sums one per date. The index is null for dates that no chain of shared products
+    connects to the first.
     """
     # A product has one row per date by now, so the calendar bounds its window and its list.
     centred = log_prices(facts).selectExpr(
@@ -70,50 +74,55 @@ def date_effect_index(facts: DataFrame) -> DataFrame:
     )
     days, counts, excess = (per_day[name].to_numpy() for name in ("day", "products", "excess"))
 
-    effects = _solve(np.diag(counts) - _shared_weights(products, days), excess)
+    patterns = materialize(products.groupBy(F.expr("seen.day AS days")).count())
+    connected = _connected_to_first(patterns, days)
+    free = connected & (np.arange(len(days)) > 0)
+    effects = _conjugate_gradients(lambda trial: free * _excess_under(patterns, days, trial), free * excess, counts)
     index = pa.table(
         {
             "full_date": pa.array(days, pa.int32()).cast(pa.date32()),
             "product_count": pa.array(counts, pa.int64()),
-            "price_index": pa.array(100 * np.exp(effects), pa.float64(), mask=np.isnan(effects)),
+            "price_index": pa.array(100 * np.exp(effects), pa.float64(), mask=~connected),
         }
     )
     return facts.sparkSession.createDataFrame(index)
 
 
-def _shared_weights(products: DataFrame, days: np.ndarray) -> np.ndarray:
-    """The Gram matrix of the products' dates, each product weighing the inverse of its number of dates.
+def _connected_to_first(patterns: DataFrame, days: np.ndarray) -> np.ndarray:
+    ties = patterns.selectExpr("days[0] AS a", "explode(days) AS b").distinct()
+    component = dict(connected_components(ties).collect())
+    labels = np.array([component.get(day, day) for day in days.tolist()], np.int64)
+    return labels == labels[:1]
 
-    Products with the same dates are counted first. Each task multiplies out its own patterns, and
-    Spark adds the tasks' matrices.
-    """
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((len(days), len(days)))
+def _excess_under(patterns: DataFrame, days: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """Each date's summed excess over its products' means, if the dates had these effects."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(days))
         for batch in batches:
             lengths = batch["days"].value_lengths().to_numpy()
-            columns = np.searchsorted(days, batch["days"].flatten().to_numpy())
-            present = np.zeros((batch.num_rows, len(days)))
-            present[np.repeat(np.arange(batch.num_rows), lengths), columns] = 1
-            gram += (present.T * (batch["count"].to_numpy() / lengths)) @ present
-        cells = np.flatnonzero(gram)
-        yield pa.record_batch({"cell": cells, "weight": gram.flat[cells]})
-
-    patterns = products.groupBy(F.expr("seen.day AS days")).count()
-    summed = patterns.mapInArrow(multiply, "cell bigint, weight double").groupBy("cell").sum("weight").toArrow()
-    weights = np.zeros((len(days), len(days)))
-    weights.flat[summed[0].to_numpy()] = summed[1].to_numpy()
-    return weights
-
-
-def _solve(equations: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    """The effects with the first fixed at 0, and NaN for those that aren't connected to it."""
-    connected = np.arange(len(excess)) == 0
-    frontier = connected.copy()
-    while frontier.any():
-        frontier = (equations[frontier] != 0).any(axis=0) & ~connected
-        connected |= frontier
-    effects = np.where(connected, 0.0, np.nan)
-    free = np.flatnonzero(connected)[1:]
-    effects[free] = np.linalg.solve(equations[np.ix_(free, free)], excess[free])
-    return effects
+            owners = np.repeat(np.arange(len(lengths)), lengths)
+            places = np.searchsorted(days, batch["days"].flatten().to_numpy())
+            excess = effects[places] - (np.bincount(owners, effects[places]) / lengths)[owners]
+            totals += np.bincount(places, excess * batch["count"].to_numpy()[owners], len(days))
+        yield pa.record_batch({"place": np.arange(len(days)), "excess": totals})
+
+    summed = patterns.mapInArrow(apply, "place bigint, excess double").groupBy("place").sum("excess")
+    return summed.toArrow().sort_by("place")[1].to_numpy()
+
+
+def _conjugate_gradients(
+    apply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
+) -> np.ndarray:
+    """Solve ``apply(x) = target`` to convergence, for a positive definite map with a diagonal near ``scale``."""
+    solution, residual = np.zeros(len(target)), target
+    direction = residual / scale
+    error = first_error = residual @ direction
+    while error > _TOLERANCE**2 * first_error:
+        response = apply(direction)
+        step = error / (direction @ response)
+        solution, residual = solution + step * direction, residual - step * response
+        error, earlier = residual @ (residual / scale), error
+        direction = residual / scale + error / earlier * direction
+    return solution
