@@ -35,11 +35,6 @@ class NumberFormat:
     def is_number(self, cleaned: Column | str) -> Column:
         return F.regexp_like(cleaned, F.lit(self.pattern))
 
-    def parse(self, raw: Column | str) -> Column:
-        """The number, or null if the text is blank, is no number or doesn't fit the type."""
-        cleaned = self.clean(raw)
-        return F.when(self.is_number(cleaned), cleaned.try_cast(self.sql_type))
-
 
 MONEY_FORMAT = NumberFormat(PRICE, "₹,")
 PERCENTAGE_FORMAT = NumberFormat(PERCENTAGE, "%")

@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.functions.money import BASE_CURRENCY
 from pricevault.schemas import Table
-from pricevault.sources.catalog_csv import read_catalog_csv, write_catalog_csv
+from pricevault.sources.catalog_csv import (
+    SURPLUS_FIELDS,
+    long_records,
+    read_catalog_csv,
+    usable_records,
+    write_catalog_csv,
+)
+from pricevault.sources.scratch import write_measured
+
+log = logging.getLogger(__name__)
 
 # The markets that lines are spread over, with three cities each.
 MARKETS = {
@@ -42,7 +53,14 @@ def enrich_lines(lines: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def write_enriched(lines: DataFrame, output_dir: str, seed: int = 0) -> DataFrame:
-    """Write the enriched lines to a new CSV folder and return what it holds."""
-    enriched = enrich_lines(lines, seed)
+    """Write the enriched lines to a new CSV folder and return what it holds.
+
+    Records that ``read_exported_csv`` found to be too long go to the Parquet table ``_long_records`` in it.
+    """
+    enriched = enrich_lines(usable_records(lines), seed)
     write_catalog_csv(enriched, output_dir)
+    if SURPLUS_FIELDS in lines.columns:
+        aside = f"{output_dir}/_long_records"
+        if count := write_measured(long_records(lines), aside, count="count(*)")["count"]:
+            log.warning("%d records have too many fields: see %s", count, aside)
     return read_catalog_csv(lines.sparkSession, output_dir, Table("enriched_lines", dict(enriched.dtypes)))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from pricevault.functions.text import stored_text
+from pricevault.operators.rows import union_all
 from pricevault.plans.catalog import normalize
 from pricevault.plans.catalog.normalize import QUARANTINE
 from pricevault.schemas import CATEGORIES, LOCATIONS, PRODUCTS, REVIEWS, USERS, Table
 from pricevault.session import job_pool
+from pricevault.sources.catalog_csv import RAW_RECORD, SURPLUS_FIELDS, long_records, usable_records
 from pricevault.sources.scratch import materialize
 from pricevault.sources.store import Snapshot, TableStore
 
@@ -16,28 +20,52 @@ def load_catalog(lines: DataFrame, operational_dir: str) -> Snapshot:
     """Replace the five operational tables and the quarantine with the content of a catalog file.
 
     The file is parsed once. Ids start again from 1, bad fields go to the quarantine instead of
-    stopping the load, and the earlier tables stay readable until all six are written.
+    stopping the load, and the earlier tables stay readable until all six are written. Records that
+    ``read_exported_csv`` found to be too long load nothing, and go to the quarantine whole.
     """
     store = TableStore(lines.sparkSession, operational_dir)
     before = store.snapshot()
-    parsed = materialize(normalize.parse_lines(lines))
+    parsed = materialize(normalize.parse_lines(usable_records(lines)))
     written = {}
 
     def stored(table: Table) -> DataFrame:
         return store.read(table, written[table].result().folders)
 
-    def keys(table: Table) -> DataFrame:
-        return stored(table).select(table.key)
+    def findings() -> DataFrame:
+        faults = normalize.quarantine(parsed, unloaded.result())
+        if SURPLUS_FIELDS not in lines.columns:
+            return faults
+        return faults.union(long_records(lines).selectExpr("line_no", "'record'", "'too_many_fields'", RAW_RECORD))
 
     builders = {
         CATEGORIES: lambda: normalize.categories(parsed),
         USERS: lambda: normalize.users(parsed),
         PRODUCTS: lambda: normalize.products(parsed).join(stored(CATEGORIES), "category_name", "left"),
-        REVIEWS: lambda: normalize.reviews(parsed, keys(PRODUCTS), keys(USERS)),
-        LOCATIONS: lambda: normalize.locations(parsed, keys(PRODUCTS)),
-        QUARANTINE: lambda: normalize.quarantine(parsed, keys(PRODUCTS), keys(USERS)),
+        REVIEWS: lambda: normalize.reviews(parsed, unloaded.result()),
+        LOCATIONS: lambda: normalize.locations(parsed, stored(PRODUCTS).select("product_id")),
+        QUARANTINE: findings,
     }
     with job_pool(store.spark) as submit:
+        unloaded = submit(normalize.unloaded_parents, parsed)
         for table in builders:
             written[table] = submit(lambda table: store.write(table, builders[table]()), table)
         return before.commit(replace={table: job.result().folders for table, job in written.items()}, last_ids={})
+
+
+def record_report(lines: DataFrame, loaded: Snapshot) -> DataFrame:
+    """Per product id of an exported file, its whole, short and long records, and what was loaded of it."""
+    shapes = {"whole_records": "= 0", "short_records": "< 0", "long_records": "> 0"}
+    marks = [F.expr(f"int({SURPLUS_FIELDS} {test}) AS {name}") for name, test in shapes.items()]
+    rows = [
+        lines.select(stored_text("product_id").alias("product_id"), *marks),
+        loaded.read(PRODUCTS).select("product_id", "actual_price", "currency"),
+        loaded.read(REVIEWS).selectExpr("product_id", "1 AS review_count"),
+        loaded.read(LOCATIONS).selectExpr("product_id", "1 AS location_count"),
+    ]
+
+    def counted(*names: str) -> list[Column]:
+        return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
+
+    product = [F.max(name).alias(name) for name in ("actual_price", "currency")]
+    per_product = union_all(rows).groupBy("product_id")
+    return per_product.agg(*counted(*shapes), *product, *counted("review_count", "location_count"))

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.numbers import COUNT_FORMAT, MONEY_FORMAT, PERCENTAGE_FORMAT, RATING_FORMAT
 from pricevault.functions.text import stored_text, top_category
-from pricevault.operators.joins import sized
+from pricevault.operators.joins import measured, sized
 from pricevault.operators.keys import number_rows
 from pricevault.operators.rows import first_per_key, union_all
+from pricevault.operators.sizing import fits_broadcast
+from pricevault.operators.skew import HotKeys
 from pricevault.schemas import CATALOG_LINES, ID, PRODUCTS, REVIEWS, TEXT, USERS, Table
 
 QUARANTINE = Table("quarantine", {"line_no": ID, "field_name": TEXT, "reason": TEXT, "raw_value": TEXT})
@@ -29,6 +31,7 @@ _NUMBER_FORMATS = {
 }
 _NULL_IF_UNREADABLE = ("rating", "rating_count")
 _TEXT_FIELDS = [name for name in CATALOG_LINES.names if name not in ("line_no", "category", *_NUMBER_FORMATS)]
+_REVIEW_PARENTS = ("product_id", "user_id")
 _NAMES_REVIEW = "review_id IS NOT NULL AND product_id IS NOT NULL AND user_id IS NOT NULL"
 
 
@@ -114,18 +117,42 @@ def loaded_product_ids(parsed: DataFrame) -> DataFrame:
     return sized(firsts.where("first IS NOT NULL").select("product_id"))
 
 
-def loaded_user_ids(parsed: DataFrame) -> DataFrame:
-    return sized(user_lines(parsed).select("user_id").distinct())
+def unloaded_parents(parsed: DataFrame) -> DataFrame:
+    """The ``field_name`` and ``parent_id`` of each product and user that a review names but no line loads."""
+    ids = "'product_id', product_id, sound_line_no IS NOT NULL, 'user_id', user_id, user_name IS NOT NULL"
+    named = parsed.selectExpr(f"{_NAMES_REVIEW} AS reviewed", f"stack(2, {ids}) AS (field_name, parent_id, loads)")
+    judged = named.groupBy("field_name", "parent_id").agg(F.expr("max(reviewed) AND NOT max(loads) AS missing"))
+    return measured(judged.where("missing").drop("missing"))
 
 
-def reviews(parsed: DataFrame, product_ids: DataFrame, user_ids: DataFrame) -> DataFrame:
-    """Each review from the first line whose product and user were both loaded."""
-    usable = (
-        parsed.where(_NAMES_REVIEW)
-        .join(product_ids, "product_id", "left_semi")
-        .join(user_ids, "user_id", "left_semi")
-    )
-    return first_per_key(usable.select(*REVIEWS.names, "line_no"), ["review_id"], ["line_no"]).drop("line_no")
+def _unloaded(unloaded: DataFrame, name: str) -> DataFrame:
+    return unloaded.where(f"field_name = '{name}'").selectExpr(f"parent_id AS {name}")
+
+
+def _orphans(parsed: DataFrame, unloaded: DataFrame) -> DataFrame:
+    """The findings about reviews whose product or user didn't load. No text is joined."""
+    reviewing, found = parsed.where(_NAMES_REVIEW), []
+    for name in _REVIEW_PARENTS:
+        hot = HotKeys() if fits_broadcast(unloaded) else HotKeys.of(reviewing, name)
+        lines = hot.join(reviewing, _unloaded(unloaded, name), name, "line_no", "left_semi")
+        findings = lines.selectExpr("line_no", f"'{name}'", "'unknown_parent'", f"raw_{name}")
+        found.append(findings.toDF(*QUARANTINE.names))
+    return union_all(found)
+
+
+def reviews(parsed: DataFrame, unloaded: DataFrame) -> DataFrame:
+    """Each review from the first line whose product and user were both loaded.
+
+    Parents that didn't load are few, and filter the lines as they are read. If they prove too many to
+    broadcast, their lines are found on the ids alone. Either way no text is shuffled by product or user.
+    """
+    usable = parsed.where(_NAMES_REVIEW).select(*REVIEWS.names, "line_no")
+    if fits_broadcast(unloaded):
+        for name in _REVIEW_PARENTS:
+            usable = usable.join(_unloaded(unloaded, name), name, "left_anti")
+    else:
+        usable = usable.join(measured(_orphans(parsed, unloaded).select("line_no")), "line_no", "left_anti")
+    return first_per_key(usable, ["review_id"], ["line_no"]).select(*REVIEWS.names)
 
 
 def locations(parsed: DataFrame, product_ids: DataFrame) -> DataFrame:
@@ -135,16 +162,10 @@ def locations(parsed: DataFrame, product_ids: DataFrame) -> DataFrame:
     return numbered.select("location_id", "product_id", "country", "city")
 
 
-def quarantine(parsed: DataFrame, product_ids: DataFrame, user_ids: DataFrame) -> DataFrame:
+def quarantine(parsed: DataFrame, unloaded: DataFrame) -> DataFrame:
     """One row per field that keeps a product or a review from loading, with the reason."""
     findings = ", ".join(f"'{name}', {name}_fault, raw_{name}" for name in _FAULTS)
     faults = parsed.selectExpr(
         "line_no", f"stack({len(_FAULTS)}, {findings}) AS (field_name, reason, raw_value)"
     ).where("reason IS NOT NULL")
-    orphans = [
-        parsed.where(_NAMES_REVIEW)
-        .join(loaded, name, "left_anti")
-        .selectExpr("line_no", f"'{name}' AS field_name", "'unknown_parent' AS reason", f"raw_{name} AS raw_value")
-        for name, loaded in (("product_id", product_ids), ("user_id", user_ids))
-    ]
-    return union_all([faults, *orphans])
+    return faults.union(_orphans(parsed, unloaded))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pricevault.functions.text import category_levels, comparable, null_if_empty, stored_text
 from pricevault.operators.rows import union_all
 from pricevault.schemas import CATALOG_LINES, TEXT_LIMITS
-from pricevault.sources.scratch import materialize_measured
 
 # The fields that should agree on all lines that share a key.
 _DEPENDENT_FIELDS = {
@@ -18,8 +17,6 @@ _DEPENDENT_FIELDS = {
     "user_id": ("user_name",),
     "review_id": ("product_id", "user_id", "review_title", "review_content"),
 }
-# A frequent-items sketch with this many counters is off by less than 1/4000 of all lines.
-_SKETCH_COUNTERS = 10_000
 
 
 def required_value_counts(lines: DataFrame) -> DataFrame:
@@ -75,26 +72,12 @@ def path_rollup(lines: DataFrame) -> DataFrame:
 
 
 def heavy_products(lines: DataFrame, top: int = 20) -> DataFrame:
-    """The products with the most lines, from a sketch that needs no shuffle of the ids.
-
-    The sketch reports only products that stand out from its own error. If the file is so even that
-    fewer than ``top`` do, the lines are counted exactly instead.
-    """
+    """The products with the most lines. Each task sends on one count per product, and the estimates are exact."""
     ids = lines.select("product_id").where("product_id <> ''")
-    sketch = f"approx_top_k(product_id, {_SKETCH_COUNTERS}, {_SKETCH_COUNTERS})"
-    summary, measured = materialize_measured(
-        ids.selectExpr(f"{sketch} AS heavy", "count(*) AS total_lines"),
-        found="max(size(heavy))",
-        total_lines="max(total_lines)",
-    )
-    if measured["found"] < top:
-        exact = ids.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(top)
-        summary = exact.selectExpr(
-            "collect_list(struct(product_id AS item, count)) AS heavy",
-            f"{measured['total_lines']}L AS total_lines",
-        )
-    ranked = f"slice(sort_array(transform(heavy, h -> struct(-h.count AS fewer, h.item AS id))), 1, {top})"
-    return summary.selectExpr(f"posexplode({ranked}) AS (position, product)", "total_lines").selectExpr(
+    heaviest = ids.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(top)
+    summary = heaviest.selectExpr("sort_array(collect_list(struct(-count AS fewer, product_id AS id))) AS ranked")
+    summary = summary.withColumn("total_lines", ids.agg(F.count("*")).scalar())
+    return summary.selectExpr("posexplode(ranked) AS (position, product)", "total_lines").selectExpr(
         "position + 1 AS heavy_rank",
         "product.id AS product_id",
         "-product.fewer AS line_estimate",

@@ -74,7 +74,7 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The file's reviews whose product and user load."""
     parsed = _parsed(spark, data_dir)
-    return normalize.reviews(parsed, normalize.loaded_product_ids(parsed), normalize.loaded_user_ids(parsed))
+    return normalize.reviews(parsed, normalize.unloaded_parents(parsed))
 
 
 def ingest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,9 +86,8 @@ def ingest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every field that keeps a product or a review from loading."""
     parsed = _parsed(spark, data_dir)
-    loaded = normalize.loaded_product_ids(parsed), normalize.loaded_user_ids(parsed)
-    store = TableStore.in_scratch(spark, "quarantine")
-    return store.replace({QUARANTINE: normalize.quarantine(parsed, *loaded)}).read(QUARANTINE)
+    findings = normalize.quarantine(parsed, normalize.unloaded_parents(parsed))
+    return TableStore.in_scratch(spark, "quarantine").replace({QUARANTINE: findings}).read(QUARANTINE)
 
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +106,5 @@ def category_path_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty products with the most lines, with approximate counts."""
+    """The twenty products with the most lines, with their counts."""
     return profile.heavy_products(read_table(spark, data_dir, CATALOG_LINES))

@@ -14,6 +14,11 @@ _READING = {**_DIALECT, "multiLine": "true", "enforceSchema": "false", "mode": "
 _LINE_END = "\n"
 # Each file is read by a single task, so none may grow large.
 _LINES_PER_FILE = 200_000
+# A field with the comma before it.
+_FIELD = ',(?:"(?:[^"]++|"")*+")?[^,]*+'
+
+SURPLUS_FIELDS = "_surplus_fields"
+RAW_RECORD = "_raw_record"
 
 
 def write_catalog_csv(lines: DataFrame, path: str) -> None:
@@ -42,18 +47,35 @@ def read_exported_csv(spark: SparkSession, path: str, layout: Table = CATALOG_LI
 
     Columns are found by name, further ones are passed on, and any line ending will do. Without a
     ``line_no`` column, lines are numbered through the files in the order of their paths.
+
+    No ragged record fails the read. A short one's missing fields are null. ``_surplus_fields`` says how
+    many more fields than the header a record has, and ``_raw_record`` is its text unless that is 0.
     """
     header = spark.read.options(**_READING).csv(str(path)).columns
     missing = [name for name in layout.names[1:] if name not in header]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    declared = ", ".join(f"`{name}` {TEXT}" for name in header)
-    lines = spark.read.schema(declared).options(**_READING).csv(str(path))
+    declared = ", ".join(f"`{name}` {TEXT}" for name in (*header, RAW_RECORD))
+    reader = spark.read.schema(declared).options(**_READING)
+    lines = reader.csv(str(path), mode="PERMISSIVE", columnNameOfCorruptRecord=RAW_RECORD)
     if "line_no" not in header:
         located = lines.selectExpr("*", "_metadata.file_path AS _path", "monotonically_increasing_id() AS _row")
         lines = number_rows(located, "line_no", "_path", "_row")
     further = [f"`{name}`" for name in header if name not in CATALOG_LINES.columns and name not in layout.columns]
-    return lines.selectExpr("bigint(line_no) AS line_no", *_text_fields(layout), *further)
+    fields = f"array_size(regexp_extract_all(',' || {RAW_RECORD}, '{_FIELD}', 0))"
+    shape = f"coalesce({fields} - {len(header)}, 0) AS {SURPLUS_FIELDS}", RAW_RECORD
+    return lines.selectExpr("bigint(line_no) AS line_no", *_text_fields(layout), *further, *shape)
+
+
+def usable_records(lines: DataFrame) -> DataFrame:
+    """The lines whose fields can be trusted to stand in their columns: all but those with too many."""
+    if SURPLUS_FIELDS not in lines.columns:
+        return lines
+    return lines.where(f"{SURPLUS_FIELDS} <= 0").drop(SURPLUS_FIELDS, RAW_RECORD)
+
+
+def long_records(lines: DataFrame) -> DataFrame:
+    return lines.where(f"{SURPLUS_FIELDS} > 0").select("line_no", RAW_RECORD)
 
 
 def _text_fields(layout: Table) -> list[str]:

@@ -6,6 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The ``maxFileAge`` at which a file stream passes over no file.
+ANY_AGE = "36500d"
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""

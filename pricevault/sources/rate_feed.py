@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricevault.schemas import RATE
+from pricevault.sources.files import ANY_AGE
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ANSWER = f"result: string, base_code: variant, conversion_rates: map<string, {RATE}>"
@@ -28,14 +29,16 @@ _REJECTION = """
 def _whole_object(text: str, fields: str) -> Column:
     """Parse text that is one JSON object and nothing more, else give null.
 
-    ``from_json`` ignores whatever follows the first value, so the text is put in an envelope whose
-    last field is reached only if the text ends where it should.
+    ``from_json`` ignores whatever follows the first value, so the text is put in an array before a
+    seal, which is reached only if the text ends where it should. The seal is a digest of the text,
+    so the text can't forge it.
     """
-    wrapped = F.concat(F.lit('{"body":['), text, F.lit('],"whole":true}'))
-    envelope = F.from_json(wrapped, f"body array<struct<{fields}>>, whole boolean", _STRICT_JSON)
+    seal = F.md5(text)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    values = F.from_json(sealed, f"array<struct<{fields}, _seal: string>>", _STRICT_JSON)
     return F.transform(
-        F.array(envelope),
-        lambda parsed: F.when(parsed["whole"] & (F.size(parsed["body"]) == 1), parsed["body"][0]),
+        F.array(values),
+        lambda parsed: F.when((F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal), F.get(parsed, 0)),
     )[0]
 
 
@@ -78,7 +81,7 @@ def accepted_quotes(parsed: DataFrame) -> DataFrame:
 def read_response_files(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
     """Read answers that were saved one per file. A file's time in UTC is its ``fetched_at``."""
     micros = "unix_micros(_metadata.file_modification_time)"
-    reader = spark.readStream if streaming else spark.read
+    reader = spark.readStream.option("maxFileAge", ANY_AGE) if streaming else spark.read
     return reader.text(str(path), wholetext=True).selectExpr(
         "xxhash64(_metadata.file_path) AS response_id",
         f"TIMESTAMP_NTZ '1970-01-01' + {micros} * INTERVAL '0.000001' SECOND AS fetched_at",

@@ -1,13 +1,16 @@
+import re
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 
+from pricevault.operators.skew import HOT_GROUP_SETTING
 from pricevault.plans.catalog import expected_sql, normalize, profile, queries
 from pricevault.plans.catalog.enrich import MARKETS, enrich_lines
-from pricevault.plans.catalog.load import load_catalog
+from pricevault.plans.catalog.load import load_catalog, record_report
 from pricevault.schemas import CATALOG_LINES, CATEGORIES, LOCATIONS, PRODUCTS, RAW_CATALOG_LINES, REVIEWS, USERS
-from tests.support import assert_matches_sql, assert_same_rows, frame, name_of, read_data, rows_of
+from pricevault.sources.catalog_csv import read_exported_csv
+from tests.support import assert_matches_sql, assert_same_rows, frame, name_of, plan_of, read_data, rows_of
 
 EXPECTED = {
     queries.ingest_catalog_file: expected_sql.LOADED_PRODUCT_SUMMARY,
@@ -72,6 +75,25 @@ def test_loading_replaces_the_tables_and_sets_bad_fields_aside(spark, tmp_path):
     )
 
 
+def test_a_ragged_file_loads_its_short_records_and_sets_the_long_ones_aside(spark, tmp_path):
+    # Damaged on purpose.
+    too_long = "2,q,Cord,Home,,7" + "," * 14
+    (tmp_path / "a.csv").write_text("\n".join([",".join(CATALOG_LINES.names), "1,p,Lamp,Home,,5", too_long]))
+    lines = read_exported_csv(spark, tmp_path / "a.csv")
+    loaded = load_catalog(lines, tmp_path / "store")
+    assert rows_of(loaded.read(normalize.QUARANTINE)) == [(2, "record", "too_many_fields", too_long)]
+    expected = [("p", 0, 1, 0, Decimal(5), None, 0, 1), ("q", 0, 0, 1, None, None, 0, 0)]
+    assert_same_rows(record_report(lines, loaded), expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_review_text_is_never_shuffled_by_product_or_user(spark, awkward_dir, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, HOT_GROUP_SETTING: "5"})
+    reviews = queries.ingest_reviews(spark, awkward_dir)
+    assert not re.search(r"hashpartitioning\((product|user)_id", plan_of(reviews))
+    assert_matches_sql(reviews, awkward_dir, expected_sql.REVIEWS_WITH_LOADED_PARENTS)
+
+
 def assert_heavy_products(result, counts: Counter):
     listed, total = sorted(rows_of(result)), counts.total()
     assert [row[0] for row in listed] == list(range(1, min(20, len(counts)) + 1))
@@ -87,7 +109,7 @@ def test_heavy_products_are_within_their_error_bounds(spark, data_dir):
     assert_heavy_products(queries.approx_heavy_products(spark, data_dir), counts)
 
 
-def test_twenty_products_are_listed_even_if_the_sketch_sees_only_one(spark):
+def test_twenty_products_are_listed_even_if_only_one_stands_out(spark):
     lines = spark.range(150_000).selectExpr("IF(id % 3 = 0, 'hot', string(id)) AS product_id")
     counts = Counter(str(n) if n % 3 else "hot" for n in range(150_000))
     assert_heavy_products(profile.heavy_products(lines), counts)

@@ -4,8 +4,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from pricevault.functions import money, numbers, text, times
-from pricevault.schemas import TEXT, TIME, Table
+from pricevault.functions import money, text, times
+from pricevault.plans.catalog.normalize import parse_lines
+from pricevault.schemas import CATALOG_LINES, TEXT, TIME, Table
 from tests.support import frame
 
 
@@ -14,33 +15,39 @@ def evaluate(spark, column, inputs, kind=TEXT, name="raw"):
     return dict(rows.select(F.col(name).alias("given"), column).collect())
 
 
+def parsed(spark, field, inputs):
+    inputs = list(inputs)
+    lines = frame(spark, CATALOG_LINES, [{"line_no": number, field: raw} for number, raw in enumerate(inputs)])
+    return {inputs[number]: value for number, value in parse_lines(lines).select("line_no", field).collect()}
+
+
 @pytest.mark.parametrize(
-    "form, cases",
+    "field, cases",
     [
         (
-            numbers.MONEY_FORMAT,
+            "actual_price",
             {"₹1,099": "1099", "₹ 1,49,900": "149900", "\xa0.5\t": "0.5", "1.005": "1.01", "-1.005": "-1.01"},
         ),
-        (numbers.PERCENTAGE_FORMAT, {"64%": "64", " 12 % ": "12", "33.335": "33.34"}),
-        (numbers.RATING_FORMAT, {" 4.2 ": "4.2", "9.994": "9.99"}),
-        (numbers.COUNT_FORMAT, {"24,269": "24269", "007": "7", "2147483647": "2147483647"}),
+        ("discount_percentage", {"64%": "64", " 12 % ": "12", "33.335": "33.34"}),
+        ("rating", {" 4.2 ": "4.2", "9.994": "9.99"}),
+        ("rating_count", {"24,269": "24269", "007": "7", "2147483647": "2147483647"}),
     ],
 )
-def test_numbers_are_read_exactly(spark, form, cases):
-    assert evaluate(spark, form.parse("raw"), cases) == {raw: Decimal(value) for raw, value in cases.items()}
+def test_numbers_are_read_exactly(spark, field, cases):
+    assert parsed(spark, field, cases) == {raw: Decimal(value) for raw, value in cases.items()}
 
 
 @pytest.mark.parametrize(
-    "form, cases",
+    "field, cases",
     [
-        (numbers.MONEY_FORMAT, [None, "", "₹", "$5", "1e3", "1.2.3", "1 0", "٣", "99999999.995"]),
-        (numbers.PERCENTAGE_FORMAT, ["%", "1,0", "1000%"]),
-        (numbers.RATING_FORMAT, ["nan", "12f", "4.2d", "4,5", "|", "12"]),
-        (numbers.COUNT_FORMAT, ["7.0", "-1", "2k", "2147483648"]),
+        ("actual_price", [None, "", "₹", "$5", "1e3", "1.2.3", "1 0", "٣", "99999999.995"]),
+        ("discount_percentage", ["%", "1,0", "1000%"]),
+        ("rating", ["nan", "12f", "4.2d", "4,5", "|", "12"]),
+        ("rating_count", ["7.0", "-1", "2k", "2147483648"]),
     ],
 )
-def test_blank_unreadable_and_oversized_numbers_are_null(spark, form, cases):
-    assert evaluate(spark, form.parse("raw"), cases) == dict.fromkeys(cases)
+def test_blank_unreadable_and_oversized_numbers_are_null(spark, field, cases):
+    assert parsed(spark, field, cases) == dict.fromkeys(cases)
 
 
 def test_text_is_cut_by_code_points_and_not_trimmed(spark):

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pricevault.schemas import CATEGORIES, ID, RATE_RESPONSES, TEXT, USER_EXTRACTS, USERS, Table
-from pricevault.sources.catalog_csv import read_catalog_csv, read_exported_csv, write_catalog_csv
+from pricevault.sources.catalog_csv import read_catalog_csv, read_exported_csv, usable_records, write_catalog_csv
 from pricevault.sources.rate_feed import accepted_quotes, parse_responses, read_response_files
 from pricevault.sources.scratch import materialize, scratch_folder, shared_folder
 from pricevault.sources.store import TableStore
@@ -39,7 +39,7 @@ class TestCatalogCsv:
         (tmp_path / "2.csv").write_bytes(header + b"r3,x,a longer file comes first in a scan\r\n")
         (tmp_path / "1.csv").write_bytes(header + b'r1,x,"two\nlines"\r\n,x,"say ""hi"""\r\n')
         assert_same_rows(
-            read_exported_csv(spark, tmp_path, LAYOUT),
+            usable_records(read_exported_csv(spark, tmp_path, LAYOUT)),
             [
                 (1, "two\nlines", "r1", "x"),
                 (2, 'say "hi"', None, "x"),
@@ -47,6 +47,15 @@ class TestCatalogCsv:
             ],
         )
 
+    def test_short_and_long_records_are_told_by_their_fields(self, spark, tmp_path):
+        # Damaged on purpose.
+        records = ["1,,", "2", '3,"a,""b"",\nc"', "4,a,b,", '5,"x,",b,c,"d,e"']
+        (tmp_path / "a.csv").write_text("\n".join(["line_no,left_text,right_text", *records]))
+        assert_same_rows(
+            read_exported_csv(spark, tmp_path, LAYOUT).drop("_raw_record"),
+            [(1, None, None, 0), (2, None, None, -2), (3, 'a,"b",\nc', None, -1), (4, "a", "b", 1), (5, "x,", "b", 2)],
+        )
+
     def test_an_export_without_a_needed_column_is_refused(self, spark, tmp_path):
         (tmp_path / "a.csv").write_text("left_text\na\n")
         with pytest.raises(ValueError, match="right_text"):
@@ -65,6 +74,7 @@ class TestRateFeed:
         # These broken answers are made up for the test.
         flawed = {
             "not_json": [None, "", "<html>", answer()[:-1], answer() + "x", answer() + "}", answer() * 2]
+            + [answer() + tail for tail in ('],"x":[1', '],"whole":true} junk', "] junk", ',{"_seal":""}] junk')]
             + [f"[{answer()}]", f"{answer()},{answer()}", answer().replace('"', "'"), answer('{"EUR": NaN}')],
             "not_success": [answer(result='"Success"'), answer(result="null"), "{}"],
             "no_base": [answer(base="840"), answer(base="null"), answer(base="[]")],
