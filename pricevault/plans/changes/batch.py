@@ -106,13 +106,15 @@ def apply_changes(tables: Tables, requests: DataFrame, operational_dir: str) ->
     """Commit the five changed tables together with the outcome of every request.
 
     The store remembers the greatest ids that it has seen, so that of a deleted row is not given out again.
+    Nor is one that a product still names, so a new category never adopts the products of a lost one.
     """
     store = TableStore(requests.sparkSession, operational_dir)
     last_ids = dict(store.snapshot().state.get("last_ids", {}))
     added: dict[Table, DataFrame] = {}
 
     def with_new_ids(table: Table, rows: DataFrame) -> DataFrame:
-        last_id = max(last_ids.get(table.key, 0), greatest(tables[table], table.key))
+        in_use = union_all(held.select(table.key) for held in tables.values() if table.key in held.columns)
+        last_id = max(last_ids.get(table.key, 0), greatest(in_use, table.key))
         numbered = number_rows(rows, table.key, "request_id", after=last_id)
         last_ids[table.key] = last_id + numbered.count()
         return numbered

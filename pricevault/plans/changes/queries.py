@@ -13,7 +13,7 @@ from pricevault.plans.warehouse.load import merge_extracts
 from pricevault.schemas import CATEGORIES, CHANGE_REQUESTS, OPERATIONAL_TABLES, PRODUCTS, STAGED_RATES, Table
 from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import TableStore
-from pricevault.sources.tables import extract_of, read_current, read_extracts, read_table
+from pricevault.sources.tables import extract_of, read_current, read_present_extract, read_table
 
 _NAMED_PRODUCTS = Table("products", {name: CHANGE_REQUESTS.columns[name] for name in NAMED_PRODUCT_COLUMNS})
 
@@ -53,13 +53,10 @@ def delete_products_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_batch_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions that the batch would open and close in each history table, cascades included.
 
-    The latest extract is loaded into a trial warehouse, and the changed tables a moment after it.
+    The tables that the batch starts from are loaded into a trial warehouse, and the changed ones a moment later.
     """
-    requests = read_table(spark, data_dir, CHANGE_REQUESTS)
-    extracts = read_extracts(spark, data_dir, *OPERATIONAL_TABLES, STAGED_RATES)[-1:]
-    if extracts:
-        tables, moment_later = extracts[0].tables, extracts[0].load_time + timedelta.resolution
-        changed = batch.apply_changes(tables, requests, scratch_folder(spark, "operational"))
-        extracts.append(extract_of(changed, tables[STAGED_RATES], moment_later))
+    requests, present = read_table(spark, data_dir, CHANGE_REQUESTS), read_present_extract(spark, data_dir)
+    changed = batch.apply_changes(present.tables, requests, scratch_folder(spark, "operational"))
+    extracts = [present, extract_of(changed, present.tables[STAGED_RATES], present.load_time + timedelta.resolution)]
     summary = merge_extracts(spark, extracts, scratch_folder(spark, "warehouse")).run_summary()
     return summary.where("run_id = 2").drop("run_id", "load_time")

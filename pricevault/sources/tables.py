@@ -84,6 +84,14 @@ def read_latest(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_current(spark, data_dir, table)[table]
 
 
+def read_present_extract(spark: SparkSession, data_dir: str) -> Extract:
+    """Each operational table's own latest extract and the staged rates, at the latest of the extracts' times."""
+    archive = ExtractArchive(spark, data_dir, OPERATIONAL_TABLES)
+    tables = {table: archive.latest(table) for table in OPERATIONAL_TABLES}
+    staged = read_table(spark, data_dir, STAGED_RATES)
+    return Extract(max(archive.run_times, default=NEVER), {**tables, STAGED_RATES: staged})
+
+
 def read_extracts(spark: SparkSession, data_dir: str, *tables: Table) -> list[Extract]:
     """One extract per time at which any of the tables was copied, with the staged rates if listed."""
     archive = ExtractArchive(spark, data_dir, [table for table in tables if table is not STAGED_RATES])

@@ -62,7 +62,8 @@ class OneAtATime:
 
     def insert(self, table, values):
         if table.key not in values:
-            values = {**values, table.key: max(row[table.key] for row in self.tables[table]) + 1}
+            in_use = (row.get(table.key) or 0 for rows in self.tables.values() for row in rows)
+            values = {**values, table.key: max(in_use) + 1}
         self.tables[table].append(dict(values))
         return 1
 
@@ -126,3 +127,20 @@ def test_the_impact_is_that_of_merging_the_changed_tables(spark, awkward_dir, tm
     folder = write_data(tmp_path, {**two_runs, STAGED_RATES: read_data(awkward_dir, STAGED_RATES)})
     _, counts = run_sql(folder, VERSION_COUNTS_PER_RUN)
     assert_same_rows(queries.change_batch_impact(spark, awkward_dir), [row[2:] for row in counts if row[0] == 2])
+
+
+def test_the_impact_includes_a_table_that_is_one_extract_behind(spark, tmp_path):
+    lamp = {
+        "product_id": "p", "product_name": "Lamp", "category_id": 1, "actual_price": 5, "extracted_at": RUN_TIMES[1]
+    }
+    rows = {CATEGORIES: [(1, "Home", RUN_TIMES[1])], PRODUCTS: [lamp], LOCATIONS: [(1, "p", "UK", None, RUN_TIMES[0])]}
+    tables = {EXTRACTS_OF[table]: own for table, own in rows.items()} | {CHANGE_REQUESTS: [(1, "delete_product", "p")]}
+    impact = queries.change_batch_impact(spark, write_data(tmp_path, tables)).where("closed_count > 0")
+    assert_same_rows(impact, [("products", 0, 1, 0), ("locations", 0, 1, 0)])
+
+
+def test_a_new_category_does_not_adopt_the_products_of_a_lost_one(spark, tmp_path):
+    rows = {CATEGORIES: [(1, "Home")], PRODUCTS: [("p", "Lamp", 2)]}
+    tables = {table: frame(spark, table, rows.get(table, [])) for table in OPERATIONAL_TABLES}
+    changed = batch.apply_changes(tables, frame(spark, CHANGE_REQUESTS, [(1, "add_category", None, "Toys")]), tmp_path)
+    assert_same_rows(changed.read(CATEGORIES), [(1, "Home"), (3, "Toys")])
