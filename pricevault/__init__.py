@@ -1,3 +1,3 @@
 """A pricing warehouse on Spark: catalog ingest, Type 2 history, a star schema and its reports."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from pricevault.functions.times import OPEN_END, time_sql
 
-KEPT = "kept"
 CLOSED = "closed"
 OPENED = "opened"
 SKIPPED = "skipped"
 
+_STORED = "stored"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -71,9 +72,9 @@ def merge_versions(
 ) -> DataFrame:
     """Merge a full copy of the source, one row per key, into the open versions.
 
-    Each open version comes back with the ``outcome`` kept or closed. A source row comes back as
-    opened or skipped, or not at all if it changes nothing; a skipped row leaves its key's version
-    open. Nulls equal nulls. ``close_other_scopes`` closes the lines that no source row continues.
+    Only changes come back: open versions with the ``outcome`` closed, and source rows as opened or
+    skipped. A skipped row leaves its key's version open.
+    Nulls equal nulls. ``close_other_scopes`` closes the lines that no source row continues.
 
     Both sides go through one shuffle on the key and are sorted so that a source row stands just
     before the version that it is compared with. Each row then only looks at its neighbour.
@@ -83,20 +84,19 @@ def merge_versions(
     incoming = first_versions(source, tracking, run).selectExpr(
         *packed, "outcome AS side", "missing_parent", "parent_id"
     )
-    rows = incoming.union(open_versions.selectExpr(*packed, f"'{KEPT}'", "NULL", "NULL"))
+    rows = incoming.union(open_versions.selectExpr(*packed, f"'{_STORED}'", "NULL", "NULL"))
 
-    order, in_source = f"side = '{KEPT}'", "false"
+    order, in_source = f"side = '{_STORED}'", "false"
     if tracking.scope:
         order += f", tracked DESC, {tracking.surrogate_key} DESC"
     if tracking.scope and not close_other_scopes:
-        in_source = f"max(side <> '{KEPT}') OVER (PARTITION BY {tracking.key})"
+        in_source = f"max(side <> '{_STORED}') OVER (PARTITION BY {tracking.key})"
     line = f"OVER (PARTITION BY {', '.join(tracking.line)} ORDER BY {order})"
     outcome = f"""
         CASE WHEN side = '{SKIPPED}' THEN '{SKIPPED}'
              WHEN side = '{OPENED}' THEN IF(tracked <=> tracked_after, NULL, '{OPENED}')
              WHEN side_before IS NULL AND NOT in_source THEN '{CLOSED}'
-             WHEN side_before = '{OPENED}' AND tracked <> tracked_before THEN '{CLOSED}'
-             ELSE '{KEPT}' END"""
+             WHEN side_before = '{OPENED}' AND tracked <> tracked_before THEN '{CLOSED}' END"""
     return (
         rows.selectExpr("*", f"{in_source} AS in_source")
         .selectExpr(

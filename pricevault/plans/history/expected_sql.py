@@ -123,3 +123,32 @@ FROM versions v LEFT JOIN (FROM versions WHERE end_date > start_date) p
  AND p.start_date < v.start_date AND p.end_date > v.start_date - INTERVAL 720 HOUR
 GROUP BY 1, 2, 3
 """
+
+REPAIRED_CHILDREN = f"""
+WITH kept AS (
+    SELECT * REPLACE (coalesce(end_date, TIMESTAMP '9999-12-31') AS end_date) FROM ({HISTORY_WITHOUT_OVERLAPS})),
+children AS (
+    SELECT table_name, version_sk, product_sk, start_date, end_date,
+           table_name <> 'review_history' OR EXISTS (
+               SELECT 1 FROM entity_history u
+               WHERE u.table_name = 'user_history' AND u.version_sk = e.user_sk) AS has_user
+    FROM entity_history e WHERE table_name IN ('review_history', 'location_history')
+    UNION ALL SELECT 'rate_history', exchange_rates_sk, product_sk, start_date, end_date, true FROM rate_history),
+placed AS (
+    SELECT c.*, coalesce(own.products_sk, other.products_sk) AS new_sk,
+           least(c.end_date, coalesce(own.end_date, other.end_date)) AS new_end
+    FROM children c
+    LEFT JOIN kept own ON own.products_sk = c.product_sk
+    LEFT JOIN product_history named ON named.products_sk = c.product_sk
+    LEFT JOIN kept other
+        ON other.product_id = named.product_id AND other.start_date <= c.start_date AND c.start_date < other.end_date),
+judged AS (
+    SELECT *, CASE WHEN new_sk IS NULL THEN 'no_product' WHEN NOT has_user THEN 'no_user'
+                   WHEN new_end <= start_date THEN 'empty' WHEN new_sk <> product_sk THEN 'moved'
+                   WHEN new_end <> end_date THEN 'shortened' END AS outcome,
+           outcome IN ('moved', 'shortened') AS stays
+    FROM placed)
+SELECT table_name, version_sk, outcome, if(stays, new_sk, NULL) AS product_sk,
+       if(stays, nullif(new_end, TIMESTAMP '9999-12-31'), NULL) AS end_date
+FROM judged WHERE outcome IS NOT NULL
+"""

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.functions.times import IS_OPEN, end_date_or_null
 from pricevault.operators.rows import union_all
-from pricevault.plans.history import runs, states, timelines
-from pricevault.schemas import CATEGORY_HISTORY, PRICING_FACTS, PRODUCT_HISTORY, Table
+from pricevault.plans.history import children, runs, states, timelines
+from pricevault.schemas import CATEGORY_HISTORY, PRICING_FACTS, PRODUCT_HISTORY, USER_HISTORY, Table
+from pricevault.sources.inherited import read_all_inherited
+from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import TableStore
 from pricevault.sources.tables import read_table
 
@@ -104,6 +106,13 @@ def repair_product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.select("products_sk", "product_id", "actual_price", "start_date", end_date_or_null(), "shortened")
 
 
+def repair_child_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store repaired products with their reviews, locations and rates; list the children that changed or went."""
+    given = read_all_inherited(spark, data_dir, PRODUCT_HISTORY, USER_HISTORY, *children.CHILDREN)
+    repairs = children.repair_histories(given, scratch_folder(spark, "history")).read(children.REPAIRS)
+    return repairs.withColumn("end_date", end_date_or_null())
+
+
 def product_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of a product's list price or currency, with how long the old price had stood."""
     return timelines.price_changes(_products(spark, data_dir))

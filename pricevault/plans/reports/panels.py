@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pricevault.operators.keys import number_rows
 from pricevault.operators.rows import union_all
 from pricevault.plans.reports.measures import AVERAGED, TOTAL_COLUMNS, add_up, mean
 from pricevault.plans.reports.source import ROW_COLUMNS, ReportSource, Selection
+from pricevault.session import side_by_side
 from pricevault.sources.scratch import materialize
 
 _FILTER_LABELS = {"category": "category_name", "product": "product_name", "country": "country", "city": "city"}
@@ -104,14 +106,15 @@ def filter_options(source: ReportSource) -> DataFrame:
     return values.union(dates.selectExpr("stack(2, 'min_date', 1L, first, 'max_date', 1L, last)"))
 
 
-def dashboard(source: ReportSource, selection: Selection = Selection()) -> DataFrame:
+def dashboard(source: ReportSource, selection: Selection = Selection(), trend_of_all: bool = False) -> DataFrame:
     """Every figure of the dashboard as ``panel``, ``label``, ``full_date`` and ``figure``.
 
-    All selected panels come from one aggregate. The trend is given only if products are selected.
+    All selected panels come from one aggregate. The trend is given only if products are selected,
+    or with ``trend_of_all``.
     """
     axes = ["category_name", "country"]
     charts = ["'by_category', category_name, CAST(NULL AS date)", "'by_country', country, NULL"]
-    if selection.products:
+    if selection.products or trend_of_all:
         axes += ["product_name", "full_date"]
         charts.append("'trend', product_name, full_date")
     points = materialize(
@@ -126,10 +129,19 @@ def dashboard(source: ReportSource, selection: Selection = Selection()) -> DataF
     # Every selected row lies in exactly one bar of the country chart, if the null country is counted.
     overall = points.where("panel = 'by_country'").agg(*add_up(), F.expr("double(count(label)) AS country_count"))
     cards = overall.select(F.expr("coalesce(row_count, 0D) AS shown_rows"), *map(mean, AVERAGED), "country_count")
-    total = source.narrowed([]).totals().selectExpr("'total_rows' AS panel", "coalesce(row_count, 0D) AS figure")
+    everything = overall if selection == Selection() else source.narrowed([]).totals()
+    total = everything.selectExpr("'total_rows' AS panel", "coalesce(row_count, 0D) AS figure")
     return union_all([bars, cards.unpivot([], None, "panel", "figure"), total])
 
 
+def dashboard_page(source: ReportSource, selection: Selection = Selection(), trend_of_all: bool = False) -> DataFrame:
+    """The ``dashboard`` with its sidebar: the panels ``min_date``, ``max_date`` and ``<filter>_option``, numbered."""
+    jobs = [partial(dashboard, source, selection, trend_of_all), partial(filter_options, source)]
+    figures, options = side_by_side(source.facts.sparkSession, jobs)
+    panel = "IF(filter_name LIKE '%date', filter_name, filter_name || '_option') AS panel"
+    return union_all([figures, options.selectExpr(panel, "option_text AS label", "double(option_no) AS figure")])
+
+
 def usd_cube(source: ReportSource) -> DataFrame:
     """USD prices and discounts by every subset of month, category and country.
 

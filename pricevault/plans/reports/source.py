@@ -95,7 +95,7 @@ class ReportSource:
     def from_star(cls, star: Snapshot) -> ReportSource:
         """A stored star, whose surrogate keys serve as the ids."""
         ids = {table.names[1]: table for table in (DIM_PRODUCT, DIM_CATEGORY, DIM_LOCATION)}
-        facts = star.read(FACT_PRICING).join(star.read(DIM_DATE), "date_sk")
+        facts = star.read(FACT_PRICING).join(star.read(DIM_DATE).drop("run_id"), "date_sk")
         return cls(
             facts.withColumnsRenamed({table.key: name for name, table in ids.items()}),
             [star.read(table).selectExpr(f"{table.key} AS {name}", *LABELS[name]) for name, table in ids.items()],

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricevault.functions.times import calendar_parts
-from pricevault.operators.keys import unique_key
+from pricevault.operators.keys import greatest, unique_key
+from pricevault.operators.skew import spread_join
 from pricevault.plans.warehouse.entities import CATEGORY, LOCATION, PRODUCT, RATE
 from pricevault.plans.warehouse.state import Warehouse
-from pricevault.schemas import DIM_CATEGORY, DIM_DATE, DIM_LOCATION, DIM_PRODUCT, Table
+from pricevault.schemas import DIM_CATEGORY, DIM_DATE, DIM_LOCATION, DIM_PRODUCT, ID, Table
 from pricevault.sources.store import Snapshot, TableStore
 
 MEMBER_SOURCES = {DIM_CATEGORY: CATEGORY, DIM_PRODUCT: PRODUCT, DIM_LOCATION: LOCATION}
 DIMENSIONS = (DIM_DATE, *MEMBER_SOURCES)
+# The further keys of members that an adopted star holds twice, each with the key that new facts use.
+TWINS = {table: Table(f"{table.name}_twins", {table.key: ID, "main_sk": ID}) for table in DIMENSIONS}
 
 
 @dataclass(frozen=True)
@@ -25,22 +31,58 @@ class GrowingTable:
     table: Table
     folders: tuple[str, ...] = ()
     last_key: int = 0
+    twins: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, star: Snapshot, table: Table) -> GrowingTable:
-        return cls(star.store, table, tuple(star.folders(table)), star.state.get(table.key, 0))
+        twins = tuple(star.folders(TWINS[table])) if table in TWINS else ()
+        return cls(star.store, table, tuple(star.folders(table)), star.state.get(table.key, 0), twins)
 
     def read(self) -> DataFrame:
         return self.store.read(self.table, self.folders)
 
+    def keys(self) -> DataFrame:
+        """One surrogate key for each natural key of a dimension."""
+        keys = self.read().select(*self.table.names[:2])
+        return keys.join(self._twins(), self.table.key, "left_anti") if self.twins else keys
+
+    def with_main_keys(self, facts: DataFrame) -> DataFrame:
+        """Facts with the key that ``keys`` has for their member of this dimension."""
+        if not self.twins:
+            return facts
+        key = self.table.key
+        mapped = spread_join(facts, self._twins(), key, "pricing_sk", "left")
+        return mapped.withColumn(key, F.coalesce("main_sk", key)).drop("main_sk")
+
+    def _twins(self) -> DataFrame:
+        return self.store.read(TWINS[self.table], self.twins)
+
     def append(self, keyed_rows: DataFrame) -> GrowingTable:
         written = self.store.write(self.table, keyed_rows, top=f"max({self.table.key})")
         if written.measured["top"] is None:
             return self
-        return GrowingTable(self.store, self.table, (*self.folders, *written.folders), written.measured["top"])
+        return replace(self, folders=(*self.folders, *written.folders), last_key=written.measured["top"])
+
+
+def commit_tables(star: Snapshot, grown: Sequence[GrowingTable], **state: Any) -> Snapshot:
+    folders = {table.table: table.folders for table in grown}
+    twins = {TWINS[table.table]: table.twins for table in grown if table.table in TWINS}
+    return star.commit(replace=folders | twins, **{table.table.key: table.last_key for table in grown}, **state)
+
 
+def adopt_dimension(store: TableStore, table: Table, members: DataFrame, facts: DataFrame) -> GrowingTable:
+    """Copy a dimension that was kept elsewhere, with repeated rows once. New keys lie above all that facts name."""
+    key, natural_key = table.names[:2]
+    copied = GrowingTable(store, table).append(members.distinct())
+    named = copied.read().dropna(subset=natural_key)
+    counted = named.groupBy(natural_key).agg(F.min(key).alias("main_sk"), F.count("*").alias("count"))
+    repeated = counted.where("count > 1")
+    twins = store.write(TWINS[table], named.join(repeated, natural_key).where(f"{key} <> main_sk"), count="count(*)")
+    last_key = max(copied.last_key, greatest(facts, key))
+    return replace(copied, last_key=last_key, twins=tuple(twins.folders) if twins.measured["count"] else ())
 
-def add_dates(dimension: GrowingTable, dated: DataFrame) -> GrowingTable:
+
+def add_dates(dimension: GrowingTable, dated: DataFrame, run_id: int | None = None) -> GrowingTable:
     """Add the ``full_date`` values that are absent, numbered on in date order without gaps.
 
     They are sorted as one array, which the calendar bounds.
@@ -51,14 +93,24 @@ def add_dates(dimension: GrowingTable, dated: DataFrame) -> GrowingTable:
         .selectExpr("posexplode(dates) AS (position, full_date)")
         .selectExpr(f"position + {dimension.last_key + 1}L AS date_sk", "full_date")
     )
-    return dimension.append(numbered.withColumns(calendar_parts("full_date")))
+    return dimension.append(numbered.withColumns({**calendar_parts("full_date"), "run_id": F.lit(run_id)}))
+
 
+def grow_dimension(dimension: GrowingTable, warehouse: Warehouse, loaded_run: int | None = None) -> GrowingTable:
+    """Add a member for each open version that has none. Dates come from the open rate versions.
 
-def grow_dimension(dimension: GrowingTable, warehouse: Warehouse) -> GrowingTable:
-    """Add a member for each open version that has none. Dates come from the open rate versions."""
+    Versions that were open at ``loaded_run`` got their members then, and their files are skipped.
+    """
     if dimension.table is DIM_DATE:
-        return add_dates(dimension, warehouse.current(RATE).selectExpr("date(start_date) AS full_date"))
+        dated = warehouse.current(RATE).where(opened_since(loaded_run)).selectExpr("date(start_date) AS full_date")
+        return add_dates(dimension, dated, warehouse.last_run_id)
     entity = MEMBER_SOURCES[dimension.table]
-    members = warehouse.current(entity).selectExpr(*dimension.table.names[1:-1], f"{warehouse.last_run_id} AS run_id")
+    opened = warehouse.current(entity).where(opened_since(loaded_run))
+    members = opened.selectExpr(*dimension.table.names[1:-1], f"{warehouse.last_run_id} AS run_id")
     absent = members.join(dimension.read(), entity.tracking.key, "left_anti")
     return dimension.append(absent.withColumn(dimension.table.key, unique_key(dimension.last_key)))
+
+
+def opened_since(loaded_run: int | None) -> str:
+    """The condition on versions that are new to a star last grown after ``loaded_run``. It is never null."""
+    return "true" if loaded_run is None else f"(insert_id IS NOT NULL AND insert_id > {loaded_run})"

@@ -114,3 +114,24 @@ SELECT product_id, currency,
        NOT EXISTS (FROM locations l WHERE l.product_id = p.product_id) AS no_location
 FROM products p WHERE no_category OR no_rate OR no_location
 """
+
+FACTS_OF_ALL_PAST_DATES = """
+WITH stored AS (
+    SELECT DISTINCT d.full_date, p.product_id, l.location_id, true AS found FROM star_facts
+    JOIN star_dimensions d ON d.table_name = 'dim_date' AND d.member_sk = date_sk
+    JOIN star_dimensions p ON p.table_name = 'dim_product' AND p.member_sk = product_sk
+    JOIN star_dimensions l ON l.table_name = 'dim_location' AND l.member_sk = location_sk),
+candidates AS (
+    SELECT r.start_date::date AS full_date, product_id, location_id, category_id, actual_price, discounted_price,
+           discount_percentage, currency, rate_to_base, exchange_rates_sk,
+           greatest(c.start_date, p.start_date, r.start_date, l.start_date) AS held_from
+    FROM product_history p
+    JOIN category_history c ON categories_sk = category_sk
+    JOIN rate_history r ON r.product_sk = products_sk
+    JOIN entity_history l ON l.product_sk = products_sk AND table_name = 'location_history' AND location_id IS NOT NULL
+    WHERE held_from < least(c.end_date, p.end_date, r.end_date, l.end_date))
+SELECT * EXCLUDE (exchange_rates_sk, found), found IS NOT NULL AS in_stored_star
+FROM candidates LEFT JOIN stored USING (full_date, product_id, location_id)
+QUALIFY row_number() OVER (PARTITION BY full_date, product_id, location_id
+                           ORDER BY held_from, exchange_rates_sk DESC) = 1
+"""

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.operators.joins import sized
+from pricevault.operators.rows import union_all
+from pricevault.operators.skew import FanOut, HotKeys, hot_group_rows
 from pricevault.plans.rates.quotes import latest_quotes, usd_quotes, with_quotes
+from pricevault.plans.star.dimensions import opened_since
 from pricevault.plans.warehouse.entities import CATEGORY, LOCATION, PRODUCT, RATE
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.schemas import (
@@ -24,58 +27,88 @@ from pricevault.schemas import (
     STAGED_RATES,
     Table,
 )
+from pricevault.sources.scratch import materialize_measured
 from pricevault.sources.tables import Extract
 
 NATURAL_GRAIN = ["full_date", "product_id", "location_id"]
 KEYED_GRAIN = ["date_sk", "product_sk", "location_sk"]
 
-_PRODUCT_MEASURES = [name for name in MEASURE_COLUMNS if name != "rate_to_base"]
+PRODUCT_MEASURES = [name for name in MEASURE_COLUMNS if name != "rate_to_base"]
 
 
-def _open_rates(warehouse: Warehouse) -> DataFrame:
-    return warehouse.current(RATE).selectExpr(
-        "product_sk AS products_sk", "date(start_date) AS full_date", "rate_to_base", "insert_id AS rate_run"
-    )
-
+class NewFacts:
+    """The facts that a warehouse's present state offers a star which was last grown after ``loaded_run``.
 
-def fact_dates(warehouse: Warehouse, known_dates: DataFrame) -> dict[date, int | None]:
-    """The dates that facts can have now, with their keys if they are known to the date dimension.
-
-    Only these need to be looked for among the stored facts. The calendar bounds their number.
+    Those whose rate and location were both open by then have been dealt with. The others are new
+    rates with all their locations, and old rates with new locations, so each side's run filter
+    reaches its scan. One pass over the keys first counts both kinds per product.
     """
-    in_use = _open_rates(warehouse).join(warehouse.current(PRODUCT), "products_sk", "left_semi")
-    dates = in_use.select("full_date").distinct().join(known_dates, "full_date", "left")
-    return dict(dates.select("full_date", "date_sk").collect())
-
 
-def fact_candidates(warehouse: Warehouse, dimensions: Mapping[Table, DataFrame], loaded_run: int | None) -> DataFrame:
-    """The facts of the warehouse's present state, with natural ids and the dimensions' keys.
-
-    Those whose rate and location were both open at ``loaded_run`` were dealt with then and are left
-    out. Keys are looked up per product, rate and location first. The join that multiplies rates by
-    locations comes last, so its output is never shuffled for a lookup.
-    """
+    def __init__(self, warehouse: Warehouse, loaded_run: int | None):
+        self._warehouse, self._is_new = warehouse, opened_since(loaded_run)
+        sides = union_all(
+            [
+                self._rates("true").selectExpr("products_sk", f"{self._is_new} AS new_rate", "full_date"),
+                self._locations("true").selectExpr("products_sk", f"{self._is_new} AS new_place"),
+                warehouse.current(PRODUCT).selectExpr("products_sk", "true AS is_open"),
+            ]
+        )
+        counts = sides.groupBy("products_sk").agg(
+            F.expr("count_if(new_rate) * count(new_place) AS of_new_rates"),
+            F.expr("count_if(NOT new_rate) * count_if(new_place) AS of_old_rates"),
+            F.expr("sort_array(collect_set(unix_date(full_date))) AS days"),
+            F.max("is_open").alias("is_open"),
+        )
+        counts, self._totals = materialize_measured(
+            counts.selectExpr("*", "of_new_rates + of_old_rates AS facts").where("is_open AND facts > 0"),
+            of_new_rates="coalesce(sum(of_new_rates), 0)",
+            of_old_rates="coalesce(sum(of_old_rates), 0)",
+            most="coalesce(max(facts), 0)",
+            days="array_distinct(flatten(collect_set(days)))",
+        )
+        crowded = self._totals["most"] > hot_group_rows(counts)
+        self._hot = HotKeys.among(counts, "products_sk", "facts") if crowded else HotKeys()
+
+    @property
+    def dates(self) -> set[date]:
+        """The dates that these facts can have. Only those need to be looked for among the stored facts."""
+        return {date(1970, 1, 1) + timedelta(day) for day in self._totals["days"]}
+
+    def rows(self, keys: Mapping[Table, DataFrame]) -> DataFrame:
+        """The facts with natural ids and the ``keys`` of the four dimensions.
+
+        Locations meet their dimension first, and rates their product. The one join that multiplies
+        them comes last, with the locations of a hot product salted over many tasks.
+        """
+        categories = self._warehouse.current(CATEGORY).select("categories_sk", "category_id")
+        offers = (
+            self._warehouse.current(PRODUCT)
+            .selectExpr("products_sk", "product_id", "category_sk AS categories_sk", *PRODUCT_MEASURES)
+            .join(categories, "categories_sk")
+            .join(keys[DIM_CATEGORY], "category_id")
+            .join(keys[DIM_PRODUCT], "product_id")
+        )
 
-    def keys(dimension: Table) -> DataFrame:
-        return dimensions[dimension].select(*dimension.names[:2])
+        def multiplied(kind: str, rates: DataFrame, locations: DataFrame) -> DataFrame:
+            priced = rates.drop("insert_id").join(keys[DIM_DATE], "full_date").join(offers, "products_sk")
+            places = locations.drop("insert_id").join(keys[DIM_LOCATION], "location_id")
+            return FanOut(self._totals[kind], self._hot).join(places, priced, "products_sk", "location_id")
+
+        facts = multiplied("of_new_rates", self._rates(self._is_new), self._locations("true"))
+        if self._totals["of_old_rates"]:
+            late = multiplied("of_old_rates", self._rates(f"NOT {self._is_new}"), self._locations(self._is_new))
+            facts = facts.unionByName(late)
+        return facts
+
+    def _rates(self, condition: str) -> DataFrame:
+        rates = self._warehouse.current(RATE).where(condition)
+        return rates.selectExpr(
+            "product_sk AS products_sk", "date(start_date) AS full_date", "rate_to_base", "insert_id"
+        )
 
-    categories = warehouse.current(CATEGORY).select("categories_sk", "category_id")
-    offers = (
-        warehouse.current(PRODUCT)
-        .selectExpr("products_sk", "product_id", "category_sk AS categories_sk", *_PRODUCT_MEASURES)
-        .join(categories, "categories_sk")
-        .join(keys(DIM_CATEGORY), "category_id")
-        .join(keys(DIM_PRODUCT), "product_id")
-    )
-    rates = _open_rates(warehouse).join(keys(DIM_DATE), "full_date")
-    places = (
-        warehouse.current(LOCATION)
-        .selectExpr("product_sk AS products_sk", "location_id", "insert_id AS location_run")
-        .join(offers, "products_sk")
-        .join(keys(DIM_LOCATION), "location_id")
-    )
-    candidates = places.join(rates, "products_sk")
-    return candidates if loaded_run is None else candidates.where(f"greatest(rate_run, location_run) > {loaded_run}")
+    def _locations(self, condition: str) -> DataFrame:
+        locations = self._warehouse.current(LOCATION).where(condition)
+        return locations.selectExpr("product_sk AS products_sk", "location_id", "insert_id")
 
 
 def without_stored(candidates: DataFrame, stored: DataFrame, grain: Sequence[str], days: Sequence) -> DataFrame:

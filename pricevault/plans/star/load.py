@@ -5,14 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import replace
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricevault.operators.keys import greatest, number_rows, unique_key
 from pricevault.plans.star import facts
-from pricevault.plans.star.dimensions import DIMENSIONS, GrowingTable, add_dates, grow_dimension
+from pricevault.plans.star.dimensions import (
+    DIMENSIONS,
+    GrowingTable,
+    add_dates,
+    adopt_dimension,
+    commit_tables,
+    grow_dimension,
+)
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.schemas import DIM_DATE, FACT_PRICING, PRICING_FACTS, Table
 from pricevault.session import side_by_side
@@ -29,6 +35,17 @@ def rebuild_star(spark: SparkSession, warehouse_dir: str, star_dir: str) -> Snap
     return _load(store.snapshot(), empty, Warehouse.at(spark, warehouse_dir))
 
 
+def adopt_star(tables: Mapping[Table, DataFrame], star_dir: str) -> Snapshot:
+    """Start a star from existing dimensions and facts, faults included. They keep their keys."""
+    store = TableStore(tables[FACT_PRICING].sparkSession, star_dir)
+    before = store.snapshot()
+    if before.version:
+        raise ValueError(f"{star_dir} already holds a star")
+    jobs = [partial(adopt_dimension, store, table, tables[table], tables[FACT_PRICING]) for table in DIMENSIONS]
+    jobs.append(partial(GrowingTable(store, FACT_PRICING).append, tables[FACT_PRICING]))
+    return commit_tables(before, side_by_side(store.spark, jobs))
+
+
 def grow_star(warehouse: Warehouse, star_dir: str, earlier_facts: DataFrame | None = None) -> Snapshot:
     """Add the new members, and the facts whose date, product and location aren't loaded yet.
 
@@ -51,13 +68,13 @@ def grow_dimensions(warehouse: Warehouse, star_dir: str, dimensions: Iterable[Ta
     """Add the new members of some dimensions only."""
     star = TableStore(warehouse.store.spark, star_dir).snapshot()
     jobs = [partial(grow_dimension, GrowingTable.of(star, table), warehouse) for table in dimensions]
-    return _commit(star, side_by_side(star.store.spark, jobs))
+    return commit_tables(star, side_by_side(star.store.spark, jobs))
 
 
 def add_calendar_dates(dated: DataFrame, star_dir: str) -> Snapshot:
     """Add the distinct ``full_date`` values of any table to the date dimension."""
     star = TableStore(dated.sparkSession, star_dir).snapshot()
-    return _commit(star, [add_dates(GrowingTable.of(star, DIM_DATE), dated)])
+    return commit_tables(star, [add_dates(GrowingTable.of(star, DIM_DATE), dated)])
 
 
 def complete_day(extract: Extract, loaded_facts: DataFrame, additions_dir: str) -> Snapshot:
@@ -68,7 +85,7 @@ def complete_day(extract: Extract, loaded_facts: DataFrame, additions_dir: str)
     additions = TableStore(loaded_facts.sparkSession, additions_dir).snapshot()
     stored = PRICING_FACTS.conform(loaded_facts).union(additions.read(PRICING_FACTS))
     absent = number_rows(facts.absent_facts(extract, stored), "pricing_sk", after=greatest(stored, "pricing_sk"))
-    return _commit(additions, [GrowingTable.of(additions, PRICING_FACTS).append(absent)])
+    return commit_tables(additions, [GrowingTable.of(additions, PRICING_FACTS).append(absent)])
 
 
 def _load(
@@ -81,26 +98,27 @@ def _load(
     if warehouse.pending:
         raise ValueError(f"warehouse run {warehouse.last_run_id} has not finished")
     stored = tables[FACT_PRICING]
-    has_facts = bool(stored.folders) or earlier_facts is not None
-    *grown, dates = side_by_side(
+    *grown, offered, calendar = side_by_side(
         star.store.spark,
         [
-            *(partial(grow_dimension, tables[table], warehouse) for table in DIMENSIONS),
-            lambda: facts.fact_dates(warehouse, tables[DIM_DATE].read()) if has_facts else {},
+            *(partial(grow_dimension, tables[table], warehouse, loaded_run) for table in DIMENSIONS),
+            partial(facts.NewFacts, warehouse, loaded_run),
+            tables[DIM_DATE].read().select("date_sk", "full_date").collect,
         ],
     )
     # Every stored fact's date is in the dimension, so a new date needs no look at the stored facts.
-    known = {day: key for day, key in dates.items() if key is not None}
-
-    new = facts.fact_candidates(warehouse, {dimension.table: dimension.read() for dimension in grown}, loaded_run)
-    if known and earlier_facts is not None:
-        new = facts.without_stored(new, earlier_facts, facts.NATURAL_GRAIN, list(known))
-    if known and stored.folders:
-        new = facts.without_stored(new, stored.read(), facts.KEYED_GRAIN, list(known.values()))
-    new = new.withColumns({"pricing_sk": unique_key(stored.last_key), "run_id": F.lit(warehouse.last_run_id)})
-    return _commit(star, [*grown, stored.append(new)], run_id=warehouse.last_run_id)
-
-
-def _commit(star: Snapshot, grown: list[GrowingTable], **state: Any) -> Snapshot:
-    last_keys = {table.table.key: table.last_key for table in grown}
-    return star.commit(replace={table.table: table.folders for table in grown}, **last_keys, **state)
+    dates = offered.dates
+    known = {key: day for key, day in calendar if day in dates}
+
+    if dates:
+        new = offered.rows({dimension.table: dimension.keys() for dimension in grown})
+        if known and earlier_facts is not None:
+            new = facts.without_stored(new, earlier_facts, facts.NATURAL_GRAIN, list(known.values()))
+        if known and stored.folders:
+            loaded = stored.read().where(F.col("date_sk").isin(*known))
+            for dimension in (dimension for dimension in grown if dimension.table.key in facts.KEYED_GRAIN):
+                loaded = dimension.with_main_keys(loaded)
+            new = facts.without_stored(new, loaded, facts.KEYED_GRAIN, list(known))
+        run_id = F.lit(warehouse.last_run_id)
+        stored = stored.append(new.withColumns({"pricing_sk": unique_key(stored.last_key), "run_id": run_id}))
+    return commit_tables(star, [*grown, stored], run_id=warehouse.last_run_id)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,16 +10,22 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.times import utc_now
 from pricevault.operators.rows import union_all
+from pricevault.operators.skew import HotKeys
 from pricevault.plans.catalog.queries import landed_catalog
-from pricevault.plans.reports.measures import add_up, mean, sum_up
+from pricevault.plans.reports.measures import AVERAGED, add_up, mean, sum_up
+from pricevault.plans.reports.panels import dashboard_page
+from pricevault.plans.reports.source import ReportSource
 from pricevault.plans.star import facts, load
 from pricevault.plans.star.dimensions import DIMENSIONS, MEMBER_SOURCES
-from pricevault.plans.star.runner import Home, run_nightly, set_up
+from pricevault.plans.star.past import PAST_FACTS, loaded_grain, rebuild_past_star
+from pricevault.plans.star.runner import Home, load_in_full, run_life_cycle, run_nightly, set_up, take_over
 from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, LOCATION, PRODUCT, RATE
 from pricevault.plans.warehouse.load import merge_run_by_run
 from pricevault.plans.warehouse.queries import merged_warehouse
+from pricevault.plans.warehouse.state import Warehouse
 from pricevault.schemas import (
     CATEGORIES,
+    CHANGE_REQUESTS,
     DIM_CATEGORY,
     DIM_DATE,
     DIM_LOCATION,
@@ -29,17 +36,28 @@ from pricevault.schemas import (
     PRICING_FACTS,
     PRODUCTS,
     STAGED_RATES,
+    STAR_FACTS,
     Table,
 )
+from pricevault.session import side_by_side
+from pricevault.sources.inherited import read_all_inherited
 from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import Snapshot, TableStore
-from pricevault.sources.tables import read_current, read_extracts, read_first_extract, read_table
+from pricevault.sources.tables import read_current, read_extracts, read_first_extract, read_present_extract, read_table
+
+_SHOWN_FACT = [*facts.NATURAL_GRAIN, "category_id", *MEASURE_COLUMNS]
+_CARDS = ["total_rows", "country_count", *(f"avg_{name}" for name in AVERAGED)]
+_COMPARED_PANELS = [*_CARDS, "by_category", "by_country", "trend", "city_option"]
 
 
 def _resolved(rows: DataFrame, star: Snapshot, *dimensions: Table) -> DataFrame:
+    """Rows with the members that their keys name. Only a product is both hot and in a large dimension."""
+    resolved = rows
     for dimension in dimensions:
-        rows = rows.join(star.read(dimension).drop("run_id"), dimension.key)
-    return rows
+        members = star.read(dimension).drop("run_id")
+        hot = HotKeys.before_join(rows, members, dimension.key) if dimension is DIM_PRODUCT else HotKeys()
+        resolved = hot.join(resolved, members, dimension.key, rows.columns[0])
+    return resolved
 
 
 def _members(star: Snapshot) -> DataFrame:
@@ -93,7 +111,7 @@ def star_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = read_extracts(spark, data_dir, CATEGORIES, PRODUCTS, STAGED_RATES)
     for warehouse in merge_run_by_run(spark, extracts, home.warehouse):
         star = load.grow_dimensions(warehouse, home.star, [DIM_DATE])
-    return star.read(DIM_DATE)
+    return star.read(DIM_DATE).drop("run_id")
 
 
 def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +122,64 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
         Home(scratch_folder(spark, "home")),
         earlier_facts=read_table(spark, data_dir, PRICING_FACTS),
     )
-    appended = _resolved(star.read(FACT_PRICING), star, *DIMENSIONS)
-    return appended.select(*facts.NATURAL_GRAIN, "category_id", *MEASURE_COLUMNS, "run_id")
+    return _resolved(star.read(FACT_PRICING), star, *DIMENSIONS).select(*_SHOWN_FACT, "run_id")
+
+
+def star_after_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts after a full load of the first extract and a night for each later one.
+
+    Old quotes stay open after a full load, so a location that is added later gets a fact for each.
+    """
+    extracts = read_extracts(spark, data_dir, CATEGORIES, PRODUCTS, LOCATIONS, STAGED_RATES)
+    home = Home(scratch_folder(spark, "home"))
+    if extracts:
+        load_in_full(extracts[0], home)
+    star = run_nightly(spark, extracts[1:], home)
+    return _resolved(star.read(FACT_PRICING), star, *DIMENSIONS).select(*_SHOWN_FACT, "run_id")
+
+
+def change_batch_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard of the stored star after a full load, and again after the change batch and a night."""
+    extract, requests = read_present_extract(spark, data_dir), read_table(spark, data_dir, CHANGE_REQUESTS)
+    stars = run_life_cycle(extract, requests, Home(scratch_folder(spark, "home")), extract.load_time + timedelta(1))
+
+    def page(star: Snapshot) -> DataFrame:
+        figures = dashboard_page(ReportSource.from_star(star), trend_of_all=True)
+        compared = figures.where(F.col("panel").isin(_COMPARED_PANELS))
+        return compared.selectExpr(f"{star.state['run_id']}L AS run_id", "*")
+
+    return union_all(side_by_side(spark, [partial(page, star) for star in stars]))
+
+
+def take_over_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over the histories and the star of earlier runs, catch up on all extracts, and count what changed."""
+    home, histories = Home(scratch_folder(spark, "home")), [entity.history for entity in ENTITIES]
+    take_over(spark, read_all_inherited(spark, data_dir, *histories, *load.STAR_TABLES), home)
+    inherited_runs = Warehouse.at(spark, home.warehouse).last_run_id
+    star = run_nightly(spark, read_extracts(spark, data_dir, *(entity.source for entity in ENTITIES)), home)
+    warehouse = Warehouse.at(spark, home.warehouse)
+
+    def events(rows: DataFrame, table: Table, key: str, *runs: str) -> DataFrame:
+        return rows.selectExpr(f"'{table.name}' AS table_name", f"string({key}) AS natural_key", *runs)
+
+    versions = "stack(2, insert_id, 1, 0, update_id, 0, 1) AS (run_id, added, closed)"
+    per_product = star.read(FACT_PRICING).where("run_id IS NOT NULL").groupBy("run_id", "product_sk").count()
+    changes = [
+        *(events(warehouse.history(entity), entity.history, entity.tracking.key, versions) for entity in ENTITIES),
+        *(events(star.read(table), table, table.names[1], "run_id", "1 AS added") for table in DIMENSIONS),
+        events(_resolved(per_product, star, DIM_PRODUCT), STAR_FACTS, "product_id", "run_id", "count AS added"),
+    ]
+    counted = union_all(changes).where(f"run_id > {inherited_runs}").groupBy("run_id", "table_name", "natural_key")
+    return counted.agg(F.sum("added").alias("added_rows"), F.expr("coalesce(sum(closed), 0) AS closed_rows"))
+
+
+def rebuild_star_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the star of all past dates from the histories, and say of each fact whether the old star has it."""
+    histories = (entity.history for entity in (CATEGORY, PRODUCT, LOCATION, RATE))
+    star = rebuild_past_star(read_all_inherited(spark, data_dir, *histories), scratch_folder(spark, "star"))
+    stored = loaded_grain(read_all_inherited(spark, data_dir, *load.STAR_TABLES)).withColumn("stored", F.lit(True))
+    compared = _resolved(star.read(PAST_FACTS), star, *DIMENSIONS).join(stored, facts.NATURAL_GRAIN, "left")
+    return compared.selectExpr(*_SHOWN_FACT, "held_from", "stored IS NOT NULL AS in_stored_star")
 
 
 def nightly_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,22 @@
-"""The two jobs that a scheduler starts: the first-time setup and the nightly run."""
+"""Whole jobs over one installation: setting it up or taking one over, and the nightly run."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.plans.catalog.load import load_catalog
-from pricevault.plans.star.load import STAR_TABLES, grow_star, rebuild_star
+from pricevault.plans.changes.batch import apply_changes
+from pricevault.plans.star.load import STAR_TABLES, adopt_star, grow_star, rebuild_star
 from pricevault.plans.warehouse.entities import ENTITIES, Entity
-from pricevault.plans.warehouse.load import full_load, merge_run_by_run
+from pricevault.plans.warehouse.load import adopt_history, full_load, merge_run_by_run
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.plans.warehouse.table_load import LoadOptions
 from pricevault.schemas import OPERATIONAL_TABLES, STAGED_RATES, Table
+from pricevault.session import side_by_side
 from pricevault.sources.store import Snapshot, TableStore
 from pricevault.sources.tables import Extract, extract_of
 
@@ -43,11 +46,31 @@ def set_up(
     lines: DataFrame, staged: DataFrame, home: Home, load_time: datetime, options: LoadOptions = LoadOptions()
 ) -> Snapshot:
     """Load a catalog file, then the warehouse and the star in full. Returns the star."""
-    spark = lines.sparkSession
-    full_load(spark, extract_of(load_catalog(lines, home.operational), staged, load_time), home.warehouse, options)
+    return load_in_full(extract_of(load_catalog(lines, home.operational), staged, load_time), home, options)
+
+
+def load_in_full(extract: Extract, home: Home, options: LoadOptions = LoadOptions()) -> Snapshot:
+    """Replace the warehouse and the star with those of one extract. Returns the star."""
+    spark = extract.tables[STAGED_RATES].sparkSession
+    full_load(spark, extract, home.warehouse, options)
     return rebuild_star(spark, home.warehouse, home.star)
 
 
+def take_over(spark: SparkSession, tables: Mapping[Table, DataFrame], home: Home) -> Snapshot:
+    """Copy six existing histories and a star into a new installation, for nightly runs to go on. Returns the star."""
+    histories = {entity: tables[entity.history] for entity in ENTITIES}
+    jobs = [partial(adopt_history, spark, histories, home.warehouse), partial(adopt_star, tables, home.star)]
+    return side_by_side(spark, jobs)[1]
+
+
+def run_life_cycle(extract: Extract, requests: DataFrame, home: Home, night: datetime) -> tuple[Snapshot, Snapshot]:
+    """Load in full, apply a change batch, and run the ``night`` after it. Returns the star before and after."""
+    spark = requests.sparkSession
+    jobs = [partial(load_in_full, extract, home), partial(apply_changes, extract.tables, requests, home.operational)]
+    before, changed = side_by_side(spark, jobs)
+    return before, run_nightly(spark, [extract_of(changed, extract.tables[STAGED_RATES], night)], home)
+
+
 def run_nightly(
     spark: SparkSession,
     extracts: Iterable[Extract],

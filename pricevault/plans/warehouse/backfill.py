@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.times import IS_OPEN, time_sql
+from pricevault.functions.times import time_sql
 from pricevault.operators.keys import unique_key
 from pricevault.operators.rows import union_all
 from pricevault.operators.versions import Run, Tracking, first_versions
 from pricevault.plans.warehouse.entities import Entity
 from pricevault.plans.warehouse.state import Warehouse, ledger
-from pricevault.plans.warehouse.table_load import with_parent_keys
+from pricevault.plans.warehouse.table_load import rewritten, with_parent_keys
 from pricevault.sources.tables import Extract
 
 
@@ -19,10 +21,15 @@ def backfill(warehouse: Warehouse, entity: Entity, extract: Extract) -> Warehous
     """Give a table without parents the history that it would have if the extract had come on time.
 
     Only the stored history, the run times and the late extract are read. The late run gets the
-    next run id. Existing versions keep their surrogate keys, so their children stay valid.
+    next run id. A version that is split gives its later piece a new key, which children would not
+    follow, so a table whose children are stored is refused.
     """
     if entity.parents:
         raise ValueError(f"{entity.name} has parents, whose versions would have to be worked in too")
+    if children := [child.name for child in entity.children if not warehouse.history(child).isEmpty()]:
+        raise ValueError(f"the stored {' and '.join(children)} point to versions of {entity.name}: merge all anew")
+    if extract.load_time.isoformat() <= warehouse.snapshot.state.get("archived_until", ""):
+        raise ValueError(f"the versions of {extract.load_time} may have been archived")
     if warehouse.pending:
         raise ValueError(f"warehouse run {warehouse.last_run_id} has not finished")
     known = {run.load_time: run for run in warehouse.runs}
@@ -32,18 +39,14 @@ def backfill(warehouse: Warehouse, entity: Entity, extract: Extract) -> Warehous
     key = entity.history.key
     source = first_versions(with_parent_keys(extract.tables[entity.source], {}), entity.tracking, late)
     corrected = _spliced(warehouse.history(entity), entity.history.conform(source), entity.tracking, late, following)
-    split = warehouse.store.write(
-        entity.history,
-        corrected.withColumn(key, F.coalesce(key, unique_key(warehouse.last_key(entity)))),
-        split_by=f"IF({IS_OPEN}, 'current', 'past')",
-        top=f"max({key})",
-    )
+    last_key = warehouse.last_key(entity)
+    loaded, _ = rewritten(warehouse.store, entity, corrected.withColumn(key, F.coalesce(key, unique_key(last_key))))
     return Warehouse(
         warehouse.snapshot.commit(
-            replace={entity.current: split.part("current"), entity.past: split.part("past")},
+            replace={**loaded.replaced_tables(entity), entity.past: loaded.past},
             runs=ledger([*warehouse.runs, late]),
             last_run_id=max(warehouse.last_run_id, late.run_id),
-            **{key: max(warehouse.last_key(entity), split.measured["top"] or 0)},
+            **replace(loaded, last_key=max(last_key, loaded.last_key)).counters(entity),
         )
     )
 

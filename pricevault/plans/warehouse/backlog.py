@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricevault.operators.joins import sized
 from pricevault.operators.rows import last_per_key
 from pricevault.schemas import RATE_HISTORY, Table
-from pricevault.sources.store import Snapshot, TableStore
+from pricevault.sources.store import Snapshot, TableStore, Written
 
 BACKLOG = Table("exchange_rates_backlog", RATE_HISTORY.columns)
 PROMOTED = Table("exchange_rates_promoted", RATE_HISTORY.columns)
@@ -42,7 +42,7 @@ class Backlog:
         """The versions that are still waiting."""
         return store.read(BACKLOG, self.written).join(store.read(PROMOTED, self.promoted), BACKLOG.key, "left_anti")
 
-    def promote(self, store: TableStore, closed: DataFrame, current: DataFrame) -> list[str]:
+    def promote(self, store: TableStore, closed: DataFrame, current: DataFrame) -> Written:
         """Write the next waiting version wherever a run closed one and left no newer one open."""
         quotes = ["product_sk", f"struct({', '.join(_QUOTE)}) AS quote"]
         replaced = F.expr("closed.product_sk = current.product_sk AND closed.quote <= current.quote")
@@ -57,4 +57,4 @@ class Backlog:
             .join(sized(uncovered), "product_sk", "left_semi")
             .join(store.read(PROMOTED, self.promoted), BACKLOG.key, "left_anti")
         )
-        return store.write(PROMOTED, last_per_key(waiting, ["product_sk"], [*_QUOTE, BACKLOG.key])).folders
+        return store.write(PROMOTED, last_per_key(waiting, ["product_sk"], [*_QUOTE, BACKLOG.key]), count="count(*)")

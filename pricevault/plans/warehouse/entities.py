@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
+from pyspark.sql import DataFrame
+
 from pricevault import schemas
 from pricevault.operators.versions import Tracking
-from pricevault.schemas import TEXT, VALIDITY_COLUMNS, Table
+from pricevault.schemas import FREE_TEXT, ID, TEXT, TIME, VALIDITY_COLUMNS, Table
 
 # Values of source_id.
 OPERATIONAL_DATABASE = 1
 RATE_STAGING = 2
 
+_BULKY = (*FREE_TEXT, "product_name", "review_title")
+
 
 @dataclass(frozen=True, eq=False)
 class Entity:
     """A history table with its source. ``noun`` names its keys in children: ``<noun>_id``, ``<noun>_sk``.
 
-    It is stored as three tables. ``current`` has the versions that the next run compares with and
-    is replaced by every run. ``past`` and ``skipped`` only grow, so a run never rewrites history.
+    It is stored as four tables, to which a run only appends. ``current`` has the versions as they
+    were opened, and ``closings`` says which of them were closed since. Now and then a compaction
+    moves those to ``past``, which no run reads. ``skipped`` has the source rows without a parent.
     After a full load, rates have further open versions in a ``Backlog``.
     """
 
@@ -37,9 +42,36 @@ class Entity:
         values = [name for name in others if name not in (self.scope, *VALIDITY_COLUMNS)]
         return Tracking(surrogate_key, key, values, self.source_id, self.scope)
 
+    @cached_property
+    def texts(self) -> list[str]:
+        """The bulky columns. A merge compares their ``text_digest``, and never shuffles them to do so."""
+        return [name for name in self.tracking.values if name in _BULKY]
+
+    @cached_property
+    def narrow_tracking(self) -> Tracking:
+        short = [name for name in self.tracking.values if name not in self.texts]
+        return replace(self.tracking, values=[*short, *self._digest])
+
+    @cached_property
+    def _digest(self) -> dict[str, str]:
+        return {"text_digest": "binary"} if self.texts else {}
+
+    def with_digest(self, rows: DataFrame) -> DataFrame:
+        """JSON keeps the texts apart, and tells null from empty."""
+        digest = f"unhex(sha2(to_json(struct({', '.join(self.texts)}), map('ignoreNullFields', 'false')), 256))"
+        return rows.selectExpr("*", f"{digest} AS text_digest") if self.texts else rows
+
     @cached_property
     def current(self) -> Table:
-        return Table(f"{self.name}_current", self.history.columns)
+        return Table(f"{self.name}_current", {**self.history.columns, **self._digest})
+
+    @cached_property
+    def closings(self) -> Table:
+        return Table(f"{self.name}_closings", {self.history.key: ID, "end_date": TIME, "update_id": ID})
+
+    @cached_property
+    def archive(self) -> Table:
+        return Table(f"{self.name}_archive", self.history.columns)
 
     @cached_property
     def past(self) -> Table:
@@ -51,8 +83,13 @@ class Entity:
 
     @cached_property
     def merged(self) -> Table:
-        """The layout of a run's output, which is split among the three tables."""
-        return Table(self.name, {**self.history.columns, "missing_parent": TEXT, "parent_id": TEXT})
+        """The layout of a run's changes, which have no bulky columns."""
+        columns = {name: kind for name, kind in self.current.columns.items() if name not in self.texts}
+        return Table(self.name, {**columns, "missing_parent": TEXT, "parent_id": TEXT})
+
+    @property
+    def children(self) -> list[Entity]:
+        return [entity for entity in ENTITIES if self in entity.parents]
 
 
 CATEGORY = Entity("categories", "category", schemas.CATEGORY_HISTORY, schemas.CATEGORIES)

@@ -227,3 +227,25 @@ SELECT product_id,
 FROM old FULL JOIN new USING (product_id)
 WHERE new.product_id IS NULL OR (extracted AND old.tracked IS DISTINCT FROM new.tracked)
 """
+
+EXPIRED_VERSIONS_AND_THEIR_HOLDERS = """
+WITH versions AS (
+    SELECT *, end_date <= TIMESTAMP '2025-02-01' AS expired FROM (
+        SELECT table_name, version_sk, end_date, product_sk, user_sk, NULL AS category_sk FROM entity_history
+        WHERE table_name IN ('user_history', 'review_history', 'location_history')
+        UNION ALL SELECT 'rate_history', exchange_rates_sk, end_date, product_sk, NULL, NULL FROM rate_history
+        UNION ALL SELECT 'product_history', products_sk, end_date, NULL, NULL, category_sk FROM product_history
+        UNION ALL SELECT 'category_history', categories_sk, end_date, NULL, NULL, NULL FROM category_history)),
+from_leaves AS (
+    SELECT 'product_history' AS table_name, product_sk AS version_sk FROM versions
+    WHERE NOT expired AND table_name <> 'user_history'
+    UNION ALL SELECT 'user_history', user_sk FROM versions WHERE NOT expired AND table_name = 'review_history'),
+pointers AS (
+    SELECT * FROM from_leaves
+    UNION ALL SELECT 'category_history', category_sk FROM versions v
+    WHERE table_name = 'product_history' AND (NOT expired OR EXISTS (
+        SELECT 1 FROM from_leaves p WHERE p.table_name = v.table_name AND p.version_sk = v.version_sk)))
+SELECT v.table_name, v.version_sk, count(p.version_sk) AS holder_count, count(p.version_sk) = 0 AS archived
+FROM versions v LEFT JOIN pointers p ON p.table_name = v.table_name AND p.version_sk = v.version_sk
+WHERE expired GROUP BY v.table_name, v.version_sk
+"""

@@ -15,19 +15,21 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricevault.operators.keys import greatest
+from pricevault.operators.rows import union_all
+from pricevault.operators.skew import spread_join
 from pricevault.operators.versions import Run
 from pricevault.plans.warehouse.backlog import Backlog
 from pricevault.plans.warehouse.entities import ENTITIES, PRODUCT, RATE, Entity
-from pricevault.plans.warehouse.state import Warehouse, ledger
+from pricevault.plans.warehouse.state import LoadedTable, Warehouse, ledger
 from pricevault.plans.warehouse.table_load import (
-    LoadedTable,
     LoadOptions,
     add_backlog,
     adopt_table,
+    compacted,
     load_table,
     source_rows,
 )
-from pricevault.schemas import Table
 from pricevault.session import job_pool, side_by_side
 from pricevault.sources.tables import Extract
 
@@ -78,11 +80,28 @@ def full_load(
 
 
 def adopt_history(spark: SparkSession, histories: Mapping[Entity, DataFrame], warehouse_dir: str) -> Warehouse:
-    """Start a warehouse from existing history tables, so that merges continue their ids and keys."""
+    """Start a warehouse from existing history tables, faults included, so that merges continue their ids and keys.
+
+    ``adopt_table`` says which versions count as open. Rates need no ``product_id``: they get that of
+    their product version, and one without such a version counts as closed. New keys also lie above
+    those that children name, so that no dangling reference comes to point at a stranger.
+    """
     before = Warehouse.at(spark, warehouse_dir)
     if before.snapshot.version:
         raise ValueError(f"{warehouse_dir} already holds a warehouse")
-    adopted = side_by_side(spark, [partial(adopt_table, before.store, *entry) for entry in histories.items()])
+    if RATE in histories:
+        products = histories[PRODUCT].selectExpr("products_sk AS product_sk", "product_id")
+        rates = spread_join(histories[RATE].drop("product_id"), products, "product_sk", RATE.history.key, "left")
+        histories = {**histories, RATE: rates}
+
+    def adopt(entity: Entity) -> tuple[LoadedTable, int | None]:
+        table, run_id = adopt_table(before.store, entity, histories[entity])
+        column = f"{entity.noun}_sk"
+        named = [histories[child].select(column) for child in entity.children if child in histories]
+        last_key = max(table.last_key, greatest(union_all(named), column)) if named else table.last_key
+        return replace(table, last_key=last_key), run_id
+
+    adopted = side_by_side(spark, [partial(adopt, entity) for entity in histories])
     loaded = {entity: table for entity, (table, _) in zip(histories, adopted)}
     last_run_id = max((run_id for _, run_id in adopted if run_id is not None), default=0)
     return _replace_all(before, loaded, runs=[], last_run_id=last_run_id)
@@ -121,14 +140,14 @@ def merge_run_by_run(
 
     def merge(step: _Step, earlier: Mapping[Entity, Future]) -> LoadedTable:
         def state_of(entity: Entity) -> LoadedTable:
-            if entity in earlier:
-                return earlier[entity].result()
-            backlog = Backlog.of(start.snapshot) if entity is RATE else None
-            return LoadedTable(start.last_key(entity), start.snapshot.folders(entity.current), backlog=backlog)
+            return earlier[entity].result() if entity in earlier else start.table(entity)
 
-        source = source_rows(step.entity, step.extract)
+        source, stored = source_rows(step.entity, step.extract), state_of(step.entity)
+        if stored.current and not stored.stored_rows:
+            # Tables from before version 0.2 have neither counters nor digests. A compaction adds both.
+            stored = compacted(start.store, step.entity, stored)
         parents = {parent: state_of(parent) for parent in step.entity.parents}
-        return load_table(start.store, step.entity, source, step.run, state_of(step.entity), parents, options)
+        return load_table(start.store, step.entity, source, step.run, stored, parents, options)
 
     with job_pool(spark) as submit:
         latest: dict[Entity, Future] = {}
@@ -175,22 +194,18 @@ def _steps_left(warehouse: Warehouse, extracts: Iterable[Extract]) -> list[_Step
     return steps
 
 
-def _open_tables(entity: Entity, loaded: LoadedTable) -> dict[Table, list[str]]:
-    return {entity.current: loaded.current, **(loaded.backlog.tables if loaded.backlog else {})}
-
-
 def _commit_step(warehouse: Warehouse, step: _Step, loaded: LoadedTable) -> Warehouse:
     entity = step.entity
     if loaded.skipped:
         log.info("run %d skipped %s for want of a parent: see %s", step.run.run_id, entity.name, entity.skipped.name)
     return Warehouse(
         warehouse.snapshot.commit(
-            replace=_open_tables(entity, loaded),
-            append={entity.past: loaded.closed, entity.skipped: loaded.skipped},
+            replace=loaded.replaced_tables(entity),
+            append=loaded.added_folders(entity),
             runs=ledger([*warehouse.runs, step.run]),
             last_run_id=step.run.run_id,
             pending=step.pending,
-            **{entity.history.key: loaded.last_key},
+            **loaded.counters(entity),
         )
     )
 
@@ -198,6 +213,6 @@ def _commit_step(warehouse: Warehouse, step: _Step, loaded: LoadedTable) -> Ware
 def _replace_all(before: Warehouse, loaded: Mapping[Entity, LoadedTable], **state: Any) -> Warehouse:
     tables = {}
     for entity, table in loaded.items():
-        tables |= {**_open_tables(entity, table), entity.past: table.closed, entity.skipped: table.skipped}
-        state[entity.history.key] = table.last_key
+        tables |= table.replaced_tables(entity) | table.added_folders(entity)
+        state |= table.counters(entity)
     return Warehouse(before.snapshot.commit(replace=tables, pending=[], **state))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from pricevault.functions.times import end_date_or_null, time_sql
 from pricevault.operators.rows import union_all
 from pricevault.plans.history.runs import last_run_id
 from pricevault.plans.rates.quotes import usd_quotes, with_each_quote
+from pricevault.plans.warehouse.archive import archive_versions, expired_by, with_holder_counts
 from pricevault.plans.warehouse.backfill import backfill
 from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, LOCATION, PRODUCT, RATE, REVIEW, USER, Entity
 from pricevault.plans.warehouse.load import adopt_history, full_load, merge_extracts
@@ -16,10 +19,13 @@ from pricevault.plans.warehouse.skips import SKIPPED_ROWS, skipped_rows
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.plans.warehouse.table_load import LoadOptions
 from pricevault.schemas import CATEGORIES, OPERATIONAL_TABLES, PRODUCTS
+from pricevault.sources.inherited import read_inherited
 from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import TableStore
 from pricevault.sources.tables import NEVER, Extract, ExtractArchive, read_extracts, read_first_extract, read_table
 
+ARCHIVE_CUTOFF = datetime(2025, 2, 1)
+
 _GAP_FREE = LoadOptions(gap_free_keys=True)
 
 
@@ -201,3 +207,18 @@ def backfill_late_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(extracts) > 1:
         warehouse = backfill(warehouse, USER, extracts[1])
     return warehouse.history(USER).select("user_id", "user_name", "start_date", end_date_or_null())
+
+
+def archive_closed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the existing histories up to February; list each expired version and whether others still hold it."""
+    histories = {entity: read_inherited(spark, data_dir, entity.history) for entity in ENTITIES}
+    warehouse = archive_versions(adopt_history(spark, histories, scratch_folder(spark, "warehouse")), ARCHIVE_CUTOFF)
+    staying = {entity: warehouse.history(entity) for entity in ENTITIES}
+    listed = []
+    for entity in ENTITIES:
+        names = f"'{entity.history.name}' AS table_name", f"{entity.history.key} AS version_sk"
+        held = with_holder_counts(staying[entity].where(expired_by(ARCHIVE_CUTOFF)), entity, staying)
+        listed.append(held.selectExpr(*names, "holder_count", "false AS archived"))
+        archived = warehouse.snapshot.read(entity.archive)
+        listed.append(archived.selectExpr(*names, "0L AS holder_count", "true AS archived"))
+    return union_all(listed)

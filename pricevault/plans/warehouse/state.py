@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,46 @@ def ledger(runs: Iterable[Run]) -> list[list]:
     return [[run.run_id, run.load_time.isoformat()] for run in sorted(set(runs), key=lambda run: run.load_time)]
 
 
+@dataclass(frozen=True)
+class LoadedTable:
+    """The folders and counters of one history table. ``past`` and ``skipped`` are only those that a run adds."""
+
+    last_key: int
+    current: list[str] = field(default_factory=list)
+    closings: list[str] = field(default_factory=list)
+    stored_rows: int = 0
+    closed_rows: int = 0
+    backlog: Backlog | None = None
+    past: list[str] = field(default_factory=list)
+    skipped: list[str] = field(default_factory=list)
+
+    def open_versions(self, store: TableStore, entity: Entity) -> DataFrame:
+        versions = store.read(entity.current, self.current)
+        if not self.closings:
+            return versions
+        return versions.join(store.read(entity.closings, self.closings), entity.history.key, "left_anti")
+
+    def recent_versions(self, store: TableStore, entity: Entity) -> DataFrame:
+        """The open versions, and those that were closed since the last compaction."""
+        versions, key = store.read(entity.history, self.current), entity.history.key
+        if not self.closings:
+            return versions
+        closings = store.read(entity.closings, self.closings).toDF(key, "closed_at", "closed_by")
+        ended = {"end_date": "coalesce(closed_at, end_date)", "update_id": "coalesce(closed_by, update_id)"}
+        columns = [f"{ended.get(name, name)} AS {name}" for name in entity.history.names]
+        return versions.join(closings, key, "left").selectExpr(*columns)
+
+    def replaced_tables(self, entity: Entity) -> dict[Table, list[str]]:
+        backlog = self.backlog.tables if self.backlog else {}
+        return {entity.current: self.current, entity.closings: self.closings, **backlog}
+
+    def added_folders(self, entity: Entity) -> dict[Table, list[str]]:
+        return {entity.past: self.past, entity.skipped: self.skipped}
+
+    def counters(self, entity: Entity) -> dict[str, Any]:
+        return {entity.history.key: self.last_key, f"{entity.name}_rows": [self.stored_rows, self.closed_rows]}
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """One committed state of the warehouse. Its counters live in the commit, so no run scans for them."""
@@ -66,18 +107,36 @@ class Warehouse:
     def last_key(self, entity: Entity) -> int:
         return self.snapshot.state.get(entity.history.key, 0)
 
+    def table(self, entity: Entity) -> LoadedTable:
+        snapshot, counters = self.snapshot, f"{entity.name}_rows"
+        folders = snapshot.folders(entity.current), snapshot.folders(entity.closings)
+        backlog = Backlog.of(snapshot) if entity is RATE else None
+        return LoadedTable(self.last_key(entity), *folders, *snapshot.state.get(counters, (0, 0)), backlog)
+
     def current(self, entity: Entity) -> DataFrame:
-        """The open versions, read without touching the closed ones."""
-        return self._versions(entity, self.snapshot.folders(entity.current))
+        """The open versions, read without touching the past ones."""
+        return self._with_backlog(entity, self.table(entity).open_versions(self.store, entity).drop("text_digest"))
 
     def history(self, entity: Entity) -> DataFrame:
-        """All versions, open and closed."""
-        return self._versions(entity, self.snapshot.folders(entity.current) + self.snapshot.folders(entity.past))
-
-    def _versions(self, entity: Entity, folders: list[str]) -> DataFrame:
-        versions, backlog = self.store.read(entity.history, folders), Backlog.of(self.snapshot)
+        """All versions, open and closed, but for those that were archived."""
+        versions = self.table(entity).recent_versions(self.store, entity)
+        if self.snapshot.folders(entity.past):
+            versions = versions.union(self.snapshot.read(entity.past))
+        return self._with_backlog(entity, versions)
+
+    def _with_backlog(self, entity: Entity, versions: DataFrame) -> DataFrame:
+        backlog = Backlog.of(self.snapshot)
         return versions.union(backlog.read(self.store)) if entity is RATE and backlog.written else versions
 
+    def _run_events(self, entity: Entity) -> DataFrame:
+        """The run ids in a table's stored rows. A closing counts by itself, so nothing is joined."""
+        ids, folders = Table(entity.name, {"insert_id": ID, "update_id": ID}), self.snapshot.folders
+        versions = self.store.read(entity.history, folders(entity.current) + folders(entity.past))
+        events = self._with_backlog(entity, versions).select(*ids.names)
+        if folders(entity.closings):
+            events = events.union(self.store.read(ids, folders(entity.closings)).selectExpr("NULL", "update_id"))
+        return events
+
     def history_with_parents(self, entity: Entity) -> DataFrame:
         """All versions, with ``<parent>_id`` and ``<parent>_start_date`` of the versions they point to."""
         versions = self.history(entity)
@@ -114,7 +173,7 @@ class Warehouse:
         )
         grid = spark.sql(f"VALUES {cells} AS grid(run_id, load_time, table_name, opened, closed)")
         events = [
-            self.history(entity).selectExpr(
+            self._run_events(entity).selectExpr(
                 f"'{entity.name}' AS table_name",
                 "stack(2, insert_id, 1, 0, update_id, 0, 1) AS (run_id, opened, closed)",
             )
@@ -130,5 +189,5 @@ class Warehouse:
                 F.sum("closed").alias("closed_count"),
             )
         )
-        balance = "sum(opened_count - closed_count) OVER (PARTITION BY table_name ORDER BY run_id)"
+        balance = "sum(opened_count - closed_count) OVER (PARTITION BY table_name ORDER BY load_time)"
         return RUN_SUMMARY.conform(counts.withColumn("open_count", F.expr(balance)).where("load_time IS NOT NULL"))

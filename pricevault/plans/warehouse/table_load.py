@@ -3,21 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.functions.times import IS_OPEN
 from pricevault.operators.keys import number_rows, number_stored_rows, unique_key
-from pricevault.operators.versions import CLOSED, KEPT, OPENED, SKIPPED, Run, first_versions, merge_versions
+from pricevault.operators.skew import HotKeys
+from pricevault.operators.versions import CLOSED, OPENED, SKIPPED, Run, first_versions, merge_versions
 from pricevault.plans.rates.quotes import latest_quotes, usd_quotes, with_each_quote, with_quotes
 from pricevault.plans.warehouse.backlog import BACKLOG, Backlog
 from pricevault.plans.warehouse.entities import PRODUCT, RATE, Entity
-from pricevault.schemas import PRODUCTS
+from pricevault.plans.warehouse.state import LoadedTable
+from pricevault.schemas import PRODUCTS, Table
 from pricevault.sources.store import TableStore
 from pricevault.sources.tables import Extract
 
+# A table is compacted once a run would read this many folders, or so many closed versions per open one.
+_MAX_FOLDERS = 60
+_MAX_CLOSED_PER_OPEN = 3
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -38,17 +44,6 @@ class LoadOptions:
     close_superseded_rates: bool = False
 
 
-@dataclass(frozen=True)
-class LoadedTable:
-    """The folders that a run has written for one table, ready to be committed."""
-
-    last_key: int
-    current: list[str] = field(default_factory=list)
-    closed: list[str] = field(default_factory=list)
-    skipped: list[str] = field(default_factory=list)
-    backlog: Backlog | None = None
-
-
 def source_rows(entity: Entity, extract: Extract) -> DataFrame:
     """What a run offers one table. For rates, that is each quoted product with its latest quote."""
     rows = extract.tables[entity.source]
@@ -59,11 +54,13 @@ def source_rows(entity: Entity, extract: Extract) -> DataFrame:
 
 
 def with_parent_keys(source: DataFrame, parents: Mapping[Entity, DataFrame]) -> DataFrame:
-    """Look up the surrogate key of each parent's current version."""
+    """Look up the surrogate key of each parent's current version, spreading the children of a hot parent."""
+    rows = source
     for parent, current in parents.items():
-        keys = current.selectExpr(f"{parent.noun}_id", f"{parent.history.key} AS {parent.noun}_sk")
-        source = source.join(keys, f"{parent.noun}_id", "left")
-    return with_missing_parent(source, list(parents))
+        parent_id = f"{parent.noun}_id"
+        keys = current.selectExpr(parent_id, f"{parent.history.key} AS {parent.noun}_sk")
+        rows = HotKeys.before_join(source, keys, parent_id).join(rows, keys, parent_id, source.columns[0], "left")
+    return with_missing_parent(rows, list(parents))
 
 
 def with_missing_parent(rows: DataFrame, parents: Sequence[Entity]) -> DataFrame:
@@ -84,47 +81,88 @@ def load_table(
     parents: Mapping[Entity, LoadedTable],
     options: LoadOptions,
 ) -> LoadedTable:
-    """Merge the source into a table's current versions and write the result, split by outcome."""
-    source = with_parent_keys(
-        source, {parent: store.read(parent.current, loaded.current) for parent, loaded in parents.items()}
+    """Merge the source into a table's open versions, writing only what changes.
+
+    Parents are looked up and rows compared without their bulky text. The opened versions then fetch
+    theirs from the source, so text crosses at most one shuffle, and stored text is never read. A first
+    load with a single parent keeps to that in one pass.
+    """
+    keyed = with_parent_keys(
+        entity.with_digest(source), {parent: loaded.open_versions(store, parent) for parent, loaded in parents.items()}
     )
+    tracking, layout, fetched = entity.narrow_tracking, entity.merged, entity.texts
+    if not before.current and len(parents) <= 1:
+        tracking, fetched = replace(tracking, values=[*tracking.values, *entity.texts]), []
+        layout = Table(layout.name, {**entity.current.columns, **layout.columns})
     if before.current:
-        open_versions = store.read(entity.current, before.current)
-        merged = merge_versions(open_versions, source, entity.tracking, run, options.close_superseded_rates)
+        stored = before.open_versions(store, entity)
+        changes = merge_versions(stored, keyed, tracking, run, options.close_superseded_rates)
     else:
-        merged = first_versions(source, entity.tracking, run)
-    loaded = (_write_gap_free if options.gap_free_keys else _write)(store, entity, merged, before.last_key)
-
-    backlog = before.backlog
-    if backlog and backlog.written and loaded.closed:
-        closed, current = (store.read(entity.history, folders) for folders in (loaded.closed, loaded.current))
-        promoted = backlog.promote(store, closed, current)
-        backlog = replace(backlog, promoted=backlog.promoted + promoted)
-        loaded = replace(loaded, current=loaded.current + promoted)
-    return replace(loaded, backlog=backlog)
+        changes = first_versions(keyed, tracking, run)
+
+    key, is_opened = entity.history.key, f"part = '{OPENED}'"
+    if not options.gap_free_keys:
+        changes = changes.withColumn(key, F.coalesce(key, unique_key(before.last_key)))
+    counts = {"opened": f"count_if({is_opened})", "closed": f"count_if(part = '{CLOSED}')"}
+    split = store.write(layout, changes, split_by="outcome", top=f"max(IF({is_opened}, {key}, NULL))", **counts)
+    opened, count = split.part(OPENED), split.measured["opened"]
+    if opened and (fetched or options.gap_free_keys):
+        versions = store.read(layout, opened)
+        if options.gap_free_keys:
+            versions = number_stored_rows(versions.drop(key), key, before.last_key)
+        if fetched:
+            versions = source.select(tracking.key, *fetched).join(versions, tracking.key)
+        opened = store.write(entity.current, versions).folders
+
+    loaded = LoadedTable(
+        last_key=split.measured["top"] or before.last_key + count,
+        current=before.current + opened,
+        closings=before.closings + split.part(CLOSED),
+        stored_rows=before.stored_rows + count,
+        closed_rows=before.closed_rows + split.measured["closed"],
+        backlog=before.backlog,
+        skipped=split.part(SKIPPED),
+    )
+    if before.backlog and before.backlog.written and split.part(CLOSED):
+        loaded = _refilled(store, loaded, store.read(entity.history, split.part(CLOSED)))
+    crowded = len(loaded.current) + len(loaded.closings) > _MAX_FOLDERS
+    stale = loaded.closed_rows > _MAX_CLOSED_PER_OPEN * (loaded.stored_rows - loaded.closed_rows)
+    return compacted(store, entity, loaded) if crowded or stale else loaded
+
+
+def _refilled(store: TableStore, rates: LoadedTable, closed: DataFrame) -> LoadedTable:
+    promoted = rates.backlog.promote(store, closed, rates.open_versions(store, RATE))
+    if not promoted.measured["count"]:
+        return rates
+    return replace(
+        rates,
+        current=rates.current + promoted.folders,
+        stored_rows=rates.stored_rows + promoted.measured["count"],
+        backlog=replace(rates.backlog, promoted=rates.backlog.promoted + promoted.folders),
+    )
 
 
-def _write(store: TableStore, entity: Entity, merged: DataFrame, last_key: int) -> LoadedTable:
-    key = entity.history.key
-    new_key = F.when(F.expr(f"outcome = '{OPENED}'"), unique_key(last_key))
+def rewritten(
+    store: TableStore, entity: Entity, versions: DataFrame, is_current: str = IS_OPEN
+) -> tuple[LoadedTable, int | None]:
+    """Write whole versions as a table without closings, and find the greatest run id among them."""
     split = store.write(
-        entity.merged,
-        merged.withColumn(key, F.coalesce(key, new_key)),
-        split_by=f"IF(outcome IN ('{KEPT}', '{OPENED}'), 'current', outcome)",
-        last_key=f"greatest(max({key}), {last_key})",
+        entity.current,
+        entity.with_digest(versions),
+        split_by=f"IF({is_current}, 'current', 'past')",
+        top=f"coalesce(max({entity.history.key}), 0)",
+        count="count_if(part = 'current')",
+        last_run_id="max(greatest(insert_id, update_id))",
     )
-    return LoadedTable(split.measured["last_key"], split.part("current"), split.part(CLOSED), split.part(SKIPPED))
+    found = split.measured
+    loaded = LoadedTable(found["top"], split.part("current"), stored_rows=found["count"], past=split.part("past"))
+    return loaded, found["last_run_id"]
 
 
-def _write_gap_free(store: TableStore, entity: Entity, merged: DataFrame, last_key: int) -> LoadedTable:
-    key = entity.history.key
-    split = store.write(entity.merged, merged, split_by="outcome")
-    current = split.part(KEPT)
-    if split.part(OPENED):
-        opened = store.read(entity.history, split.part(OPENED)).drop(key)
-        keyed = store.write(entity.current, number_stored_rows(opened, key, last_key), last_key=f"max({key})")
-        current, last_key = current + keyed.folders, keyed.measured["last_key"]
-    return LoadedTable(last_key, current, split.part(CLOSED), split.part(SKIPPED))
+def compacted(store: TableStore, entity: Entity, loaded: LoadedTable) -> LoadedTable:
+    """Move the closed versions out of ``current``, and leave the open ones in one folder."""
+    fresh, _ = rewritten(store, entity, loaded.recent_versions(store, entity))
+    return replace(fresh, last_key=loaded.last_key, backlog=loaded.backlog, skipped=loaded.skipped)
 
 
 def add_backlog(
@@ -132,7 +170,7 @@ def add_backlog(
 ) -> LoadedTable:
     """Open a rate version for each product of a full load and each quote but the latest, repeats included."""
     key, quotes = BACKLOG.key, usd_quotes(staged, run.load_time)
-    loaded = store.read(PRODUCT.current, products.current).withColumnRenamed("products_sk", "product_sk")
+    loaded = products.open_versions(store, PRODUCT).withColumnRenamed("products_sk", "product_sk")
     older = with_each_quote(loaded, quotes.exceptAll(latest_quotes(quotes)))
     versions = first_versions(with_missing_parent(older, ()), RATE.tracking, run).drop(key)
     if options.gap_free_keys:
@@ -146,20 +184,12 @@ def add_backlog(
 def adopt_table(store: TableStore, entity: Entity, history: DataFrame) -> tuple[LoadedTable, int | None]:
     """Copy a history that was kept elsewhere, and find the greatest run id in it.
 
-    Of a key's open versions only the one with the greatest surrogate key becomes current. Any
-    others are kept as they are among the past ones. Rates may have several open versions by design.
+    Of a key's open versions only the one with the greatest surrogate key becomes current. The others,
+    and versions without a key, are kept as they are among the past ones.
     """
-    key = entity.history.key
-    still_open = history.where(IS_OPEN).withColumn("is_current", F.lit(True))
-    if entity.scope is None:
-        newest = still_open.groupBy(entity.tracking.key, "is_current").agg(F.max(key).alias(key))
-        still_open = still_open.drop("is_current").join(newest.select(key, "is_current"), key, "left")
-    split = store.write(
-        entity.history,
-        still_open.unionByName(history.where(f"NOT {IS_OPEN}"), allowMissingColumns=True),
-        split_by="IF(is_current, 'current', 'past')",
-        top=f"max({key})",
-        last_run_id="max(greatest(insert_id, update_id))",
-    )
-    loaded = LoadedTable(split.measured["top"] or 0, split.part("current"), split.part("past"))
-    return loaded, split.measured["last_run_id"]
+    key, line = entity.history.key, entity.tracking.line
+    still_open = history.where(IS_OPEN)
+    newest = still_open.dropna(subset=line).groupBy(*line).agg(F.max(key).alias(key))
+    marked = still_open.join(newest.selectExpr(key, "true AS is_current"), key, "left")
+    versions = marked.unionByName(history.where(f"NOT {IS_OPEN}"), allowMissingColumns=True)
+    return rewritten(store, entity, versions, "is_current")

@@ -200,6 +200,7 @@ DIM_DATE = Table(
         "month": "int",
         "day": "int",
         "day_of_week": "int",
+        "run_id": ID,
     },
 )
 DIM_CATEGORY = Table("dim_category", {"category_sk": ID, **CATEGORIES.columns, "run_id": ID})
@@ -231,3 +232,38 @@ PRICING_FACTS = Table(
         **_MEASURES,
     },
 )
+
+# The histories and the star of earlier runs, as they are handed over
+
+ENTITY_HISTORY = Table(
+    "entity_history",
+    {
+        "version_sk": ID,
+        "table_name": TEXT,
+        **USERS.columns,
+        "review_id": TEXT,
+        "product_sk": ID,
+        "user_sk": ID,
+        **_REVIEW_TEXT,
+        "location_id": ID,
+        **_PLACE,
+        **_VALIDITY,
+    },
+)
+INHERITED_RATES = Table(
+    "rate_history", {"exchange_rates_sk": ID, "product_sk": ID, "fetched_at": TIME, "rate_to_base": RATE, **_VALIDITY}
+)
+STAR_DIMENSIONS = Table(
+    "star_dimensions",
+    {
+        "member_sk": ID,
+        "table_name": TEXT,
+        **{name: DIM_DATE.columns[name] for name in DIM_DATE.names[1:-1]},
+        **CATEGORIES.columns,
+        "product_id": TEXT,
+        "product_name": TEXT,
+        "location_id": ID,
+        **_PLACE,
+    },
+)
+STAR_FACTS = Table("star_facts", {name: FACT_PRICING.columns[name] for name in FACT_PRICING.names[:-1]})

@@ -93,6 +93,20 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
         date(2025, 3, 2),
         date(2025, 3, 30),
     ]
+    inherited = {
+        "product_sk": [None, *range(1, 730)],
+        "user_sk": [None, *range(1, 99)],
+        "user_name": ["Sam", None],
+        "review_id": [None, *[f"r{n}" for n in range(70)]],
+        "location_id": [None, *range(1, 30), 99],
+    }
+    labels = {
+        "full_date": [None, *fact_dates[1:], *[date(2025, 3, 30)] * 3],
+        "category_id": category_ids,
+        "category_name": CATEGORY_NAMES,
+        "product_name": [None, *NAMES],
+    }
+    fact_keys = {"date_sk": 30, "product_sk": 80, "category_sk": 15, "location_sk": 80}
     return {
         schemas.CATALOG_LINES: numbered("line_no", 400, _catalog_fields()),
         schemas.RATE_RESPONSES: _responses(random),
@@ -175,6 +189,26 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
                 "rate_to_base": [None, "0", "0.5", "1", "1", "2.25"],
             },
         ),
+        schemas.ENTITY_HISTORY: [
+            {**row, "table_name": name}
+            for name, count in (("user_history", 30), ("review_history", 150), ("location_history", 900), ("other", 9))
+            for row in numbered("version_sk", count, {**_REVIEW_VALUES, **_PLACE_VALUES, **inherited, **validity})
+        ],
+        schemas.INHERITED_RATES: numbered(
+            "exchange_rates_sk", 900, {**inherited, "fetched_at": fetch_times, "rate_to_base": [None, "1"], **validity}
+        ),
+        schemas.STAR_DIMENSIONS: [
+            {**row, "table_name": name}
+            for name, count in (
+                ("dim_date", 9), ("dim_category", 4), ("dim_product", 25), ("dim_location", 25), (None, 3)
+            )
+            for row in numbered("member_sk", count, {**_PLACE_VALUES, **inherited, **labels})
+            for _ in range(random.choice([1, 1, 2]))
+        ],
+        schemas.STAR_FACTS: [
+            draw({"pricing_sk": range(30_000), **{name: [None, *range(top)] for name, top in fact_keys.items()}})
+            for _ in range(20_000)
+        ],
     }
 
 

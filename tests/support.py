@@ -27,6 +27,10 @@ INPUT_TABLES = (
     schemas.CATEGORY_HISTORY,
     schemas.PRODUCT_HISTORY,
     schemas.PRICING_FACTS,
+    schemas.ENTITY_HISTORY,
+    schemas.INHERITED_RATES,
+    schemas.STAR_DIMENSIONS,
+    schemas.STAR_FACTS,
 )
 
 _ARROW_TYPES = {

@@ -1,13 +1,15 @@
 import pytest
 
 from pricevault.operators.skew import HOT_GROUP_SETTING
-from pricevault.plans.history import expected_sql, queries, timelines
-from pricevault.schemas import PRODUCT_HISTORY
+from pricevault.plans.history import children, expected_sql, queries, timelines
+from pricevault.schemas import PRODUCT_HISTORY, USER_HISTORY
+from pricevault.sources.inherited import read_all_inherited
 from pricevault.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, name_of, rows_of
 
 TIMELINES = {
     queries.repair_product_history: expected_sql.HISTORY_WITHOUT_OVERLAPS,
+    queries.repair_child_versions: expected_sql.REPAIRED_CHILDREN,
     queries.product_price_changes: expected_sql.LIST_PRICE_CHANGES,
     queries.lowest_prior_price: expected_sql.LOWEST_PRICES_OF_PRIOR_30_DAYS,
 }
@@ -42,3 +44,15 @@ def test_ids_start_at_one_in_an_empty_warehouse(spark, empty_dir):
 def test_repairing_twice_changes_nothing(spark, awkward_dir):
     once = timelines.repaired(read_table(spark, awkward_dir, PRODUCT_HISTORY)).drop("shortened")
     assert_same_rows(timelines.repaired(once), once.selectExpr("*", "false"))
+
+
+def test_every_child_is_kept_or_quarantined_and_a_second_repair_finds_nothing(spark, awkward_dir, tmp_path):
+    given = read_all_inherited(spark, awkward_dir, PRODUCT_HISTORY, USER_HISTORY, *children.CHILDREN)
+    once = children.repair_histories(given, tmp_path / "once")
+    outcomes = {outcome for (outcome,) in rows_of(once.read(children.REPAIRS), "outcome")}
+    assert outcomes == {"no_product", "no_user", "empty", "moved", "shortened"}
+    for child, quarantine in children.QUARANTINES.items():
+        stored = rows_of(once.read(child), child.key) + rows_of(once.read(quarantine), child.key)
+        assert_same_rows(stored, given[child].select(child.key))
+    repaired = given | {table: once.read(table) for table in (PRODUCT_HISTORY, *children.CHILDREN)}
+    assert children.repair_histories(repaired, tmp_path / "twice").read(children.REPAIRS).isEmpty()

@@ -1,14 +1,16 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from pricevault.operators.skew import HOT_GROUP_SETTING
 from pricevault.plans.reports import panels
 from pricevault.plans.reports.source import ReportSource, Selection
 from pricevault.plans.star import expected_sql, load, queries
-from pricevault.plans.star.facts import absent_facts
-from pricevault.plans.star.runner import Home, run_nightly
+from pricevault.plans.star.dimensions import DIMENSIONS
+from pricevault.plans.star.facts import NewFacts, absent_facts
+from pricevault.plans.star.runner import Home, load_in_full, run_nightly
 from pricevault.plans.warehouse.entities import LOCATION, PRODUCT, RATE
 from pricevault.plans.warehouse.load import full_load, merge_extracts
 from pricevault.plans.warehouse.state import Warehouse
@@ -24,6 +26,7 @@ from pricevault.schemas import (
     PRODUCTS,
     STAGED_RATES,
 )
+from pricevault.sources.scratch import materialize
 from pricevault.sources.tables import Extract, read_first_extract, read_table
 from tests.support import assert_matches_sql, assert_same_rows, frame, name_of, plan_of, read_data, rows_of
 
@@ -31,6 +34,7 @@ EXPECTED = {
     queries.star_date_dimension: expected_sql.DATE_DIMENSION,
     queries.star_incremental_load: expected_sql.FACTS_APPENDED_NIGHTLY,
     queries.catalog_file_to_report: expected_sql.FIRST_LOAD_PRICES_PER_CATEGORY,
+    queries.rebuild_star_from_history: expected_sql.FACTS_OF_ALL_PAST_DATES,
     queries.star_coverage_gaps: expected_sql.PRODUCTS_WITHOUT_FACTS,
 }
 
@@ -120,6 +124,27 @@ def test_a_location_added_after_a_full_load_meets_the_quotes_that_are_still_open
     )
 
 
+def test_the_facts_of_a_hot_product_are_written_by_many_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_GROUP_SETTING: "100"})
+    extract, names = night(spark, 9), ["hot", *map(str, range(600))]
+    products = [{"product_id": name, "category_id": 1, "actual_price": 5, "currency": "EUR"} for name in names]
+    places = [(number, "hot" if number % 3 == 0 else str(number)) for number in range(600)]
+    tables = {**extract.tables, PRODUCTS: frame(spark, PRODUCTS, products), LOCATIONS: frame(spark, LOCATIONS, places)}
+    star = load_in_full(Extract(extract.load_time, tables), Home(tmp_path))
+    [(hot,)] = rows_of(star.read(DIM_PRODUCT).where("product_id = 'hot'"), "product_sk")
+    files = Counter(rows_of(star.read(FACT_PRICING).where(f"product_sk = {hot}").selectExpr("input_file_name()")))
+    assert files.total() == 200 * 9 and len(files) >= 4 and max(files.values()) < files.total() / 2
+
+
+def test_the_run_filters_of_a_night_reach_both_scans(spark, tmp_path, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    full_load(spark, night(spark, 3), tmp_path)
+    offered = NewFacts(merge_extracts(spark, [night(spark, 4, locations=(1, 2))], tmp_path), loaded_run=1)
+    keys = {table: materialize(table.empty(spark).select(*table.names[:2])) for table in DIMENSIONS}
+    scans = [line for line in plan_of(offered.rows(keys)).splitlines() if "GreaterThan(insert_id,1)" in line]
+    assert any("rate_to_base" in scan for scan in scans) and any("location_id" in scan for scan in scans)
+
+
 def test_closing_superseded_rates_leaves_one_open_and_the_facts_as_they_are(spark, tmp_path):
     home = Home(tmp_path)
     run_nightly(spark, [night(spark, 3), night(spark, 4, price=6)], home, LoadOptions(close_superseded_rates=True))

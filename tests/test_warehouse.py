@@ -3,9 +3,11 @@ from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from itertools import product as combinations
 
+import pyarrow.parquet as pq
 import pytest
 
 from pricevault.plans.warehouse import expected_sql, queries
+from pricevault.plans.warehouse.archive import archive_versions
 from pricevault.plans.warehouse.backfill import backfill
 from pricevault.plans.warehouse.entities import CATEGORY, ENTITIES, PRODUCT, RATE, USER
 from pricevault.plans.warehouse.load import adopt_history, full_load, merge_extracts, merge_run_by_run
@@ -43,6 +45,7 @@ EXPECTED = {
     queries.history_merge_locations: expected_sql.LOCATION_HISTORY,
     queries.history_merge_rates: expected_sql.RATE_HISTORY,
     queries.history_skipped_rows: expected_sql.ROWS_WITHOUT_OPEN_PARENT,
+    queries.archive_closed_versions: expected_sql.EXPIRED_VERSIONS_AND_THEIR_HOLDERS,
     queries.backfill_late_extract: expected_sql.USER_NAME_STRETCHES,
 }
 MONDAY, TUESDAY, WEDNESDAY = (datetime(2025, 3, day, 1) for day in (3, 4, 5))
@@ -218,3 +221,54 @@ def test_backfill_handles_every_pattern_of_names_and_absences(spark, tmp_path, l
     assert all((v.insert_id, v.update_id) == (run_ids[v.start_date], run_ids.get(v.end_date)) for v in versions)
     assert len({version.users_sk for version in versions}) == len(versions)
     assert {version[:3] for version in before.history(USER).collect()} <= {version[:3] for version in versions}
+    balance = dict(rows_of(after.run_summary().where("table_name = 'users'"), "load_time", "open_count"))
+    assert balance == {time: sum(row[2] == time for row in rows) for time in RUN_TIMES}
+
+
+def lamps(spark, load_time, **descriptions):
+    rows = [
+        {"product_id": name, "product_name": "Lamp", "category_id": 1, "actual_price": 5, "about_product": text}
+        for name, text in descriptions.items()
+    ]
+    return extract(spark, load_time, {CATEGORIES: [(1, "Home")], PRODUCTS: rows})
+
+
+def test_a_backfill_that_would_strand_children_is_refused(spark, tmp_path):
+    warehouse = merge_extracts(spark, [lamps(spark, MONDAY, p="a"), lamps(spark, WEDNESDAY, p="a")], tmp_path)
+    with pytest.raises(ValueError, match="stored products point to"):
+        backfill(warehouse, CATEGORY, extract(spark, TUESDAY, {CATEGORIES: [(1, "House")]}))
+
+
+def test_a_night_writes_only_what_changed_until_a_compaction_is_due(spark, tmp_path):
+    def merged(day, text):
+        return merge_extracts(spark, [lamps(spark, MONDAY + timedelta(day), p=text, q="same")], tmp_path)
+
+    def stored_rows():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    merged(0, None)
+    first_rows = stored_rows()
+    merged(1, None)
+    assert stored_rows() == first_rows
+
+    texts = [None, "", *"abcdef"]
+    states = [merged(day, text) for day, text in enumerate(texts[1:], 2)]
+    assert [state.table(PRODUCT).stored_rows for state in states] == [3, 4, 5, 6, 7, 8, 2]
+    for state, count in ((states[-2], 7), (states[-1], 8)):
+        versions = rows_of(
+            state.history(PRODUCT).where("product_id = 'p'").orderBy("start_date"), "about_product", "update_id"
+        )
+        assert versions == list(zip(texts, [*range(3, count + 2), None]))
+    assert merged(9, texts[-1]).table(PRODUCT) == states[-1].table(PRODUCT)
+
+
+def test_archiving_moves_versions_unchanged_and_only_once(spark, tmp_path):
+    nights = [lamps(spark, MONDAY, p="a"), lamps(spark, TUESDAY, p="a", q="b"), lamps(spark, WEDNESDAY, p="a")]
+    before = merge_extracts(spark, nights, tmp_path)
+    once = archive_versions(before, WEDNESDAY)
+    [archived] = once.snapshot.read(PRODUCT.archive).collect()
+    assert_same_rows([*rows_of(once.history(PRODUCT)), tuple(archived)], before.history(PRODUCT))
+    assert archive_versions(once, WEDNESDAY).snapshot.folders(PRODUCT.archive) == once.snapshot.folders(PRODUCT.archive)
+    later = merge_extracts(spark, [lamps(spark, WEDNESDAY + timedelta(1), q="b")], tmp_path)
+    [again] = later.current(PRODUCT).collect()
+    assert again.products_sk > archived.products_sk and again.insert_id == 4
