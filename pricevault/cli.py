@@ -22,14 +22,17 @@ from pricevault.plans.quality.integrity import violations
 from pricevault.plans.rates.staging import REJECTED_RESPONSES, stage_responses
 from pricevault.plans.reports import panels
 from pricevault.plans.reports.source import ReportSource, Selection
-from pricevault.plans.star.load import rebuild_star
-from pricevault.plans.star.runner import Home, run_nightly
+from pricevault.plans.star.load import STAR_TABLES, rebuild_star
+from pricevault.plans.star.past import rebuild_past_star
+from pricevault.plans.star.runner import Home, run_nightly, take_over
+from pricevault.plans.warehouse.archive import archive_versions
 from pricevault.plans.warehouse.entities import ENTITIES
 from pricevault.plans.warehouse.load import full_load
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.plans.warehouse.table_load import LoadOptions
 from pricevault.session import build_session
 from pricevault.sources.catalog_csv import read_exported_csv
+from pricevault.sources.inherited import read_all_inherited
 from pricevault.sources.rate_feed import read_response_files
 from pricevault.sources.store import TableStore
 from pricevault.sources.tables import Extract, extract_of, read_extracts
@@ -73,6 +76,13 @@ def _present_extract(spark: SparkSession, home: Home, load_time: datetime | None
     return extract_of(operational, staged, load_time or utc_now())
 
 
+def _stored_warehouse(spark: SparkSession, home: Home) -> Warehouse:
+    warehouse = Warehouse.at(spark, home.warehouse)
+    if not warehouse.snapshot.version:
+        raise SystemExit(f"{home.warehouse} holds no warehouse: run full-load or nightly first")
+    return warehouse
+
+
 def _enrich(spark: SparkSession, args: Namespace) -> None:
     """Add a currency, a country and a city to a raw catalog CSV."""
     write_enriched(read_exported_csv(spark, args.csv, schemas.RAW_CATALOG_LINES), args.output, args.seed)
@@ -106,10 +116,23 @@ def _full_load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _rebuild_star(spark: SparkSession, args: Namespace) -> None:
-    """Replace the star with the warehouse's open versions."""
-    if not Warehouse.at(spark, args.home.warehouse).snapshot.version:
-        raise SystemExit(f"{args.home.warehouse} holds no warehouse: run full-load or nightly first")
-    rebuild_star(spark, args.home.warehouse, args.home.star)
+    """Replace the star with the warehouse's open versions, or with those of all dates."""
+    _stored_warehouse(spark, args.home)
+    if args.all_dates:
+        rebuild_past_star(args.home.tables(spark), args.home.star)
+    else:
+        rebuild_star(spark, args.home.warehouse, args.home.star)
+
+
+def _take_over(spark: SparkSession, args: Namespace) -> None:
+    """Start an installation from the histories and the star in a data folder."""
+    tables = read_all_inherited(spark, args.data, *(entity.history for entity in ENTITIES), *STAR_TABLES)
+    take_over(spark, tables, args.home)
+
+
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Move versions that ended by a cutoff to the archive, unless a remaining one points to them."""
+    archive_versions(_stored_warehouse(spark, args.home), args.cutoff)
 
 
 def _nightly(spark: SparkSession, args: Namespace) -> None:
@@ -145,7 +168,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Check the keys and required values of all stored tables. Exits with 1 if any is broken."""
     broken = violations(args.home.tables(spark)).collect()
-    print("\n".join(f"{table}: {rule}: {count} rows" for table, rule, count in sorted(broken)) or "all rules hold")
+    print("\n".join("{}: {} {}: {} rows".format(*rule) for rule in sorted(broken)) or "all rules hold")
     return int(bool(broken))
 
 
@@ -162,7 +185,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     if args.json and table is not schemas.RATE_RESPONSES:
         raise SystemExit("only the rate jobs read JSON answers")
-    stream = read_response_files(spark, args.landing, True) if args.json else read_landing(spark, args.landing, table)
+    if args.json:
+        stream = read_response_files(spark, args.landing, streaming=True)
+    else:
+        stream = read_landing(spark, args.landing, table, args.batch_bytes)
     job(stream, args.store).trigger(**trigger).start().awaitTermination()
 
 
@@ -193,7 +219,9 @@ def _parser() -> ArgumentParser:
     add = command(_full_load)
     add("--load-time", type=datetime.fromisoformat, help="in UTC; now by default")
     add("--latest-quote-only", action="store_true", help="one rate version per product, not one per staged quote")
-    command(_rebuild_star)
+    command(_rebuild_star)("--all-dates", action="store_true", help="from closed versions too")
+    command(_take_over)("data")
+    command(_archive)("cutoff", type=datetime.fromisoformat, help="in UTC")
     add = command(_nightly)
     add("--load-time", type=datetime.fromisoformat, help="in UTC; now by default")
     add("--close-superseded-rates", action="store_true", help="close the rates of replaced product versions")
@@ -215,6 +243,7 @@ def _parser() -> ArgumentParser:
     add("landing")
     add("store")
     add("--json", action="store_true", help="the files are answers of the rate service, not Parquet")
+    add("--batch-bytes", type=int, help="take a backlog of Parquet files in batches of about this size")
     add("--every", help="keep running with this interval, such as '1 minute'")
     add = command(_query, at_home=False)
     add("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.text import changed_columns, comparable
 from pricevault.functions.times import IS_OPEN
-from pricevault.operators.joins import measured
 from pricevault.operators.rows import last_per_key
 from pricevault.operators.running import OrderedGroups, before
+from pricevault.operators.skew import materialize_counts
 from pricevault.schemas import Table
+from pricevault.sources.scratch import materialize_measured
 
 _PRICE_PROBLEMS = {
     "price_not_positive": "actual_price <= 0",
@@ -72,33 +73,26 @@ def differences(old: DataFrame, new: DataFrame, table: Table) -> DataFrame:
 def facts_against_history(facts: DataFrame, history: DataFrame) -> DataFrame:
     """The facts that have no product version at the end of their day, or other prices than it has.
 
-    The winning version is settled per product and fact date first, so each fact meets one row in an
-    equi-join, however many versions its product has. The calendar bounds the list of dates.
+    A product has the same prices in all its places, so the distinct prices of each product and day
+    are audited, and only the failures are joined back to the facts. The calendar bounds the list of dates.
     """
-    days = [row.day for row in facts.selectExpr("unix_date(full_date) AS day").distinct().collect()] or [0]
-    spans = history.selectExpr(
-        "product_id",
-        "products_sk",
-        f"{_AUDITED} AS version",
-        f"greatest(unix_date(date(start_date)), {min(days)}) AS first_day",
-        f"least(unix_date(date(end_date)) - 1, {max(days)}) AS last_day",
+    grain = ["product_id", "full_date"]
+    shown = facts.withColumn("shown", F.expr(_AUDITED))
+    distinct, found = materialize_measured(
+        shown.groupBy(*grain, "shown").count(), days="collect_set(unix_date(full_date))"
     )
-    held = (
-        spans.where("first_day <= last_day")
-        .selectExpr("*", "explode(sequence(first_day, last_day)) AS day")
-        .where(f"day IN ({', '.join(map(str, days))})")
-        .selectExpr("product_id", "date_from_unix_date(day) AS full_date", "products_sk", "version")
+    first, end = (F.expr(f"unix_date(date({name}))") for name in ("start_date", "end_date"))
+    days = F.filter(F.lit(sorted(found["days"])).cast("array<int>"), lambda day: (day >= first) & (day < end))
+    held = history.select("*", F.explode(days).alias("day")).selectExpr(
+        "product_id", "date_from_unix_date(day) AS full_date", "products_sk", f"{_AUDITED} AS version"
     )
-    grain = ["product_id", "full_date"]
-    return (
-        facts.join(measured(last_per_key(held, grain, ["products_sk"])), grain, "left")
-        .where(f"NOT version <=> {_AUDITED}")
-        .selectExpr(
-            "pricing_sk",
-            *grain,
-            "IF(products_sk IS NULL, 'no_version', 'differs') AS problem",
-            "actual_price AS fact_price",
-            "products_sk",
-            "version.actual_price AS version_price",
-        )
+    failed = distinct.join(last_per_key(held, grain, ["products_sk"]), grain, "left").where("NOT version <=> shown")
+    failed, hot = materialize_counts(failed, "product_id", "count")
+    return hot.join(shown, failed, [*grain, "shown"], "pricing_sk").selectExpr(
+        "pricing_sk",
+        *grain,
+        "IF(products_sk IS NULL, 'no_version', 'differs') AS problem",
+        "actual_price AS fact_price",
+        "products_sk",
+        "version.actual_price AS version_price",
     )

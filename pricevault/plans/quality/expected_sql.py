@@ -108,10 +108,16 @@ WHERE h.products_sk IS NULL OR f.actual_price IS DISTINCT FROM h.actual_price
 """
 
 FACTS_LOADED_PER_DATE = """
-SELECT category_id, full_date, count(*) AS fact_count,
+WITH firsts AS (SELECT category_id, min(full_date) AS since FROM pricing_facts GROUP BY category_id),
+counts AS (
+    SELECT c.category_id, d.full_date,
+           (SELECT count(*) FROM pricing_facts f
+            WHERE f.category_id IS NOT DISTINCT FROM c.category_id AND f.full_date = d.full_date) AS fact_count
+    FROM firsts c JOIN (SELECT DISTINCT full_date FROM pricing_facts) d ON d.full_date >= since)
+SELECT category_id, full_date, fact_count,
        lag(fact_count) OVER (PARTITION BY category_id ORDER BY full_date) AS previous_count,
        coalesce(5 * fact_count < 4 * previous_count, false) AS suspect
-FROM pricing_facts GROUP BY category_id, full_date
+FROM counts
 """
 
 FACT_RATES_AT_ODDS_WITH_STAGING = """

@@ -1,4 +1,4 @@
-"""The keys and required values of the stored operational tables, warehouse and star."""
+"""The keys and required values of the stored operational tables, staging table, warehouse and star."""
 
 from __future__ import annotations
 
@@ -6,30 +6,42 @@ from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricevault import schemas
+from pricevault.functions.times import IS_OPEN
 from pricevault.operators.rows import union_all
 from pricevault.plans.quality import constraints
-from pricevault.plans.star.dimensions import DIMENSIONS
+from pricevault.plans.star.dimensions import DIMENSIONS, MEMBER_SOURCES
 from pricevault.plans.warehouse.entities import ENTITIES, Entity
 from pricevault.schemas import Table
 
 
 @dataclass(frozen=True)
 class Rules:
-    """What must hold in a table, besides that its first column is unique and never null."""
+    """What must hold in a table. If it is ``keyed``, its first column is also unique and never null."""
 
     required: Sequence[str] = ()
     unique: Sequence[str] = ()
     parents: Mapping[str, Table] = field(default_factory=dict)
     single_open: str | None = None
+    keyed: bool = True
+
+
+_ALWAYS_REQUIRED = ("category_name", "user_name", "product_name", "actual_price", "fetched_at", "rate_to_base")
+
+
+def _required_values(table: Table) -> list[str]:
+    return [name for name in table.names if name in _ALWAYS_REQUIRED]
 
 
 def _history_rules(entity: Entity) -> Rules:
+    """A rate's natural key is its product version, and it may have several open versions by design."""
     parents = {f"{parent.noun}_sk": parent.history for parent in entity.parents}
-    key = entity.tracking.key
-    required = [key, *parents, "start_date", "end_date", "source_id"]
-    return Rules(required, parents=parents, single_open=None if entity.scope else key)
+    required = [*parents, *_required_values(entity.history), "start_date", "end_date", "source_id"]
+    if entity.scope:
+        return Rules(required, parents=parents)
+    return Rules([entity.tracking.key, *required], parents=parents, single_open=entity.tracking.key)
 
 
 RULES = {
@@ -38,30 +50,50 @@ RULES = {
     schemas.PRODUCTS: Rules(["product_name", "actual_price"], parents={"category_id": schemas.CATEGORIES}),
     schemas.REVIEWS: Rules(parents={"product_id": schemas.PRODUCTS, "user_id": schemas.USERS}),
     schemas.LOCATIONS: Rules(parents={"product_id": schemas.PRODUCTS}),
+    schemas.STAGED_RATES: Rules(schemas.STAGED_RATES.names, keyed=False),
     **{entity.history: _history_rules(entity) for entity in ENTITIES},
-    **{dimension: Rules(dimension.names[1:2], unique=dimension.names[1:2]) for dimension in DIMENSIONS},
+    **{table: Rules([table.names[1], *_required_values(table)], unique=table.names[1:2]) for table in MEMBER_SOURCES},
+    schemas.DIM_DATE: Rules(schemas.DIM_DATE.names[1:-1], unique=["full_date"]),
     schemas.FACT_PRICING: Rules(["date_sk", "product_sk"], parents={table.key: table for table in DIMENSIONS}),
 }
 
 
-def violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per broken ``rule`` of the given tables, with the ``row_count`` that breaks it."""
-    counted = [
-        offending.selectExpr(f"'{table.name}' AS table_name", f"{rule} AS rule", "row_count")
+def rule_counts(tables: Mapping[Table, DataFrame], single_open: bool = False) -> DataFrame:
+    """One row per ``table_name``, ``rule`` and ``column_name``, with the ``row_count`` and the ``violation_count``.
+
+    The rules are not_null, primary_key, unique and foreign_key, and on request single_open.
+    """
+    counted = union_all(
+        rows.withColumn("table_name", F.lit(table.name))
         for table in tables
-        if table in RULES
-        for rule, offending in _checks(table, tables)
-    ]
-    return union_all(counted).groupBy("table_name", "rule").sum().toDF("table_name", "rule", "row_count")
+        for rows in _checks(table, tables, single_open)
+    )
+    totals = [F.sum(name).alias(name) for name in ("row_count", "violation_count")]
+    return counted.groupBy("table_name", "rule", "column_name").agg(*totals)
+
 
+def violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The ``table_name``, ``rule``, ``column_name`` and ``violation_count`` of every broken rule."""
+    return rule_counts(tables, single_open=True).where("violation_count > 0").drop("row_count")
 
-def _checks(table: Table, tables: Mapping[Table, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
+
+def _checks(table: Table, tables: Mapping[Table, DataFrame], single_open: bool) -> Iterator[DataFrame]:
+    """A row for every rule from one pass, which also counts the nulls, and then the values that break other rules."""
     rows, rules = tables[table], RULES[table]
-    yield "'required ' || column_name", constraints.missing_values(rows, [table.key, *rules.required])
-    for column in (table.key, *rules.unique):
-        yield f"'unique {column}'", constraints.repeated_keys(rows, [column])
-    for column, parent in rules.parents.items():
-        yield f"'parent {column}'", constraints.orphans(rows, column, tables[parent], parent.key)
-    if rules.single_open:
-        several = constraints.several_open_versions(rows, rules.single_open, table.key)
-        yield f"'single open {rules.single_open}'", several.withColumnRenamed("open_count", "row_count")
+    key = [table.key] * rules.keyed
+    offending = {
+        **{("primary_key", name): constraints.repeated_keys(rows, [name]) for name in key},
+        **{("unique", name): constraints.repeated_keys(rows, [name]) for name in rules.unique},
+        **{("foreign_key", n): constraints.orphans(rows, n, tables[to], to.key) for n, to in rules.parents.items()},
+    }
+    if single_open and rules.single_open:
+        offending["single_open", rules.single_open] = constraints.repeated_keys(
+            rows.where(IS_OPEN), [rules.single_open]
+        )
+
+    found = dict.fromkeys(offending, "0L")
+    found |= {("not_null", name): f"count(*) - count({name})" for name in (*key, *rules.required)}
+    cells = [f"'{rule}', '{name}', count(*), {count}" for (rule, name), count in found.items()]
+    yield rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (rule, column_name, row_count, violation_count)")
+    for (rule, name), values in offending.items():
+        yield values.selectExpr(f"'{rule}' AS rule", f"'{name}' AS column_name", "row_count AS violation_count")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricevault.operators.rows import union_all
 from pricevault.plans.quality import audits, constraints, star_health
+from pricevault.plans.quality.integrity import RULES, rule_counts
 from pricevault.plans.reports.source import LABELS
 from pricevault.schemas import (
     CATEGORY_EXTRACTS,
     CATEGORY_HISTORY,
     EXTRACTS_OF,
+    FACT_PRICING,
     LOCATION_EXTRACTS,
     PRICING_FACTS,
     PRODUCT_EXTRACTS,
@@ -18,9 +21,11 @@ from pricevault.schemas import (
     PRODUCTS,
     REVIEW_EXTRACTS,
     STAGED_RATES,
+    STAR_FACTS,
     USER_EXTRACTS,
 )
-from pricevault.sources.tables import ExtractArchive, read_latest, read_table
+from pricevault.sources.inherited import SHARED_INPUTS, read_all_inherited
+from pricevault.sources.tables import ExtractArchive, read_current, read_latest, read_table
 
 # Each check's table and key: a time, then one or two further columns.
 UNIQUE_KEYS = {
@@ -70,6 +75,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_stored_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key and required value of the 17 stored tables with its violations, under the data folder's own names."""
+    tables = {**read_current(spark, data_dir, *EXTRACTS_OF), STAGED_RATES: read_table(spark, data_dir, STAGED_RATES)}
+    tables |= read_all_inherited(spark, data_dir, *(table for table in RULES if table not in tables))
+    names = {table.name: held_in.name for table, held_in in {**EXTRACTS_OF, FACT_PRICING: STAR_FACTS}.items()}
+    keys = " ".join(f"WHEN '{table.name}.{table.key}' THEN '{shared.key}'" for table, shared in SHARED_INPUTS.items())
+    column = F.expr(f"CASE table_name || '.' || column_name {keys} ELSE column_name END")
+    return rule_counts(tables).withColumn("column_name", column).replace(names, subset="table_name")
+
+
 def check_single_open_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories and products with more than one open version."""
     return union_all(

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 from pricevault.functions.money import currency_code
 from pricevault.operators.joins import lookup
 from pricevault.plans.rates.quotes import usd_quotes
+from pricevault.sources.scratch import materialize
 
 
 def load_volumes(facts: DataFrame, least_share: float = 0.8) -> DataFrame:
-    """Facts per category and date, ``suspect`` if under ``least_share`` of those of its date before."""
-    counts = facts.groupBy("category_id", "full_date").agg(F.count("*").alias("fact_count"))
+    """Facts per category and date, ``suspect`` if under ``least_share`` of those of the date before.
+
+    From its first date on, a category has a row for every date with any facts, so a fall to zero shows.
+    """
+    counted = materialize(facts.groupBy("category_id", "full_date").count())
+    calendar = counted.agg(F.collect_set("full_date")).scalar()
+    firsts = counted.groupBy("category_id").agg(F.min("full_date").alias("since")).withColumn("calendar", calendar)
+    zeros = firsts.selectExpr("category_id", "explode(filter(calendar, day -> day > since)) AS full_date", "0L")
+    counts = counted.union(zeros).groupBy("category_id", "full_date").agg(F.sum("count").alias("fact_count"))
     previous = "lag(fact_count) OVER (PARTITION BY category_id ORDER BY full_date)"
     return counts.selectExpr("*", f"{previous} AS previous_count").selectExpr(
         "*", f"coalesce(fact_count < previous_count * {least_share}, false) AS suspect"

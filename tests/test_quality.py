@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -5,8 +6,8 @@ import pytest
 from pricevault.operators.skew import HOT_GROUP_SETTING
 from pricevault.plans.quality import expected_sql, queries
 from pricevault.plans.quality.integrity import violations
-from pricevault.schemas import CATEGORIES, CATEGORY_HISTORY, PRODUCTS
-from tests.support import OPEN, assert_matches_sql, assert_same_rows, frame, name_of
+from pricevault.schemas import CATEGORIES, CATEGORY_HISTORY, PRODUCTS, STAGED_RATES
+from tests.support import INPUT_TABLES, OPEN, assert_matches_sql, assert_same_rows, frame, name_of, rows_of, run_sql
 
 EXPECTED = {
     queries.check_unique_keys: expected_sql.REPEATED_KEY_VALUES,
@@ -36,16 +37,42 @@ def test_intervals_of_a_hot_product_are_checked_across_slices(spark, awkward_dir
 
 def test_each_kind_of_rule_is_enforced_on_stored_tables(spark):
     tables = {
-        CATEGORIES: [(1, "Home"), (1, "Toys"), (2, None), (3, None)],
+        CATEGORIES: [(1, "Home"), (1, "Toys"), (2, None), (3, None), (4, "Toys")],
         PRODUCTS: [("p", "Lamp", 7, None, 5), ("q", "Cord", None, None, 5)],
+        STAGED_RATES: [(datetime(2025, 1, 1), "USD", "EUR", None)] * 2,
         CATEGORY_HISTORY: [(key, 1, "Home", datetime(2025, 1, key), OPEN, 1) for key in (1, 2, 3)],
     }
     assert_same_rows(
         violations({table: frame(spark, table, rows) for table, rows in tables.items()}),
         [
-            ("categories", "unique category_id", 2),
-            ("categories", "required category_name", 2),
-            ("products", "parent category_id", 1),
-            ("category_history", "single open category_id", 3),
+            ("categories", "primary_key", "category_id", 2),
+            ("categories", "unique", "category_name", 2),
+            ("categories", "not_null", "category_name", 2),
+            ("products", "foreign_key", "category_id", 1),
+            ("staged_rates", "not_null", "rate", 2),
+            ("category_history", "single_open", "category_id", 3),
         ],
     )
+
+
+def test_every_rule_of_the_seventeen_tables_is_counted_as_plain_sql_counts_it(spark, awkward_dir):
+    def rows(name: str) -> str:
+        if name.endswith("_extracts"):
+            return f"(FROM {name} QUALIFY extracted_at = max(extracted_at) OVER ())"
+        shared = "star_dimensions" if name.startswith("dim_") else "entity_history"
+        is_own = name in {table.name for table in INPUT_TABLES}
+        return name if is_own else f"(FROM {shared} WHERE table_name = '{name}')"
+
+    found = rows_of(queries.check_stored_constraints(spark, awkward_dir))
+    assert Counter(row[1] for row in found) == {"primary_key": 16, "unique": 5, "foreign_key": 13, "not_null": 71}
+    assert len({row[0] for row in found}) == 17
+    statements = []
+    for table, rule, column, *_ in found:
+        parent = {"extracts": "{}_extracts", "history": "{}_history"}.get(table.split("_")[1], "dim_{}")
+        parent = parent.format(column[:-3])
+        broken = {"not_null": "IS NULL", "foreign_key": f"NOT IN (SELECT #1 FROM {rows(parent)})"}.get(
+            rule, f"IN (SELECT {column} FROM {rows(table)} GROUP BY 1 HAVING count(*) > 1)"
+        )
+        counts = f"count(*), count(*) FILTER ({column} {broken})"
+        statements.append(f"SELECT '{table}', '{rule}', '{column}', {counts} FROM {rows(table)}")
+    assert_same_rows(found, run_sql(awkward_dir, " UNION ALL ".join(statements))[1])
