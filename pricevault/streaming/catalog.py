@@ -2,21 +2,41 @@
 
 from __future__ import annotations
 
+import logging
+from datetime import datetime
 from decimal import Decimal
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricevault.operators.mutations import first_absent
+from pricevault.operators.rows import first_per_key, union_all
 from pricevault.plans.catalog import normalize
 from pricevault.plans.warehouse.load import merge_extracts
-from pricevault.schemas import CATEGORIES, ID, PRICE, PRODUCTS, TEXT, TIME, USERS, Table
-from pricevault.sources.store import Snapshot
+from pricevault.plans.warehouse.state import Warehouse
+from pricevault.schemas import CATEGORIES, COUNT, ID, PRICE, PRODUCT_EXTRACTS, PRODUCTS, TEXT, TIME, USERS, Table
+from pricevault.sources.scratch import materialize
+from pricevault.sources.store import Snapshot, part_label
 from pricevault.sources.tables import Extract, rows_at
-from pricevault.streaming.sinks import Folders, folding, saving_progress
+from pricevault.streaming.sinks import (
+    STATE_BUCKETS,
+    Folders,
+    TouchedBuckets,
+    appended,
+    commit_batch,
+    folding,
+    saving_progress,
+)
+
+log = logging.getLogger(__name__)
 
+# An extract's time as digits, which sort as the times do.
+EXTRACT_LABEL = "regexp_replace(string(extracted_at), '[^0-9]', '')"
+
+PRODUCT_DELIVERIES = Table("product_deliveries", {**PRODUCT_EXTRACTS.columns, "extract_rows": COUNT})
 ADDED_USERS = Table("added_users", {**USERS.columns, "line_no": ID})
-_WINNING_LINES = Table(ADDED_USERS.name, {**ADDED_USERS.columns, "beaten_line_no": ID})
 LAST_PRICES = Table("last_prices", {"product_id": TEXT, "extracted_at": TIME, "new_price": PRICE, "new_currency": TEXT})
 PRICE_ALERTS = Table(
     "price_alerts",
@@ -32,26 +52,17 @@ PRICE_ALERTS = Table(
 )
 
 
-def grow_users(lines: DataFrame, store_dir: str) -> DataStreamWriter:
+def grow_users(lines: DataFrame, store_dir: str, buckets: int = STATE_BUCKETS) -> DataStreamWriter:
     """Add the users that the store's ``users`` table lacks; of a new user's lines the lowest wins.
 
-    The users that the store began with are never written again. Those that the stream adds are
-    appended beside them with their line numbers, and rewritten only if an earlier line turns up.
+    The users that the store began with are never written again. Those that the stream adds are kept
+    beside them with their line numbers, in ``buckets`` of which a batch rewrites only those it adds to.
     """
 
     def merge(before: Snapshot, named: DataFrame) -> Folders:
-        store, added = before.store, before.read(ADDED_USERS)
-        winners = (
-            first_absent(named, before.read(USERS), "user_id", "line_no")
-            .join(added.selectExpr("user_id", "line_no AS beaten_line_no"), "user_id", "left")
-            .where("beaten_line_no IS NULL OR line_no < beaten_line_no")
-        )
-        new = store.write(_WINNING_LINES, winners, corrections="count(beaten_line_no)")
-        kept = before.folders(ADDED_USERS)
-        if new.measured["corrections"]:
-            unbeaten = added.join(store.read(ADDED_USERS, new.folders), "user_id", "left_anti")
-            kept = store.write(ADDED_USERS, unbeaten).folders
-        return {ADDED_USERS: kept + new.folders}
+        absent = materialize(first_absent(named, before.read(USERS), "user_id", "line_no"))
+        added = TouchedBuckets(before, ADDED_USERS, absent, buckets)
+        return {ADDED_USERS: added.replaced_by(first_per_key(added.rows.unionByName(absent), ["user_id"], ["line_no"]))}
 
     return folding(normalize.user_lines(normalize.parse_lines(lines)), store_dir, merge)
 
@@ -61,28 +72,67 @@ def read_users(stored: Snapshot) -> DataFrame:
     return stored.read(USERS).unionByName(stored.read(ADDED_USERS), allowMissingColumns=True)
 
 
-def merge_product_extracts(products: DataFrame, category_extracts: DataFrame, warehouse_dir: str) -> DataStreamWriter:
-    """Merge each arriving product extract, after the categories of its time, into the warehouse.
+def with_completion_markers(extracts: DataFrame) -> DataFrame:
+    """Extracts as their producer lands them: their rows, and for each a marker with its number of ``extract_rows``."""
+    return union_all([extracts, extracts.groupBy("extracted_at").agg(F.count("*").alias("extract_rows"))])
 
-    Extracts must land whole and in time order; a batch may hold several. The warehouse knows a run
-    by its load time, so a replayed batch keeps its run ids and changes nothing.
-    """
-
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        extracts = [
-            Extract(time, {CATEGORIES: rows_at(category_extracts, time), PRODUCTS: rows_at(batch, time)})
-            for (time,) in batch.select("extracted_at").distinct().collect()
-        ]
-        merge_extracts(category_extracts.sparkSession, extracts, warehouse_dir)
 
-    return saving_progress(products, warehouse_dir).foreachBatch(merge)
+def merge_product_extracts(deliveries: DataFrame, category_extracts: DataFrame, warehouse_dir: str) -> DataStreamWriter:
+    """Merge each product extract, after the categories of its time, once all of it has arrived.
 
+    A merge takes an absent product for a deleted one, so rows wait in the warehouse's store until
+    their extract's marker has come and counts exactly as many. An extract may land in any pieces,
+    and those behind an incomplete one wait too. Surplus rows, and rows of a time that the warehouse
+    has already reached, stop the stream. A replayed batch keeps its run ids and changes nothing.
+    """
+    spark = category_extracts.sparkSession
 
-def alert_on_prices(products: DataFrame, store_dir: str, threshold: Decimal = Decimal("0.1")) -> DataStreamWriter:
+    def hold(before: Snapshot, batch: DataFrame) -> Folders:
+        arrived = before.store.write(
+            PRODUCT_DELIVERIES, batch, split_by=EXTRACT_LABEL, earliest="string(min(extracted_at))"
+        )
+        runs, earliest = Warehouse(before).runs, arrived.measured["earliest"]
+        if runs and earliest and datetime.fromisoformat(earliest) <= runs[-1].load_time:
+            raise ValueError(f"rows of {earliest} arrived after the run of {runs[-1].load_time}")
+        return {PRODUCT_DELIVERIES: before.folders(PRODUCT_DELIVERIES) + arrived.folders}
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        commit_batch(batch, batch_id, warehouse_dir, hold)
+        stored = Warehouse.at(spark, warehouse_dir).snapshot
+        folders, complete = stored.folders(PRODUCT_DELIVERIES), _complete_extracts(stored.read(PRODUCT_DELIVERIES))
+        extracts = []
+        for label, time in complete.items():
+            rows = stored.store.read(PRODUCT_DELIVERIES, [folder for folder in folders if part_label(folder) == label])
+            tables = {CATEGORIES: rows_at(category_extracts, time), PRODUCTS: rows.where("extract_rows IS NULL")}
+            extracts.append(Extract(time, tables))
+        if extracts:
+            waiting = [folder for folder in folders if part_label(folder) not in complete]
+            merge_extracts(spark, extracts, warehouse_dir).snapshot.commit(replace={PRODUCT_DELIVERIES: waiting})
+
+    return saving_progress(deliveries, warehouse_dir).foreachBatch(merge)
+
+
+def _complete_extracts(waiting: DataFrame) -> dict[str, datetime]:
+    """The labels and times of the waiting extracts, up to the first that is incomplete."""
+    counts = waiting.groupBy("extracted_at", F.expr(f"{EXTRACT_LABEL} AS label")).agg(
+        F.expr("count_if(extract_rows IS NULL) AS received"), F.max("extract_rows").alias("expected")
+    )
+    extracts = sorted(counts.collect())
+    complete = list(takewhile(lambda extract: extract.received == extract.expected, extracts))
+    for time, _, received, expected in extracts[len(complete) :]:
+        if expected is not None and received > expected:
+            raise ValueError(f"the extract of {time} has {received} rows, but its marker counts {expected}")
+        log.warning("the extract of %s waits with %d rows of %s", time, received, expected or "an unknown number")
+    return {extract.label: extract.extracted_at for extract in complete}
+
+
+def alert_on_prices(
+    products: DataFrame, store_dir: str, threshold: Decimal = Decimal("0.1"), buckets: int = STATE_BUCKETS
+) -> DataStreamWriter:
     """Append an alert when a product's currency changes or its list price moves by ``threshold``.
 
-    Rows must come in time order, in batches of any size. Each product's last price is stored and
-    committed with the alerts; one write produces both.
+    Rows must come in time order, in batches of any size. Each product's last price is committed with
+    the alerts, in ``buckets`` of which a batch reads and rewrites only those of its own products.
     """
     in_order = "OVER (PARTITION BY product_id ORDER BY extracted_at)"
     reason = f"""
@@ -93,9 +143,9 @@ def alert_on_prices(products: DataFrame, store_dir: str, threshold: Decimal = De
              WHEN new_price < old_price THEN 'drop' END"""
 
     def compare(before: Snapshot, prices: DataFrame) -> Folders:
+        last = TouchedBuckets(before, LAST_PRICES, prices, buckets)
         rows = (
-            before.read(LAST_PRICES)
-            .unionByName(prices)
+            last.rows.unionByName(prices)
             .selectExpr(
                 "*",
                 f"lag(new_price) {in_order} AS old_price",
@@ -106,7 +156,10 @@ def alert_on_prices(products: DataFrame, store_dir: str, threshold: Decimal = De
             .selectExpr("*", "explode(array(IF(is_last, 'last', NULL), IF(reason IS NULL, NULL, 'alert'))) AS use")
         )
         written = before.store.write(PRICE_ALERTS, rows.where("use IS NOT NULL"), split_by="use")
-        return {LAST_PRICES: written.part("last"), PRICE_ALERTS: before.folders(PRICE_ALERTS) + written.part("alert")}
+        return {
+            LAST_PRICES: last.replaced_by(before.store.read(LAST_PRICES, written.part("last"))),
+            PRICE_ALERTS: appended(before, PRICE_ALERTS, written.part("alert")),
+        }
 
     prices = products.selectExpr("product_id", "extracted_at", "actual_price AS new_price", "currency AS new_currency")
     return folding(prices, store_dir, compare)

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricevault.schemas import Table
-from pricevault.sources.files import Folder
+from pricevault.sources.files import ANY_AGE, Folder
 from pricevault.sources.scratch import scratch_folder
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: Table) -> DataFrame:
-    """Stream the Parquet files that appear anywhere under a folder, with the table's declared schema."""
-    return spark.readStream.schema(table.ddl).option("recursiveFileLookup", "true").parquet(str(landing_dir))
+def read_landing(spark: SparkSession, landing_dir: str, table: Table, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet files that appear anywhere under a folder, with the table's declared schema.
+
+    With ``batch_bytes``, a backlog comes in batches of about that size, oldest files first. No file
+    is too old: by default Spark would pass over those that are a week older than the newest.
+    """
+    reader = spark.readStream.schema(table.ddl).options(recursiveFileLookup=True, maxFileAge=ANY_AGE)
+    return (reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader).parquet(str(landing_dir))
 
 
 def in_arrival_order(rows: DataFrame, position: str, deliveries: int = 3) -> Column:

@@ -22,6 +22,7 @@ from pricevault.schemas import (
     USERS,
     Table,
 )
+from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import Snapshot, TableStore
 from pricevault.sources.tables import read_latest, read_table
 from pricevault.streaming import catalog, rates, reports
@@ -35,7 +36,7 @@ def _replayed(spark: SparkSession, data_dir: str, table: Table, job: Job, store:
     store = store or TableStore.in_scratch(spark, "stream")
     rows = read_table(spark, data_dir, table)
     if "extracted_at" in table.columns:
-        delivery = F.expr("regexp_replace(string(extracted_at), '[^0-9]', '')")
+        delivery = F.expr(catalog.EXTRACT_LABEL)
     else:
         delivery = in_arrival_order(rows, table.key)
     replay(rows, table, delivery, lambda stream: job(stream, store.root.path))
@@ -66,12 +67,14 @@ def stream_catalog_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history after the extracts were merged as they arrived."""
-    categories = read_table(spark, data_dir, CATEGORY_EXTRACTS)
-
-    def job(products: DataFrame, warehouse_dir: str) -> DataStreamWriter:
-        return catalog.merge_product_extracts(products, categories, warehouse_dir)
-
-    warehouse = Warehouse(_replayed(spark, data_dir, PRODUCT_EXTRACTS, job))
+    categories, folder = read_table(spark, data_dir, CATEGORY_EXTRACTS), scratch_folder(spark, "warehouse")
+    replay(
+        catalog.with_completion_markers(read_table(spark, data_dir, PRODUCT_EXTRACTS)),
+        catalog.PRODUCT_DELIVERIES,
+        F.expr(catalog.EXTRACT_LABEL),
+        lambda deliveries: catalog.merge_product_extracts(deliveries, categories, folder),
+    )
+    warehouse = Warehouse.at(spark, folder)
     prices = ("discounted_price", "actual_price", "discount_percentage", "currency")
     return shown_versions(warehouse, PRODUCT, "product_id", "product_name", "category_id", *prices)
 

@@ -11,8 +11,9 @@ from pricevault.operators.mutations import first_absent
 from pricevault.operators.rows import last_per_key
 from pricevault.schemas import COUNT, ID, RATE, STAGED_RATES, TEXT, TIME, Table
 from pricevault.sources.rate_feed import accepted_quotes, parse_responses
+from pricevault.sources.scratch import materialize
 from pricevault.sources.store import Snapshot
-from pricevault.streaming.sinks import Folders, folding, merge_summary
+from pricevault.streaming.sinks import Folders, appended, folding, merge_summary
 
 _PAIR = {"base_currency": TEXT, "target_currency": TEXT}
 _QUOTE = f"struct<fetched_at: {TIME}, response_id: {ID}, rate: {RATE}>"
@@ -37,7 +38,7 @@ def stage_rates(responses: DataFrame, staging_dir: str) -> DataStreamWriter:
     """Append the rates of every accepted answer to the staging table, redelivered ones too."""
 
     def append(before: Snapshot, quotes: DataFrame) -> Folders:
-        return {STAGED_RATES: before.folders(STAGED_RATES) + before.store.write(STAGED_RATES, quotes).folders}
+        return {STAGED_RATES: appended(before, STAGED_RATES, before.store.write(STAGED_RATES, quotes).folders)}
 
     return folding(accepted_quotes(parse_responses(responses)), staging_dir, append)
 
@@ -62,7 +63,7 @@ def keep_hourly_bars(responses: DataFrame, store_dir: str) -> DataStreamWriter:
 
     The ids of the responses counted are stored with the bars, so each counts once however late it
     comes again. Streaming deduplication would hold them in memory for ever, and would send all
-    copies of a response to one task.
+    copies of a response to one task. A batch reads only the stored ids in its own range.
     """
     keys = [*_PAIR, "hour_start"]
     merge = [
@@ -74,11 +75,13 @@ def keep_hourly_bars(responses: DataFrame, store_dir: str) -> DataStreamWriter:
     ]
 
     def update(before: Snapshot, batch: DataFrame) -> Folders:
-        fresh = first_absent(batch, before.read(COUNTED_RESPONSES), "response_id", "fetched_at")
+        least, most = batch.agg(F.min("response_id"), F.max("response_id")).first()
+        nearby = before.read(COUNTED_RESPONSES).where(F.col("response_id").between(least, most))
+        fresh = materialize(first_absent(batch, nearby, "response_id", "fetched_at"))
         counted = before.store.write(COUNTED_RESPONSES, fresh)
         partial = _bar_per_quote(accepted_quotes(parse_responses(fresh))).groupBy(*keys).agg(*merge)
         return {
-            COUNTED_RESPONSES: before.folders(COUNTED_RESPONSES) + counted.folders,
+            COUNTED_RESPONSES: appended(before, COUNTED_RESPONSES, counted.folders),
             HOURLY_BARS: merge_summary(before, HOURLY_BARS, partial, keys, "hour_start", merge),
         }
 

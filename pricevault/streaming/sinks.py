@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pricevault.schemas import Table
 from pricevault.sources.store import Snapshot, TableStore, part_label
 
+STATE_BUCKETS = 16
+FOLDERS_PER_TIER = 16
+
+_TIER = "tier"
+
 Folders = Mapping[Table, Sequence[str]]
 Fold = Callable[[Snapshot, DataFrame], Folders]
 
@@ -36,6 +43,46 @@ def folding(stream: DataFrame, store_dir: str, fold: Fold) -> DataStreamWriter:
     )
 
 
+def appended(before: Snapshot, table: Table, new: Sequence[str]) -> list[str]:
+    """The folders of a table that only grows, after a batch has added some.
+
+    Whenever sixteen folders of one tier have piled up, they are merged into one of the next. So n
+    batches leave about log n folders, and a row is rewritten about log n times.
+    """
+    store, folders = before.store, [*before.folders(table), *new]
+    for tier in count():
+        full = [folder for folder in folders if _tier(folder) == tier]
+        if len(full) < FOLDERS_PER_TIER:
+            return folders
+        merged = store.write(table, store.read(table, full), split_by=f"'{_TIER}{tier + 1}'")
+        folders = [folder for folder in folders if folder not in full] + merged.folders
+
+
+def _tier(folder: str) -> int:
+    return int(part_label(folder).partition(_TIER)[2] or 0)
+
+
+class TouchedBuckets:
+    """The part of a keyed table that a batch can change. The table is stored as one folder per hash bucket.
+
+    The number of buckets stands in the folders' names. If it is changed, the next batch deals all rows anew.
+    """
+
+    def __init__(self, before: Snapshot, table: Table, batch: DataFrame, buckets: int):
+        self._store, self._table = before.store, table
+        self._label = f"pmod(xxhash64({table.key}), {buckets}) || 'of{buckets}'"
+        stored = before.folders(table)
+        touched = {label for (label,) in batch.selectExpr(self._label).distinct().collect()} if stored else set()
+        labels = {folder: part_label(folder) for folder in stored}
+        self._others = [f for f, label in labels.items() if label not in touched and label.endswith(f"of{buckets}")]
+        self.rows = before.store.read(table, [folder for folder in stored if folder not in self._others])
+
+    def replaced_by(self, rows: DataFrame) -> list[str]:
+        """Write the new rows of these buckets, and return all of the table's folders."""
+        gathered = rows.withColumn("bucket", F.expr(self._label)).hint("rebalance", "bucket")
+        return self._others + self._store.write(self._table, gathered, split_by="bucket").folders
+
+
 def merge_summary(
     before: Snapshot, table: Table, partial: DataFrame, keys: Sequence[str], time: str, merge: Sequence[Column]
 ) -> list[str]:

@@ -1,14 +1,20 @@
+import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from pricevault.schemas import CATALOG_LINES, COUNT, PRODUCT_EXTRACTS, RATE_RESPONSES, USERS, Table
+from pricevault.plans.warehouse.entities import PRODUCT
+from pricevault.plans.warehouse.queries import shown_versions
+from pricevault.plans.warehouse.state import Warehouse
+from pricevault.schemas import CATALOG_LINES, CATEGORY_EXTRACTS, COUNT, PRODUCT_EXTRACTS, RATE_RESPONSES, USERS, Table
+from pricevault.sources.scratch import scratch_folder
 from pricevault.sources.store import TableStore
 from pricevault.sources.tables import read_latest, read_table
 from pricevault.streaming import catalog, expected_sql, queries, rates, sinks
 from pricevault.streaming.landing import read_landing, replay
-from tests.support import assert_matches_sql, assert_same_rows, frame, name_of
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, name_of, run_sql
 
 EXPECTED = {
     queries.stream_stage_rates: expected_sql.STAGED_FEED,
@@ -75,6 +81,66 @@ def test_a_crash_after_the_commit_and_later_redeliveries_double_nothing(
     assert_matches_sql(read(TableStore(spark, tmp_path / "store").snapshot()), awkward_dir, sql)
 
 
+def test_an_extract_that_lands_in_pieces_is_merged_whole_and_late_rows_stop_the_stream(spark, awkward_dir, tmp_path):
+    categories, landing = read_table(spark, awkward_dir, CATEGORY_EXTRACTS), str(tmp_path / "landing")
+    deliveries = catalog.with_completion_markers(read_table(spark, awkward_dir, PRODUCT_EXTRACTS))
+
+    def land(condition):
+        deliveries.where(condition).write.parquet(landing, "append")
+        stream = read_landing(spark, landing, catalog.PRODUCT_DELIVERIES)
+        job = catalog.merge_product_extracts(stream, categories, str(tmp_path / "warehouse"))
+        job.trigger(availableNow=True).start().awaitTermination()
+        return Warehouse.at(spark, tmp_path / "warehouse")
+
+    assert not land("product_id IS NULL OR product_id < 'q2'").runs
+    columns, _ = run_sql(awkward_dir, expected_sql.STREAMED_PRODUCT_HISTORY)
+    history = shown_versions(land("product_id >= 'q2'"), PRODUCT, *columns[:-4])
+    assert_matches_sql(history, awkward_dir, expected_sql.STREAMED_PRODUCT_HISTORY)
+    with pytest.raises(Exception, match="arrived after the run"):
+        land("product_id = 'p1'")
+
+
+def test_a_one_row_batch_rewrites_one_bucket_unless_their_number_changes(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+
+    def add(batch_id, names, buckets):
+        def fold(before, batch):
+            touched = sinks.TouchedBuckets(before, USERS, batch, buckets)
+            return {USERS: touched.replaced_by(touched.rows.union(batch))}
+
+        sinks.commit_batch(frame(spark, USERS, [(name, name) for name in names]), batch_id, tmp_path, fold)
+        return set(store.snapshot().folders(USERS))
+
+    first, second, third = add(0, map(str, range(99)), 4), add(1, ["new"], 4), add(2, ["newer"], 3)
+    assert (len(first), len(second), len(first & second), len(third), len(second & third)) == (4, 4, 3, 3, 0)
+    assert store.snapshot().read(USERS).distinct().count() == store.snapshot().read(USERS).count() == 101
+
+
+def test_many_batches_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLDERS_PER_TIER", 3)
+    store, counts = TableStore(spark, tmp_path), []
+
+    def append(before, batch):
+        return {USERS: sinks.appended(before, USERS, store.write(USERS, batch).folders)}
+
+    for number in range(10):
+        sinks.commit_batch(frame(spark, USERS, [(str(number), "Sam")]), number, tmp_path, append)
+        counts.append(len(store.snapshot().folders(USERS)))
+    assert counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(store.snapshot().read(USERS), [(str(number), "Sam") for number in range(10)])
+
+
+def test_a_backlog_comes_in_several_batches_however_old_its_files(spark, tmp_path):
+    for number in range(3):
+        path = tmp_path / f"{number}.parquet"
+        pq.write_table(arrow_table(USERS, [(str(number), "Sam")]), path)
+        os.utime(path, (0, 10**9 + number * 10**7))
+    sizes = []
+    job = sinks.saving_progress(read_landing(spark, tmp_path, USERS, batch_bytes=1), scratch_folder(spark, "store"))
+    job.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
 def test_a_summary_rewrites_only_the_months_that_a_batch_touches(spark, tmp_path):
     visits = Table("visits", {"day": "date", "count": COUNT})
     january, february = date(2025, 1, 5), date(2025, 2, 5)
