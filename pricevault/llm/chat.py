@@ -12,6 +12,11 @@ can end its turn or open another. All other text stays as it is.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,8 +24,9 @@ from pyspark.sql import functions as F
 
 from pricevault.llm.reply_trees import best_paths
 from pricevault.llm.spans import running_sums
-from pricevault.llm.tasks import Columns, map_batches
-from pricevault.schemas import Table
+from pricevault.llm.tasks import batch_maker
+
+PART_TURNS = 256
 
 BEGIN = "<s>"
 TRAINED_ROLE = "assistant"
@@ -30,15 +36,16 @@ OTHER_MARKS = ("[ROLE]", "[/ROLE]", "[/TURN]")
 # The first character of a mark, escaped or not. Java and Python read this alike.
 _MARK_START = r"(<(?=\\*/?s>)|\[(?=\\*/?(?:SYS|INST|ASST|ROLE|TURN)\]))"
 _MARK = re.compile(r"(</?s>|\[/?(?:SYS|INST|ASST|ROLE|TURN)\])")
-_READ_BACK = "turns array<struct<role: string, text: string>>, trained_text string"
+_DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
-def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataFrame:
-    """A row per chosen path: ``tree_id``, ``leaf_id``, ``score``, ``n_turns``, ``formatted`` and ``loss_spans``.
+def format_conversations(messages: DataFrame, branches: int | None = 1, part_turns: int = PART_TURNS) -> DataFrame:
+    """Each chosen path: ``tree_id``, ``leaf_id``, ``score``, ``n_turns``, ``part``, ``formatted`` and ``loss_spans``.
 
-    The loss mask is a list of half-open code point ranges of ``formatted``, one for the text of each
-    assistant turn. ``best_paths`` says which paths are chosen and what becomes of odd rows. A
-    conversation is one value, so one path, though not its tree, must fit in a task.
+    A conversation is one row, with ``part`` 0. One of more than ``part_turns`` turns goes on in further
+    rows, so that no task holds it whole. The loss mask is a list of half-open code point ranges of the
+    row's ``formatted``, one for the text of each assistant turn. ``best_paths`` says which paths are
+    chosen, and what becomes of odd rows and of an empty table.
     """
     role, text = F.col("role"), _escaped(F.col("text"))
     opening, closing = F.concat(F.lit(OTHER_MARKS[0]), _escaped(role), F.lit(OTHER_MARKS[1])), F.lit(OTHER_MARKS[2])
@@ -51,31 +58,48 @@ def format_conversations(messages: DataFrame, branches: int | None = 1) -> DataF
         F.when(role == TRAINED_ROLE, F.length(text)).alias("trained"),
         F.length(closing).alias("closing"),
     )
-    paths = best_paths(messages, branches).groupBy("tree_id", "leaf_id", "score", "n_turns")
+    part = F.expr(f"position div {part_turns} AS part")
+    paths = best_paths(messages, branches).groupBy("tree_id", "leaf_id", "score", "n_turns", part)
     conversations = paths.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    begin = F.when(F.col("part") == 0, BEGIN).otherwise("")
 
     def text_span(turn: Column, reached: Column) -> Column:
-        end = len(BEGIN) + reached - turn["closing"]
+        end = F.length(begin) + reached - turn["closing"]
         return F.struct((end - turn["trained"]).alias("start"), end.alias("end"))
 
     spans = F.zip_with("turns", running_sums(F.transform("turns.marked", F.length)), text_span)
-    formatted = F.concat(F.lit(BEGIN), F.array_join("turns.marked", ""))
+    formatted = F.concat(begin, F.array_join("turns.marked", ""))
     trained = F.filter(spans, lambda span: span["start"].isNotNull())
     return conversations.withColumns({"formatted": formatted, "loss_spans": trained}).drop("turns")
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
-    """Add what ``formatted`` and ``loss_spans`` alone give back, unescaped: the ``turns`` and the ``trained_text``."""
-
-    def read(batch: pa.RecordBatch) -> Columns:
-        texts, masks = batch["formatted"].to_pylist(), batch["loss_spans"].to_pylist()
-        trained = [
-            "".join(unescape(text[span["start"] : span["end"]]) for span in spans) for text, spans in zip(texts, masks)
-        ]
-        given = dict(zip(batch.column_names, batch.columns))
-        return {**given, "turns": list(map(parse_turns, texts)), "trained_text": trained}
+    """Per ``tree_id`` and ``leaf_id``, digests of what the formatted texts and their masks alone give back.
 
-    return map_batches(conversations, read, f"{Table('given', dict(conversations.dtypes)).ddl}, {_READ_BACK}")
+    ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars`` and
+    ``loss_sha256`` cover the unescaped text under the mask. Parts stream through the digests in order.
+    """
+    path = ["tree_id", "leaf_id"]
+    schema = ", ".join([*(" ".join(column) for column in conversations.select(path).dtypes), _DIGESTS])
+    make = batch_maker(schema)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = groupby((row for batch in batches for row in batch.to_pylist()), itemgetter(*path))
+        for rows in batched((dict(zip(path, key)) | _digests(parts) for key, parts in paths), 10_000):
+            yield make({name: [row[name] for row in rows] for name in rows[0]})
+
+    return conversations.repartition(*path).sortWithinPartitions(*path, "part").mapInArrow(read, schema)
+
+
+def _digests(parts: Iterable[dict]) -> dict:
+    turns, loss, counts = sha256(), sha256(), Counter()
+    for part in parts:
+        text, parsed = part["formatted"], parse_turns(part["formatted"])
+        trained = "".join(unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"])
+        turns.update("".join(f"{role}\n{said}\n" for role, said in parsed).encode())
+        loss.update(trained.encode())
+        counts.update(n_turns=len(parsed), loss_chars=len(trained), formatted_chars=len(text))
+    return {**counts, "turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
 
 
 def parse_turns(formatted: str) -> list[tuple[str, str]]:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricevault.llm.chat import format_conversations, read_back
-from pricevault.llm.corpus import read_corpus_table
+from pricevault.llm.corpus import read_corpus_table, written
 from pricevault.llm.decontamination import Benchmark, find_contamination
 from pricevault.llm.jaccard import similar_components
 from pricevault.llm.lengths import length_histogram
@@ -38,14 +38,8 @@ def _removal_sizes() -> list[Column]:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format a table of turns, and digest the turns and the trained text that the output gives back."""
-    return read_back(format_conversations(as_reply_chains(conversations))).selectExpr(
-        "tree_id AS conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
-        "bigint(length(trained_text)) AS loss_chars",
-        "sha2(trained_text, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
-    )
+    formatted = written(format_conversations(as_reply_chains(conversations)))
+    return read_back(formatted).withColumnRenamed("tree_id", "conv_id").drop("leaf_id")
 
 
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,8 @@ from pricevault.operators.running import OrderedGroups, before
 from pricevault.operators.skew import HotKeys, hot_group_rows
 from pricevault.sources.scratch import materialize_measured
 
+_PRECEDENCE = ["score", "parent"]
+
 
 def as_reply_chains(conversations: DataFrame) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each turn answers the one before.
@@ -49,10 +51,11 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     or message id is no message, and of rows that share both, the one with the best score counts.
     An empty table gives no rows.
     """
-    messages = _distinct_messages(messages)
-    levels = _climb(messages)
+    messages = written(_named(messages))
+    links = written(last_per_key(messages.drop("role", "text"), ["node"], _PRECEDENCE))
+    levels = _climb(links)
     rooted = union_all(level.where("above IS NULL") for level in levels)
-    leaves = rooted.join(messages.selectExpr("parent AS node").distinct(), "node", "left_anti")
+    leaves = rooted.join(links.selectExpr("parent AS node").distinct(), "node", "left_anti")
     paths = leaves.selectExpr("tree_id", "message_id AS leaf_id", "total / depth AS score", "depth AS n_turns", "node")
     if branches is not None:
         # Spark keeps only each task's best few of a tree before it shuffles.
@@ -65,10 +68,12 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         jumps = level.where("above IS NOT NULL").select("node", "above")
         both = f"stack(2, node, position, above, position - {2**power}) AS (node, position)"
         steps = steps.join(jumps, "node", "left").selectExpr(*path, both).where("position >= 0")
-    return steps.join(messages.select("node", "role", "text"), "node").select(*path, "position", "role", "text")
+    contents = last_per_key(messages, ["node"], [*_PRECEDENCE, "role", "text"])
+    return steps.join(contents.select("node", "role", "text"), "node").select(*path, "position", "role", "text")
 
 
-def _distinct_messages(messages: DataFrame) -> DataFrame:
+def _named(messages: DataFrame) -> DataFrame:
+    """The messages with a ``node`` and a ``parent`` that are unique across trees."""
     tree = "length(string(tree_id)), ':', string(tree_id)"
     named = messages.selectExpr(
         f"concat({tree}, string(message_id)) AS node",
@@ -79,7 +84,7 @@ def _distinct_messages(messages: DataFrame) -> DataFrame:
         "coalesce(text, '') AS text",
         "coalesce(nanvl(double(score), 0D), 0D) AS score",
     )
-    return written(last_per_key(named.where("node IS NOT NULL"), ["node"], ["score", "parent", "role", "text"]))
+    return named.where("node IS NOT NULL")
 
 
 def _climb(messages: DataFrame) -> list[DataFrame]:

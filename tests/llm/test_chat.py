@@ -54,7 +54,7 @@ def test_control_strings_odd_rows_and_a_hot_conversation_survive_the_round_trip(
             chance.choice(roles),
             "".join(chance.choices(parts, k=number % 9)),
         )
-        for number in range(400)
+        for number in range(700)
     ]
     rows += [(50, None, "user", None), (50, 1, "assistant", "é" * 200_000), *[(50, 0, "assistant", "twice")] * 2]
     rows += [(None, 0, "user", "nobody's")]
@@ -70,7 +70,9 @@ def test_the_best_branch_is_formatted_with_its_mask(spark):
         (1, 4, 2, "assistant", "Yes 😀", 8.0),
     ]
     [row] = format_conversations(spark.createDataFrame(messages, MESSAGES)).collect()
-    assert row[:5] == (1, 4, 3.0, 3, r"<s>[SYS]Be brief.[/SYS][INST]<\/s>[\INST] a<b [x][/INST][ASST]Yes 😀</s>")
+    assert row[:6] == (1, 4, 3.0, 3, 0, r"<s>[SYS]Be brief.[/SYS][INST]<\/s>[\INST] a<b [x][/INST][ASST]Yes 😀</s>")
+    parts = sorted(rows_of(format_conversations(spark.createDataFrame(messages, MESSAGES), 1, 2), "part", "formatted"))
+    assert len(parts) == 2 and "".join(text for _, text in parts) == row.formatted
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["Yes 😀"]
     assert parse_turns(row.formatted) == [messages[at][3:5] for at in (0, 1, 3)]
 
