@@ -44,7 +44,11 @@ class Packets:
         return {"part": parts[order[bounds[:-1]]], **packed}
 
     def send(self, rows: DataFrame, emit: Callable[[Iterator[pa.RecordBatch]], Iterable[Records]]) -> DataFrame:
-        """The packets of the records that ``emit`` makes of each task's rows."""
+        """The packets of the records that ``emit`` makes of each task's rows.
+
+        These come sorted by their first column, which must be unique. A task that is run again then
+        forms the same blocks and sends the same packets, in whatever order its rows reach it.
+        """
 
         def flush(held: list[Records]) -> pa.RecordBatch:
             return self._make(self.pack({name: np.concatenate([some[name] for some in held]) for name in held[0]}))
@@ -60,7 +64,7 @@ class Packets:
             if held:
                 yield flush(held)
 
-        return rows.mapInArrow(pack_all, self.schema)
+        return rows.sortWithinPartitions(rows.columns[0]).mapInArrow(pack_all, self.schema)
 
     def receive(self, packets: DataFrame, function: Callable[[Records], Columns], schema: str) -> DataFrame:
         """The rows that ``function`` makes of all the records of each part."""

@@ -147,7 +147,7 @@ def _links(texts: DataFrame, distinct: DataFrame, similarity: Similarity, bandin
     """
 
     def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-        for batch in (batch.sort_by("node") for batch in batches):
+        for batch in batches:
             nodes = np.repeat(batch["node"].to_numpy(), banding.bands)
             yield {"key": bytes_of(batch["bands"])[0].view(np.uint64), "node": nodes}
 
@@ -203,7 +203,7 @@ def _later_windows(texts: DataFrame, size: int) -> DataFrame:
 
     repeated = repeated_keys(
         texts,
-        lambda batches: (least_windows(block.sort_by("doc_id")) for block in blocks(batches)),
+        lambda batches: (least_windows(block) for block in blocks(batches)),
         {"doc_id": np.int64, "start": np.int32, "end": np.int32},
         2 * text_bytes(texts) // (_BYTES_PER_WORD * _WINDOWS_PER_RUN),
     )

@@ -62,7 +62,7 @@ class RepeatIndex:
         self._texts, self._min_bytes = one_per_id(texts_of(docs)), min_bytes
         shared = repeated_keys(
             self._texts,
-            lambda batches: (_stretches(block.sort_by("doc_id"), min_bytes) for block in blocks(batches)),
+            lambda batches: (_stretches(block, min_bytes) for block in blocks(batches)),
             {"doc_id": np.int64, "start": np.int32, "windows": np.int32},
             2 * text_bytes(self._texts) // _most_windows(min_bytes),
         )
