@@ -89,13 +89,14 @@ class FanOut:
     rows: int
     hot: HotKeys
 
-    def join(self, many: DataFrame, fewer: DataFrame, key: str, spread_by: str) -> DataFrame:
+    def join(self, many: DataFrame, fewer: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+        """The hot values are those of the first key."""
         if self.rows <= hot_group_rows(many):
-            return many.join(fewer, key)
+            return many.join(fewer, list(keys))
         tasks = max(shuffle_partitions(many), self.rows // _MADE_ROWS_PER_TASK)
-        sides = self.hot.salted(many, key, spread_by), self.hot.copied(fewer, key)
-        many, fewer = (side.repartition(tasks, key, "_salt") for side in sides)
-        return many.join(fewer, [key, "_salt"]).drop("_salt")
+        sides = self.hot.salted(many, keys[0], spread_by), self.hot.copied(fewer, keys[0])
+        many, fewer = (side.repartition(tasks, *keys, "_salt") for side in sides)
+        return many.join(fewer, [*keys, "_salt"]).drop("_salt")
 
 
 def materialize_counts(counts: DataFrame, key: str, count: str) -> tuple[DataFrame, HotKeys]:

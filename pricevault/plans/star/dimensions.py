@@ -102,15 +102,10 @@ def grow_dimension(dimension: GrowingTable, warehouse: Warehouse, loaded_run: in
     Versions that were open at ``loaded_run`` got their members then, and their files are skipped.
     """
     if dimension.table is DIM_DATE:
-        dated = warehouse.current(RATE).where(opened_since(loaded_run)).selectExpr("date(start_date) AS full_date")
+        dated = warehouse.opened_after(RATE, loaded_run).selectExpr("date(start_date) AS full_date")
         return add_dates(dimension, dated, warehouse.last_run_id)
     entity = MEMBER_SOURCES[dimension.table]
-    opened = warehouse.current(entity).where(opened_since(loaded_run))
+    opened = warehouse.opened_after(entity, loaded_run)
     members = opened.selectExpr(*dimension.table.names[1:-1], f"{warehouse.last_run_id} AS run_id")
     absent = members.join(dimension.read(), entity.tracking.key, "left_anti")
     return dimension.append(absent.withColumn(dimension.table.key, unique_key(dimension.last_key)))
-
-
-def opened_since(loaded_run: int | None) -> str:
-    """The condition on versions that are new to a star last grown after ``loaded_run``. It is never null."""
-    return "true" if loaded_run is None else f"(insert_id IS NOT NULL AND insert_id > {loaded_run})"

@@ -12,7 +12,6 @@ from pricevault.operators.joins import sized
 from pricevault.operators.rows import union_all
 from pricevault.operators.skew import FanOut, HotKeys, hot_group_rows
 from pricevault.plans.rates.quotes import latest_quotes, usd_quotes, with_quotes
-from pricevault.plans.star.dimensions import opened_since
 from pricevault.plans.warehouse.entities import CATEGORY, LOCATION, PRODUCT, RATE
 from pricevault.plans.warehouse.state import Warehouse
 from pricevault.schemas import (
@@ -41,33 +40,37 @@ class NewFacts:
 
     Those whose rate and location were both open by then have been dealt with. The others are new
     rates with all their locations, and old rates with new locations, so each side's run filter
-    reaches its scan. One pass over the keys first counts both kinds per product.
+    reaches its scan. One pass over the keys first counts both kinds, and writes out the products
+    that have any.
     """
 
     def __init__(self, warehouse: Warehouse, loaded_run: int | None):
-        self._warehouse, self._is_new = warehouse, opened_since(loaded_run)
-        sides = union_all(
-            [
-                self._rates("true").selectExpr("products_sk", f"{self._is_new} AS new_rate", "full_date"),
-                self._locations("true").selectExpr("products_sk", f"{self._is_new} AS new_place"),
-                warehouse.current(PRODUCT).selectExpr("products_sk", "true AS is_open"),
-            ]
-        )
-        counts = sides.groupBy("products_sk").agg(
+        self._warehouse, self._loaded_run = warehouse, loaded_run
+        is_new = "true" if loaded_run is None else f"coalesce(insert_id > {loaded_run}, false)"
+        rates = warehouse.current(RATE).selectExpr("product_sk", f"{is_new} AS new_rate", "start_date")
+        places = warehouse.current(LOCATION).selectExpr("product_sk", f"{is_new} AS new_place")
+        per_product = union_all([rates, places]).groupBy(F.col("product_sk").alias("products_sk"))
+        counts = per_product.agg(
             F.expr("count_if(new_rate) * count(new_place) AS of_new_rates"),
             F.expr("count_if(NOT new_rate) * count_if(new_place) AS of_old_rates"),
-            F.expr("sort_array(collect_set(unix_date(full_date))) AS days"),
-            F.max("is_open").alias("is_open"),
+            F.expr("sort_array(collect_set(unix_date(date(start_date)))) AS days"),
+        )
+        offers = (
+            warehouse.current(PRODUCT)
+            .selectExpr("products_sk", "product_id", "category_sk AS categories_sk", *PRODUCT_MEASURES)
+            .join(warehouse.current(CATEGORY).select("categories_sk", "category_id"), "categories_sk")
+            .join(counts.selectExpr("*", "of_new_rates + of_old_rates AS facts").where("facts > 0"), "products_sk")
         )
-        counts, self._totals = materialize_measured(
-            counts.selectExpr("*", "of_new_rates + of_old_rates AS facts").where("is_open AND facts > 0"),
-            of_new_rates="coalesce(sum(of_new_rates), 0)",
-            of_old_rates="coalesce(sum(of_old_rates), 0)",
+        self._offers, self._totals = materialize_measured(
+            offers,
+            facts="coalesce(sum(facts), 0)",
+            of_old_rates="sum(of_old_rates)",
             most="coalesce(max(facts), 0)",
             days="array_distinct(flatten(collect_set(days)))",
         )
-        crowded = self._totals["most"] > hot_group_rows(counts)
-        self._hot = HotKeys.among(counts, "products_sk", "facts") if crowded else HotKeys()
+        crowded = self._totals["most"] > hot_group_rows(offers)
+        hot = HotKeys.among(self._offers, "products_sk", "facts") if crowded else HotKeys()
+        self._fan_out = FanOut(self._totals["facts"], hot)
 
     @property
     def dates(self) -> set[date]:
@@ -80,35 +83,25 @@ class NewFacts:
         Locations meet their dimension first, and rates their product. The one join that multiplies
         them comes last, with the locations of a hot product salted over many tasks.
         """
-        categories = self._warehouse.current(CATEGORY).select("categories_sk", "category_id")
-        offers = (
-            self._warehouse.current(PRODUCT)
-            .selectExpr("products_sk", "product_id", "category_sk AS categories_sk", *PRODUCT_MEASURES)
-            .join(categories, "categories_sk")
-            .join(keys[DIM_CATEGORY], "category_id")
-            .join(keys[DIM_PRODUCT], "product_id")
-        )
-
-        def multiplied(kind: str, rates: DataFrame, locations: DataFrame) -> DataFrame:
-            priced = rates.drop("insert_id").join(keys[DIM_DATE], "full_date").join(offers, "products_sk")
-            places = locations.drop("insert_id").join(keys[DIM_LOCATION], "location_id")
-            return FanOut(self._totals[kind], self._hot).join(places, priced, "products_sk", "location_id")
-
-        facts = multiplied("of_new_rates", self._rates(self._is_new), self._locations("true"))
+        warehouse, loaded_run = self._warehouse, self._loaded_run
+        sides = {"of_new_rates": (warehouse.opened_after(RATE, loaded_run), warehouse.current(LOCATION))}
         if self._totals["of_old_rates"]:
-            late = multiplied("of_old_rates", self._rates(f"NOT {self._is_new}"), self._locations(self._is_new))
-            facts = facts.unionByName(late)
-        return facts
-
-    def _rates(self, condition: str) -> DataFrame:
-        rates = self._warehouse.current(RATE).where(condition)
-        return rates.selectExpr(
-            "product_sk AS products_sk", "date(start_date) AS full_date", "rate_to_base", "insert_id"
-        )
-
-    def _locations(self, condition: str) -> DataFrame:
-        locations = self._warehouse.current(LOCATION).where(condition)
-        return locations.selectExpr("product_sk AS products_sk", "location_id", "insert_id")
+            old_rates = warehouse.current(RATE).where(f"insert_id IS NULL OR insert_id <= {loaded_run}")
+            sides["of_old_rates"] = old_rates, warehouse.opened_after(LOCATION, loaded_run)
+
+        def stacked(side: int, *columns: str) -> DataFrame:
+            return union_all(
+                both[side].selectExpr("product_sk AS products_sk", f"'{kind}' AS kind", *columns)
+                for kind, both in sides.items()
+            )
+
+        offers = self._offers.join(keys[DIM_CATEGORY], "category_id").join(keys[DIM_PRODUCT], "product_id")
+        rates = stacked(0, "date(start_date) AS full_date", "rate_to_base").join(keys[DIM_DATE], "full_date")
+        priced = rates.join(offers, "products_sk").where("kind = 'of_new_rates' OR of_old_rates > 0")
+        places = stacked(1, "location_id").join(keys[DIM_LOCATION], "location_id")
+        # Spark would fold a constant key away, and then shuffle again by its own measure.
+        on = ["products_sk", "kind"] if len(sides) > 1 else ["products_sk"]
+        return self._fan_out.join(places, priced, on, "location_id").drop("kind")
 
 
 def without_stored(candidates: DataFrame, stored: DataFrame, grain: Sequence[str], days: Sequence) -> DataFrame:

@@ -72,7 +72,7 @@ def rebuild_past_star(histories: Mapping[Table, DataFrame], star_dir: str) -> Sn
     quoted = spanned(dated, "r", "product_sk AS products_sk", "date_sk", "rate_to_base", "exchange_rates_sk")
     places = spanned(locations.join(location_keys, "location_id"), "l", "product_sk AS products_sk", "location_sk")
     candidates = (
-        fan_out.join(places, quoted.join(offers, "products_sk"), "products_sk", "location_sk")
+        fan_out.join(places, quoted.join(offers, "products_sk"), ["products_sk"], "location_sk")
         .withColumn("held_from", F.greatest(*[f"{version}.start_date" for version in "cprl"]))
         .where(F.col("held_from") < F.least(*[f"{version}.end_date" for version in "cprl"]))
         .withColumn("age", F.bitwise_not("exchange_rates_sk"))

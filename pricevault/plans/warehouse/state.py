@@ -117,6 +117,15 @@ class Warehouse:
         """The open versions, read without touching the past ones."""
         return self._with_backlog(entity, self.table(entity).open_versions(self.store, entity).drop("text_digest"))
 
+    def opened_after(self, entity: Entity, run_id: int | None) -> DataFrame:
+        """The open versions that later runs than this one opened, or all of them. Older files are skipped."""
+        if run_id is None:
+            return self.current(entity)
+        # What the last merge has opened can't have been closed, nor be in the backlog.
+        only_last = run_id + 1 == self.last_run_id and len(self.runs) > 1
+        versions = self.snapshot.read(entity.current).drop("text_digest") if only_last else self.current(entity)
+        return versions.where(f"insert_id > {run_id}")
+
     def history(self, entity: Entity) -> DataFrame:
         """All versions, open and closed, but for those that were archived."""
         versions = self.table(entity).recent_versions(self.store, entity)

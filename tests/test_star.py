@@ -8,7 +8,7 @@ from pricevault.operators.skew import HOT_GROUP_SETTING
 from pricevault.plans.reports import panels
 from pricevault.plans.reports.source import ReportSource, Selection
 from pricevault.plans.star import expected_sql, load, queries
-from pricevault.plans.star.dimensions import DIMENSIONS
+from pricevault.plans.star.dimensions import DIMENSIONS, GrowingTable
 from pricevault.plans.star.facts import NewFacts, absent_facts
 from pricevault.plans.star.runner import Home, load_in_full, run_nightly
 from pricevault.plans.warehouse.entities import LOCATION, PRODUCT, RATE
@@ -135,6 +135,13 @@ def test_the_facts_of_a_hot_product_are_written_by_many_tasks(spark, tmp_path, c
     files = Counter(rows_of(star.read(FACT_PRICING).where(f"product_sk = {hot}").selectExpr("input_file_name()")))
     assert files.total() == 200 * 9 and len(files) >= 4 and max(files.values()) < files.total() / 2
 
+    tables[LOCATIONS] = frame(spark, LOCATIONS, places + [(number, "hot") for number in range(600, 800)])
+    warehouse = merge_extracts(spark, [Extract(night(spark, 10).load_time, tables)], Home(tmp_path).warehouse)
+    star = load.grow_dimensions(warehouse, Home(tmp_path).star, DIMENSIONS)
+    late = NewFacts(warehouse, 1).rows({table: GrowingTable.of(star, table).keys() for table in DIMENSIONS})
+    tasks = Counter(rows_of(late.selectExpr("spark_partition_id()")))
+    assert tasks.total() == 200 * 9 and len(tasks) >= 4
+
 
 def test_the_run_filters_of_a_night_reach_both_scans(spark, tmp_path, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
