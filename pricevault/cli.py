@@ -57,7 +57,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for package in packages
         for name, function in inspect.getmembers(import_module(f"pricevault.{package}.queries"), inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if function.__module__.endswith(".queries") and not name.startswith("_")
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 
 
