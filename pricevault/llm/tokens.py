@@ -51,7 +51,9 @@ class Encoder:
         definition = Path(vocabulary.path).read_text("utf-8")
         # A worker keeps a broadcast value from task to task, so what it remembers is kept in there too.
         self._worker = spark.sparkContext.broadcast({"definition": definition})
-        tokenizer, (data, bounds) = self._load(definition), bytes_of(pa.array([_PROBE]))
+        tokenizer = self._load(definition)
+        added = [f"a\n\n{token.content}  b" for token in tokenizer.get_added_tokens_decoder().values()]
+        data, bounds = bytes_of(pa.array([_PROBE, *added]))
         whole = _encode(tokenizer, binary_column(data, bounds))
         by_word = _encode(tokenizer, binary_column(data, _word_starts(data, bounds)))
         self._by_word = whole.flatten().equals(by_word.flatten())
@@ -92,11 +94,13 @@ class Encoder:
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Cuts before the space or line feed that leads a word, and before a stop or comma after a letter."""
     before, after = data[:-1], data[1:]
-    # Other white space starts with the byte C2, E1, E2 or E3.
-    leads_word = ((before == 0x20) | (before == 0x0A)) & (after > 0x20) & (after != 0xC2) & (after - np.uint8(0xE1) > 2)
+    # Other white space starts with the byte C2, E1, E2 or E3, and a special token with a bracket.
+    is_word = (after > 0x20) & (after != 0xC2) & (after - np.uint8(0xE1) > 2) & (after != ord("<"))
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[: len(before)] = leads_word
+    cuts[: len(before)] = ((before == 0x20) | (before == 0x0A)) & is_word
     cuts[1 : len(data)] |= ((after == ord(".")) | (after == ord(","))) & (before - np.uint8(ord("a")) < 26)
+    # White space at the end of a text doesn't lead the first word of the next.
+    cuts[bounds[1:] - 1] = False
     cuts[bounds] = True
     return np.flatnonzero(cuts)
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -33,6 +33,7 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(spark, name, special_
     encoder = Encoder(spark, vocabulary)
 
     @given(TEXTS)
+    @example(["\n\n", ".", "a\n\n<|endoftext|>", "", "a  ", "b"])
     @settings(max_examples=6, deadline=None, database=None)
     def check(texts):
         assert split_ids(encoder, texts) == encoded(vocabulary, texts)
