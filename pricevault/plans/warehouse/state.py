@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.times import time_sql
 from pricevault.operators.rows import union_all
+from pricevault.operators.skew import HotKeys
 from pricevault.operators.versions import Run
 from pricevault.plans.warehouse.backlog import Backlog
 from pricevault.plans.warehouse.entities import ENTITIES, LOCATION, PRODUCT, RATE, REVIEW, Entity
@@ -137,24 +138,25 @@ class Warehouse:
         backlog = Backlog.of(self.snapshot)
         return versions.union(backlog.read(self.store)) if entity is RATE and backlog.written else versions
 
+    def _as_opened(self, entity: Entity) -> DataFrame:
+        """All versions without a join, where it doesn't matter that the recently closed ones still look open."""
+        folders = self.snapshot.folders(entity.current) + self.snapshot.folders(entity.past)
+        return self._with_backlog(entity, self.store.read(entity.history, folders))
+
     def _run_events(self, entity: Entity) -> DataFrame:
-        """The run ids in a table's stored rows. A closing counts by itself, so nothing is joined."""
-        ids, folders = Table(entity.name, {"insert_id": ID, "update_id": ID}), self.snapshot.folders
-        versions = self.store.read(entity.history, folders(entity.current) + folders(entity.past))
-        events = self._with_backlog(entity, versions).select(*ids.names)
-        if folders(entity.closings):
-            events = events.union(self.store.read(ids, folders(entity.closings)).selectExpr("NULL", "update_id"))
-        return events
+        closings = self.snapshot.read(entity.closings).selectExpr("NULL", "update_id")
+        return self._as_opened(entity).select("insert_id", "update_id").union(closings)
 
     def history_with_parents(self, entity: Entity) -> DataFrame:
         """All versions, with ``<parent>_id`` and ``<parent>_start_date`` of the versions they point to."""
         versions = self.history(entity)
         for parent in entity.parents:
-            noun = parent.noun
-            pointed_to = self.history(parent).selectExpr(
-                f"{parent.history.key} AS {noun}_sk", f"{noun}_id", f"start_date AS {noun}_start_date"
+            noun, key = parent.noun, f"{parent.noun}_sk"
+            pointed_to = self._as_opened(parent).selectExpr(
+                f"{parent.history.key} AS {key}", f"{noun}_id", f"start_date AS {noun}_start_date"
             )
-            versions = versions.drop(f"{noun}_id").join(pointed_to, f"{noun}_sk")
+            hot = HotKeys.before_join(self._as_opened(entity), pointed_to, key)
+            versions = hot.join(versions.drop(f"{noun}_id"), pointed_to, key, entity.history.key)
         return versions
 
     def skipped_rows(self) -> DataFrame:
