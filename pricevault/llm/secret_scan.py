@@ -11,6 +11,7 @@ import operator
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,14 +59,8 @@ def trigram_index(docs: DataFrame, only: Collection[str] | None = None) -> DataF
     Store it sorted by trigram to serve many scans. For one scan, ``only`` names the trigrams that
     are wanted, and no other posting is made. Null and very short texts have no postings.
     """
-    if only is None:
-        shape = "[ -~]{3}"
-    else:
-        places = ["".join(sorted({f"\\x{ord(trigram[at]):02x}" for trigram in only})) for at in range(3)]
-        spelled = "|".join("".join(f"\\x{ord(character):02x}" for character in trigram) for trigram in sorted(only))
-        # The three classes reject most positions before any alternative is tried.
-        shape = f"(?={''.join(f'[{place}]' for place in places)})(?:{spelled})" if only else "(?!)"
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(f"(?i)(?=({shape}))"), 1))
+    pattern = "(?=([ -~]{3}))" if only is None else _overlapping_matches(only)
+    found = F.array_distinct(F.regexp_extract_all("text", F.lit(pattern), 1))
     return texts_of(docs).select(F.explode(F.array_distinct(F.transform(found, F.lower))).alias("trigram"), "doc_id")
 
 
@@ -89,6 +84,30 @@ def redact_secrets(
     return cut.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
 
 
+def _overlapping_matches(trigrams: Collection[str]) -> str:
+    """A pattern whose group 1 is each occurrence of some trigrams, in either case.
+
+    It takes one character and captures by looking back, since Java skips fastest to a leading class.
+    """
+    if not trigrams:
+        return "((?!))"
+    first, second, third = (_either_case({trigram[at] for trigram in trigrams}) for at in range(3))
+    return f"{first}(?={second}{third})(?<=(?=({_trie(trigrams)})){first})"
+
+
+def _trie(strings: Collection[str]) -> str:
+    """Strings of one length as alternatives that share their beginnings."""
+    if len(min(strings)) == 1:
+        return _either_case(strings)
+    branches = groupby(sorted(strings), operator.itemgetter(0))
+    return f"(?:{'|'.join(_either_case(head) + _trie([one[1:] for one in alike]) for head, alike in branches)})"
+
+
+def _either_case(characters: Collection[str]) -> str:
+    codes = sorted({ord(case) for character in characters for case in (character.lower(), character.upper())})
+    return "[" + "".join(f"\\x{code:02x}" for code in codes) + "]"
+
+
 def _satisfied(query: Query, held: Column) -> Column:
     if isinstance(query, str):
         return F.array_contains(held, query)
