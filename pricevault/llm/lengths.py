@@ -16,11 +16,9 @@ from pyspark.sql import functions as F
 
 from pricevault.llm.corpus import texts_of, written
 from pricevault.llm.tasks import Columns, map_blocks
-from pricevault.llm.tokens import Encoder, Vocabulary
+from pricevault.llm.tokens import ENCODED_BYTES, Encoder, Vocabulary
 from pricevault.operators.running import OrderedGroups, after, before
 
-_BLOCK_BYTES = 2**24
-
 
 def token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every row, also of repeated ones and those without an id. Null text is empty."""
@@ -29,7 +27,7 @@ def token_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def count(block: pa.RecordBatch) -> Columns:
         return {"doc_id": block["doc_id"], "n_tokens": np.diff(encoder.encode(block["text"])[1])}
 
-    return map_blocks(texts_of(docs), count, "doc_id long, n_tokens long", _BLOCK_BYTES)
+    return map_blocks(texts_of(docs), count, "doc_id long, n_tokens long", ENCODED_BYTES)
 
 
 def length_histogram(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

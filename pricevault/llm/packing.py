@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from pricevault.llm.arrays import binary_column, list_column, ranges, run_bounds, struct_column
 from pricevault.llm.corpus import text_bytes, texts_of
 from pricevault.llm.tasks import Columns, batch_maker, blocks
-from pricevault.llm.tokens import Encoder, Vocabulary
+from pricevault.llm.tokens import ENCODED_BYTES, Encoder, Vocabulary
 from pricevault.operators.skew import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
-SHARD_BYTES = 12 * 2**20
 
 _PIECE = "doc_id long, start long, length long, doc_tokens long, offset long"
 _SEQUENCES = f"sequence_id long, n_tokens long, ids binary, pieces array<struct<{_PIECE}>>"
@@ -83,7 +82,7 @@ def pack_documents(
     vocabulary: Vocabulary,
     capacity: int = SEQUENCE_TOKENS,
     pad_id: int = 0,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int = ENCODED_BYTES,
 ) -> DataFrame:
     """One row per sequence of ``capacity`` tokens.
 

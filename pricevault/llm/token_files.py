@@ -23,12 +23,10 @@ from pricevault.llm.arrays import run_bounds
 from pricevault.llm.corpus import text_bytes, texts_of, written
 from pricevault.llm.tasks import batch_maker, blocks
 from pricevault.llm.token_codes import CHUNK_BITS, TokenShard, check_chunk_bits, encode_shard
-from pricevault.llm.tokens import Encoder, Vocabulary
+from pricevault.llm.tokens import ENCODED_BYTES, Encoder, Vocabulary
 from pricevault.operators.running import OrderedGroups, before
 from pricevault.sources.files import Folder
 
-SHARD_BYTES = 2**24
-
 _MANIFEST = "manifest"
 _SHARDS = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long, n_bytes long"
 _SHARDS_PER_TASK = 4
@@ -39,7 +37,7 @@ def write_tokens(
     docs: DataFrame,
     vocabulary: Vocabulary,
     path: str,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int = ENCODED_BYTES,
     chunk_bits: Sequence[int] = CHUNK_BITS,
 ) -> TokenFiles:
     """Encode all rows into files under ``path``, each for about ``shard_bytes`` of text.

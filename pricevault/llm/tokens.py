@@ -15,6 +15,9 @@ from tokenizers import Tokenizer
 
 from pricevault.llm.arrays import binary_column, bounds_of, bytes_of, list_column
 
+# How much text to encode at once. Its arrays take about ten times as much.
+ENCODED_BYTES = 12 * 2**20
+
 _PIECES_PER_CALL = 512
 _REMEMBERED_BYTES = 2**24
 _PROBE = "It's 12 345.6,  or so.\n\nÉtat, état.\n   naïve　 'll 漢字 (end), of the end... Yes,\tno. \n"
@@ -69,15 +72,23 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the bounds of each text's ids."""
-        data, bounds = bytes_of(texts)
-        cuts = _word_starts(data, bounds) if self._by_word else np.unique(bounds)
-        pieces = binary_column(data, cuts).dictionary_encode()
-        lists = self._ids_of(pieces.dictionary).take(pieces.indices)
-        ids, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
+        ids, bounds = self._without_ends(texts)
+        # Arrow would hold on to the memory of its hash tables, which NumPy can't use.
+        pa.default_memory_pool().release_unused()
         if self._vocabulary.end_id is None:
             return ids, bounds
         return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
 
+    def _without_ends(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces, firsts = self._pieces(texts)
+        lists = self._ids_of(pieces.dictionary).take(pieces.indices)
+        return lists.values.to_numpy(), lists.offsets.to_numpy()[firsts].astype(np.int64)
+
+    def _pieces(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        data, bounds = bytes_of(texts)
+        cuts = _word_starts(data, bounds) if self._by_word else np.unique(bounds)
+        return binary_column(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
     def _ids_of(self, pieces: pa.Array) -> pa.Array:
         worker = self._worker.value
         if "tokenizer" not in worker:
