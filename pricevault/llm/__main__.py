@@ -15,7 +15,7 @@ from pricevault.llm.packing import SEQUENCE_TOKENS, pack_documents
 from pricevault.llm.paragraphs import remove_similar_paragraphs
 from pricevault.llm.quality import fit_weights, keep_good, trusted_ids
 from pricevault.llm.repeats import MIN_BYTES, RepeatIndex
-from pricevault.llm.reply_trees import as_reply_chains
+from pricevault.llm.reply_trees import ReplyTrees
 from pricevault.llm.secret_scan import redact_secrets
 from pricevault.llm.token_files import write_tokens
 from pricevault.llm.tokens import Vocabulary
@@ -24,7 +24,8 @@ from pricevault.session import build_session
 
 def _chat(rows: DataFrame, args: Namespace) -> DataFrame:
     """Format the best branches of reply trees, or a table of turns, with loss masks."""
-    return format_conversations(rows if "parent_id" in rows.columns else as_reply_chains(rows), args.branches)
+    trees = ReplyTrees.of_messages(rows) if "parent_id" in rows.columns else ReplyTrees.of_turns(rows)
+    return format_conversations(trees, args.branches)
 
 
 def _lengths(docs: DataFrame, args: Namespace) -> DataFrame:

@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.llm.reply_trees import best_paths
+from pricevault.llm.reply_trees import ReplyTrees, paths_by_tree_size
 from pricevault.llm.spans import running_sums
 from pricevault.llm.tasks import batch_maker
+from pricevault.operators.rows import union_all
 
 PART_TURNS = 256
 
@@ -39,14 +40,19 @@ _MARK = re.compile(r"(</?s>|\[/?(?:SYS|INST|ASST|ROLE|TURN)\])")
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
-def format_conversations(messages: DataFrame, branches: int | None = 1, part_turns: int = PART_TURNS) -> DataFrame:
+def format_conversations(trees: ReplyTrees, branches: int | None = 1, part_turns: int = PART_TURNS) -> DataFrame:
     """Each chosen path: ``tree_id``, ``leaf_id``, ``score``, ``n_turns``, ``part``, ``formatted`` and ``loss_spans``.
 
     A conversation is one row, with ``part`` 0. One of more than ``part_turns`` turns goes on in further
-    rows, so that no task holds it whole. The loss mask is a list of half-open code point ranges of the
-    row's ``formatted``, one for the text of each assistant turn. ``best_paths`` says which paths are
-    chosen, and what becomes of odd rows and of an empty table.
+    rows, so that no task holds it whole; the last column is its ``n_parts``. The loss mask is a list of
+    half-open code point ranges of the row's ``formatted``, one for the text of each assistant turn.
+    ``best_paths`` says which paths are chosen, and ``ReplyTrees`` what becomes of odd rows. An empty
+    table gives no rows.
     """
+    return union_all(_formatted(paths, part_turns) for paths in paths_by_tree_size(trees, branches))
+
+
+def _formatted(paths: DataFrame, part_turns: int) -> DataFrame:
     role, text = F.col("role"), _escaped(F.col("text"))
     opening, closing = F.concat(F.lit(OTHER_MARKS[0]), _escaped(role), F.lit(OTHER_MARKS[1])), F.lit(OTHER_MARKS[2])
     for name, (first, last) in MARKS.items():
@@ -59,8 +65,8 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, part_tur
         F.length(closing).alias("closing"),
     )
     part = F.expr(f"position div {part_turns} AS part")
-    paths = best_paths(messages, branches).groupBy("tree_id", "leaf_id", "score", "n_turns", part)
-    conversations = paths.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = paths.groupBy("tree_id", "leaf_id", "score", "n_turns", part)
+    conversations = parts.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     begin = F.when(F.col("part") == 0, BEGIN).otherwise("")
 
     def text_span(turn: Column, reached: Column) -> Column:
@@ -70,14 +76,16 @@ def format_conversations(messages: DataFrame, branches: int | None = 1, part_tur
     spans = F.zip_with("turns", running_sums(F.transform("turns.marked", F.length)), text_span)
     formatted = F.concat(begin, F.array_join("turns.marked", ""))
     trained = F.filter(spans, lambda span: span["start"].isNotNull())
-    return conversations.withColumns({"formatted": formatted, "loss_spans": trained}).drop("turns")
+    n_parts = F.expr(f"(n_turns - 1) div {part_turns} + 1")
+    return conversations.withColumns({"formatted": formatted, "loss_spans": trained, "n_parts": n_parts}).drop("turns")
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
     """Per ``tree_id`` and ``leaf_id``, digests of what the formatted texts and their masks alone give back.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. Parts stream through the digests in order.
+    ``loss_sha256`` cover the unescaped text under the mask. Only conversations in several parts are
+    shuffled, so that their parts stream through the digests in order.
     """
     path = ["tree_id", "leaf_id"]
     schema = ", ".join([*(" ".join(column) for column in conversations.select(path).dtypes), _DIGESTS])
@@ -88,7 +96,8 @@ def read_back(conversations: DataFrame) -> DataFrame:
         for rows in batched((dict(zip(path, key)) | _digests(parts) for key, parts in paths), 10_000):
             yield make({name: [row[name] for row in rows] for name in rows[0]})
 
-    return conversations.repartition(*path).sortWithinPartitions(*path, "part").mapInArrow(read, schema)
+    divided = conversations.where("n_parts > 1").repartition(*path).sortWithinPartitions(*path, "part")
+    return union_all(rows.mapInArrow(read, schema) for rows in (conversations.where("n_parts = 1"), divided))
 
 
 def _digests(parts: Iterable[dict]) -> dict:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,17 +46,24 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 0
 
 
-def written(rows: DataFrame) -> DataFrame:
-    """Compute rows into shared storage, and at once free the shuffle files that led to them."""
+@contextmanager
+def freeing_shuffles(rows: DataFrame) -> Iterator[None]:
+    """Within this block, each job of the rows' session frees its shuffle files as soon as it ends."""
     settings = rows.sparkSession.conf
     before = settings.get(_RELEASE_SHUFFLES)
     settings.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute rows into shared storage, and at once free the shuffle files that led to them."""
+    with freeing_shuffles(rows):
+        return materialize(rows)
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents to findings about them. Those grow with the corpus, so they are never broadcast."""
     return docs.join(findings.hint("merge"), "doc_id", how)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricevault.llm.chat import format_conversations, read_back
-from pricevault.llm.corpus import read_corpus_table, written
+from pricevault.llm.corpus import read_corpus_table
 from pricevault.llm.decontamination import Benchmark, find_contamination
 from pricevault.llm.jaccard import similar_components
 from pricevault.llm.lengths import length_histogram
@@ -17,7 +17,7 @@ from pricevault.llm.packing import pack_documents, packed_pieces
 from pricevault.llm.paragraphs import remove_similar_paragraphs
 from pricevault.llm.quality import assess_quality, fit_weights, trusted_ids
 from pricevault.llm.repeats import remove_repeats
-from pricevault.llm.reply_trees import as_reply_chains
+from pricevault.llm.reply_trees import ReplyTrees
 from pricevault.llm.secret_scan import BASE_RULES, find_secrets
 from pricevault.llm.spans import total_length
 from pricevault.llm.token_files import write_tokens
@@ -38,7 +38,7 @@ def _removal_sizes() -> list[Column]:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format a table of turns, and digest the turns and the trained text that the output gives back."""
-    formatted = written(format_conversations(as_reply_chains(conversations)))
+    formatted = format_conversations(ReplyTrees.of_turns(conversations))
     return read_back(formatted).withColumnRenamed("tree_id", "conv_id").drop("leaf_id")
 
 

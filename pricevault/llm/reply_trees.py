@@ -1,105 +1,130 @@
 """Reply trees: the root-to-leaf paths of messages that answer one another, ranked by their scores.
 
-Messages have ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``. Each
-self-join doubles how far every message has looked up its branch, so a depth of a thousand takes ten
-joins. They carry ids and sums only; texts are fetched once, for the paths that were chosen.
+Each self-join doubles how far every message has looked up its branch, so a depth of a thousand takes
+ten joins. They carry ids and sums only. Texts stay in their table until the paths are chosen, and then
+cross one shuffle, which leaves each tree in one task for whatever groups its paths next.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.llm.corpus import written
+from pricevault.llm.corpus import freeing_shuffles, written
+from pricevault.operators.joins import measured
 from pricevault.operators.rows import last_per_key, union_all
 from pricevault.operators.running import OrderedGroups, before
 from pricevault.operators.skew import HotKeys, hot_group_rows
 from pricevault.sources.scratch import materialize_measured
 
-_PRECEDENCE = ["score", "parent"]
+_PATH = ["tree_id", "leaf_id", "score", "n_turns"]
+_PRECEDENCE = ["score", "parent_id"]
+_SCORE = "coalesce(nanvl(double(score), 0D), 0D) AS score"
+_SAID = ["coalesce(role, '') AS role", "coalesce(text, '') AS text"]
 
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each turn answers the one before.
+@dataclass(frozen=True)
+class ReplyTrees:
+    """Two views of the same messages, both with ``tree_id`` and ``message_id``.
 
-    Every row is a message, also a repeated one. Rows without a turn come last, and those with the
-    same turn go by role and text. A null role or text is empty.
+    ``links`` has their ``parent_id`` and ``score``. ``contents`` has what was ``said``, a struct that
+    ends in ``role`` and ``text``; of several for one message, the greatest counts.
     """
-    turns = conversations.selectExpr(
-        "conv_id", "turn IS NULL AS unplaced", "turn", "coalesce(role, '') AS role", "coalesce(text, '') AS text"
-    )
-    numbered = OrderedGroups(turns, "conv_id").running(turns, turns.columns[1:], earlier=before("sum", "1"))
-    return numbered.selectExpr(
-        "conv_id AS tree_id",
-        "coalesce(earlier, 0) AS message_id",
-        "earlier - 1 AS parent_id",
-        "role",
-        "text",
-        "0D AS score",
-    )
-
-
-def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+
+    links: DataFrame
+    contents: DataFrame
+
+    @classmethod
+    def of_messages(cls, messages: DataFrame) -> ReplyTrees:
+        """Rows of ``tree_id``, ``message_id``, ``parent_id``, ``role``, ``text`` and ``score``, which are read twice.
+
+        A null or NaN score counts as 0, and a null role or text as empty. A row without a tree or
+        message id is no message, and of rows that share both, the one with the best score counts.
+        """
+        named = messages.where("tree_id IS NOT NULL AND message_id IS NOT NULL")
+        named = named.selectExpr("tree_id", "message_id", "parent_id", _SCORE, *_SAID)
+        said = F.struct(*_PRECEDENCE, "role", "text").alias("said")
+        return cls(named.drop("role", "text"), named.select("tree_id", "message_id", said))
+
+    @classmethod
+    def of_turns(cls, conversations: DataFrame) -> ReplyTrees:
+        """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as trees in which each turn answers the one before.
+
+        Every row with a ``conv_id`` is a message, also a repeated one. Rows without a turn come last,
+        and those with the same turn go by role and text. A null role or text is empty.
+        """
+        named = conversations.where("conv_id IS NOT NULL")
+        turns = _numbered(named.selectExpr("conv_id AS tree_id", "turn AS message_id", *_SAID))
+        ids = turns.select("tree_id", "message_id")
+        links = OrderedGroups(ids, "tree_id").running(ids, ["message_id"], parent_id=before("max", "message_id"))
+        said = F.struct("role", "text").alias("said")
+        return cls(links.withColumn("score", F.lit(0.0)), turns.select("tree_id", "message_id", said))
+
+
+def best_paths(trees: ReplyTrees, branches: int | None = 1) -> DataFrame:
     """A row per message on each tree's ``branches`` best paths, or on all its paths if that is ``None``.
 
     The columns are ``tree_id``, ``leaf_id``, the path's ``score`` and ``n_turns``, and the message's
     ``position`` from the root, ``role`` and ``text``. A path's score is the mean of its messages' scores.
     Among equal scores the longer path wins, and then the lesser leaf.
 
-    A null or NaN score counts as 0, and a null role or text as empty. A message whose parent is null
-    or absent is a root. One on or below a cycle has no root, and is on no path. A row without a tree
-    or message id is no message, and of rows that share both, the one with the best score counts.
-    An empty table gives no rows.
+    A message whose parent is null or absent is a root. One on or below a cycle has no root, and is on
+    no path. An empty table gives no rows.
     """
-    messages = written(_named(messages))
-    links = written(last_per_key(messages.drop("role", "text"), ["node"], _PRECEDENCE))
-    levels = _climb(links)
-    rooted = union_all(level.where("above IS NULL") for level in levels)
-    leaves = rooted.join(links.selectExpr("parent AS node").distinct(), "node", "left_anti")
-    paths = leaves.selectExpr("tree_id", "message_id AS leaf_id", "total / depth AS score", "depth AS n_turns", "node")
-    if branches is not None:
-        # Spark keeps only each task's best few of a tree before it shuffles.
-        ranking = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
-        paths = paths.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= branches).drop("rank")
-
-    path = ["tree_id", "leaf_id", "score", "n_turns"]
-    steps = paths.selectExpr("*", "n_turns - 1 AS position")
-    for power, level in reversed(list(enumerate(levels[:-1]))):
-        jumps = level.where("above IS NOT NULL").select("node", "above")
-        both = f"stack(2, node, position, above, position - {2**power}) AS (node, position)"
-        steps = steps.join(jumps, "node", "left").selectExpr(*path, both).where("position >= 0")
-    contents = last_per_key(messages, ["node"], [*_PRECEDENCE, "role", "text"])
-    return steps.join(contents.select("node", "role", "text"), "node").select(*path, "position", "role", "text")
-
-
-def _named(messages: DataFrame) -> DataFrame:
-    """The messages with a ``node`` and a ``parent`` that are unique across trees."""
-    tree = "length(string(tree_id)), ':', string(tree_id)"
-    named = messages.selectExpr(
-        f"concat({tree}, string(message_id)) AS node",
-        f"concat({tree}, string(parent_id)) AS parent",
-        "tree_id",
-        "message_id",
-        "coalesce(role, '') AS role",
-        "coalesce(text, '') AS text",
-        "coalesce(nanvl(double(score), 0D), 0D) AS score",
-    )
-    return named.where("node IS NOT NULL")
-
-
-def _climb(messages: DataFrame) -> list[DataFrame]:
+    return union_all(paths_by_tree_size(trees, branches))
+
+
+def paths_by_tree_size(trees: ReplyTrees, branches: int | None) -> list[DataFrame]:
+    """``best_paths`` of the ordinary trees, partitioned by tree, and then of any that are too large for a task."""
+    with freeing_shuffles(trees.links):
+        given = trees.links.selectExpr("*", f"{_node('message_id')} AS node", f"{_node('parent_id')} AS parent")
+        given, size = materialize_measured(given, messages="count(*)")
+        large = HotKeys.of(given, "tree_id").values if size["messages"] > hot_group_rows(given) else ()
+        links = written(last_per_key(given, ["node"], _PRECEDENCE))
+        levels = _climb(links)
+        steps = _steps(_chosen_leaves(links, levels, branches), levels)
+
+    is_large = F.col("tree_id").isin(*large)
+    sizes = [_fetch_by_tree(steps.where(~is_large), trees.contents.where(~is_large))]
+    if large:
+        sizes.append(_fetch_by_message(steps.where(is_large), trees.contents.where(is_large)))
+    return [paths.select(*_PATH, "position", "said.role", "said.text") for paths in sizes]
+
+
+def _node(message: str) -> str:
+    """SQL for a name of a message that is unique across trees."""
+    return f"concat(length(string(tree_id)), ':', string(tree_id), string({message}))"
+
+
+def _numbered(turns: DataFrame) -> DataFrame:
+    """Number anew the conversations in which a turn is missing or repeated. Only their texts are compared."""
+    counts = turns.groupBy("tree_id", "message_id").count()
+    irregular = measured(counts.where("count > 1 OR message_id IS NULL").select("tree_id").distinct())
+    if irregular.isEmpty():
+        return turns
+    hot = HotKeys.before_join(turns, irregular, "tree_id")
+    unordered = hot.join(turns, irregular, "tree_id", "text", "left_semi").withColumn("last", F.isnull("message_id"))
+    order = ["last", "message_id", "role", "text"]
+    counted = OrderedGroups(unordered, "tree_id").running(unordered, order, earlier=before("sum", "1"))
+    renumbered = written(counted.selectExpr("tree_id", "coalesce(earlier, 0) AS message_id", "role", "text"))
+    return hot.join(turns, irregular, "tree_id", "text", "left_anti").unionByName(renumbered)
+
+
+def _climb(links: DataFrame) -> list[DataFrame]:
     """Level ``k`` has the message ``above`` each one by 2^k steps, and the ``depth`` and ``total`` score up to it.
 
     A message that has reached its root has nothing above it, and is absent from later levels.
     """
-    level = messages.selectExpr("node", "tree_id", "message_id", "parent AS above", "1L AS depth", "score AS total")
+    level = links.selectExpr("node", "tree_id", "message_id", "parent AS above", "1L AS depth", "score AS total")
     levels, climbing = [level], level.where("above IS NOT NULL").count()
     while climbing:
         known = union_all([*(done.where("above IS NULL") for done in levels[:-1]), level])
         ancestors = known.selectExpr("node AS above", "struct(above, depth, total) AS next")
         unfinished = level.where("above IS NOT NULL")
-        hot = HotKeys.of(unfinished, "above") if climbing > hot_group_rows(messages) else HotKeys()
-        doubled = hot.join(unfinished, ancestors, "above", "node", "left").selectExpr(
+        hot = HotKeys.of(unfinished, "above") if climbing > hot_group_rows(links) else HotKeys()
+        doubled = hot.join(unfinished, ancestors.hint("merge"), "above", "node", "left").selectExpr(
             "node",
             "tree_id",
             "message_id",
@@ -112,3 +137,42 @@ def _climb(messages: DataFrame) -> list[DataFrame]:
         # In a forest some message reaches its root with every join. If none does, only cycles are left.
         climbing = left["climbing"] if left["climbing"] < climbing else 0
     return levels
+
+
+def _chosen_leaves(links: DataFrame, levels: list[DataFrame], branches: int | None) -> DataFrame:
+    rooted = union_all(level.where("above IS NULL") for level in levels)
+    leaves = rooted.join(links.selectExpr("parent AS node").distinct().hint("merge"), "node", "left_anti")
+    paths = leaves.selectExpr("tree_id", "message_id AS leaf_id", "total / depth AS score", "depth AS n_turns", "node")
+    if branches is None:
+        return paths
+    # Spark keeps only each task's best few of a tree before it shuffles.
+    ranking = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("n_turns"), "leaf_id")
+    return paths.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= branches).drop("rank")
+
+
+def _steps(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """Every ``node`` on the leaves' paths with its ``position``, by jumps from the longest to the shortest.
+
+    A path joins in at the first jump that fits into it, so a few deep trees don't make all rows wait.
+    """
+    leaves = written(leaves.selectExpr(*_PATH, "node", "n_turns - 1 AS position"))
+    steps = leaves.limit(0)
+    for power, level in reversed(list(enumerate(levels[:-1]))):
+        steps = steps.union(leaves.where(f"position >= {2**power} AND position < {2 ** (power + 1)}"))
+        jumps = level.where("above IS NOT NULL").select("node", "above").hint("merge")
+        both = f"stack(2, node, position, above, position - {2**power}) AS (node, position)"
+        steps = steps.join(jumps, "node", "left").selectExpr(*_PATH, both).where("position >= 0")
+    return written(steps.union(leaves.where("position = 0")))
+
+
+def _fetch_by_tree(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """A window where a join might be expected, since a join would partition by message and scatter the trees."""
+    both = union_all([steps, contents]).repartition("tree_id")
+    both = both.withColumn("node", F.expr(f"coalesce(node, {_node('message_id')})"))
+    fetched = both.withColumn("said", F.max("said").over(Window.partitionBy("tree_id", "node")))
+    return fetched.where("position IS NOT NULL")
+
+
+def _fetch_by_message(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    said = contents.groupBy(F.expr(f"{_node('message_id')} AS node")).agg(F.max("said").alias("said"))
+    return HotKeys.of(steps, "node").join(steps, said.hint("merge"), "node", "leaf_id")

@@ -11,13 +11,17 @@ import pyarrow.parquet as pq
 from pricevault.llm.chat import format_conversations, parse_turns
 from pricevault.llm.corpus import read_corpus_table
 from pricevault.llm.queries import conversation_digests
-from pricevault.llm.reply_trees import best_paths
-from tests.support import assert_same_rows, rows_of
+from pricevault.llm.reply_trees import ReplyTrees, best_paths
+from tests.support import assert_same_rows, plan_of, rows_of
 
 MESSAGES = "tree_id long, message_id long, parent_id long, role string, text string, score double"
 TURNS = "conv_id long, turn long, role string, text string"
 
 
+def trees_of(spark, messages) -> ReplyTrees:
+    return ReplyTrees.of_messages(spark.createDataFrame(messages, MESSAGES).selectExpr("*", "1 AS node", "2 AS said"))
+
+
 def digests_of(rows) -> list[tuple]:
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
@@ -62,6 +66,17 @@ def test_control_strings_odd_rows_and_a_hot_conversation_survive_the_round_trip(
     assert_same_rows(conversation_digests(table).drop("formatted_chars"), digests_of(rows))
 
 
+def test_a_conversation_in_several_parts_and_with_gaps_in_its_turns_survives_the_round_trip(spark):
+    rows = [(1, 7 * number - 50, ("user", "assistant")[number % 2], f"said {number}") for number in range(513)]
+    rows += [(size, number, "assistant", str(number)) for size in (2, 256, 257) for number in range(size)]
+    assert_same_rows(conversation_digests(spark.createDataFrame(rows, TURNS)).drop("formatted_chars"), digests_of(rows))
+
+
+def test_texts_cross_one_shuffle_on_their_way_into_conversations(spark, sample_dir):
+    plan = plan_of(format_conversations(ReplyTrees.of_turns(read_corpus_table(spark, sample_dir, "conversations"))))
+    assert plan.count("Exchange") == 1 and "conversations.parquet" in plan
+
+
 def test_the_best_branch_is_formatted_with_its_mask(spark):
     messages = [
         (1, 1, None, "system", "Be brief.", None),
@@ -69,9 +84,9 @@ def test_the_best_branch_is_formatted_with_its_mask(spark):
         (1, 3, 2, "assistant", "No.", 2.0),
         (1, 4, 2, "assistant", "Yes 😀", 8.0),
     ]
-    [row] = format_conversations(spark.createDataFrame(messages, MESSAGES)).collect()
+    [row] = format_conversations(trees_of(spark, messages)).collect()
     assert row[:6] == (1, 4, 3.0, 3, 0, r"<s>[SYS]Be brief.[/SYS][INST]<\/s>[\INST] a<b [x][/INST][ASST]Yes 😀</s>")
-    parts = sorted(rows_of(format_conversations(spark.createDataFrame(messages, MESSAGES), 1, 2), "part", "formatted"))
+    parts = sorted(rows_of(format_conversations(trees_of(spark, messages), 1, 2), "part", "formatted"))
     assert len(parts) == 2 and "".join(text for _, text in parts) == row.formatted
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["Yes 😀"]
     assert parse_turns(row.formatted) == [messages[at][3:5] for at in (0, 1, 3)]
@@ -98,7 +113,7 @@ def test_paths_of_random_trees_equal_a_walk_from_each_leaf(spark, configure):
             for tree, score, _, leaf, path in chosen
             for position, number in enumerate(path)
         ]
-        assert_same_rows(best_paths(spark.createDataFrame(messages, MESSAGES), branches), expected)
+        assert_same_rows(best_paths(trees_of(spark, messages), branches), expected)
 
 
 def test_orphans_cycles_and_repeated_ids(spark):
@@ -109,7 +124,7 @@ def test_orphans_cycles_and_repeated_ids(spark):
         (1, None, 3, "user", "no id", 9.0),
         (None, 1, None, "user", "no tree", 9.0),
     ]
-    paths = best_paths(spark.createDataFrame(messages, MESSAGES), None)
+    paths = best_paths(trees_of(spark, messages), None)
     assert sorted(rows_of(paths)) == [(1, 3, 1.0, 2, 0, "", "orphan"), (1, 3, 1.0, 2, 1, "user", "better")]
 
 
