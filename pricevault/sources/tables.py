@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
@@ -17,6 +16,8 @@ from pricevault.sources.store import Snapshot
 
 NEVER = datetime.min
 
+_FILE_WRITTEN = "unix_micros(_metadata.file_modification_time)"
+
 
 @dataclass(frozen=True)
 class Extract:
@@ -44,34 +45,37 @@ def rows_at(extracts: DataFrame, time: datetime) -> DataFrame:
 class ExtractArchive:
     """The stored extracts of some operational tables.
 
-    One job finds their times and the files that hold each. Parquet scans can't skip by a time
-    without a zone, so every run would otherwise read the extracts of all the others too.
+    Parquet scans can't skip by a time without a zone, so every run would read the extracts of all
+    the others too. One job therefore finds each extract's time, and when its first and last file
+    were written. Files from before or after are skipped unopened.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, tables: Iterable[Table]):
         self.rows = {table: read_table(spark, data_dir, EXTRACTS_OF[table]) for table in tables}
-        self._files = {table.name: defaultdict(list) for table in self.rows}
-        stamps = union_all(
-            rows.select("extracted_at", "_metadata.file_name").distinct().withColumn("name", F.lit(table.name))
+        self._written = {table.name: {} for table in self.rows}
+        files = union_all(
+            rows.selectExpr(f"'{table.name}' AS name", "extracted_at", f"{_FILE_WRITTEN} AS written")
             for table, rows in self.rows.items()
         )
-        for time, file_name, name in stamps.collect():
-            self._files[name][time].append(file_name)
+        spans = files.groupBy("name", "extracted_at").agg(F.min("written"), F.max("written"))
+        for name, time, first, last in spans.collect():
+            self._written[name][time] = first, last
 
     @property
     def run_times(self) -> list[datetime]:
         """The times at which any of the tables was copied, in order."""
-        return sorted(set().union(*self._files.values()))
+        return sorted(set().union(*self._written.values()))
 
     def at(self, table: Table, time: datetime) -> DataFrame:
-        files = self._files[table.name].get(time, [])
-        return rows_at(self.rows[table], time).where(F.col("_metadata.file_name").isin(files))
+        if time not in self._written[table.name]:
+            return self.rows[table].limit(0)
+        return rows_at(self.rows[table], time).where(F.expr(_FILE_WRITTEN).between(*self._written[table.name][time]))
 
     def earliest(self, table: Table) -> DataFrame:
-        return self.at(table, min(self._files[table.name], default=NEVER))
+        return self.at(table, min(self._written[table.name], default=NEVER))
 
     def latest(self, table: Table) -> DataFrame:
-        return self.at(table, max(self._files[table.name], default=NEVER))
+        return self.at(table, max(self._written[table.name], default=NEVER))
 
 
 def read_current(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
