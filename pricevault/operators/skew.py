@@ -30,7 +30,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a join key that have more rows than ``spark.pricevault.hotGroupRows``, a thousand at most."""
+    """The values of a join key that have more rows than ``spark.pricevault.hotGroupRows``, a thousand at most.
+
+    Null may be one of them. It matches nothing, yet an outer or anti join would send all its rows to one task.
+    """
 
     values: tuple = ()
 
@@ -47,13 +50,13 @@ class HotKeys:
     @classmethod
     def among(cls, counts: DataFrame, key: str, count: str) -> HotKeys:
         """Take them from a table that already has each key's ``count``."""
-        hot = counts.where(f"{key} IS NOT NULL AND {count} > {hot_group_rows(counts)}")
+        hot = counts.where(f"{count} > {hot_group_rows(counts)}")
         return cls(tuple(row[key] for row in hot.select(key, count).orderBy(F.desc(count)).take(_MAX_HOT_KEYS)))
 
     def salted(self, rows: DataFrame, key: str, spread_by: str) -> DataFrame:
         """Add a ``_salt`` that deals a hot key's rows to slices by the column ``spread_by``."""
         salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))).cast("int")
-        return rows.withColumn("_salt", F.when(F.col(key).isin(*self.values), salt).otherwise(0))
+        return rows.withColumn("_salt", F.when(F.isnull(key) | F.col(key).isin(*self.values), salt).otherwise(0))
 
     def copied(self, table: DataFrame, key: str) -> DataFrame:
         """Repeat a hot key's rows once for each ``_salt``."""
@@ -74,9 +77,12 @@ class HotKeys:
         return salted.join(self.copied(table, keys[0]), [*keys, "_salt"], how).drop("_salt")
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """``HotKeys.join`` with the keys that are hot among these rows."""
-    return HotKeys.before_join(rows, table, key).join(rows, table, key, spread_by, how)
+def spread_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """``HotKeys.join`` with the values of the first key that are hot among these rows."""
+    key = on if isinstance(on, str) else on[0]
+    return HotKeys.before_join(rows, table, key).join(rows, table, on, spread_by, how)
 
 
 @dataclass(frozen=True)

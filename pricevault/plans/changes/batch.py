@@ -15,6 +15,7 @@ from pricevault.operators.joins import keys_for, lookup, sized
 from pricevault.operators.keys import greatest, number_rows
 from pricevault.operators.mutations import first_absent, updated
 from pricevault.operators.rows import union_all
+from pricevault.operators.skew import spread_join
 from pricevault.plans.catalog.normalize import NAMED_PRODUCT_COLUMNS
 from pricevault.schemas import CATEGORIES, COUNT, ID, LOCATIONS, PRODUCTS, REVIEWS, TEXT, USERS, Table
 from pricevault.session import side_by_side
@@ -74,12 +75,15 @@ def removed_rows(tables: Tables, listed: DataFrame) -> DataFrame:
         tables[table].selectExpr(f"'{table.name}' AS table_name", f"string({table.key}) AS natural_key", "product_id")
         for table in PRODUCT_AND_CHILDREN
     )
-    return rows.join(listed, "product_id", "left_semi").select(*rows.columns)
+    return spread_join(rows, listed, "product_id", "natural_key", "left_semi").select(*rows.columns)
 
 
 def without_products(tables: Tables, listed: DataFrame) -> dict[Table, DataFrame]:
     """Products, reviews and locations without the rows of the ``listed`` products."""
-    return {table: tables[table].join(listed, "product_id", "left_anti") for table in PRODUCT_AND_CHILDREN}
+    return {
+        table: spread_join(tables[table], listed, "product_id", table.key, "left_anti")
+        for table in PRODUCT_AND_CHILDREN
+    }
 
 
 def _for_existing_product(requests: DataFrame, kind: str, products: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.operators.joins import lookup
+from pricevault.operators.skew import spread_join
 from pricevault.plans.catalog.normalize import NAMED_PRODUCT_COLUMNS
 from pricevault.plans.changes import batch
 from pricevault.plans.warehouse.load import merge_extracts
@@ -34,7 +35,7 @@ def change_batch_products(spark: SparkSession, data_dir: str) -> DataFrame:
     known = categories.select("category_name").union(requested_names).distinct()
     added = batch.new_products(requests, products).withColumnRenamed("category_name", "wanted")
     added = lookup(added, known.selectExpr("category_name AS wanted", "category_name"), "wanted", "left")
-    existing = products.join(categories, "category_id", "left")
+    existing = spread_join(products, categories, "category_id", "product_id", "left")
 
     grown = _NAMED_PRODUCTS.conform(existing).union(_NAMED_PRODUCTS.conform(added))
     remaining = grown.join(batch.deletions(requests), "product_id", "left_anti")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricevault.operators.skew import spread_join
+
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 
@@ -31,11 +33,11 @@ def distinct_reviewers(review_extracts: DataFrame, product_extracts: DataFrame)
 
     The overall figure merges the extracts' sketches instead of passing over the reviews again.
     """
-    categorised = product_extracts.where("category_id IS NOT NULL")
+    in_extract = ["product_id", "extracted_at"]
+    categorised = product_extracts.where("category_id IS NOT NULL").select(*in_extract, "category_id")
+    authors = review_extracts.where("user_id IS NOT NULL").selectExpr(*in_extract, "xxhash64(user_id) AS user")
     sketches = (
-        review_extracts.where("user_id IS NOT NULL")
-        .selectExpr("product_id", "extracted_at", "xxhash64(user_id) AS user")
-        .join(categorised, ["product_id", "extracted_at"])
+        spread_join(authors, categorised, in_extract, "user")
         .groupBy("category_id", "extracted_at")
         .agg(F.count("*").alias("reviews"), F.hll_sketch_agg("user", _SKETCH_BITS).alias("sketch"))
     )

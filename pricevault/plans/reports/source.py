@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricevault.operators.joins import sized
 from pricevault.operators.rows import first_per_key
 from pricevault.operators.sizing import fits_broadcast
+from pricevault.operators.skew import HotKeys
 from pricevault.plans.reports.measures import add_up, sum_up
 from pricevault.schemas import (
     CATEGORY_EXTRACTS,
@@ -139,6 +140,9 @@ class ReportSource:
         return ReportSource(self.facts.withColumns(columns), self.dimensions)
 
     def _labelled(self, rows: DataFrame) -> DataFrame:
+        """A hot product or category is spread by location. A location has one fact a day, and is never hot."""
         for dimension in self.dimensions:
-            rows = rows.join(dimension, dimension.columns[0])
+            key = dimension.columns[0]
+            hot = HotKeys() if key == "location_id" else HotKeys.before_join(self.facts, dimension, key)
+            rows = hot.join(rows, dimension, key, "location_id")
         return rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.times import end_date_or_null, time_sql
 from pricevault.operators.rows import union_all
+from pricevault.operators.skew import HotKeys, spread_join
 from pricevault.plans.history.runs import last_run_id
 from pricevault.plans.rates.quotes import usd_quotes, with_each_quote
 from pricevault.plans.warehouse.archive import archive_versions, expired_by, with_holder_counts
@@ -76,10 +77,11 @@ def warehouse_full_load_reviews(spark: SparkSession, data_dir: str) -> DataFrame
     warehouse = full_load(spark, extract, scratch_folder(spark, "warehouse"), _GAP_FREE)
     products = warehouse.current(PRODUCT).selectExpr("products_sk AS product_sk", "product_id", "product_name")
     users = warehouse.current(USER).selectExpr("users_sk AS user_sk", "user_id", "user_name")
+    reviews = warehouse.current(REVIEW)
+    of_products = spread_join(reviews, products, "product_sk", "reviews_sk")
     return (
-        warehouse.current(REVIEW)
-        .join(products, "product_sk")
-        .join(users, "user_sk")
+        HotKeys.before_join(reviews, users, "user_sk")
+        .join(of_products, users, "user_sk", "reviews_sk")
         .select(
             "reviews_sk",
             "review_id",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricevault.functions.times import time_sql
 from pricevault.operators.joins import measured
 from pricevault.operators.rows import union_all
+from pricevault.operators.skew import HotKeys
 from pricevault.plans.warehouse.entities import CATEGORY, LOCATION, PRODUCT, REVIEW, USER, Entity
 from pricevault.plans.warehouse.table_load import with_missing_parent
 from pricevault.schemas import TEXT, TIME, Table
@@ -24,10 +25,11 @@ def skipped_rows(archive: ExtractArchive) -> DataFrame:
     open_rows = {entity: archive.rows[entity.source] for entity in (CATEGORY, USER)}
 
     def checked(entity: Entity) -> DataFrame:
-        rows = archive.rows[entity.source]
+        rows = source = archive.rows[entity.source]
         for parent in entity.parents:
             in_run = [f"{parent.noun}_id", "extracted_at"]
-            rows = rows.join(open_rows[parent].selectExpr(*in_run, f"0 AS {parent.noun}_sk"), in_run, "left")
+            keys = open_rows[parent].selectExpr(*in_run, f"0 AS {parent.noun}_sk")
+            rows = HotKeys.before_join(source, keys, in_run[0]).join(rows, keys, in_run, entity.source.key, "left")
         return with_missing_parent(rows, entity.parents)
 
     open_rows[PRODUCT] = measured(_open_products(checked(PRODUCT), archive))
