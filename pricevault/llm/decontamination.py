@@ -25,6 +25,9 @@ from pricevault.llm.corpus import text_bytes, texts_of, written
 from pricevault.llm.spans import merged_spans, total_length
 from pricevault.llm.tasks import Columns, text_function
 from pricevault.llm.words import Spans, Texts
+from pricevault.operators.joins import measured
+from pricevault.operators.rows import union_all
+from pricevault.operators.skew import spread_join
 
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = f"n_words long, item_ids array<string>, word_spans {_SPANS}, spans {_SPANS}"
@@ -76,20 +79,33 @@ def drop_contaminated(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
 
 
 def _scan(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
-    """Each ``row`` with what all automata have ``found`` in it."""
-    scanners = _scanners(benchmark)
-    scanned = docs.selectExpr("struct(*) AS row").withColumn("found", next(scanners))
-    for scanner in scanners:
-        both = {name: F.concat(f"found.{name}", f"more.{name}") for name in ("item_ids", "word_spans", "spans")}
-        merged = F.struct(
-            "found.n_words",
-            F.sort_array(F.array_distinct(both["item_ids"])).alias("item_ids"),
-            merged_spans(both["word_spans"]).alias("word_spans"),
-            merged_spans(both["spans"]).alias("spans"),
-        )
-        # Written in between, so that a task holds one automaton at a time.
-        scanned = written(scanned).withColumn("more", scanner).select("row", merged.alias("found"))
-    return scanned
+    """Each ``row`` with what all automata have ``found`` in it.
+
+    Every further automaton has a job of its own, so that a task holds one at a time. It writes only
+    its hits, once for each distinct text.
+    """
+    scanners, rows = _scanners(benchmark), docs.selectExpr("struct(*) AS row")
+    scanned = rows.withColumn("found", next(scanners))
+    digest = F.expr("sha2(string(row.text), 256) AS digest")
+    hits = [
+        written(rows.select(digest, scanner.alias("more")).where("size(more.word_spans) > 0").distinct())
+        for scanner in scanners
+    ]
+    if not hits:
+        return scanned
+
+    def of_all(field: str) -> Column:
+        return F.concat(f"found.{field}", F.coalesce(F.flatten(f"more.{field}"), F.array()))
+
+    further = measured(union_all(hits).groupBy("digest").agg(F.collect_list("more").alias("more")))
+    merged = F.struct(
+        "found.n_words",
+        F.sort_array(F.array_distinct(of_all("item_ids"))).alias("item_ids"),
+        merged_spans(of_all("word_spans")).alias("word_spans"),
+        merged_spans(of_all("spans")).alias("spans"),
+    )
+    both = spread_join(scanned.select("*", "row.doc_id", digest), further, "digest", "doc_id", "left")
+    return both.select("row", merged.alias("found"))
 
 
 def _scanners(benchmark: Benchmark) -> Iterator[Column]:

@@ -58,6 +58,16 @@ def test_odd_rows_and_items_with_one_automaton_or_several(spark, automaton_bytes
     assert_same_rows(clean.select("doc_id", "text"), [doc for doc, row in zip(docs, expected) if not row[5]])
 
 
+def test_several_automata_find_the_spans_of_one_in_a_much_copied_text(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.pricevault.hotGroupRows": "5"})
+    items = spark.createDataFrame([(seed, prose(15, seed)) for seed in range(6)], "item_id long, text string")
+    copied = " é ".join(prose(15, seed) for seed in range(8))
+    rows = frame(spark, [(number, (copied, None, prose(12, number))[number % 3]) for number in range(30)])
+    expected = find_contamination(rows, Benchmark(items)).collect()
+    assert max(len(row.spans) for row in expected) == 6
+    assert sorted(find_contamination(rows, Benchmark(items, automaton_bytes=400)).collect()) == sorted(expected)
+
+
 def test_spans_point_into_the_original_text(spark):
     # A made-up question and answer.
     items = spark.createDataFrame(
