@@ -88,6 +88,18 @@ class JaccardJoin:
         met = HotKeys.of(self._prefixes, "circle").join(self._prefixes, others, "circle", "b")
         return self._verified(met.where(f"a < b AND {self._possible}").select("a", "b").distinct())
 
+    def link_counts(self) -> DataFrame:
+        """``doc_id``, ``n_shingles`` and ``n_links``: how many other documents each links with, copies included.
+
+        Copies are counted and never paired, but this needs all ``links`` between different sets.
+        """
+        ends = written(self.links().select("a", "b")).selectExpr("stack(2, a, b, b, a) AS (representative, other)")
+        copies = self._sets.selectExpr("representative AS other", "copies").hint("merge")
+        weighted = HotKeys.of(ends, "other").join(ends, copies, "other", "representative")
+        partners = weighted.groupBy("representative").agg(F.sum("copies").alias("partners"))
+        sets = self._sets.join(partners, "representative", "left")
+        return self._per_document(sets.selectExpr("*", "copies - 1 + coalesce(partners, 0) AS n_links"), "n_links", "0")
+
     def spanning_links(self) -> DataFrame:
         """Edges ``(a, b)`` that connect the representatives exactly as all links do.
 
@@ -108,9 +120,9 @@ class JaccardJoin:
         sets = sets.withColumn("component_id", F.coalesce("least", "representative"))
         return self._per_document(sets, "component_id")
 
-    def _per_document(self, sets: DataFrame, column: str) -> DataFrame:
+    def _per_document(self, sets: DataFrame, column: str, if_wordless: str = "doc_id") -> DataFrame:
         documents = self._much_copied.join(self._documents, sets.select("digest", column), "digest", "doc_id")
-        return documents.selectExpr("doc_id", "n_shingles", f"IF(n_shingles = 0, doc_id, {column}) AS {column}")
+        return documents.selectExpr("doc_id", "n_shingles", f"IF(n_shingles = 0, {if_wordless}, {column}) AS {column}")
 
     def _leader_pairs(self) -> DataFrame:
         """A circle's leader has the largest share of its set left there, so it is nearest to what all share."""

@@ -57,6 +57,14 @@ def test_components_and_links_equal_those_of_all_pairs(spark, configure, percent
     assert_same_rows(join.links(), links_of({doc_id: own for own, doc_id in least.items()}, percent))
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, configure):
+    configure({"spark.pricevault.hotGroupRows": "30"})
+    sets = {doc_id: shingles_of(text, 5) for doc_id, text in by_id(tangled_docs()).items()}
+    counts = Counter(end for link in links_of(sets) for end in link[:2])
+    expected = [(doc_id, len(own), counts[doc_id]) for doc_id, own in sets.items()]
+    assert_same_rows(JaccardJoin(frame(spark, tangled_docs())).link_counts(), expected)
+
+
 def test_a_large_group_of_near_copies_is_connected_by_few_pairs(spark):
     docs = [(seed, edited(prose(200, 24), 1, seed)) for seed in range(1500)]
     edges = [tuple(edge) for edge in JaccardJoin(frame(spark, docs)).spanning_links().collect()]
