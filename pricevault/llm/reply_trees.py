@@ -16,7 +16,7 @@ from pricevault.llm.corpus import freeing_shuffles, written
 from pricevault.operators.joins import measured
 from pricevault.operators.rows import last_per_key, union_all
 from pricevault.operators.running import OrderedGroups, before
-from pricevault.operators.skew import HotKeys, hot_group_rows
+from pricevault.operators.skew import HotKeys, hot_group_rows, spread_join
 from pricevault.sources.scratch import materialize_measured
 
 _PATH = ["tree_id", "leaf_id", "score", "n_turns"]
@@ -101,15 +101,16 @@ def _node(message: str) -> str:
 def _numbered(turns: DataFrame) -> DataFrame:
     """Number anew the conversations in which a turn is missing or repeated. Only their texts are compared."""
     counts = turns.groupBy("tree_id", "message_id").count()
-    irregular = measured(counts.where("count > 1 OR message_id IS NULL").select("tree_id").distinct())
+    irregular = counts.where("count > 1 OR message_id IS NULL").selectExpr("tree_id", "true AS irregular")
+    irregular = measured(irregular.distinct())
     if irregular.isEmpty():
         return turns
-    hot = HotKeys.before_join(turns, irregular, "tree_id")
-    unordered = hot.join(turns, irregular, "tree_id", "text", "left_semi").withColumn("last", F.isnull("message_id"))
+    marked = spread_join(turns, irregular, "tree_id", "text", "left")
+    unordered = marked.where("irregular").withColumn("last", F.isnull("message_id"))
     order = ["last", "message_id", "role", "text"]
     counted = OrderedGroups(unordered, "tree_id").running(unordered, order, earlier=before("sum", "1"))
     renumbered = written(counted.selectExpr("tree_id", "coalesce(earlier, 0) AS message_id", "role", "text"))
-    return hot.join(turns, irregular, "tree_id", "text", "left_anti").unionByName(renumbered)
+    return marked.where("irregular IS NULL").drop("irregular").unionByName(renumbered)
 
 
 def _climb(links: DataFrame) -> list[DataFrame]:
