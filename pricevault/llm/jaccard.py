@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.llm.arrays import binary_column
-from pricevault.llm.corpus import attach, one_per_id, texts_of, written
+from pricevault.llm.corpus import attach, freeing_shuffles, one_per_id, texts_of, written
 from pricevault.llm.fragments import overlap_profiles, summed_overlap
 from pricevault.llm.tasks import Columns, map_blocks
 from pricevault.llm.words import SHINGLE_WORDS, ShingleSets
@@ -24,6 +24,12 @@ from pricevault.operators.components import connected_components
 from pricevault.operators.skew import HotKeys, materialize_counts
 from pricevault.sources.scratch import materialize_measured
 
+_FIRST_PAIRS_PER_MEMBER = 2
+_GROWTH_PER_PASS = 4
+
+# Members of a circle whose sizes and rests agree to about one percent have nearly the same candidates.
+_SHAPE = "shiftleft(floor(100 * ln(size_b)), 32) + floor(100 * ln(rest_b))"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -104,11 +110,18 @@ class JaccardJoin:
         """Edges ``(a, b)`` that connect the representatives exactly as all links do.
 
         First each document is tried against the leader of its largest circle, which joins most of
-        a group of near copies at one pair each. Then all remaining candidates are tried, except
-        those between documents that are connected already.
+        a group of near copies at one pair each. A document that is left over may have the whole
+        group as candidates, yet needs only one link into it. So each further pass tries a growing
+        allowance of candidates and merges what they connect. The last one tries all that remain
+        between different components, so no connection is lost.
         """
-        labels = written(connected_components(self._verified(self._leader_pairs()).select("a", "b")))
-        return labels.toDF("a", "b").union(self._verified(self._unconnected_pairs(labels)).select("a", "b"))
+        edges, allowance, complete = self._verified(self._leader_pairs()), _FIRST_PAIRS_PER_MEMBER, False
+        while not complete:
+            labels = written(connected_components(edges.select("a", "b")))
+            pairs, complete = self._unconnected_pairs(labels, allowance)
+            edges = labels.toDF("a", "b").union(self._verified(pairs).select("a", "b"))
+            allowance *= _GROWTH_PER_PASS
+        return edges
 
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``: the least id that links reach, its own included."""
@@ -132,19 +145,43 @@ class JaccardJoin:
         led = large.join(self._prefixes, leaders, "circle", "b").select("*", "leader.*")
         return led.where(f"a <> b AND {self._possible}").groupBy("b").agg(F.expr("max(struct(members, a)).a AS a"))
 
-    def _unconnected_pairs(self, labels: DataFrame) -> DataFrame:
-        """Only a circle's members outside its main component look for partners, so that one is never paired up."""
+    def _unconnected_pairs(self, labels: DataFrame, allowance: int) -> tuple[DataFrame, bool]:
+        """Candidates between components, about ``allowance`` per member of a circle, and whether these are all.
+
+        Only a circle's members outside its main component look for partners, so that one is never paired up.
+        They first find the shapes that they could link with, which counts the candidates without listing them.
+        """
         labelled = self._prefixes.join(labels.toDF("b", "label_b"), "b", "left")
         labelled = labelled.withColumn("label_b", F.coalesce("label_b", "b"))
         parts = labelled.groupBy("circle", "label_b").count().groupBy("circle")
         circles = parts.agg(F.expr("max(struct(count, label_b)) AS main"), F.sum("count").alias("members"))
         divided, large = materialize_counts(circles.where("main.count < members"), "circle", "members")
-        members = written(large.join(labelled, divided.selectExpr("circle", "main.label_b AS main"), "circle", "b"))
+        mains = divided.selectExpr("circle", "main.label_b AS main", "members")
+        members = large.join(labelled, mains, "circle", "b").withColumn("shape", F.expr(_SHAPE))
+        with freeing_shuffles(members):
+            members, held = materialize_measured(members, members="count(*)")
+            seekers, sought = materialize_measured(self._seekers(members, large), pairs="coalesce(sum(partners), 0)")
+
+        complete = sought["pairs"] <= allowance * held["members"]
+        if complete:
+            met = large.join(members, seekers, ["circle", "shape"], "b")
+        else:
+            demand = seekers.groupBy("circle").agg(F.sum("partners").alias("pairs"))
+            drawn = f"pmod(xxhash64(b, {allowance}L), {2**53}) / {2**53} < {allowance}L * members / pairs"
+            partners = large.join(members, demand, "circle", "b").where(drawn)
+            met = large.join(seekers, partners, ["circle", "shape"], "a")
+        met = met.where("label_b = main OR label_a < label_b")
+        return met.where(self._possible).select("a", "b").distinct(), complete
+
+    def _seekers(self, members: DataFrame, large: HotKeys) -> DataFrame:
+        """Each member outside a circle's main component, with every ``shape`` there that may hold its ``partners``."""
+        shapes = members.groupBy("circle", "shape").agg(
+            F.min("size_b").alias("size_b"), F.max("rest_b").alias("rest_b"), F.count("*").alias("partners")
+        )
         strays = members.where("label_b <> main").selectExpr(
             "circle", "b AS a", "size_b AS size_a", "rest_b AS rest_a", "label_b AS label_a"
         )
-        met = large.join(members, strays, "circle", "b").where("label_b = main OR label_a < label_b")
-        return met.where(self._possible).select("a", "b").distinct()
+        return large.join(strays, shapes, "circle", "a").where(self._possible).drop("size_b", "rest_b")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         pairs = written(pairs)

@@ -72,6 +72,25 @@ def test_a_large_group_of_near_copies_is_connected_by_few_pairs(spark):
     assert set(least_members({node for edge in edges for node in edge}, edges).values()) == {0}
 
 
+def test_near_copies_that_miss_their_leader_are_not_tried_against_the_whole_group(spark, monkeypatch):
+    tried, verified = [], JaccardJoin._verified
+
+    def counted(join, pairs):
+        tried.append(pairs.count())
+        return verified(join, pairs)
+
+    def with_own_words(doc_id: int, places: list[int]) -> str:
+        return " ".join(f"own{doc_id}" if at in places else f"word{at}" for at in range(64))
+
+    # A made-up text with one or two words replaced. Two replacements link only with a copy that has one of them.
+    places = range(4, 60, 5)
+    edits = [[at] for at in places] * 50 + [list(two) for two in combinations(places, 2)] * 6 + [[4, 24, 44]] * 4
+    docs = [(doc_id, f"{with_own_words(doc_id, own)} {prose(16, 25)}") for doc_id, own in enumerate(edits)]
+    monkeypatch.setattr(JaccardJoin, "_verified", counted)
+    assert_same_rows(similar_components(frame(spark, docs)), [(at, 76, at if at >= 996 else 0) for at in range(1000)])
+    assert sum(tried) < 50 * len(docs)
+
+
 def test_one_row_of_each_component_stays_with_its_columns(spark):
     rows = frame(spark, odd_docs())
     kept = drop_near_copies(rows)
