@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.times import calendar_parts
 from pricevault.operators.keys import greatest, unique_key
+from pricevault.operators.sizing import shuffled_unless_tiny
 from pricevault.operators.skew import spread_join
 from pricevault.plans.warehouse.entities import CATEGORY, LOCATION, PRODUCT, RATE
 from pricevault.plans.warehouse.state import Warehouse
@@ -55,7 +56,7 @@ class GrowingTable:
         return mapped.withColumn(key, F.coalesce("main_sk", key)).drop("main_sk")
 
     def _twins(self) -> DataFrame:
-        return self.store.read(TWINS[self.table], self.twins)
+        return shuffled_unless_tiny(self.store.read(TWINS[self.table], self.twins))
 
     def append(self, keyed_rows: DataFrame) -> GrowingTable:
         written = self.store.write(self.table, keyed_rows, top=f"max({self.table.key})")
@@ -76,7 +77,7 @@ def adopt_dimension(store: TableStore, table: Table, members: DataFrame, facts:
     copied = GrowingTable(store, table).append(members.distinct())
     named = copied.read().dropna(subset=natural_key)
     counted = named.groupBy(natural_key).agg(F.min(key).alias("main_sk"), F.count("*").alias("count"))
-    repeated = counted.where("count > 1")
+    repeated = shuffled_unless_tiny(counted.where("count > 1"))
     twins = store.write(TWINS[table], named.join(repeated, natural_key).where(f"{key} <> main_sk"), count="count(*)")
     last_key = max(copied.last_key, greatest(facts, key))
     return replace(copied, last_key=last_key, twins=tuple(twins.folders) if twins.measured["count"] else ())
@@ -107,5 +108,6 @@ def grow_dimension(dimension: GrowingTable, warehouse: Warehouse, loaded_run: in
     entity = MEMBER_SOURCES[dimension.table]
     opened = warehouse.opened_after(entity, loaded_run)
     members = opened.selectExpr(*dimension.table.names[1:-1], f"{warehouse.last_run_id} AS run_id")
-    absent = members.join(dimension.read(), entity.tracking.key, "left_anti")
+    known = shuffled_unless_tiny(dimension.read().select(entity.tracking.key))
+    absent = members.join(known, entity.tracking.key, "left_anti")
     return dimension.append(absent.withColumn(dimension.table.key, unique_key(dimension.last_key)))

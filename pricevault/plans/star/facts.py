@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricevault.operators.joins import sized
 from pricevault.operators.rows import union_all
+from pricevault.operators.sizing import shuffled_unless_tiny
 from pricevault.operators.skew import FanOut, HotKeys, hot_group_rows
 from pricevault.plans.rates.quotes import latest_quotes, usd_quotes, with_quotes
 from pricevault.plans.warehouse.entities import CATEGORY, LOCATION, PRODUCT, RATE
@@ -95,10 +96,11 @@ class NewFacts:
                 for kind, both in sides.items()
             )
 
-        offers = self._offers.join(keys[DIM_CATEGORY], "category_id").join(keys[DIM_PRODUCT], "product_id")
+        products, locations = (shuffled_unless_tiny(keys[table]) for table in (DIM_PRODUCT, DIM_LOCATION))
+        offers = self._offers.join(keys[DIM_CATEGORY], "category_id").join(products, "product_id")
         rates = stacked(0, "date(start_date) AS full_date", "rate_to_base").join(keys[DIM_DATE], "full_date")
         priced = rates.join(offers, "products_sk").where("kind = 'of_new_rates' OR of_old_rates > 0")
-        places = stacked(1, "location_id").join(keys[DIM_LOCATION], "location_id")
+        places = stacked(1, "location_id").join(locations, "location_id")
         # Spark would fold a constant key away, and then shuffle again by its own measure.
         on = ["products_sk", "kind"] if len(sides) > 1 else ["products_sk"]
         return self._fan_out.join(places, priced, on, "location_id").drop("kind")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricevault.operators.keys import greatest
 from pricevault.operators.rows import union_all
+from pricevault.operators.sizing import shuffled_unless_tiny
 from pricevault.operators.skew import spread_join
 from pricevault.operators.versions import Run
 from pricevault.plans.warehouse.backlog import Backlog
@@ -90,7 +91,7 @@ def adopt_history(spark: SparkSession, histories: Mapping[Entity, DataFrame], wa
     if before.snapshot.version:
         raise ValueError(f"{warehouse_dir} already holds a warehouse")
     if RATE in histories:
-        products = histories[PRODUCT].selectExpr("products_sk AS product_sk", "product_id")
+        products = shuffled_unless_tiny(histories[PRODUCT].selectExpr("products_sk AS product_sk", "product_id"))
         rates = spread_join(histories[RATE].drop("product_id"), products, "product_sk", RATE.history.key, "left")
         histories = {**histories, RATE: rates}
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.times import time_sql
 from pricevault.operators.rows import union_all
+from pricevault.operators.sizing import shuffled_unless_tiny
 from pricevault.operators.skew import HotKeys
 from pricevault.operators.versions import Run
 from pricevault.plans.warehouse.backlog import Backlog
@@ -54,18 +55,21 @@ class LoadedTable:
         versions = store.read(entity.current, self.current)
         if not self.closings:
             return versions
-        return versions.join(store.read(entity.closings, self.closings), entity.history.key, "left_anti")
+        return versions.join(self._closings(store, entity), entity.history.key, "left_anti")
 
     def recent_versions(self, store: TableStore, entity: Entity) -> DataFrame:
         """The open versions, and those that were closed since the last compaction."""
         versions, key = store.read(entity.history, self.current), entity.history.key
         if not self.closings:
             return versions
-        closings = store.read(entity.closings, self.closings).toDF(key, "closed_at", "closed_by")
+        closings = self._closings(store, entity).toDF(key, "closed_at", "closed_by")
         ended = {"end_date": "coalesce(closed_at, end_date)", "update_id": "coalesce(closed_by, update_id)"}
         columns = [f"{ended.get(name, name)} AS {name}" for name in entity.history.names]
         return versions.join(closings, key, "left").selectExpr(*columns)
 
+    def _closings(self, store: TableStore, entity: Entity) -> DataFrame:
+        return shuffled_unless_tiny(store.read(entity.closings, self.closings))
+
     def replaced_tables(self, entity: Entity) -> dict[Table, list[str]]:
         backlog = self.backlog.tables if self.backlog else {}
         return {entity.current: self.current, entity.closings: self.closings, **backlog}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pricevault.functions.times import IS_OPEN
 from pricevault.operators.keys import number_rows, number_stored_rows, unique_key
+from pricevault.operators.sizing import shuffled_unless_tiny
 from pricevault.operators.skew import HotKeys
 from pricevault.operators.versions import CLOSED, OPENED, SKIPPED, Run, first_versions, merge_versions
 from pricevault.plans.rates.quotes import latest_quotes, usd_quotes, with_each_quote, with_quotes
@@ -58,7 +59,7 @@ def with_parent_keys(source: DataFrame, parents: Mapping[Entity, DataFrame]) ->
     rows = source
     for parent, current in parents.items():
         parent_id = f"{parent.noun}_id"
-        keys = current.selectExpr(parent_id, f"{parent.history.key} AS {parent.noun}_sk")
+        keys = shuffled_unless_tiny(current.selectExpr(parent_id, f"{parent.history.key} AS {parent.noun}_sk"))
         rows = HotKeys.before_join(source, keys, parent_id).join(rows, keys, parent_id, source.columns[0], "left")
     return with_missing_parent(rows, list(parents))
 
@@ -190,6 +191,6 @@ def adopt_table(store: TableStore, entity: Entity, history: DataFrame) -> tuple[
     key, line = entity.history.key, entity.tracking.line
     still_open = history.where(IS_OPEN)
     newest = still_open.dropna(subset=line).groupBy(*line).agg(F.max(key).alias(key))
-    marked = still_open.join(newest.selectExpr(key, "true AS is_current"), key, "left")
+    marked = still_open.join(shuffled_unless_tiny(newest.selectExpr(key, "true AS is_current")), key, "left")
     versions = marked.unionByName(history.where(f"NOT {IS_OPEN}"), allowMissingColumns=True)
     return rewritten(store, entity, versions, "is_current")
